@@ -1,8 +1,10 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and interrupting jobs."""
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,15 @@ from tillroll.sources import exports
 EXPORTS = (exports.SALES, exports.LATE_SALES, exports.CUSTOMERS, exports.ARTICLES, exports.CHART_DEFINITIONS)
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the process that runs a job."""
+
+
+def stop_at(owner: object, step: str) -> AbstractContextManager:
+    """Within this context, a job is stopped just before it would call `owner.step`."""
+    return patch.object(owner, step, side_effect=Stopped)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the folder's exports as views."""
     with duckdb.connect() as connection:
@@ -40,6 +51,11 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFram
     assert len(actual) == len(expected)
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that Spark settled on, for a DataFrame that has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, folder)

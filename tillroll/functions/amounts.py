@@ -10,6 +10,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MILLION = 1e6
+MILLIONTHS_PER_CENT = 1e4
 
 
 def as_column(value: Column | str) -> Column:
@@ -22,14 +23,28 @@ def _millionths_and_remainder(amount: Column | str) -> tuple[Column, Column]:
     return millionths, F.nanvl(amount - millionths / MILLION, F.lit(0.0))
 
 
+def _sums(amount: Column | str, over: WindowSpec | None) -> list[Column]:
+    sums = map(F.sum, _millionths_and_remainder(amount))
+    return [part if over is None else part.over(over) for part in sums]
+
+
 def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """Sum of amounts, as an aggregate or over a window. Skips nulls and is null without values."""
-    millionths, remainder = (F.sum(part) for part in _millionths_and_remainder(amount))
-    if over is not None:
-        millionths, remainder = millionths.over(over), remainder.over(over)
+    millionths, remainder = _sums(amount, over)
     return millionths / MILLION + remainder
 
 
+def rounded_total(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """`total` to two decimals, rounded half away from zero.
+
+    Whole cents are set aside first, so that a large total does not swallow the digits that decide the rounding.
+    """
+    millionths, remainder = _sums(amount, over)
+    odd = F.nanvl(millionths % MILLIONTHS_PER_CENT, F.lit(0.0))
+    last_cents = F.rint(F.round(odd / MILLION + remainder, 2) * 100)
+    return ((millionths - odd) / MILLIONTHS_PER_CENT + last_cents) / 100
+
+
 def exact_ratio(numerator: Column | str, denominator: Column | str, scale: int = 1) -> Column:
     """`scale * numerator / denominator` from one division of whole numbers; null if the denominator is 0.
 

@@ -47,9 +47,17 @@ class Period:
         if self.months < 1:
             raise ValueError(f"a period needs at least one month, not {self.months}")
 
+    @property
+    def days(self) -> int:
+        return (add_months(self.start, self.months) - add_months(self.start, 0)).days
+
     def contains(self, day: Column | str) -> Column:
         day = as_column(day)
         return (day >= add_months(self.start, 0)) & (day < add_months(self.start, self.months))
 
     def shifted(self, months: int) -> "Period":
         return Period(add_months(self.start, months), self.months)
+
+    def following(self) -> "Period":
+        """The equally long period that begins where this one ends."""
+        return self.shifted(self.months)

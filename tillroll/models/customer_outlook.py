@@ -36,6 +36,9 @@ def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days:
         .where(F.col("t_dat") <= max(cutoffs) + timedelta(horizon_days))
         .groupBy("customer_id", "t_dat")
         .agg(total("price").alias("spend"))
+        # Brought together first, a visit crosses the network once and not once per cutoff. It is safe for any
+        # customer, who has at most one visit a day.
+        .repartition("customer_id")
     )
     days_ago, spend = F.col("days_ago"), F.col("spend")
     is_past, is_next = days_ago >= 0, days_ago.between(-horizon_days, -1)

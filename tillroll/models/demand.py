@@ -95,14 +95,10 @@ def undisturbed_course(
         return F.when(is_past_year, value)
 
     is_known = (month >= F.col("first_month")) & (F.count("sold").over(Window.partitionBy(*source, "month")) > 0)
+    entry = F.struct("month", F.struct("items", F.col(measure).alias("value")))
     months = (
         series.groupBy(*keys)
-        .agg(
-            F.min("month").alias("first_month"),
-            F.map_from_entries(F.collect_list(F.struct("month", F.struct("items", F.col(measure).alias("value"))))).alias(
-                "by_month"
-            ),
-        )
+        .agg(F.min("month").alias("first_month"), F.map_from_entries(F.collect_list(entry)).alias("by_month"))
         .where(F.col("first_month") < start)
         .withColumn("month", F.explode(F.sequence(start - 2 * YEAR, start + horizon.months - 1)))
         .select(*keys, "month", "first_month", F.try_element_at("by_month", "month").alias("sold"))

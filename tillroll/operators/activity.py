@@ -1,44 +1,43 @@
 """How customers come, return and lapse over time.
 
-Every window here runs over a customer's distinct days or months, so the calendar bounds its size.
+The per-customer work is done by `timeline`. Windows without a partition see one row per day or month.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import as_column, percent
 from tillroll.functions.dates import add_months, month_number, month_of_number
 from tillroll.operators.cleaning import purchases
-from tillroll.operators.cohorts import customer_months
 from tillroll.operators.relational import fill_gaps, running
 from tillroll.operators.sales import REPEAT_ITEMS, sale_month
+from tillroll.operators.timeline import active_days, active_months
 
 
 def customer_growth_accounting(sales: DataFrame) -> DataFrame:
     """Each month's buyers split into new, retained and reactivated, and last month's buyers who lapsed."""
-    months_away = F.col("month") - F.lag("month").over(_timeline("month"))
     months = (
-        customer_months(sales)
-        .withColumn("months_away", months_away)
+        active_months(sales)
         .groupBy("month")
         .agg(
             F.count("*").alias("active_customers"),
-            F.count_if(F.col("months_away").isNull()).alias("new_customers"),
-            F.count_if(F.col("months_away") == 1).alias("retained"),
-            F.count_if(F.col("months_away") > 1).alias("reactivated"),
+            F.count_if(F.col("month") == F.col("first_month")).alias("new_customers"),
+            F.count_if(F.col("next_month") == F.col("month") + 1).alias("staying"),
         )
     )
-    previously_active = F.lag("active_customers", default=0).over(Window.orderBy("month"))
+    were_active, retained = (
+        F.lag(name, default=0).over(Window.orderBy("month")) for name in ("active_customers", "staying")
+    )
     return fill_gaps(months, "month").select(
         month_of_number("month").alias("month_date"),
         "active_customers",
         "new_customers",
-        "retained",
-        "reactivated",
-        (previously_active - F.col("retained")).alias("lapsed"),
+        retained.alias("retained"),
+        (F.col("active_customers") - F.col("new_customers") - retained).alias("reactivated"),
+        (were_active - retained).alias("lapsed"),
     )
 
 
@@ -65,20 +64,46 @@ def repurchase_by_purchase_day(sales: DataFrame) -> DataFrame:
 
 def purchase_gaps(sales: DataFrame, as_of: date) -> DataFrame:
     """Each returning customer's days between purchases, and whether the present absence is their longest."""
+    # A customer has at most one gap per day. Sorting that short list is much cheaper than `median` per group.
     return (
         _purchase_days(sales)
         .groupBy("customer_id")
         .agg(
-            F.count("*").alias("purchase_days"),
-            F.median("gap").alias("median_gap"),
-            F.max("gap").alias("max_gap"),
-            F.datediff(F.lit(as_of), F.max("t_dat")).alias("recency_days"),
+            F.sort_array(F.collect_list("gap")).alias("gaps"),
+            (F.unix_date(F.lit(as_of)) - F.max("day")).alias("recency_days"),
+        )
+        .where("size(gaps) > 0")
+        .selectExpr(
+            "customer_id",
+            "size(gaps) + 1L AS purchase_days",
+            "(gaps[(size(gaps) - 1) div 2] + gaps[size(gaps) div 2]) / 2 AS median_gap",
+            "array_max(gaps) AS max_gap",
+            "recency_days",
+            "recency_days > array_max(gaps) AS overdue",
         )
-        .where(F.col("purchase_days") > 1)
-        .withColumn("overdue", F.col("recency_days") > F.col("max_gap"))
     )
 
 
+def time_to_second_purchase(sales: DataFrame, as_of: date) -> DataFrame:
+    """The percentage of new customers who have come back within so many `days`, as a Kaplan-Meier curve.
+
+    A plain rate would count recent arrivals as lost. Here a customer is among those `waiting` only for as long as
+    they had been watched by `as_of`. There is a row for each number of days after which anyone returned.
+    """
+    watched_until = F.coalesce("next_day", F.unix_date(F.lit(as_of)))
+    waits = (
+        active_days(sales.where(F.col("t_dat") <= as_of))
+        .where(F.col("day") == F.col("first_day"))
+        .groupBy((watched_until - F.col("day")).alias("days"))
+        .agg(F.count("*").alias("customers"), F.count("next_day").alias("returned"))
+        .withColumn("waiting", F.sum("customers").over(running(F.desc("days"))))
+        .where(F.col("returned") > 0)
+    )
+    hazard = F.col("returned") / F.col("waiting")
+    still_away = F.when(hazard == 1, 0.0).otherwise(F.exp(F.sum(F.log1p(-hazard)).over(running("days"))))
+    return waits.select("days", "waiting", "returned", ((1 - still_away) * 100).alias("returned_pct"))
+
+
 def rolling_active_customers(sales: DataFrame, spans: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
     """Exact distinct buyers over each trailing span of days, for every date from the first purchase to the last.
 
@@ -86,15 +111,17 @@ def rolling_active_customers(sales: DataFrame, spans: Sequence[int] = (1, 7, 30,
     never overlap, so the count on a date is the stretches begun minus those ended, and no purchase has to be
     copied to all the dates that it covers.
     """
+    if not spans or min(spans) < 1:
+        raise ValueError(f"spans must be one day or longer, got {list(spans)}")
     stretches = (
         _purchase_days(sales)
-        .groupBy("t_dat", F.least("gap", F.lit(max(spans))).alias("gap"))
+        .groupBy("day", F.least("gap", F.lit(max(spans))).alias("gap"))
         .agg(F.count("*").alias("customers"))
     )
     # Span 0 ends on the purchase day itself, and so marks where the stretches of all other spans begin.
     per_date = (
         stretches.withColumn("span", F.explode(F.lit([0, *spans])))
-        .groupBy(F.date_add("t_dat", F.least("gap", "span")).alias("date"))
+        .groupBy(F.date_from_unix_date(F.col("day") + F.least("gap", "span")).alias("date"))
         .agg(*(_sum_if(F.col("span") == span, "customers").alias(f"ended_{span}") for span in (0, *spans)))
     )
     begun = F.col("ended_0")
@@ -117,11 +144,10 @@ def active_customer_projection(
     a state's observed return rate moves that part of its customers to state 0 and the rest one state up.
     """
     history = sales.where(F.col("t_dat") < add_months(last_full_month, 1))
-    next_active = F.lead("month").over(_timeline("month"))
     # A spell lasts from an active month until the next one, or until the history ends.
-    spells = customer_months(history).select(
-        (F.coalesce(next_active, month_number(F.lit(last_full_month))) - F.col("month")).alias("length"),
-        next_active.isNotNull().alias("returned"),
+    spells = active_months(history).select(
+        (F.coalesce("next_month", month_number(F.lit(last_full_month))) - F.col("month")).alias("length"),
+        F.col("next_month").isNotNull().alias("returned"),
     )
     length, returned, dormant = F.col("length"), F.col("returned"), F.lit(dormant_after)
 
@@ -155,14 +181,9 @@ def active_customer_projection(
     )
 
 
-def _timeline(step: str) -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy(step)
-
-
 def _purchase_days(sales: DataFrame) -> DataFrame:
-    """Each customer's distinct shopping days, with the `gap` in days to their next one."""
-    days = purchases(sales).select("customer_id", "t_dat").distinct()
-    return days.withColumn("gap", F.datediff(F.lead("t_dat").over(_timeline("t_dat")), "t_dat"))
+    """Each customer's shopping days, with the `gap` in days to their next one."""
+    return active_days(sales).withColumn("gap", F.col("next_day") - F.col("day"))
 
 
 def _sum_if(condition: Column, value: Column | str) -> Column:

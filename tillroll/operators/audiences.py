@@ -4,7 +4,7 @@
 customer dimension. The join is one to one, so a busy account cannot skew it. Unlisted buyers count nowhere.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import labels
@@ -74,27 +74,24 @@ def age_group_profile(buyers: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def subscriber_uplift(buyers: DataFrame, customers: DataFrame) -> DataFrame:
-    """By how much subscribed members outspend the other members per head. This is a correlation, not an effect."""
+def subscriber_uplift(groups: DataFrame) -> DataFrame:
+    """By how much subscribed members outspend the other members per head, from `member_news_value`.
+
+    This is a correlation; `models.newsletter_effect` estimates the effect.
+    """
     per_head = (
-        F.max(F.when(F.col("customer_group") == f"member/{kind}", F.col("spend_per_customer"))).alias(f"{kind}_spend")
-        for kind in ("subscribed", "unsubscribed")
-    )
-    return (
-        member_news_value(buyers, customers)
-        .agg(*per_head)
-        .withColumn("uplift_pct", percent_change("unsubscribed_spend", "subscribed_spend"))
+        _of_members(kind, "spend_per_customer").alias(f"{kind}_spend") for kind in ("subscribed", "unsubscribed")
     )
+    return groups.agg(*per_head).withColumn("uplift_pct", percent_change("unsubscribed_spend", "subscribed_spend"))
 
 
-def member_subscription_rate(buyers: DataFrame, customers: DataFrame) -> DataFrame:
-    """The percentage of buying club members who take the newsletter."""
-    return (
-        customers.where(labels.is_member())
-        .join(buyers, "customer_id", "left_semi")
-        .agg(F.count("*").alias("members"), F.count_if(labels.is_subscribed()).alias("subscribed_members"))
-        .withColumn("subscription_rate", percent("subscribed_members", "members"))
+def member_subscription_rate(groups: DataFrame) -> DataFrame:
+    """The percentage of buying club members who take the newsletter, from `member_news_value`."""
+    subscribed, unsubscribed = (
+        F.coalesce(_of_members(kind, "customers"), F.lit(0)) for kind in ("subscribed", "unsubscribed")
     )
+    members = groups.agg((subscribed + unsubscribed).alias("members"), subscribed.alias("subscribed_members"))
+    return members.withColumn("subscription_rate", percent("subscribed_members", "members"))
 
 
 def membership_flag_crosscheck(customers: DataFrame) -> DataFrame:
@@ -108,3 +105,7 @@ def membership_flag_crosscheck(customers: DataFrame) -> DataFrame:
         )
         .withColumn("subscribed_pct", percent("subscribed", "customers"))
     )
+
+
+def _of_members(subscription: str, column: str) -> Column:
+    return F.max(F.when(F.col("customer_group") == f"member/{subscription}", F.col(column)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import total
 from tillroll.functions.labels import CHANNEL_LABELS
 from tillroll.operators.cleaning import SALES_TYPES, is_purchase, nan_as_null
+from tillroll.operators.quantiles import value_ranks
 from tillroll.operators.relational import union_all
 
 
@@ -53,6 +54,28 @@ def raw_data_audit(raw_sales: DataFrame, raw_customers: DataFrame, raw_articles:
     )
 
 
+def price_outliers(sales: DataFrame, factor: float = 10.0) -> DataFrame:
+    """The prices at least `factor` times above or below their article's `usual_price`, with the items sold at each.
+
+    The usual price is the lower median of the article's positive prices, which a few slipped decimal points do not
+    move. Sales are counted per article and price first, so a best seller is no larger than its price list.
+    """
+    prices = sales.where(F.col("article_id").isNotNull() & (F.col("price") > 0)).withColumnRenamed("price", "value")
+    usual = (
+        value_ranks(prices, within=["article_id"])
+        .where("(size - 1) div 2 BETWEEN below AND below + equal - 1")
+        .select("article_id", F.col("value").alias("usual_price"))
+    )
+    return (
+        prices.groupBy("article_id", "value")
+        .agg(F.count("*").alias("items"))
+        .join(usual, "article_id")
+        .withColumnRenamed("value", "price")
+        .withColumn("ratio", F.col("price") / F.col("usual_price"))
+        .where((F.col("ratio") >= factor) | (F.col("ratio") <= 1 / factor))
+    )
+
+
 def mart_reconciliation(sales: DataFrame, articles: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """Set the items and revenue of the four sales-bearing marts against the fact table.
 

@@ -6,7 +6,7 @@ Wherever customers are not counted, sales are totalled per article before they m
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import percent, total
+from tillroll.functions.amounts import percent, rounded_total, total
 from tillroll.functions.dates import month_label
 from tillroll.functions.labels import age_band
 from tillroll.operators.relational import join_on_keys, with_category
@@ -30,7 +30,7 @@ def category_monthly(sales: DataFrame, articles: DataFrame) -> DataFrame:
         with_category(sales, articles)
         .groupBy(sale_month(), "product_group", "department")
         .agg(
-            F.round(total("price"), 2).alias("gmv"),
+            rounded_total("price").alias("gmv"),
             F.count("*").alias("items"),
             F.count_distinct("customer_id").alias("customers"),
         )
@@ -43,7 +43,7 @@ def category_revenue(sales: DataFrame, articles: DataFrame) -> DataFrame:
     return (
         with_category(article_monthly(sales), articles)
         .groupBy("month_date", "product_group", "department")
-        .agg(F.round(total("gmv"), 2).alias("gmv"), F.sum("items").alias("items"))
+        .agg(rounded_total("gmv").alias("gmv"), F.sum("items").alias("items"))
         .select(month_label("month_date").alias("month"), "*")
     )
 
@@ -117,7 +117,7 @@ def category_cross_purchase(sales: DataFrame, articles: DataFrame) -> DataFrame:
     matrix = (
         repertoires.withColumn("groups", F.array_prepend("groups", F.lit(None).cast("string")))
         .select("*", F.posexplode("groups").alias("position", "group_a"))
-        .select("group_a", F.explode(F.slice("groups", F.col("position") + 1, F.size("groups"))).alias("group_b"), "buyers")
+        .withColumn("group_b", F.explode(F.slice("groups", F.col("position") + 1, F.size("groups"))))
         .groupBy("group_a", "group_b")
         .agg(F.sum("buyers").alias("buyers_both"))
     )

@@ -1,7 +1,7 @@
 """Retention and value by cohort, the calendar month of a customer's first purchase.
 
-Sales are reduced to one row per customer and month before any window, so the calendar bounds every window
-partition, even that of an account holding a third of all sales.
+Sales are aggregated per customer before any window or join, so the calendar bounds every window partition, even
+that of an account holding a third of all sales.
 """
 
 from collections.abc import Sequence
@@ -14,26 +14,12 @@ from tillroll.functions.dates import month_label, month_number, month_of_number
 from tillroll.functions.labels import ONLINE, is_member, is_subscribed
 from tillroll.operators.cleaning import purchases
 from tillroll.operators.relational import fill_gaps, running
-
-
-def customer_months(sales: DataFrame) -> DataFrame:
-    """Items, online items and spend per customer and active `month`, which is a `month_number`."""
-    return (
-        purchases(sales)
-        .groupBy("customer_id", month_number("t_dat").alias("month"))
-        .agg(
-            F.count("*").alias("items"),
-            F.count_if(F.col("sales_channel_id") == ONLINE).alias("online_items"),
-            total("price").alias("spend"),
-        )
-    )
+from tillroll.operators.timeline import active_months
 
 
 def customer_activity(sales: DataFrame) -> DataFrame:
     """Each customer's active months, with their cohort and the months since it."""
-    return _with_cohort(customer_months(sales)).select(
-        "customer_id", _label("month").alias("ym"), _cohort_label(), "month_index"
-    )
+    return active_months(sales).select("customer_id", _label("month").alias("ym"), _cohort_label(), _month_index())
 
 
 def first_purchase(sales: DataFrame) -> DataFrame:
@@ -47,34 +33,32 @@ def cohort_sizes(sales: DataFrame) -> DataFrame:
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """The percentage of each cohort that buys in each later month. A month without buyers has no row."""
-    return _retention(_with_cohort(customer_months(sales)))
+    return _retention(active_months(sales))
 
 
 def retention_by_first_channel(sales: DataFrame) -> DataFrame:
     """`cohort_retention` split by the channel of the first purchase; the lowest code wins within that day."""
-    entries = (
-        purchases(sales)
-        .groupBy("customer_id", month_number("t_dat").alias("month"), "sales_channel_id")
-        .agg(F.min("t_dat").alias("first_day"))
-    )
-    in_order = running("first_day", F.asc_nulls_last("sales_channel_id"), within=["customer_id"])
-    months = entries.select("customer_id", "month", F.first("sales_channel_id").over(in_order).alias("first_channel"))
-    return _retention(_with_cohort(months).distinct(), split_by=["first_channel"])
+    # Day and channel, nulls last, as one number: ordering by a struct would turn the hash aggregate into a sort.
+    channel = F.coalesce("sales_channel_id", F.lit(2**31))
+    day_then_channel = F.unix_date("t_dat") * F.lit(2**33) + channel
+    months = active_months(sales, first_channel=F.min_by("sales_channel_id", day_then_channel))
+    return _retention(months, split_by=["first_channel"])
 
 
 def cohort_cumulative_value(sales: DataFrame) -> DataFrame:
     """Revenue to date per acquired customer, for every month of each cohort's life, idle months included."""
     cells = (
-        _with_cohort(customer_months(sales))
-        .groupBy("cohort", "month")
+        _per_customer_and_month(sales, total("price").alias("spend"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("first_month", "month")
         .agg(F.count("*").alias("customers"), F.coalesce(total("spend"), F.lit(0.0)).alias("gmv"))
     )
-    so_far = running("month", within=["cohort"])
+    so_far = running("month", within=["first_month"])
     return (
-        fill_gaps(cells, "month", within=["cohort"])
+        fill_gaps(cells, "month", within=["first_month"])
         .select(
             _cohort_label(),
-            (F.col("month") - F.col("cohort")).alias("month_index"),
+            _month_index(),
             F.first("customers").over(so_far).alias("cohort_size"),
             "gmv",
             total("gmv", so_far).alias("cumulative_gmv"),
@@ -85,11 +69,12 @@ def cohort_cumulative_value(sales: DataFrame) -> DataFrame:
 
 def cohort_composition(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each cohort's online share in its first month, and the membership, subscription and age of its customers."""
+    online_items = F.count_if(F.col("sales_channel_id") == ONLINE).alias("online_items")
     first_months = (
-        customer_months(sales)
+        _per_customer_and_month(sales, F.count("*").alias("items"), online_items)
         .groupBy("customer_id")
         .agg(
-            F.min("month").alias("cohort"),
+            F.min("month").alias("first_month"),
             F.min_by("items", "month").alias("items"),
             F.min_by("online_items", "month").alias("online_items"),
         )
@@ -98,7 +83,7 @@ def cohort_composition(sales: DataFrame, customers: DataFrame) -> DataFrame:
     listed = F.count("member")
     return (
         first_months.join(profiles, "customer_id", "left")
-        .groupBy("cohort")
+        .groupBy("first_month")
         .agg(
             _cohort_label(),
             F.count("*").alias("cohort_size"),
@@ -108,7 +93,7 @@ def cohort_composition(sales: DataFrame, customers: DataFrame) -> DataFrame:
             percent(F.count_if("subscribed"), listed).alias("subscribed_pct"),
             F.avg("age").alias("avg_age"),
         )
-        .drop("cohort")
+        .drop("first_month")
     )
 
 
@@ -132,18 +117,17 @@ def mature_cohort_ranking(retention: DataFrame, min_months: int = 12) -> DataFra
     )
 
 
-def _with_cohort(months: DataFrame) -> DataFrame:
-    with_cohort = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
-    return with_cohort.withColumn("month_index", F.col("month") - F.col("cohort"))
+def _per_customer_and_month(sales: DataFrame, *aggregates: Column) -> DataFrame:
+    return purchases(sales).groupBy("customer_id", month_number("t_dat").alias("month")).agg(*aggregates)
 
 
-def _retention(activity: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+def _retention(months: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Everyone is active in their cohort's first month, so its cell gives the size without another pass."""
-    size = F.first("active_customers").over(running("month_index", within=["cohort", *split_by]))
+    size = F.first("active_customers").over(running("month", within=["first_month", *split_by]))
     return (
-        activity.groupBy("cohort", *split_by, "month_index")
+        months.groupBy("first_month", *split_by, "month")
         .agg(F.count("*").alias("active_customers"))
-        .select(_cohort_label(), *split_by, "month_index", "active_customers", size.alias("cohort_size"))
+        .select(_cohort_label(), *split_by, _month_index(), "active_customers", size.alias("cohort_size"))
         .withColumn("retention_rate", F.round(percent("active_customers", "cohort_size"), 2))
     )
 
@@ -153,7 +137,11 @@ def _label(month: str) -> Column:
 
 
 def _cohort_label() -> Column:
-    return _label("cohort").alias("cohort_ym")
+    return _label("first_month").alias("cohort_ym")
+
+
+def _month_index() -> Column:
+    return (F.col("month") - F.col("first_month")).alias("month_index")
 
 
 def _mean_rate() -> Column:

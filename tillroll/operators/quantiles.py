@@ -5,12 +5,11 @@ splits ties. Here rows are first counted per value, which absorbs any number of
 are then ranked inside narrow bands, and only the bands' totals meet in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import as_column
 from tillroll.operators.relational import join_on_keys, running
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -18,32 +17,29 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # Bands are this many to each unit of the natural logarithm, about 1.6% wide. All doubles span under 100,000.
 BANDS_PER_LOG_UNIT = 64
 
+# The column in which rows carry the quartiles that they are scored against: a struct with a field per measure.
+CUTS = "_cuts"
+
+Quartiles = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def value_ranks(values: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Where each distinct non-null `value` stands in its group.
 
     Returns `within`, `value`, and three row counts: `equal` to it, `below` it, and `size` of the whole group.
     """
-    value = F.col("value")
+    band = F.expr(f"floor(signum(value) * log1p(abs(value)) * {BANDS_PER_LOG_UNIT})")
     counts = (
-        values.where(value.isNotNull())
-        .groupBy(*within, "value")
-        .agg(F.count("*").alias("equal"))
-        .withColumn("band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT))
+        values.where("value IS NOT NULL").groupBy(*within, "value").agg(F.count("*").alias("equal"), band.alias("band"))
     )
-    bands = (
-        counts.groupBy(*within, "band")
-        .agg(F.sum("equal").alias("rows"))
-        .select(
-            *within,
-            "band",
-            (F.sum("rows").over(running("band", within=within)) - F.col("rows")).alias("below_band"),
-            F.sum("rows").over(Window.partitionBy(*within)).alias("size"),
-        )
+    in_band = F.sum("equal")
+    bands = counts.groupBy(*within, "band").agg(
+        (F.sum(in_band).over(running("band", within=within)) - in_band).alias("below_band"),
+        F.sum(in_band).over(Window.partitionBy(*within)).alias("size"),
     )
-    below_in_band = F.sum("equal").over(running("value", within=[*within, "band"])) - F.col("equal")
-    return join_on_keys(counts.withColumn("below_in_band", below_in_band), bands, [*within, "band"]).select(
-        *within, "value", "equal", (F.col("below_band") + F.col("below_in_band")).alias("below"), "size"
+    ranked = counts.withColumn("through", in_band.over(running("value", within=[*within, "band"])))
+    return join_on_keys(ranked, bands, [*within, "band"]).select(
+        *within, "value", "equal", F.expr("below_band + through - equal").alias("below"), "size"
     )
 
 
@@ -53,25 +49,20 @@ def exact_quartiles(rows: DataFrame, measures: Sequence[str], within: Sequence[s
     Quartile p is the value at zero-based position p * (size - 1) among the non-null values, interpolated linearly.
     """
     values = rows.select(*within, F.posexplode(F.array(*_as_doubles(measures))).alias("measure", "value"))
-    quartiles = value_ranks(values, [*within, "measure"])
-    for name, fraction in QUARTILES.items():
-        position = (F.col("size") - 1) * fraction
-        quartiles = quartiles.withColumns(
-            {f"{name}_low": _value_at(F.floor(position)), f"{name}_high": _value_at(F.ceil(position))}
-        )
 
     def summary(index: int) -> Column:
-        def own(column: str) -> Column:
-            return F.max(F.when(F.col("measure") == index, F.col(column)))
-
-        size = own("size")
-        cuts = []
+        size = f"max(size) FILTER (WHERE measure = {index})"
+        fields = [f"coalesce({size}, 0) AS size"]
         for name, fraction in QUARTILES.items():
-            low, high = own(f"{name}_low"), own(f"{name}_high")
-            cuts.append((low + (high - low) * ((size - 1) * fraction % 1)).alias(name))
-        return F.struct(F.coalesce(size, F.lit(0)).alias("size"), *cuts)
+            low, high = (
+                f"max(value) FILTER (WHERE measure = {index} AND below <= {edge}((size - 1) * {fraction}D))"
+                for edge in ("floor", "ceil")
+            )
+            fields.append(f"{low} + ({high} - {low}) * (({size} - 1) * {fraction}D % 1) AS {name}")
+        return F.expr(f"struct({', '.join(fields)})")
 
-    return quartiles.groupBy(*within).agg(*(summary(index).alias(name) for index, name in enumerate(measures)))
+    ranks = value_ranks(values, [*within, "measure"])
+    return ranks.groupBy(*within).agg(*(summary(index).alias(name) for index, name in enumerate(measures)))
 
 
 def approximate_quartiles(
@@ -94,22 +85,24 @@ def quartile_thresholds(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return long_form.select("measure", "cuts.*")
 
 
-def score_against(value: Column | str, cuts: Column, reverse: bool = False) -> Column:
-    """1 plus the number of quartiles below the value, or 5 minus that if reversed. Equal values score alike."""
-    score = sum((as_column(value) > cuts[name]).cast("int") for name in QUARTILES) + 1
-    return len(QUARTILES) + 2 - score if reverse else score
+def with_cuts(rows: DataFrame, measures: Sequence[str], quartiles: Quartiles = exact_quartiles) -> DataFrame:
+    """Add `CUTS`, the quartiles of the rows themselves.
+
+    They are a one-row subquery. Where `rows` come out of a shuffle, Spark runs that shuffle once for both uses.
+    """
+    return rows.withColumn(CUTS, quartiles(rows, measures).select(F.struct(*measures)).scalar())
+
+
+def score_sql(measure: str, reverse: bool = False) -> str:
+    """SQL for 1 plus the number of `CUTS` below a measure, or 5 minus that if reversed. Equal values score alike."""
+    exceeded = " + ".join(f"int(`{measure}` > {CUTS}.`{measure}`.{name})" for name in QUARTILES)
+    return f"4 - ({exceeded})" if reverse else f"1 + {exceeded}"
 
 
 def quartile_score(rows: DataFrame, measure: str, reverse: bool = False) -> DataFrame:
     """Add `score`, from 1 to 4, by comparing a measure with its own exact quartiles."""
-    with_cuts = rows.withColumn("_cuts", exact_quartiles(rows, [measure]).scalar())
-    return with_cuts.withColumn("score", score_against(measure, F.col("_cuts"), reverse)).drop("_cuts")
+    return with_cuts(rows, [measure]).withColumn("score", F.expr(score_sql(measure, reverse))).drop(CUTS)
 
 
 def _as_doubles(measures: Sequence[str]) -> list[Column]:
     return [F.col(name).cast("double") for name in measures]
-
-
-def _value_at(position: Column) -> Column:
-    """On a row of `value_ranks`, its value if that value occupies the zero-based position."""
-    return F.when((position - F.col("below")).between(0, F.col("equal") - 1), F.col("value"))

@@ -3,7 +3,7 @@
 Each measure scores 1 to 4 against its quartiles over all buyers, and the sum of the scores picks a segment.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import percent, share_of_total, total
 from tillroll.operators.cleaning import purchases
-from tillroll.operators.quantiles import exact_quartiles, score_against, value_ranks
+from tillroll.operators.quantiles import Quartiles, exact_quartiles, score_sql, value_ranks, with_cuts
 from tillroll.operators.relational import running
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
-# Segments, each with the highest sum of the three scores that falls into it.
-SEGMENTS = {"churn_risk": 4, "regular": 7, "potential": 10, "high_value": 12}
-
-Quartiles = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Segments in ascending order, each with the sums of the three scores that fall into it.
+SEGMENTS = {"churn_risk": (3, 4), "regular": (5, 6, 7), "potential": (8, 9, 10), "high_value": (11, 12)}
 
 
 def customer_totals(sales: DataFrame) -> DataFrame:
@@ -40,50 +38,43 @@ def combine_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def measures_of(totals: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The three measures from `customer_totals`.
-
-    Recency runs to `as_of`, by default the latest purchase of anyone. Later purchases still count.
-    """
-    day = totals.agg(F.max("last_purchase")).scalar() if as_of is None else F.lit(as_of)
+def measures_of(totals: DataFrame, as_of: date | Column) -> DataFrame:
+    """The three measures from `customer_totals`. Recency runs to `as_of`; later purchases still count."""
     return totals.select(
         "customer_id",
-        F.datediff(day, "last_purchase").alias("recency_days"),
+        F.datediff(F.lit(as_of), "last_purchase").alias("recency_days"),
         "frequency",
         F.round("spend", 2).alias("monetary"),
     )
 
 
 def rfm_base(sales: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Each buyer's days since the last purchase, number of items and rounded spend."""
-    return measures_of(customer_totals(sales), as_of)
+    """Each buyer's days from the last purchase to `as_of`, number of items and rounded spend.
 
+    `as_of` defaults to the day of the latest sale.
+    """
+    return measures_of(customer_totals(sales), as_of or sales.agg(F.max("t_dat")).scalar())
 
-def apply_cuts(customers: DataFrame) -> DataFrame:
-    """Replace the column `cuts`, a struct of each measure's quartiles, by the scores and the segment.
 
-    A customer without any price has no monetary score and therefore no segment.
-    """
-    cuts = F.col("cuts")
-    scores = {
-        "r_score": score_against("recency_days", cuts["recency_days"], reverse=True),
-        "f_score": score_against("frequency", cuts["frequency"]),
-        "m_score": score_against("monetary", cuts["monetary"]),
-    }
-    labels = {
-        "rfm_score": F.concat(*(F.col(name).cast("string") for name in scores)),
-        "segment": _segment(sum(F.col(name) for name in scores)),
-    }
-    return customers.withColumns(scores).withColumns(labels).drop("cuts")
+def scores_sql(prefix: str = "") -> dict[str, str]:
+    """SQL for `r_score`, `f_score` and `m_score`, on rows that have `<prefix><measure>` columns and their cuts."""
+    return {f"{name[0]}_score": score_sql(prefix + name, reverse=name == "recency_days") for name in MEASURES}
 
 
-def score_customers(base: DataFrame, quartiles: Quartiles = exact_quartiles) -> DataFrame:
-    """Score the rows of `rfm_base` against their own quartiles.
+def segment_of(scores: Iterable[str]) -> Column:
+    """The segment for three scores given as SQL. Without a monetary score there is no segment."""
+    by_sum = ", ".join(f"'{name}'" for name, sums in SEGMENTS.items() for _ in sums)
+    return F.expr(f"get(array({by_sum}), {' + '.join(scores)} - {len(MEASURES)})")
 
-    The quartiles are a one-row subquery over the same per-customer shuffle, so the sales are read once.
-    """
-    cuts = quartiles(base, MEASURES).select(F.struct(*MEASURES)).scalar()
-    return apply_cuts(base.withColumn("cuts", cuts))
+
+def score_customers(base: DataFrame, quartiles: Quartiles = exact_quartiles) -> DataFrame:
+    """Score the rows of `rfm_base` against their own quartiles."""
+    scores = scores_sql()
+    return (
+        with_cuts(base, MEASURES, quartiles)
+        .select(*base.columns, *(F.expr(sql).alias(name) for name, sql in scores.items()))
+        .withColumns({"rfm_score": F.concat(*scores), "segment": segment_of(scores)})
+    )
 
 
 def rfm(sales: DataFrame, as_of: date | None = None, quartiles: Quartiles = exact_quartiles) -> DataFrame:
@@ -107,7 +98,9 @@ def segment_profile(scored: DataFrame) -> DataFrame:
     """Per segment: buyers, spend, mean frequency, and its percentage of all buyers and of all spend."""
     return (
         scored.groupBy("segment")
-        .agg(F.count("*").alias("customers"), total("monetary").alias("spend"), F.avg("frequency").alias("avg_frequency"))
+        .agg(
+            F.count("*").alias("customers"), total("monetary").alias("spend"), F.avg("frequency").alias("avg_frequency")
+        )
         .withColumns({"customer_share": share_of_total("customers"), "spend_share": share_of_total("spend")})
     )
 
@@ -137,7 +130,3 @@ def spend_concentration(base: DataFrame) -> DataFrame:
             "running_share", percent(total("spend", running("top_percent")), total("spend", Window.partitionBy()))
         )
     )
-
-
-def _segment(score_sum: Column) -> Column:
-    return F.coalesce(*(F.when(score_sum <= highest, name) for name, highest in SEGMENTS.items()))

@@ -7,9 +7,11 @@ rows. Undated sales and unknown channels form groups of their own, so the items
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import exact_ratio, percent, percent_change, total
+from tillroll.functions.amounts import exact_ratio, percent, percent_change, rounded_total, total
 from tillroll.functions.dates import Period, month_start
+from tillroll.functions.labels import CHANNEL_LABELS
 from tillroll.operators.cleaning import purchases
+from tillroll.operators.timeline import count_days
 
 # Items in one month and channel that make a customer a repeat customer.
 REPEAT_ITEMS = 2
@@ -30,7 +32,7 @@ def sale_channel() -> Column:
 def daily_sales(sales: DataFrame) -> DataFrame:
     """Revenue, items, distinct customers and articles, and the mean price per day and channel."""
     return sales.groupBy(sale_day(), sale_channel()).agg(
-        F.round(total("price"), 2).alias("gmv"),
+        rounded_total("price").alias("gmv"),
         F.count("*").alias("items"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("article_id").alias("articles"),
@@ -55,7 +57,7 @@ def monthly_metrics(sales: DataFrame, repeat_items: int = REPEAT_ITEMS) -> DataF
         customer_monthly(sales)
         .groupBy("month_date", "channel")
         .agg(
-            F.round(total("customer_gmv"), 2).alias("gmv"),
+            rounded_total("customer_gmv").alias("gmv"),
             F.sum("items").alias("items"),
             F.count("*").alias("customers"),
             F.count_if(F.col("items") >= repeat_items).alias("repeat_customers"),
@@ -67,7 +69,7 @@ def monthly_metrics(sales: DataFrame, repeat_items: int = REPEAT_ITEMS) -> DataF
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """The `gmv` and `items` of `monthly_metrics`, without its shuffle by customer."""
     return sales.groupBy(sale_month(), sale_channel()).agg(
-        F.round(total("price"), 2).alias("gmv"), F.count("*").alias("items")
+        rounded_total("price").alias("gmv"), F.count("*").alias("items")
     )
 
 
@@ -84,16 +86,20 @@ def channel_change_factors(sales: DataFrame, base: Period) -> DataFrame:
     Revenue is buyers x visits per buyer x items per visit x revenue per item, where a visit is a customer's
     shopping day. There is a row for each of the four factors and one for their product.
     """
-    current = base.shifted(base.months)
-    visits = (
+    current = base.following()
+    buyers = (
         purchases(sales)
         .where(Period(base.start, 2 * base.months).contains("t_dat"))
-        .groupBy(sale_channel(), "customer_id", "t_dat")
-        .agg(F.count("*").alias("items"), total("price").alias("gmv"))
+        .groupBy(sale_channel(), current.contains("t_dat").alias("is_current"), "customer_id")
+        .agg(
+            count_days(max(base.days, current.days)).alias("visits"),
+            F.count("*").alias("items"),
+            total("price").alias("gmv"),
+        )
     )
-    periods = visits.groupBy("channel", current.contains("t_dat").alias("is_current")).agg(
-        F.count_distinct("customer_id").cast("double").alias("buyers"),
-        F.count("*").alias("visits"),
+    periods = buyers.groupBy("channel", "is_current").agg(
+        F.count("*").cast("double").alias("buyers"),
+        F.sum("visits").alias("visits"),
         F.sum("items").alias("items"),
         total("gmv").alias("gmv"),
     )
@@ -112,3 +118,34 @@ def channel_change_factors(sales: DataFrame, base: Period) -> DataFrame:
         )
         .withColumn("change_pct", percent_change("base_value", "current_value"))
     )
+
+
+def channel_migration(sales: DataFrame, base: Period) -> DataFrame:
+    """Customers by the channels that they used in `base` and in the period after it, with their change in spend.
+
+    It tells whether a channel's lost revenue moved to the other channel or left the business. Channel use is
+    `online`, `store`, `online+store` or `none`; sales in any other channel are left out.
+    """
+    current = base.following()
+    in_period = {"base": base.contains("t_dat"), "current": current.contains("t_dat")}
+    in_channel = {label: F.col("sales_channel_id") == code for code, label in CHANNEL_LABELS.items()}
+    change = F.when(in_period["current"], F.col("price")).otherwise(-F.col("price"))
+
+    def channels_used(period: str) -> Column:
+        used = (F.when(F.bool_or(in_period[period] & is_in), label) for label, is_in in in_channel.items())
+        return F.coalesce(F.nullif(F.concat_ws("+", *used), F.lit("")), F.lit("none")).alias(f"{period}_channels")
+
+    return (
+        purchases(sales)
+        .where(Period(base.start, 2 * base.months).contains("t_dat") & F.col("sales_channel_id").isin(*CHANNEL_LABELS))
+        .groupBy("customer_id")
+        .agg(
+            *map(channels_used, in_period),
+            *(total(F.when(is_in, change)).alias(label) for label, is_in in in_channel.items()),
+        )
+        .groupBy("base_channels", "current_channels")
+        .agg(
+            F.count("*").alias("customers"),
+            *(F.coalesce(total(label), F.lit(0.0)).alias(f"{label}_gmv_change") for label in in_channel),
+        )
+    )

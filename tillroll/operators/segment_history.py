@@ -1,125 +1,107 @@
-"""Value segments as they stood on past days, using only the sales made by then.
+"""Value segments as they stood on past days, using only the sales made by then. Each day has its own quartiles.
 
-All snapshots come from one scan. Sales are totalled per customer and snapshot, the totals are accumulated along
-each customer's timeline, and each running total is repeated for the snapshots up to the next purchase. A window
-therefore holds at most one row per snapshot, however much the customer bought.
+All month ends come from one scan. Sales are totalled per customer and month, the totals are accumulated along each
+customer's timeline, and each running total stands for the month ends up to the next purchase. A window therefore
+holds at most one row per month, however much the customer bought.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import share_of_total, total
+from tillroll.functions.amounts import rounded_total, share_of_total, total
 from tillroll.functions.dates import month_number, month_of_number
 from tillroll.operators.cleaning import purchases
-from tillroll.operators.quantiles import exact_quartiles
+from tillroll.operators.quantiles import CUTS, exact_quartiles, with_cuts
 from tillroll.operators.relational import join_on_keys, running
-from tillroll.operators.rfm import MEASURES, apply_cuts
-
-
-@dataclass(frozen=True)
-class SnapshotDays:
-    """Consecutively numbered days: `number_of` gives the first one that includes a sale, `day_of` its date."""
-
-    last: date
-    number_of: Callable[[Column], Column]
-    day_of: Callable[[Column], Column]
-
-    @classmethod
-    def month_ends(cls, last: date, first: date | None = None) -> "SnapshotDays":
-        """Each month's end from the month of `first`, or of the earliest sale; `last` ends its own month."""
-        return cls(
-            last,
-            number_of=lambda day: month_number(F.greatest(day, F.lit(first).cast("date"))),
-            day_of=lambda number: F.least(F.last_day(month_of_number(number)), F.lit(last)),
-        )
-
-    @classmethod
-    def of(cls, *days: date) -> "SnapshotDays":
-        ordered = sorted(set(days))
-        return cls(
-            ordered[-1],
-            number_of=lambda day: sum((day > snapshot).cast("int") for snapshot in ordered),
-            day_of=lambda number: F.get(F.lit(ordered), number),
-        )
-
-
-def segment_snapshots(sales: DataFrame, days: SnapshotDays) -> DataFrame:
-    """The `rfm` columns and `last_purchase` per customer and `as_of` day, each day with its own quartiles."""
-    increments = (
-        purchases(sales)
-        .where(F.col("t_dat") <= days.last)
-        .groupBy("customer_id", days.number_of(F.col("t_dat")).alias("snapshot"))
-        .agg(F.max("t_dat").alias("last_purchase"), F.count("*").alias("items"), total("price").alias("spend"))
-    )
-    so_far = running("snapshot", within=["customer_id"])
-    next_purchase = F.lead("snapshot").over(Window.partitionBy("customer_id").orderBy("snapshot"))
-    measures = (
-        increments.withColumns(
-            {
-                "frequency": F.sum("items").over(so_far),
-                "monetary": F.round(total("spend", so_far), 2),
-                "valid_through": F.coalesce(next_purchase - 1, days.number_of(F.lit(days.last))),
-            }
-        )
-        .withColumn("snapshot", F.explode(F.sequence("snapshot", "valid_through")))
-        .withColumn("as_of", days.day_of(F.col("snapshot")))
-        .withColumn("recency_days", F.datediff("as_of", "last_purchase"))
-        .select("as_of", "customer_id", "last_purchase", *MEASURES)
-    )
-    cuts = exact_quartiles(measures, MEASURES, within=["as_of"]).select("as_of", F.struct(*MEASURES).alias("cuts"))
-    # One row per snapshot day, so the calendar bounds this broadcast and the data does not.
-    return apply_cuts(join_on_keys(measures, F.broadcast(cuts), ["as_of"]))
+from tillroll.operators.rfm import MEASURES, scores_sql, segment_of
 
 
 def segment_history(sales: DataFrame, last: date, first: date | None = None) -> DataFrame:
-    """Customers and spend per segment at every month end up to `last`."""
+    """Customers and spend per segment on every `as_of` day.
+
+    The days are the month ends from the month of `first`, or of the earliest sale, with `last` ending its month.
+    """
+    snapshots = _snapshots(_running_totals(sales, last, first), last)
     return (
-        segment_snapshots(sales, SnapshotDays.month_ends(last, first))
+        _with_segment(snapshots, _cuts_by_day(snapshots))
         .groupBy("as_of", "segment")
         .agg(F.count("*").alias("customers"), total("monetary").alias("spend"))
     )
 
 
+def win_back_tiers(sales: DataFrame, as_of: date) -> DataFrame:
+    """Customers at risk of churn, with the segment they held at the end of the month in which they last bought."""
+    totals = _running_totals(sales, as_of)
+    cuts = _cuts_by_day(_snapshots(totals, as_of))
+    today = _at_month_end(totals.where(F.col("next_month").isNull()), "valid_through", as_of)
+    at_risk = _with_segment(today, cuts).where(F.col("segment") == "churn_risk")
+    return _with_segment(_at_month_end(at_risk, "month", as_of), cuts).select(
+        "customer_id", "last_purchase", "frequency", "monetary", F.col("segment").alias("prior_segment")
+    )
+
+
 def segment_migration(sales: DataFrame, start: date, end: date) -> DataFrame:
     """How many customers moved from each segment at `start` to each at `end`; later arrivals come from `new`."""
     if start >= end:
         raise ValueError(f"the start {start} must lie before the end {end}")
-    moves = (
-        segment_snapshots(sales, SnapshotDays.of(start, end))
+    measures = {}
+    for prefix, day in (("from_", start), ("to_", end)):
+        is_known = F.col("t_dat") <= day
+        measures[f"{prefix}recency_days"] = F.datediff(F.lit(day), F.max(F.when(is_known, F.col("t_dat"))))
+        measures[f"{prefix}frequency"] = F.sum(F.when(is_known, 1))
+        measures[f"{prefix}monetary"] = rounded_total(F.when(is_known, F.col("price")))
+    customers = (
+        purchases(sales)
+        .where(F.col("t_dat") <= end)
         .groupBy("customer_id")
-        .agg(
-            F.when(F.min("as_of") == start, _on(start, "segment")).otherwise("new").alias("from_segment"),
-            _on(end, "segment").alias("to_segment"),
-        )
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+    earlier = F.when(F.col("from_frequency").isNull(), "new").otherwise(segment_of(scores_sql("from_").values()))
     return (
-        moves.groupBy("from_segment", "to_segment")
+        with_cuts(customers, list(measures))
+        .groupBy(earlier.alias("from_segment"), segment_of(scores_sql("to_").values()).alias("to_segment"))
         .agg(F.count("*").alias("customers"))
         .withColumn("share", share_of_total("customers", "from_segment"))
     )
 
 
-def win_back_tiers(sales: DataFrame, as_of: date) -> DataFrame:
-    """Customers at risk of churn, with the segment they held at the end of the month in which they last bought."""
-    ends_a_purchase_month = F.col("as_of") == F.least(F.last_day("last_purchase"), F.lit(as_of))
-    current = ("last_purchase", "frequency", "monetary", "segment")
+def _running_totals(sales: DataFrame, last: date, first: date | None = None) -> DataFrame:
+    """Each customer's totals after each `month` with a purchase, which hold through the month `valid_through`."""
+    month = month_number(F.greatest("t_dat", F.lit(first)) if first else "t_dat")
+    so_far = running("month", within=["customer_id"])
     return (
-        segment_snapshots(sales, SnapshotDays.month_ends(as_of))
-        .where(ends_a_purchase_month | (F.col("as_of") == as_of))
-        .groupBy("customer_id")
-        .agg(
-            *(_on(as_of, name).alias(name) for name in current),
-            F.max_by("segment", F.when(ends_a_purchase_month, F.col("as_of"))).alias("prior_segment"),
+        purchases(sales)
+        .where(F.col("t_dat") <= last)
+        .groupBy("customer_id", month.alias("month"))
+        .agg(F.max("t_dat").alias("last_purchase"), F.count("*").alias("items"), total("price").alias("spend"))
+        .withColumns(
+            {
+                "frequency": F.sum("items").over(so_far),
+                "monetary": rounded_total("spend", so_far),
+                "next_month": F.lead("month").over(Window.partitionBy("customer_id").orderBy("month")),
+            }
         )
-        .where(F.col("segment") == "churn_risk")
-        .drop("segment")
+        .withColumn("valid_through", F.coalesce(F.col("next_month") - 1, month_number(F.lit(last))))
     )
 
 
-def _on(day: date, column: str) -> Column:
-    """Aggregate that picks a column from one of a customer's snapshots."""
-    return F.max(F.when(F.col("as_of") == day, F.col(column)))
+def _snapshots(totals: DataFrame, last: date) -> DataFrame:
+    return _at_month_end(totals.withColumn("month", F.explode(F.sequence("month", "valid_through"))), "month", last)
+
+
+def _at_month_end(totals: DataFrame, month: str, last: date) -> DataFrame:
+    as_of = F.least(F.date_sub(month_of_number(F.col(month) + 1), 1), F.lit(last))
+    return totals.withColumn("as_of", as_of).withColumn("recency_days", F.datediff("as_of", "last_purchase"))
+
+
+def _cuts_by_day(snapshots: DataFrame) -> DataFrame:
+    """One row per month end, so the calendar bounds this broadcast and the number of sales does not."""
+    cuts = exact_quartiles(snapshots, MEASURES, within=["as_of"])
+    return F.broadcast(cuts.select("as_of", F.struct(*MEASURES).alias(CUTS)))
+
+
+def _with_segment(snapshots: DataFrame, cuts_by_day: DataFrame) -> DataFrame:
+    scored = join_on_keys(snapshots, cuts_by_day, ["as_of"])
+    return scored.withColumn("segment", segment_of(scores_sql().values())).drop(CUTS)

@@ -1,4 +1,4 @@
-"""Trends and comparisons over the monthly mart. `monthly` has one row per `month_date` and `channel`."""
+"""Trends and comparisons over the sales marts. `monthly` has one row per `month_date` and `channel`."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import percent, percent_change, total
 from tillroll.functions.dates import Period, month_number, month_of_number
+from tillroll.operators.relational import fill_gaps
 
 
 def items_per_customer(monthly: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def period_comparison(monthly: DataFrame, base: Period, current: Period, by: Seq
 def channel_growth(monthly: DataFrame, start: date) -> DataFrame:
     """Each channel's revenue in the twelve months from `start` against the twelve that follow."""
     first_year = Period(start, 12)
-    return period_comparison(monthly, first_year, first_year.shifted(12), by=["channel"])
+    return period_comparison(monthly, first_year, first_year.following(), by=["channel"])
 
 
 def missing_periods(monthly: DataFrame, by: str = "channel") -> DataFrame:
@@ -85,5 +86,21 @@ def missing_periods(monthly: DataFrame, by: str = "channel") -> DataFrame:
     )
 
 
+def unusual_trading_days(daily: DataFrame, weeks: int = 6, factor: float = 2.0, min_items: int = 20) -> DataFrame:
+    """The days on which a channel of the daily mart sold `factor` times more or less than usual: campaigns, outages.
+
+    `usual_items` is the median of the same weekday within `weeks` weeks either side, days without sales counting
+    as 0. A difference of fewer than `min_items` items is taken for noise.
+    """
+    days = fill_gaps(daily.where(F.col("date").isNotNull()).select("channel", "date", "items"), "date", ["channel"])
+    like_days = Window.partitionBy("channel", F.weekday("date")).orderBy("date").rowsBetween(-weeks, weeks)
+    items, usual = F.col("items"), F.col("usual_items")
+    return (
+        days.select("date", "channel", "items", F.percentile("items", 0.5).over(like_days).alias("usual_items"))
+        .withColumn("kind", F.when(items >= usual * factor, "surge").when(items * factor <= usual, "drop"))
+        .where(F.col("kind").isNotNull() & (F.abs(items - usual) >= min_items))
+    )
+
+
 def _month_totals(monthly: DataFrame) -> DataFrame:
     return monthly.where(F.col("month_date").isNotNull()).groupBy("month_date").agg(total("gmv").alias("gmv"))

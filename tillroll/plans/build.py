@@ -1,7 +1,7 @@
 """Build the warehouse from raw exports, or rebuild its marts from what it already stores."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from tillroll.operators import categories, cleaning, cohorts, rfm, sales
 from tillroll.session import run_concurrently
 from tillroll.sources.exports import SALES, Exports
 from tillroll.sources.parquet import head_sample, literal_table
-from tillroll.sources.warehouse import FACT, MARTS, Warehouse
+from tillroll.sources.warehouse import FACT, FULL_LOAD, MARTS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +23,12 @@ def build_warehouse(
     sample: int = 0,
     marts_only: bool = False,
     as_of: date | None = None,
+    paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Store all eight tables, and return each one's `table_name`, `action` (kept or rebuilt) and `row_count`.
 
     `sample` loads only the first so many sales; 0 loads them all. `as_of` is the day to which recency runs, by
-    default that of the latest sale loaded.
+    default that of the latest sale loaded. `paths` locates exports that are not in `raw_folder` under their usual name.
 
     With `marts_only`, a star schema whose fact table has rows is kept and no raw file is read. Without such a
     fact table it is a full build, so this is also the way to restart after a stop at any point.
@@ -35,11 +36,10 @@ def build_warehouse(
     warehouse = Warehouse(spark, warehouse_folder)
     reload = not (marts_only and warehouse.has_sales())
     if reload:
-        load_star_schema(Exports(spark, raw_folder), warehouse, sample)
+        load_star_schema(Exports(spark, raw_folder, paths or {}), warehouse, sample)
     refresh_marts(warehouse, as_of)
-    summary = [
-        (name, "rebuilt" if reload or name in MARTS else "kept", rows) for name, rows in warehouse.row_counts().collect()
-    ]
+    counts = warehouse.row_counts().collect()
+    summary = [(name, "rebuilt" if reload or name in MARTS else "kept", rows) for name, rows in counts]
     for line in summary:
         log.info("%s %s: %d rows", *line)
     return literal_table(spark, summary, "table_name string, action string, row_count bigint")
@@ -48,13 +48,13 @@ def build_warehouse(
 def load_star_schema(exports: Exports, warehouse: Warehouse, sample: int = 0) -> None:
     """Replace both dimensions and the fact table. All three exports are checked before anything is touched.
 
-    The fact table is emptied first and written last, so a fact table with rows proves that the load finished.
+    The fact table is written first and committed last, so a fact table with rows proves that the load finished.
     """
     dimensions = {"dim_article": exports.articles, "dim_customer": exports.customers}
     fact = cleaning.fact_transaction(head_sample(exports.spark, exports.path(SALES), sample))
-    warehouse.fact.clear()
+    warehouse.fact.stage_replacement(FULL_LOAD, fact)
     run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, dimensions[name]), dimensions)
-    warehouse.replace(FACT, fact)
+    warehouse.fact.commit(FULL_LOAD)
 
 
 def refresh_marts(warehouse: Warehouse, as_of: date | None = None, marts: Sequence[str] = MARTS) -> None:

@@ -54,7 +54,9 @@ def publish_dashboard(datasets: Datasets, folder: str, charts: Iterable[Chart] =
         parquet.write_table(rows, path)
         lead = named_column(rows, chart.query.metrics[0].label).cast("double")
         exported = spark.read.schema(rows.schema).parquet(path)
-        return exported.agg(F.lit(chart.name).alias("chart"), F.count("*").alias("row_count"), total(lead).alias("total"))
+        return exported.agg(
+            F.lit(chart.name).alias("chart"), F.count("*").alias("row_count"), total(lead).alias("total")
+        )
 
     stored = store_definitions(spark, f"{folder}/chart_definitions", charts)
     return union_all(run_concurrently(spark, export, stored))
@@ -130,8 +132,11 @@ def _saved_chart(row: Row) -> Chart:
 
 
 def _shown_rows(datasets: Datasets, chart: Chart) -> int:
-    """Run a chart's query and count its rows. The count does not depend on their order, so nothing is sorted."""
-    groups = metric_query(datasets[chart.dataset], replace(chart.query, limit=None))
+    """Run a chart's query and count its groups, as they are before any time grain is applied for display."""
+    query = chart.query
+    # The count does not depend on which groups a limit would keep, so nothing is sorted.
+    unsorted = replace(query, limit=None, grain=None, time_column=query.time_column if query.time_range else None)
+    groups = metric_query(datasets[chart.dataset], unsorted)
     # Using every column keeps the optimiser from skipping the metrics, and with them their errors.
     counted = groups.agg(F.count("*").alias("groups"), F.max(F.hash("*"))).first()
-    return min(counted.groups, chart.query.limit or DEFAULT_ROW_LIMIT)
+    return min(counted.groups, query.limit or DEFAULT_ROW_LIMIT)

@@ -13,7 +13,7 @@ from tillroll.operators import rfm
 from tillroll.operators.relational import join_on_keys
 from tillroll.operators.sales import daily_sales, sale_channel, sale_day
 from tillroll.sources import parquet
-from tillroll.sources.tables import KeyedTable, checked_name, customer_table
+from tillroll.sources.tables import DEFAULT_CUSTOMER_BUCKETS, KeyedTable, checked_name, customer_table
 from tillroll.sources.warehouse import MART_SCHEMAS, Warehouse
 
 TOTALS_SCHEMA = "customer_id string, last_purchase date, frequency bigint, spend double"
@@ -24,13 +24,17 @@ def merge_daily_sales(warehouse: Warehouse, delivery: str, sales: DataFrame) ->
 
     Returns the whole daily mart, with an `action` of inserted, updated or unchanged. Distinct counts cannot be
     adjusted from the delivery alone, so the touched days are read again, from the touched months' files only.
+    A mart that is missing, or whose build was stopped, is computed whole.
     """
     warehouse.append_sales(delivery, sales)
     day_and_channel = ["t_dat", "sales_channel_id"]
     delivered = warehouse.fact.read([delivery]).groupBy(*day_and_channel).agg(F.count("*").alias("delivered"))
-    touched_months = warehouse.fact.read(months=warehouse.fact.months(delivery))
-    touched_sales = join_on_keys(touched_months, delivered, day_and_channel, "left_semi")
-    warehouse.daily_sales.upsert(delivery, daily_sales(touched_sales))
+    if warehouse.daily_sales.is_stored():
+        touched_months = warehouse.fact.read(months=warehouse.fact.months(delivery))
+        outdated = join_on_keys(touched_months, delivered, day_and_channel, "left_semi")
+    else:
+        outdated = warehouse.fact.read()
+    warehouse.daily_sales.upsert(delivery, daily_sales(outdated))
 
     action = (
         F.when(F.col("delivered").isNull(), "unchanged")
@@ -51,10 +55,11 @@ class CustomerScores:
 
     spark: SparkSession
     folder: str
+    buckets: int = DEFAULT_CUSTOMER_BUCKETS
 
     @property
     def totals(self) -> KeyedTable:
-        return customer_table(self.spark, f"{self.folder}/customer_totals", TOTALS_SCHEMA)
+        return customer_table(self.spark, f"{self.folder}/customer_totals", TOTALS_SCHEMA, self.buckets)
 
     def read(self) -> DataFrame:
         """The stored RFM mart."""
@@ -87,4 +92,5 @@ class CustomerScores:
         return f"{self.folder}/rfm"
 
     def _scores(self, as_of: date | None) -> DataFrame:
-        return rfm.score_customers(rfm.measures_of(self.totals.read(), as_of))
+        totals = self.totals.read()
+        return rfm.score_customers(rfm.measures_of(totals, as_of or totals.agg(F.max("last_purchase")).scalar()))

@@ -18,6 +18,7 @@ def inspect_warehouse(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     coverage = {"first_month": _yyyymm("first_month"), "last_month": _yyyymm("last_month"), "months": "months"}
     months = {"month_gmv": "gmv", "month_items": "items", "month_customers": "customers"}
     segments = {"segment_customers": "customers", "segment_spend": "spend", "segment_share": "customer_share"}
+    groups = {"group_articles": "articles"}
     return union_all(
         [
             overview.overall_totals(read(FACT), monthly),
@@ -27,7 +28,7 @@ def inspect_warehouse(spark: SparkSession, warehouse_folder: str) -> DataFrame:
             as_figures(segment_profile(read("rfm")), segments, "segment"),
             _columns_as_figures(overview.retention_overview(read("cohort_retention"))),
             _columns_as_figures(overview.repurchase_overview(monthly)),
-            as_figures(overview.top_groups_by_sku(read("dim_article")), {"group_articles": "articles"}, "product_group"),
+            as_figures(overview.top_groups_by_sku(read("dim_article")), groups, "product_group"),
         ]
     )
 

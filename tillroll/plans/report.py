@@ -17,6 +17,7 @@ from tillroll.operators import audiences, categories, cohorts, overview, rfm, tr
 from tillroll.operators.relational import union_all
 from tillroll.session import run_concurrently
 from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.workspace import materialize
 
 MISSING_LABEL = "(none)"
 
@@ -40,6 +41,8 @@ def business_report(warehouse: Warehouse, first_year: date, slump: Period) -> li
     monthly, scored = warehouse.read("monthly_metrics"), warehouse.read("rfm")
     retention, category = warehouse.read("cohort_retention"), warehouse.read("category_monthly")
     customers, articles = warehouse.read("dim_customer"), warehouse.read("dim_article")
+    # Three exhibits rest on these four rows, which take a join of all buyers with all customers.
+    member_groups = materialize(audiences.member_news_value(scored, customers), "member-groups")
     year_on_year = trends.monthly_yoy(monthly)
     peak_seasons = categories.category_seasonality(category).where("is_peak").drop("is_peak")
     before_slump = slump.shifted(-12)
@@ -54,9 +57,9 @@ def business_report(warehouse: Warehouse, first_year: date, slump: Period) -> li
         Exhibit("channels", "revenue_share", overview.channel_share(monthly).drop("channel_label"), channel),
         Exhibit("channels", "yearly_growth", trends.channel_growth(monthly, first_year), channel),
         Exhibit("age_groups", "spend", audiences.age_group_profile(scored, customers), ["age_group"]),
-        Exhibit("membership", "spend", audiences.member_news_value(scored, customers), ["customer_group"]),
-        Exhibit("membership", "subscriber_uplift", audiences.subscriber_uplift(scored, customers)),
-        Exhibit("membership", "subscription_rate", audiences.member_subscription_rate(scored, customers)),
+        Exhibit("membership", "spend", member_groups, ["customer_group"]),
+        Exhibit("membership", "subscriber_uplift", audiences.subscriber_uplift(member_groups)),
+        Exhibit("membership", "subscription_rate", audiences.member_subscription_rate(member_groups)),
         Exhibit("segments", "profile", rfm.segment_profile(scored), ["segment"]),
         Exhibit("retention", "curve", cohorts.retention_curve(retention), ["month_index"]),
         Exhibit("retention", "mature_cohorts", cohorts.mature_cohort_ranking(retention), ["cohort_ym"]),

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import audiences
 from tillroll.plans.dashboard import SQL_DATASETS
 from tillroll.queries.segments import rfm_base
-from tillroll.queries.warehouse_sql import WITH_WAREHOUSE, rounded_sql
+from tillroll.queries.warehouse_sql import WITH_WAREHOUSE, quotient_sql
 from tillroll.sources.datasets import Datasets, unique_prefix
 from tillroll.sources.exports import Exports
 
-_SPEND_SHARE_SQL = rounded_sql("100 * g.spend / nullif(sum(g.spend) OVER (), 0)") + "::DOUBLE"
+_SPEND_SHARE_SQL = quotient_sql("100 * g.spend", "sum(g.spend) OVER ()") + "::DOUBLE"
 
 
 def _sql_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,14 +54,14 @@ def age_group_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 AGE_GROUP_PROFILE_SQL = f"""{WITH_WAREHOUSE}
 SELECT age_group, customers, {_SPEND_SHARE_SQL} AS spend_share,
-       {rounded_sql("spend / customers")}::DOUBLE AS spend_per_customer, (row_number() OVER ranking)::INT AS place,
-       {rounded_sql("100 * sum(spend) OVER ranking / nullif(sum(spend) OVER (), 0)")}::DOUBLE AS running_share
+       {quotient_sql("spend", "customers")}::DOUBLE AS spend_per_customer, (row_number() OVER ranking)::INT AS place,
+       {quotient_sql("100 * sum(spend) OVER ranking", "sum(spend) OVER ()")}::DOUBLE AS running_share
 FROM age_bands g WINDOW ranking AS (ORDER BY spend DESC NULLS LAST, age_group)"""
 
 
 def subscriber_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """How much more subscribed club members spend per head than the other members."""
-    return audiences.subscriber_uplift(rfm_base(spark, folder), Exports(spark, folder).customers)
+    return audiences.subscriber_uplift(member_news_value(spark, folder))
 
 
 SUBSCRIBER_UPLIFT_SQL = f"""{WITH_WAREHOUSE}
@@ -73,7 +73,7 @@ FROM audiences"""
 
 def member_subscription_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The percentage of buying club members who take the newsletter."""
-    return audiences.member_subscription_rate(rfm_base(spark, folder), Exports(spark, folder).customers)
+    return audiences.member_subscription_rate(member_news_value(spark, folder))
 
 
 MEMBER_SUBSCRIPTION_RATE_SQL = f"""{WITH_WAREHOUSE}

@@ -71,7 +71,8 @@ CATEGORY_CROSS_PURCHASE_SQL = f"""{WITH_WAREHOUSE}, bought AS (
   FROM listed_sales WHERE customer_id IS NOT NULL AND product_group IS NOT NULL GROUP BY customer_id, product_group
 )
 SELECT a.product_group AS group_a, b.product_group AS group_b, a.people AS buyers_a, b.people AS buyers_b,
-       count(*) AS buyers_both, count(*) * (SELECT count(DISTINCT customer_id) FROM bought) / (a.people * b.people) AS lift
+       count(*) AS buyers_both,
+       count(*) * (SELECT count(DISTINCT customer_id) FROM bought) / (a.people * b.people) AS lift
 FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_group < b.product_group
 GROUP BY a.product_group, b.product_group, a.people, b.people"""
 
@@ -87,7 +88,8 @@ SELECT month_date, product_group,
        row_number() OVER (PARTITION BY month_date, product_group ORDER BY count(*) DESC, article_id)::INT AS place,
        article_id, prod_name, count(*) AS items, sum(price)::DOUBLE AS gmv,
        100 * items / sum(items) OVER (PARTITION BY month_date, product_group) AS item_share
-FROM listed_sales WHERE t_dat IS NOT NULL GROUP BY month_date, product_group, article_id, prod_name QUALIFY place <= 5"""
+FROM listed_sales WHERE t_dat IS NOT NULL GROUP BY month_date, product_group, article_id, prod_name
+QUALIFY place <= 5"""
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:

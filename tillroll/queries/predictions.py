@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import clusters, customer_outlook, demand, newsletter_effect, next_category
+from tillroll.models import clusters, customer_outlook, demand, newsletter_effect, newsletter_trial, next_category
 from tillroll.queries.calendar import BACKTEST_CUTOFF, CLOSING_DAY, FORECAST_MONTHS, SLUMP
 from tillroll.queries.segments import rfm_base
+from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
 from tillroll.sources.exports import Exports
 
 
@@ -45,3 +46,24 @@ def subscription_causal_effect(spark: SparkSession, folder: str) -> DataFrame:
     """The newsletter's effect on members' spend, visits and repurchase in the last 180 days of the exports."""
     exports = Exports(spark, folder)
     return newsletter_effect.subscription_effect(exports.sales, exports.customers, CLOSING_DAY)
+
+
+def newsletter_trial_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the unsubscribed members at random, and see what effect a trial over the summer could have detected."""
+    exports = Exports(spark, folder)
+    arms = newsletter_trial.assign_arms(exports.customers, "summer")
+    return newsletter_trial.trial_readout(exports.sales, arms, FORECAST_MONTHS)
+
+
+NEWSLETTER_TRIAL_DRY_RUN_SQL = f"""{WITH_WAREHOUSE}, outcomes AS (
+  SELECT md5('summer:' || customer_id) < '8' AS is_treated, unnest(['spend', 'visits', 'purchased']) AS outcome,
+         unnest([coalesce(sum(price), 0)::DOUBLE, count(DISTINCT t_dat), least(count(t_dat), 1)]) AS figure
+  FROM profiles LEFT JOIN (FROM purchases WHERE t_dat BETWEEN '2020-06-01' AND '2020-08-31') USING (customer_id)
+  WHERE is_member AND NOT is_subscribed GROUP BY customer_id
+)
+SELECT outcome, count(*) FILTER (is_treated) AS treatment_size, avg(figure) FILTER (is_treated) AS treatment_mean,
+       count(*) FILTER (NOT is_treated) AS control_size, avg(figure) FILTER (NOT is_treated) AS control_mean,
+       sqrt(var_samp(figure) FILTER (is_treated) / treatment_size
+            + var_samp(figure) FILTER (NOT is_treated) / control_size) AS std_error,
+       treatment_mean - control_mean AS effect, 2.8 * std_error AS detectable_effect
+FROM outcomes GROUP BY outcome"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import activity, cohorts
 from tillroll.queries.calendar import CLOSING_DAY, LAST_FULL_MONTH
-from tillroll.queries.warehouse_sql import WITH_WAREHOUSE, rounded_sql
+from tillroll.queries.warehouse_sql import WITH_WAREHOUSE, quotient_sql
 from tillroll.sources.exports import Exports
 
 
@@ -74,7 +74,7 @@ RETENTION_BY_FIRST_CHANNEL_SQL = f"""{WITH_WAREHOUSE}, won AS (
   FROM purchases JOIN buyers USING (customer_id) WHERE t_dat = first_day GROUP BY customer_id, cohort
 )
 SELECT cohort_ym, first_channel, month_index, count(*) AS active_customers, cohort_size,
-       {rounded_sql("100 * active_customers / cohort_size")}::DOUBLE AS retention_rate
+       {quotient_sql("100 * active_customers", "cohort_size")}::DOUBLE AS retention_rate
 FROM activity JOIN won USING (customer_id) GROUP BY cohort_ym, first_channel, month_index, cohort_size"""
 
 
@@ -140,7 +140,7 @@ def repurchase_by_purchase_day(spark: SparkSession, folder: str) -> DataFrame:
 REPURCHASE_BY_PURCHASE_DAY_SQL = f"""{WITH_WAREHOUSE}
 SELECT month_date, count(*) AS customers, count(*) FILTER (items > 1) AS multi_item,
        count(*) FILTER (shopping_days > 1) AS multi_day, count(*) FILTER (channels > 1) AS multi_channel,
-       {rounded_sql("100 * multi_day / customers")}::DOUBLE AS day_repurchase_rate
+       {quotient_sql("100 * multi_day", "customers")}::DOUBLE AS day_repurchase_rate
 FROM (
   SELECT month_date, count(*) AS items, count(DISTINCT t_dat) AS shopping_days, count(DISTINCT channel) AS channels
   FROM purchases GROUP BY month_date, customer_id
@@ -161,6 +161,22 @@ SELECT customer_id, count(*) AS purchase_days, median(gap) AS median_gap, max(ga
 FROM gaps JOIN buyers USING (customer_id) GROUP BY customer_id, recency_days HAVING count(*) > 1"""
 
 
+def time_to_second_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon new customers come back for a second shopping day, allowing for those who only just arrived."""
+    return activity.time_to_second_purchase(Exports(spark, folder).sales, CLOSING_DAY)
+
+
+TIME_TO_SECOND_PURCHASE_SQL = f"""{WITH_WAREHOUSE}, waits AS (
+  SELECT min(t_dat) FILTER (t_dat > first_day) - first_day AS back_after, as_of - first_day AS watched
+  FROM purchases JOIN buyers USING (customer_id) WHERE t_dat <= as_of GROUP BY customer_id, first_day, as_of
+), returns AS (
+  SELECT back_after::INT AS days, count(*) AS returned,
+         (SELECT count(*) FROM waits o WHERE coalesce(o.back_after, o.watched) >= w.back_after) AS waiting
+  FROM waits w WHERE back_after IS NOT NULL GROUP BY back_after
+)
+SELECT *, 100 * (1 - product(1 - returned / waiting) OVER (ORDER BY days)) AS returned_pct FROM returns"""
+
+
 def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct buyers per day and over the trailing 7, 30 and 90 days."""
     return activity.rolling_active_customers(Exports(spark, folder).sales)

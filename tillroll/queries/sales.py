@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import sales, sketches, trends
+from tillroll.operators import audit, sales, sketches, trends
 from tillroll.queries.calendar import FIRST_YEAR, SLUMP_HALF_YEAR
 from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
 from tillroll.sources.exports import Exports
@@ -36,7 +36,8 @@ def customer_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CUSTOMER_MONTHLY_SQL = f"""{WITH_WAREHOUSE}
-SELECT month_date, channel, customer_id, count(*) AS items, sum(price)::DOUBLE AS customer_gmv FROM sales GROUP BY ALL"""
+SELECT month_date, channel, customer_id, count(*) AS items, sum(price)::DOUBLE AS customer_gmv
+FROM sales GROUP BY ALL"""
 
 
 def unit_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,22 @@ def unit_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UNIT_PRICE_SQL = f"""{WITH_WAREHOUSE}
-SELECT sum(price)::DOUBLE AS gmv, count(*) AS items, count(price) AS priced_items, gmv / items AS unit_price FROM sales"""
+SELECT sum(price)::DOUBLE AS gmv, count(*) AS items, count(price) AS priced_items, gmv / items AS unit_price
+FROM sales"""
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The prices that are ten times above or below what their article usually sells for."""
+    return audit.price_outliers(Exports(spark, folder).sales)
+
+
+PRICE_OUTLIERS_SQL = """
+SELECT article_id, price, count(*) AS items, usual_price, price / usual_price AS ratio
+FROM (
+  SELECT article_id, price, quantile_disc(price, 0.5) OVER (PARTITION BY article_id) AS usual_price
+  FROM raw_transactions WHERE article_id IS NOT NULL AND price > 0 AND NOT isnan(price)
+)
+WHERE price / usual_price >= 10 OR price / usual_price <= 0.1 GROUP BY ALL"""
 
 
 def peak_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,15 +120,59 @@ CHANNEL_CHANGE_FACTORS_SQL = f"""{WITH_WAREHOUSE}, periods AS (
          count(DISTINCT (customer_id, t_dat)) AS visits, count(*) AS items, sum(price)::DOUBLE AS gmv
   FROM purchases WHERE t_dat BETWEEN '2018-09-01' AND '2020-08-31' GROUP BY ALL
 ), factors AS (
-  SELECT channel, is_current, unnest(['buyers', 'visits_per_buyer', 'items_per_visit', 'gmv_per_item', 'gmv']) AS factor,
+  SELECT channel, is_current,
+         unnest(['buyers', 'visits_per_buyer', 'items_per_visit', 'gmv_per_item', 'gmv']) AS factor,
          unnest([people, visits / people, items / visits, gmv / items, gmv]) AS figure
   FROM periods
 )
-SELECT channel, factor, max(figure) FILTER (NOT is_current) AS base_value, max(figure) FILTER (is_current) AS current_value,
+SELECT channel, factor, max(figure) FILTER (NOT is_current) AS base_value,
+       max(figure) FILTER (is_current) AS current_value,
        100 * (current_value - base_value) / nullif(base_value, 0) AS change_pct
 FROM factors GROUP BY channel, factor"""
 
 
+def channel_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers and their spend moved between the channels from the first trading year to the second."""
+    return sales.channel_migration(Exports(spark, folder).sales, FIRST_YEAR)
+
+
+CHANNEL_MIGRATION_SQL = f"""{WITH_WAREHOUSE}, compared AS (
+  SELECT customer_id, t_dat >= '2019-09-01' AS is_current, if(channel = 1, 'online', 'store') AS name,
+         if(is_current, price, -price) AS change
+  FROM purchases WHERE t_dat BETWEEN '2018-09-01' AND '2020-08-31' AND channel IN (1, 2)
+), habits AS (
+  SELECT customer_id,
+         coalesce(string_agg(DISTINCT name, '+' ORDER BY name) FILTER (NOT is_current), 'none') AS base_channels,
+         coalesce(string_agg(DISTINCT name, '+' ORDER BY name) FILTER (is_current), 'none') AS current_channels
+  FROM compared GROUP BY ALL
+)
+SELECT base_channels, current_channels, count(DISTINCT customer_id) AS customers,
+       coalesce(sum(change) FILTER (name = 'online'), 0)::DOUBLE AS online_gmv_change,
+       coalesce(sum(change) FILTER (name = 'store'), 0)::DOUBLE AS store_gmv_change
+FROM compared JOIN habits USING (customer_id) GROUP BY ALL"""
+
+
+def unusual_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a channel sold twice or half as much as on the same weekday of nearby weeks."""
+    return trends.unusual_trading_days(daily_sales(spark, folder))
+
+
+UNUSUAL_TRADING_DAYS_SQL = f"""{WITH_WAREHOUSE}, calendar AS (
+  SELECT channel, unnest(generate_series(min(date), (SELECT max(date) FROM daily), INTERVAL 1 DAY))::DATE AS date
+  FROM daily GROUP BY channel
+), filled AS (
+  SELECT c.*, coalesce(items, 0) AS items
+  FROM calendar c LEFT JOIN daily d ON c.date = d.date AND c.channel IS NOT DISTINCT FROM d.channel
+), compared AS (
+  SELECT a.date, a.channel, a.items, median(b.items) AS usual_items
+  FROM filled a JOIN filled b
+    ON a.channel IS NOT DISTINCT FROM b.channel AND weekday(a.date) = weekday(b.date) AND abs(a.date - b.date) <= 42
+  GROUP BY ALL
+)
+SELECT *, if(items > usual_items, 'surge', 'drop') AS kind
+FROM compared WHERE abs(items - usual_items) >= greatest(20, least(items, usual_items))"""
+
+
 def missing_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which a channel delivered no data, and the likely size of each gap."""
     return trends.missing_periods(_monthly_revenue(spark, folder))

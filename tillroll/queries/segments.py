@@ -45,7 +45,8 @@ def approx_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 def quartile_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The exact quartiles of recency, frequency and spend."""
-    return quantiles.quartile_thresholds(rfm_base(spark, folder), scoring.MEASURES).withColumnRenamed("size", "customers")
+    thresholds = quantiles.quartile_thresholds(rfm_base(spark, folder), scoring.MEASURES)
+    return thresholds.withColumnRenamed("size", "customers")
 
 
 QUARTILE_THRESHOLDS_SQL = WITH_WAREHOUSE + " UNION ALL ".join(

@@ -101,7 +101,9 @@ RAW_DATA_AUDIT_SQL = " UNION ALL ".join(
             "missing_price": "count(*) FILTER (price IS NULL OR isnan(price))",
             "nonpositive_price": "count(*) FILTER (price <= 0)",
             "unknown_channel": "count(*) - count(*) FILTER (sales_channel_id IN (1, 2))",
-            "unlisted_customer": "count(customer_id) FILTER (customer_id NOT IN (SELECT customer_id FROM raw_customers))",
+            "unlisted_customer": (
+                "count(customer_id) FILTER (customer_id NOT IN (SELECT customer_id FROM raw_customers))"
+            ),
             "unlisted_article": "count(article_id) FILTER (article_id NOT IN (SELECT article_id FROM raw_articles))",
             "repeated_row": "count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_transactions))",
         },

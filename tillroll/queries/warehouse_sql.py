@@ -1,9 +1,12 @@
 """The warehouse as DuckDB common table expressions over the raw exports, for the queries' SQL to build on."""
 
 
-def rounded_sql(quotient: str) -> str:
-    """DuckDB divides decimals as doubles, so a quotient goes back to decimal before it is rounded to cents."""
-    return f"round(({quotient})::DECIMAL(38, 11), 2)"
+def quotient_sql(numerator: str, denominator: str) -> str:
+    """A quotient to two decimals. DuckDB divides decimals as doubles, so a multiplication decides the last digit."""
+    quotient = f"({numerator}) / nullif({denominator}, 0)"
+    cents = f"floor(abs(100 * {quotient}))::BIGINT"
+    rounds_up = f"200 * abs({numerator}) >= (2 * {cents} + 1) * abs({denominator})"
+    return f"(sign({quotient}) * ({cents} + ({rounds_up})::INT) * 0.01)"
 
 
 def cleaned_sales_sql(source: str) -> str:
@@ -52,12 +55,12 @@ WITH sales AS ({cleaned_sales_sql(raw_sales)}
 ), daily AS (
   SELECT t_dat AS date, channel, round(sum(price), 2) AS gmv, count(*) AS items,
          count(DISTINCT customer_id) AS customers, count(DISTINCT article_id) AS articles,
-         {rounded_sql("sum(price) / count(price)")} AS avg_price
+         {quotient_sql("sum(price)", "count(price)")} AS avg_price
   FROM sales GROUP BY ALL
 ), monthly AS (
   SELECT month_date, channel, round(sum(price), 2) AS gmv, count(*) AS items,
          count(*) FILTER (nth_item = 1) AS customers, count(*) FILTER (nth_item = 2) AS repeat_customers,
-         {rounded_sql("100 * repeat_customers / customers")} AS repurchase_rate
+         {quotient_sql("100 * repeat_customers", "customers")} AS repurchase_rate
   FROM (SELECT *, row_number() OVER (PARTITION BY month_date, channel, customer_id) AS nth_item FROM sales)
   GROUP BY month_date, channel
 ), buyers AS (
@@ -74,7 +77,7 @@ WITH sales AS ({cleaned_sales_sql(raw_sales)}
          (SELECT count(*) FROM buyers b WHERE b.cohort_ym = a.cohort_ym) AS cohort_size
   FROM activity a GROUP BY cohort_ym, month_index
 ), retention_rates AS (
-  SELECT *, {rounded_sql("100 * active_customers / cohort_size")} AS retention_rate FROM retention
+  SELECT *, {quotient_sql("100 * active_customers", "cohort_size")} AS retention_rate FROM retention
 ), category AS (
   SELECT strftime(month_date, '%Y-%m') AS month, month_date, product_group, department,
          round(sum(price), 2) AS gmv, count(*) AS items, count(DISTINCT customer_id) AS customers
@@ -84,7 +87,7 @@ WITH sales AS ({cleaned_sales_sql(raw_sales)}
   FROM buyers JOIN profiles USING (customer_id) GROUP BY ALL
 ), audiences AS (
   SELECT customer_group, count(*) AS customers, sum(monetary) AS spend,
-         {rounded_sql("spend / customers")} AS spend_per_customer
+         {quotient_sql("spend", "customers")} AS spend_per_customer
   FROM buyers JOIN profiles USING (customer_id) GROUP BY customer_group
 ), stored_tables (table_name, is_mart, row_count, total) AS (
   SELECT 'dim_article', false, count(*), NULL::BIGINT FROM raw_articles

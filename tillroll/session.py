@@ -11,20 +11,27 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
-    # Joins carry no hints on tables that grow. Adaptive execution broadcasts a side only after measuring it,
+    # Joins carry no hints on tables that grow. Spark broadcasts a side only while its size is under the threshold,
     # and otherwise splits the shuffle partitions that a best-selling article has inflated.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a dimension measures less than this, the sales are joined to it without being sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sales arrive nearly in time order, so a task writes to a few months and need not sort its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 MAX_CONCURRENT_JOBS = 8
 
 
-def session_builder(app_name: str = "tillroll") -> SparkSession.Builder:
-    """A builder with `SETTINGS` applied. Master, memory and parallelism are left to the deployment."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those `SETTINGS` that the deployment has not set itself. Results do not depend on any of them."""
+    deployed = spark.sparkContext.getConf()
+    for name, value in SETTINGS.items():
+        if not deployed.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,6 +1,7 @@
 """The folder of raw Parquet exports that the shop systems deliver."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,21 @@ CHART_DEFINITIONS = "chart_definitions"
 class Exports:
     """Each export is `<folder>/<name>.parquet`, a single file or a folder of files.
 
-    `raw` reads one as delivered; the properties give it cleaned.
+    `paths` gives the location of any export that lies elsewhere or goes by another name. `raw` reads an export as
+    delivered; the properties give it cleaned.
     """
 
     spark: SparkSession
     folder: str
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.paths.get(name, f"{self.folder}/{name}.parquet")
 
     def pattern(self, name: str) -> str:
         """The same path as a glob, since a stream accepts a single file only in that form."""
-        return f"{self.folder}/{{{name}}}.parquet"
+        parent, separator, last = self.path(name).rstrip("/").rpartition("/")
+        return f"{parent}{separator}{{{last}}}"
 
     def raw(self, name: str) -> DataFrame:
         return scan_parquet(self.spark, self.path(name))

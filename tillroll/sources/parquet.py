@@ -76,11 +76,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a table's outermost partition column, taken from its folder names."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    return sorted(folder.getName().removeprefix(f"{column}=") for folder in _matching(spark, f"{path}/{column}=*"))
+
+
+def committed_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Those `partition_values` whose folder `is_committed`."""
+    markers = _matching(spark, f"{path}/{column}=*/{COMMIT_MARKER}")
+    return sorted(marker.getParent().getName().removeprefix(f"{column}=") for marker in markers)
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
@@ -89,6 +91,11 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def _matching(spark: SparkSession, pattern: str) -> list:
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath() for entry in file_system.globStatus(location)]
+
+
 def _locate(spark: SparkSession, path: str):
     """Resolve a path through Hadoop, so that it means the same here as it does to Spark's readers."""
     context = spark.sparkContext

@@ -12,8 +12,7 @@ from tillroll.functions.dates import month_start
 from tillroll.operators.relational import join_on_keys
 from tillroll.sources import parquet
 
-# Part of the stored layout: tables written with another number must be loaded again.
-CUSTOMER_BUCKETS = 16
+DEFAULT_CUSTOMER_BUCKETS = 16
 
 _FOLDER_SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -35,8 +34,8 @@ def _is_among(column: str, values: Collection) -> Column:
 class DeliveryTable:
     """A table that grows by named deliveries, laid out as `delivery=<name>/sale_month=<month>`.
 
-    Storing a delivery again replaces its own folder, which makes appends safe to retry, and `read` sees a
-    delivery only once its write has committed. Rows are written where they were read, without a shuffle.
+    `read` sees a delivery only once it is committed. Storing a committed delivery again changes nothing, and
+    storing a half-written one replaces it, so appends are safe to retry. Rows are written without a shuffle.
     """
 
     spark: SparkSession
@@ -45,17 +44,19 @@ class DeliveryTable:
     day_column: str
 
     def put(self, delivery: str, rows: DataFrame) -> None:
-        by_month = rows.withColumn("sale_month", month_start(self.day_column))
-        parquet.write_table(by_month, self._folder(delivery), partition_by=["sale_month"])
+        if not parquet.is_committed(self.spark, self._folder(delivery)):
+            parquet.write_table(self._by_month(rows), self._folder(delivery), ["sale_month"])
 
-    def clear(self) -> None:
-        """Replace the table, if there is one, with a table that has no rows."""
-        if parquet.exists(self.spark, self.path):
-            parquet.write_table(parquet.literal_table(self.spark, [], self.schema), self.path, [self.day_column])
+    def stage_replacement(self, delivery: str, rows: DataFrame) -> None:
+        """Overwrite the whole table with one delivery. The table reads as empty until that is committed."""
+        named = self._by_month(rows).withColumn("delivery", F.lit(checked_name(delivery)))
+        parquet.write_table(named, self.path, ["delivery", "sale_month"])
+
+    def commit(self, delivery: str) -> None:
+        parquet.write_marker(self.spark, f"{self._folder(delivery)}/{parquet.COMMIT_MARKER}")
 
     def deliveries(self) -> list[str]:
-        names = parquet.partition_values(self.spark, self.path, "delivery")
-        return [name for name in names if parquet.is_committed(self.spark, self._folder(name))]
+        return parquet.committed_partitions(self.spark, self.path, "delivery")
 
     def months(self, delivery: str) -> list[date | None]:
         """The months in which a delivery has rows, with `None` for undated rows."""
@@ -79,6 +80,9 @@ class DeliveryTable:
             return parquet.literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, deliveries))
 
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("sale_month", month_start(self.day_column))
+
     def _folder(self, delivery: str) -> str:
         return f"{self.path}/delivery={checked_name(delivery)}"
 
@@ -100,9 +104,14 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._read_partitioned(self.path).drop(self.partition)
 
-    def replace(self, rows: DataFrame) -> None:
+    def is_stored(self) -> bool:
+        """Whether any write has run to its end."""
+        return parquet.exists(self.spark, f"{self.path}/_applied")
+
+    def replace(self, rows: DataFrame, change: str = "full-load") -> None:
         """Replace all rows, and with them the record of which changes were applied."""
         parquet.write_table(self._partitioned(rows), self.path, [self.partition])
+        parquet.write_marker(self.spark, self._applied_marker(change))
 
     def upsert(self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Insert `rows`, replacing stored rows of the same key, unless a change of this name was applied before.
@@ -112,18 +121,17 @@ class KeyedTable:
         Replacing partitions is not atomic, so their new contents are committed beside the table first. After a
         stop, the next upsert finishes the copy from there and never builds on a half-replaced table.
         """
+        if not self.is_stored():
+            self.replace(rows, checked_name(change))
+            return
         self._publish_pending()
         if self._is_applied(change):
             return
-        rows = self._partitioned(rows)
-        if parquet.partition_values(self.spark, self.path, self.partition):
-            rows.persist()
-            try:
-                self._stage(change, self._merged_partitions(rows, combine))
-            finally:
-                rows.unpersist()
-        else:
-            self._stage(change, rows)
+        rows = self._partitioned(rows).persist()
+        try:
+            self._stage(change, self._merged_partitions(rows, combine))
+        finally:
+            rows.unpersist()
         self._publish_pending()
 
     def _merged_partitions(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
@@ -164,6 +172,10 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(path)
 
 
-def customer_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
-    """A table with one row per customer, in hash buckets of any number of files each."""
-    return KeyedTable(spark, path, schema, ["customer_id"], "bucket", f"pmod(hash(customer_id), {CUSTOMER_BUCKETS})")
+def customer_table(spark: SparkSession, path: str, schema: str, buckets: int = DEFAULT_CUSTOMER_BUCKETS) -> KeyedTable:
+    """A table with one row per customer, in hash buckets of any number of files each.
+
+    An upsert rewrites the buckets that it touches. The number of buckets is part of the stored layout, so it must
+    stay the same until the table is replaced.
+    """
+    return KeyedTable(spark, path, schema, ["customer_id"], "bucket", f"pmod(hash(customer_id), {buckets})")

@@ -67,8 +67,8 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         if table == FACT:
-            self.fact.clear()
-            self.fact.put(FULL_LOAD, rows)
+            self.fact.stage_replacement(FULL_LOAD, rows)
+            self.fact.commit(FULL_LOAD)
         elif table == "daily_sales":
             self.daily_sales.replace(rows)
         else:

@@ -10,7 +10,7 @@ from tillroll.functions.amounts import total
 from tillroll.functions.dates import month_label
 from tillroll.operators.cleaning import purchases
 from tillroll.operators.sales import sale_month
-from tillroll.sources.tables import KeyedTable, customer_table
+from tillroll.sources.tables import DEFAULT_CUSTOMER_BUCKETS, KeyedTable, customer_table
 from tillroll.streaming.source import start
 
 TOTALS_SCHEMA = "customer_id string, months array<date>, last_purchase date, frequency bigint, spend double"
@@ -26,10 +26,11 @@ class LiveCustomerTotals:
 
     spark: SparkSession
     folder: str
+    buckets: int = DEFAULT_CUSTOMER_BUCKETS
 
     @property
     def table(self) -> KeyedTable:
-        return customer_table(self.spark, f"{self.folder}/customer_totals", TOTALS_SCHEMA)
+        return customer_table(self.spark, f"{self.folder}/customer_totals", TOTALS_SCHEMA, self.buckets)
 
     def start(self, sales: DataFrame, every: str | None = None) -> StreamingQuery:
         needed = purchases(sales).select("customer_id", "t_dat", "price")

@@ -8,7 +8,7 @@ from tillroll.streaming.source import start
 
 
 def start_fact_ingest(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each micro-batch as a delivery of its own, so a replayed batch replaces itself and nothing doubles.
+    """Append each micro-batch as a delivery of its own, so a replayed batch is stored once.
 
     Progress is kept inside the fact table's folder, so a full build resets the rows and the progress together.
     """
