@@ -14,6 +14,8 @@ from tillroll.sources import exports
 
 EXPORTS = (exports.SALES, exports.LATE_SALES, exports.CUSTOMERS, exports.ARTICLES, exports.CHART_DEFINITIONS)
 
+Table = DataFrame | pa.Table | Iterable[Sequence]
+
 
 class Stopped(Exception):
     """Stands in for the loss of the process that runs a job."""
@@ -34,7 +36,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def rows_of(table: Table) -> list[tuple]:
     """Rows as tuples, in an order that depends only on their values."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
@@ -43,11 +45,12 @@ def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, table), key=lambda row: list(map(_sort_key, row)))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
-    """The same rows equally often, in any order. Floats may differ in their last few digits only."""
+def assert_same_rows(actual: Table, expected: Table, tolerance: float = 1e-11) -> None:
+    """The same rows equally often, in any order. Floats may differ by the relative `tolerance`."""
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} != {wanted}"
+        values = zip(found, wanted, strict=True)
+        assert all(_same_value(*pair, tolerance) for pair in values), f"{found} != {wanted}"
     assert len(actual) == len(expected)
 
 
@@ -73,7 +76,7 @@ def _is_nan(value: object) -> bool:
     return isinstance(value, float) and math.isnan(value)
 
 
-def _same_value(found: object, wanted: object) -> bool:
+def _same_value(found: object, wanted: object, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, (int, float)):
-        return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-12) or (_is_nan(found) and _is_nan(wanted))
+        return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=1e-12) or (_is_nan(found) and _is_nan(wanted))
     return found == wanted

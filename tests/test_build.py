@@ -82,7 +82,7 @@ def test_marts_only_repairs_stale_marts_without_the_raw_files(spark, shop, wareh
     assert balanced() == {True}
 
 
-def test_a_restart_reloads_if_the_stop_came_among_the_dimensions(spark, shop, shop_warehouse, warehouse, awkward_folder):
+def test_a_stop_among_the_dimensions_makes_a_restart_reload(spark, shop, shop_warehouse, warehouse, awkward_folder):
     load_star_schema(Exports(spark, awkward_folder), warehouse)
     with stop_at(Warehouse, "replace"), pytest.raises(Stopped):
         build_warehouse(spark, shop.folder, warehouse.folder)

@@ -50,8 +50,8 @@ def test_ages_are_truncated_and_then_banded(spark):
 
 
 def test_only_the_exact_status_and_flag_make_a_subscribed_member(spark):
-    customers = samples.customers_of(spark, [("a", 1, "ACTIVE"), ("b", 2, "active"), ("c", math.nan, "ACTIVE "), ("d",)])
-    groups = [group for _, _, group in rows_of(customer_labels(customers))]
+    rows = [("a", 1, "ACTIVE"), ("b", 2, "active"), ("c", math.nan, "ACTIVE "), ("d", None, None)]
+    groups = [group for _, _, group in rows_of(customer_labels(samples.customers_of(spark, rows)))]
     assert groups == ["member/subscribed"] + ["non_member/unsubscribed"] * 3
 
 

@@ -91,8 +91,8 @@ def test_gaps_include_months_in_which_no_channel_sold(shop):
 
 
 def test_missing_months_do_not_shift_the_yearly_comparison(spark):
-    rows = [(date(2019, 1, 1), 1, 0.0), (date(2019, 3, 1), 1, 8.0), (JANUARY, 1, 5.0), (FEBRUARY, 1, 5.0), (MARCH, 1, 6.0)]
-    compared = trends.monthly_yoy(literal_table(spark, rows, "month_date date, channel int, gmv double"))
+    rows = [(date(2019, 1, 1), 0.0), (date(2019, 3, 1), 8.0), (JANUARY, 5.0), (FEBRUARY, 5.0), (MARCH, 6.0)]
+    compared = trends.monthly_yoy(literal_table(spark, rows, "month_date date, gmv double"))
     assert rows_of(compared)[2:] == [(JANUARY, 5.0, 0.0, None), (FEBRUARY, 5.0, None, None), (MARCH, 6.0, 8.0, -25.0)]
 
 

@@ -57,7 +57,8 @@ def test_a_limit_keeps_the_highest_groups_with_ties_by_name_and_nulls_last(recei
 def test_a_grain_groups_any_kind_of_time_column(receipts, day_type):
     typed = receipts.withColumn("day", F.col("day").try_cast(day_type))
     query = MetricQuery([TAKINGS, Metric("amount", "COUNT_DISTINCT", "prices")], time_column="day", grain="P3M")
-    assert rows_of(metric_query(typed, query)) == [(date(2020, 1, 1), 5.0, 2), (date(2020, 4, 1), 2.0, 1), (None, None, 0)]
+    quarters = rows_of(metric_query(typed, query))
+    assert quarters == [(date(2020, 1, 1), 5.0, 2), (date(2020, 4, 1), 2.0, 1), (None, None, 0)]
 
 
 def test_a_time_range_includes_its_start_and_excludes_its_end(receipts):

@@ -1,6 +1,6 @@
 """The product groups that each customer is most likely to buy next.
 
-A customer's taste is their shopping days per group, blended with everyone's (a Dirichlet prior) and tilted by
+A customer's taste is their items per group, blended with everyone's (a Dirichlet prior) and tilted by
 how each group fared in the coming season a year ago. The weight of the prior is the one that best predicts the
 last horizon of the history from the days before it.
 """
@@ -33,25 +33,25 @@ def next_category_prediction(
     """
     tastes = materialize(_tastes(sales, articles, cutoff, horizon_days), "customer-tastes")
     prior_weight = _best_prior_weight(tastes)
-    season = _season(tastes, "days", "season_days")
+    season = _season(tastes, "items", "season_items")
     favourites = season.orderBy(F.desc("season_share"), "product_group").limit(count).collect()
     fallbacks = F.lit([row.product_group for row in favourites]).cast("array<string>")
     candidates = (
         tastes.select("customer_id")
         .distinct()
-        .select("customer_id", F.explode(fallbacks).alias("product_group"), F.lit(0).alias("days"))
-        .unionByName(tastes.select("customer_id", "product_group", "days"))
+        .select("customer_id", F.explode(fallbacks).alias("product_group"), F.lit(0).alias("items"))
+        .unionByName(tastes.select("customer_id", "product_group", "items"))
         .join(season, "product_group")
         .repartition("customer_id")
         .groupBy("customer_id", "product_group")
-        .agg(F.max(_score("days", prior_weight)).alias("score"))
+        .agg(F.max(_score("items", prior_weight)).alias("score"))
     )
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_group"))
     return candidates.select("customer_id", place.alias("place"), "product_group").where(F.col("place") <= count)
 
 
 def _tastes(sales: DataFrame, articles: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Shopping days per customer and group, overall and in last year's season, now and one horizon earlier."""
+    """Items per customer and group, overall and in last year's season, now and one horizon earlier."""
     day, earlier_cutoff = F.col("t_dat"), cutoff - timedelta(horizon_days)
 
     def in_season_after(start: date) -> Column:
@@ -59,48 +59,46 @@ def _tastes(sales: DataFrame, articles: DataFrame, cutoff: date, horizon_days: i
 
     return (
         with_category(purchases(sales).where(day <= cutoff), articles)
-        .select("customer_id", "product_group", "t_dat")
-        .dropna()
-        .distinct()
+        .where(F.col("product_group").isNotNull())
         .groupBy("customer_id", "product_group")
         .agg(
-            F.count("*").alias("days"),
-            F.count_if(in_season_after(cutoff)).alias("season_days"),
-            F.count_if(day <= earlier_cutoff).alias("earlier_days"),
-            F.count_if(in_season_after(earlier_cutoff)).alias("earlier_season_days"),
+            F.count("*").alias("items"),
+            F.count_if(in_season_after(cutoff)).alias("season_items"),
+            F.count_if(day <= earlier_cutoff).alias("earlier_items"),
+            F.count_if(in_season_after(earlier_cutoff)).alias("earlier_season_items"),
         )
     )
 
 
-def _season(tastes: DataFrame, days: str, season_days: str) -> DataFrame:
+def _season(tastes: DataFrame, items: str, season_items: str) -> DataFrame:
     """Each group's expected `season_share` of all purchases, and its `lift` over its all-year share."""
-    groups = tastes.groupBy("product_group").agg(F.sum(days).alias("days"), F.sum(season_days).alias("season_days"))
+    groups = tastes.groupBy("product_group").agg(F.sum(items).alias("items"), F.sum(season_items).alias("season_items"))
     everything = Window.partitionBy()
-    share = F.col("days") / F.sum("days").over(everything)
-    season_share = (F.col("season_days") + share * SEASON_SMOOTHING) / (
-        F.sum("season_days").over(everything) + SEASON_SMOOTHING
+    share = F.col("items") / F.sum("items").over(everything)
+    season_share = (F.col("season_items") + share * SEASON_SMOOTHING) / (
+        F.sum("season_items").over(everything) + SEASON_SMOOTHING
     )
-    return groups.where(F.col("days") > 0).select(
+    return groups.where(F.col("items") > 0).select(
         "product_group", season_share.alias("season_share"), (season_share / share).alias("lift")
     )
 
 
-def _score(days: str, prior_weight: int) -> Column:
-    return F.col(days) * F.col("lift") + F.col("season_share") * prior_weight
+def _score(items: str, prior_weight: int) -> Column:
+    return F.col(items) * F.col("lift") + F.col("season_share") * prior_weight
 
 
 def _best_prior_weight(tastes: DataFrame) -> int:
     """Try all weights in one pass, by the likelihood that each gives to the purchases of the last horizon."""
-    own_weight = F.sum(F.col("earlier_days") * F.col("lift")).over(Window.partitionBy("customer_id"))
-    held_out_days = F.col("days") - F.col("earlier_days")
+    own_weight = F.sum(F.col("earlier_items") * F.col("lift")).over(Window.partitionBy("customer_id"))
+    held_out_items = F.col("items") - F.col("earlier_items")
 
     def log_likelihood(weight: int) -> Column:
-        return F.sum(held_out_days * F.log(_score("earlier_days", weight) / (F.col("own_weight") + weight)))
+        return F.sum(held_out_items * F.log(_score("earlier_items", weight) / (F.col("own_weight") + weight)))
 
     likelihoods = (
-        tastes.join(_season(tastes, "earlier_days", "earlier_season_days"), "product_group")
+        tastes.join(_season(tastes, "earlier_items", "earlier_season_items"), "product_group")
         .withColumn("own_weight", own_weight)
-        .where((F.col("own_weight") > 0) & (held_out_days > 0))
+        .where((F.col("own_weight") > 0) & (held_out_items > 0))
         .agg(*map(log_likelihood, PRIOR_WEIGHTS))
         .first()
     )

@@ -60,7 +60,9 @@ def price_outliers(sales: DataFrame, factor: float = 10.0) -> DataFrame:
     The usual price is the lower median of the article's positive prices, which a few slipped decimal points do not
     move. Sales are counted per article and price first, so a best seller is no larger than its price list.
     """
-    prices = sales.where(F.col("article_id").isNotNull() & (F.col("price") > 0)).withColumnRenamed("price", "value")
+    # Spelling out both null tests gives the two uses of `prices` one plan, so that they share a scan and a shuffle.
+    priced = sales.where("article_id IS NOT NULL AND price IS NOT NULL AND price > 0")
+    prices = priced.withColumnRenamed("price", "value")
     usual = (
         value_ranks(prices, within=["article_id"])
         .where("(size - 1) div 2 BETWEEN below AND below + equal - 1")
