@@ -92,6 +92,12 @@ def test_a_stop_among_the_dimensions_makes_a_restart_reload(spark, shop, shop_wa
     assert contents(warehouse) == contents(shop_warehouse)
 
 
+def test_a_half_written_mart_is_an_error_and_not_an_empty_table(warehouse):
+    Path(warehouse.path("rfm"), "_temporary").mkdir(parents=True)
+    with pytest.raises(LookupError, match="rfm"):
+        warehouse.read("rfm")
+
+
 def test_an_append_cannot_take_the_name_of_the_full_load(warehouse, late_sales):
     with pytest.raises(ValueError):
         warehouse.append_sales(FULL_LOAD, late_sales)

@@ -35,6 +35,13 @@ def test_build_merge_reconcile_and_refresh(run, shop, tmp_path):
     assert "|total_gmv|NULL|149.01|" in run("inspect", warehouse)[1]
 
 
+def test_scores_are_loaded_and_then_merged(run, shop, tmp_path):
+    late = tmp_path / "late.parquet"
+    pq.write_table(samples.raw_sales([("2019-01-01", "ida", 1, 0.5, 1)]), late)
+    run("score", shop.path(SALES), tmp_path, "--afresh")
+    assert "|true|NULL|churn_risk|1|" in run("score", late, tmp_path, "--name", "late")[1]
+
+
 def test_verify_fails_only_if_a_checked_chart_does(spark, run, shop_warehouse, tmp_path):
     definitions = f"{tmp_path}/chart_definitions"
     assert "|kpi_active_customers|1|13.0|" in run("publish", shop_warehouse.folder, tmp_path)[1]

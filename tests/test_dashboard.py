@@ -1,4 +1,5 @@
 import json
+import shutil
 from dataclasses import replace
 from datetime import date
 
@@ -104,6 +105,13 @@ def test_the_analysts_charts_have_the_rows_that_sql_counts(spark, sample_folder)
     assert all(bool(check.detail) == (check.row_count is None) == (check.status == "FAIL") for check in checks)
 
 
+def test_a_mart_without_its_time_axis_cannot_be_registered(shop_warehouse, tmp_path):
+    damaged = replace(shop_warehouse, folder=str(shutil.copytree(shop_warehouse.folder, tmp_path / "warehouse")))
+    damaged.replace("monthly_metrics", shop_warehouse.read("monthly_metrics").drop("month_date"))
+    with pytest.raises(ValueError, match="month_date"):
+        dashboard.register_datasets(damaged, unique_prefix())
+
+
 def test_definitions_survive_being_stored():
     query = MetricQuery(
         Metric("gmv", "AVG", "mean"), "date", [Filter("channel", "IN", [1, 2])], "date", "P1W", (date(2020, 1, 1), None)

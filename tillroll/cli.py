@@ -57,9 +57,18 @@ def _build(options: argparse.Namespace) -> None:
 
 def _merge(options: argparse.Namespace) -> None:
     """Append a late delivery to the fact table and update the days that it touches in the daily mart."""
-    warehouse = _warehouse(options)
-    sales = fact_transaction(parquet.scan_parquet(warehouse.spark, options.sales))
-    _show(deliveries.merge_daily_sales(warehouse, options.name, sales).groupBy("action").count())
+    merged = deliveries.merge_daily_sales(_warehouse(options), options.name, _delivered_sales(options))
+    _show(merged.groupBy("action").count())
+
+
+def _score(options: argparse.Namespace) -> None:
+    """Keep value segments current from stored customer totals, without reading earlier sales again."""
+    scores = deliveries.CustomerScores(_session(), options.output)
+    if options.name:
+        changes = scores.merge(options.name, _delivered_sales(options), options.as_of)
+        _show(changes.groupBy("is_new", "old_segment", "new_segment").count())
+    else:
+        scores.load(_delivered_sales(options), options.as_of)
 
 
 def _inspect(options: argparse.Namespace) -> None:
@@ -163,6 +172,12 @@ def _parser() -> argparse.ArgumentParser:
     command = add("merge", _merge, "sales", "warehouse")
     command.add_argument("--name", required=True, help="name of the delivery; a name is only ever counted once")
 
+    command = add("score", _score, "sales", "output")
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--afresh", action="store_true", help="the sales are the whole history; replace the totals")
+    source.add_argument("--name", help="the sales are a further delivery of this name; add them to the totals")
+    command.add_argument("--as-of", type=date.fromisoformat, help="day to which recency runs (default: latest sale)")
+
     add("inspect", _inspect, "warehouse")
     add("reconcile", _reconcile, "warehouse")
 
@@ -199,6 +214,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), options.warehouse)
 
 
+def _delivered_sales(options: argparse.Namespace) -> DataFrame:
+    return fact_transaction(parquet.scan_parquet(_session(), options.sales))
+
+
 def _arriving_sales(options: argparse.Namespace) -> DataFrame:
     return sales_stream(_session(), options.landing, options.max_files)
 

@@ -5,6 +5,7 @@ have already played out within the history, and apply what they find to the pres
 cutoff reach only the outcome columns, which are there for backtesting.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -13,7 +14,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import total
 from tillroll.operators.cleaning import purchases
 from tillroll.sources.workspace import materialize
 
@@ -35,7 +35,7 @@ def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days:
         purchases(sales)
         .where(F.col("t_dat") <= max(cutoffs) + timedelta(horizon_days))
         .groupBy("customer_id", "t_dat")
-        .agg(total("price").alias("spend"))
+        .agg(F.sum("price").alias("spend"))
         # Brought together first, a visit crosses the network once and not once per cutoff. It is safe for any
         # customer, who has at most one visit a day.
         .repartition("customer_id")
@@ -44,7 +44,10 @@ def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days:
     is_past, is_next = days_ago >= 0, days_ago.between(-horizon_days, -1)
 
     def amount(condition: Column, value: Column) -> Column:
-        return F.coalesce(total(F.when(condition, value)), F.lit(0.0))
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
+
+    def decayed(value: Column | int, half_life: int) -> Column:
+        return amount(is_past, F.exp(days_ago * (math.log(0.5) / half_life)) * value)
 
     return (
         visits.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
@@ -56,8 +59,8 @@ def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days:
             F.count_if(is_past).alias("visits"),
             amount(is_past, spend).alias("spend"),
             amount(days_ago.between(0, horizon_days - 1), spend).alias("previous_spend"),
-            *(amount(is_past, F.pow(0.5, days_ago / days)).alias(f"visits_{days}") for days in HALF_LIVES),
-            *(amount(is_past, F.pow(0.5, days_ago / days) * spend).alias(f"spend_{days}") for days in HALF_LIVES),
+            *(decayed(1, days).alias(f"visits_{days}") for days in HALF_LIVES),
+            *(decayed(spend, days).alias(f"spend_{days}") for days in HALF_LIVES),
             F.count_if(is_next).alias("next_visits"),
             amount(is_next, spend).alias("next_spend"),
         )

@@ -21,9 +21,13 @@ from tillroll.functions import labels
 from tillroll.functions.amounts import percent, percent_change, total
 from tillroll.models.demand import Z_95
 from tillroll.operators.cleaning import purchases
+from tillroll.operators.timeline import count_days
 
 OUTCOMES = ("spend", "visits", "repurchased")
 
+# How keen a shopper was is judged by their visits in this many days before the outcomes are measured.
+LOOKBACK_DAYS = 365
+
 
 def subscription_effect(sales: DataFrame, customers: DataFrame, as_of: date, outcome_days: int = 180) -> DataFrame:
     """The effect on subscribers, per outcome and adjustment, over the `outcome_days` that end with `as_of`.
@@ -64,23 +68,23 @@ def subscription_effect(sales: DataFrame, customers: DataFrame, as_of: date, out
 
 def _member_records(sales: DataFrame, customers: DataFrame, cutoff: date, as_of: date) -> DataFrame:
     """One row per member: what was known at `cutoff`, and the outcomes after it."""
-    is_earlier = F.col("t_dat") <= cutoff
+    days_ago, is_earlier = F.col("days_ago"), F.col("days_ago") >= 0
+    is_online = F.col("sales_channel_id") == labels.ONLINE
     records = (
         purchases(sales)
         .where(F.col("t_dat") <= as_of)
-        .groupBy("customer_id", "t_dat")
-        .agg(total("price").alias("spend"), F.bool_or(F.col("sales_channel_id") == labels.ONLINE).alias("online"))
+        .withColumn("days_ago", F.datediff(F.lit(cutoff), "t_dat"))
         .groupBy("customer_id")
         .agg(
-            F.datediff(F.lit(cutoff), F.min("t_dat")).alias("tenure_days"),
-            F.datediff(F.lit(cutoff), F.max(F.when(is_earlier, F.col("t_dat")))).alias("recency_days"),
-            F.count_if(is_earlier).alias("earlier_visits"),
-            F.count_if(is_earlier & F.col("online")).alias("earlier_online_visits"),
-            F.coalesce(total(F.when(~is_earlier, F.col("spend"))), F.lit(0.0)).alias("spend"),
-            F.count_if(~is_earlier).cast("double").alias("visits"),
+            F.max(days_ago).alias("tenure_days"),
+            F.min(F.when(is_earlier, days_ago)).alias("recency_days"),
+            count_days(LOOKBACK_DAYS, f"days_ago BETWEEN 0 AND {LOOKBACK_DAYS - 1}").alias("earlier_visits"),
+            (F.count_if(is_earlier & is_online) * 2 > F.count_if(is_earlier)).alias("mostly_online"),
+            F.coalesce(total(F.when(~is_earlier, F.col("price"))), F.lit(0.0)).alias("spend"),
+            count_days((as_of - cutoff).days, "days_ago < 0").cast("double").alias("visits"),
             F.bool_or(~is_earlier).cast("double").alias("repurchased"),
         )
-        .where(F.col("earlier_visits") > 0)
+        .where(F.col("tenure_days") >= 0)
     )
     members = customers.where(labels.is_member()).select(
         "customer_id", labels.is_subscribed().alias("subscribed"), labels.age_band().alias("age_group")
@@ -90,12 +94,8 @@ def _member_records(sales: DataFrame, customers: DataFrame, cutoff: date, as_of:
 
 def _strata(members: DataFrame) -> DataFrame:
     """Size, mean and variance of both arms, per outcome, adjustment and stratum."""
-    profile = [
-        F.col("age_group"),
-        F.floor(F.col("tenure_days") / 90),
-        F.col("earlier_online_visits") * 2 > F.col("earlier_visits"),
-    ]
-    history = [F.floor(F.log2("earlier_visits") * 2), F.floor(F.log2(F.col("recency_days") / 30 + 1))]
+    profile = [F.col("age_group"), F.floor(F.col("tenure_days") / 90), F.col("mostly_online")]
+    history = [F.floor(F.log2(F.col("earlier_visits") + 1) * 2), F.floor(F.log2(F.col("recency_days") / 30 + 1))]
     adjustments = {"none": [], "profile": profile, "profile_and_history": profile + history}
     assignments = (
         F.struct(F.lit(name).alias("adjustment"), F.concat_ws("|", *traits).alias("stratum"))

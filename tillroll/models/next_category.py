@@ -32,22 +32,25 @@ def next_category_prediction(
     group scores its prior alone, which the favourites match or beat.
     """
     tastes = materialize(_tastes(sales, articles, cutoff, horizon_days), "customer-tastes")
-    prior_weight = _best_prior_weight(tastes)
-    season = _season(tastes, "items", "season_items")
-    favourites = season.orderBy(F.desc("season_share"), "product_group").limit(count).collect()
-    fallbacks = F.lit([row.product_group for row in favourites]).cast("array<string>")
-    candidates = (
-        tastes.select("customer_id")
-        .distinct()
-        .select("customer_id", F.explode(fallbacks).alias("product_group"), F.lit(0).alias("items"))
-        .unionByName(tastes.select("customer_id", "product_group", "items"))
-        .join(season, "product_group")
-        .repartition("customer_id")
-        .groupBy("customer_id", "product_group")
-        .agg(F.max(_score("items", prior_weight)).alias("score"))
+    group_totals = (F.sum(name).alias(name) for name in tastes.columns if name.endswith("items"))
+    groups = materialize(tastes.groupBy("product_group").agg(*group_totals), "group-totals")
+    prior_weight = _best_prior_weight(tastes, _season(groups, "earlier_items", "earlier_season_items"))
+    season = _season(groups, "items", "season_items")
+
+    def offer(items: Column) -> Column:
+        """A struct that sorts the best offer first."""
+        return F.struct((-_score(items, prior_weight)).alias("order"), "product_group").alias("offer")
+
+    favourites = season.select(offer(F.lit(0))).orderBy("offer").limit(count).agg(F.collect_list("offer")).scalar()
+    ranked = F.sort_array(F.concat("own_offers", favourites))["product_group"]
+    return (
+        tastes.join(season, "product_group")
+        .groupBy("customer_id")
+        .agg(F.collect_list(offer(F.col("items"))).alias("own_offers"))
+        .withColumn("best", F.slice(F.array_distinct(ranked), 1, count))
+        .select("customer_id", F.posexplode("best").alias("place", "product_group"))
+        .withColumn("place", F.col("place") + 1)
     )
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_group"))
-    return candidates.select("customer_id", place.alias("place"), "product_group").where(F.col("place") <= count)
 
 
 def _tastes(sales: DataFrame, articles: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -70,33 +73,32 @@ def _tastes(sales: DataFrame, articles: DataFrame, cutoff: date, horizon_days: i
     )
 
 
-def _season(tastes: DataFrame, items: str, season_items: str) -> DataFrame:
+def _season(groups: DataFrame, items: str, season_items: str) -> DataFrame:
     """Each group's expected `season_share` of all purchases, and its `lift` over its all-year share."""
-    groups = tastes.groupBy("product_group").agg(F.sum(items).alias("items"), F.sum(season_items).alias("season_items"))
     everything = Window.partitionBy()
-    share = F.col("items") / F.sum("items").over(everything)
-    season_share = (F.col("season_items") + share * SEASON_SMOOTHING) / (
-        F.sum("season_items").over(everything) + SEASON_SMOOTHING
+    share = F.col(items) / F.sum(items).over(everything)
+    season_share = (F.col(season_items) + share * SEASON_SMOOTHING) / (
+        F.sum(season_items).over(everything) + SEASON_SMOOTHING
     )
-    return groups.where(F.col("items") > 0).select(
+    return groups.where(F.col(items) > 0).select(
         "product_group", season_share.alias("season_share"), (season_share / share).alias("lift")
     )
 
 
-def _score(items: str, prior_weight: int) -> Column:
-    return F.col(items) * F.col("lift") + F.col("season_share") * prior_weight
+def _score(items: Column, prior_weight: int) -> Column:
+    return items * F.col("lift") + F.col("season_share") * prior_weight
 
 
-def _best_prior_weight(tastes: DataFrame) -> int:
+def _best_prior_weight(tastes: DataFrame, earlier_season: DataFrame) -> int:
     """Try all weights in one pass, by the likelihood that each gives to the purchases of the last horizon."""
     own_weight = F.sum(F.col("earlier_items") * F.col("lift")).over(Window.partitionBy("customer_id"))
     held_out_items = F.col("items") - F.col("earlier_items")
 
     def log_likelihood(weight: int) -> Column:
-        return F.sum(held_out_items * F.log(_score("earlier_items", weight) / (F.col("own_weight") + weight)))
+        return F.sum(held_out_items * F.log(_score(F.col("earlier_items"), weight) / (F.col("own_weight") + weight)))
 
     likelihoods = (
-        tastes.join(_season(tastes, "earlier_items", "earlier_season_items"), "product_group")
+        tastes.join(earlier_season, "product_group")
         .withColumn("own_weight", own_weight)
         .where((F.col("own_weight") > 0) & (held_out_items > 0))
         .agg(*map(log_likelihood, PRIOR_WEIGHTS))

@@ -100,8 +100,9 @@ def age_category_affinity(sales: DataFrame, customers: DataFrame, articles: Data
 def category_cross_purchase(sales: DataFrame, articles: DataFrame) -> DataFrame:
     """For each two product groups with a common buyer: their buyers, the overlap, and its lift over chance.
 
-    Sales are not joined with themselves. Customers who bought the same set of groups are counted together,
-    and each distinct set then adds its count to the cells of a group-by-group matrix before the shuffle.
+    Neither sales nor customers are paired up. Customers who bought the same set of groups are counted together,
+    and each distinct set adds its count to the cells of the result's group-by-group matrix. That last step depends
+    on the number of product groups, and stops growing with the sales once every set has been seen.
     """
     repertoires = (
         with_category(sales, articles)

@@ -6,6 +6,7 @@ window that follows sees a few words per customer, even for an account that hold
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,30 +33,38 @@ def active_days(sales: DataFrame) -> DataFrame:
     return _active_steps(sales, "day", F.unix_date("t_dat"), {})
 
 
-def count_days(span: int) -> Column:
-    """Aggregate: the exact number of distinct days among sales that all lie within `span` consecutive days.
+def month_lists(sales: DataFrame, *aggregates: Column) -> DataFrame:
+    """`aggregates` and the list of active `months` per buyer, in one row for each run of `WORD` months."""
+    months = F.expr(f"filter(sequence(origin, origin + {WORD - 1}), month -> getbit(bits, month - origin) = 1)")
+    return _words(sales, month_number("t_dat"), aggregates).withColumn("months", months).drop("origin", "bits")
+
+
+def count_days(span: int, where: str = "true") -> Column:
+    """Aggregate: the exact number of days with sales `where` a condition holds, if all lie within `span` days.
 
     Unlike `count_distinct`, it adds no shuffle. No two such days leave the same remainder, so each has its own bit.
     """
     bit = f"pmod(unix_date(t_dat), {span})"
     return F.expr(
         " + ".join(
-            f"bit_count(bit_or(if({bit} div {WORD} = {word}, shiftleft(1L, {bit} % {WORD}), 0)))"
+            f"bit_count(bit_or(if(({where}) AND {bit} div {WORD} = {word}, shiftleft(1L, {bit} % {WORD}), 0)))"
             for word in range(math.ceil(span / WORD))
         )
     )
 
 
-def _active_steps(sales: DataFrame, unit: str, step: Column, at_start: dict[str, Column]) -> DataFrame:
-    words = (
+def _words(sales: DataFrame, step: Column, aggregates: Iterable[Column]) -> DataFrame:
+    """Per buyer and run of steps from `origin`: the `bits` of the active steps, and the aggregates."""
+    return (
         purchases(sales)
         .withColumn("step", step)
         .groupBy("customer_id", F.expr(f"step - pmod(step, {WORD})").alias("origin"))
-        .agg(
-            F.expr(f"bit_or(shiftleft(1L, pmod(step, {WORD})))").alias("bits"),
-            *(aggregate.alias(name) for name, aggregate in at_start.items()),
-        )
+        .agg(F.expr(f"bit_or(shiftleft(1L, pmod(step, {WORD})))").alias("bits"), *aggregates)
     )
+
+
+def _active_steps(sales: DataFrame, unit: str, step: Column, at_start: dict[str, Column]) -> DataFrame:
+    words = _words(sales, step, (aggregate.alias(name) for name, aggregate in at_start.items()))
     earliest = F.expr(f"origin + {_lowest_bit('bits')}")
     so_far = running("origin", within=["customer_id"])
     later = "shiftright(bits, position + 1)"

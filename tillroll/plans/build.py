@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,12 +49,18 @@ def build_warehouse(
 def load_star_schema(exports: Exports, warehouse: Warehouse, sample: int = 0) -> None:
     """Replace both dimensions and the fact table. All three exports are checked before anything is touched.
 
-    The fact table is written first and committed last, so a fact table with rows proves that the load finished.
+    The fact table is committed last, so a fact table with rows proves that the load finished.
     """
-    dimensions = {"dim_article": exports.articles, "dim_customer": exports.customers}
     fact = cleaning.fact_transaction(head_sample(exports.spark, exports.path(SALES), sample))
-    warehouse.fact.stage_replacement(FULL_LOAD, fact)
-    run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, dimensions[name]), dimensions)
+    writes = [
+        partial(warehouse.fact.stage_replacement, FULL_LOAD, fact),
+        partial(warehouse.replace, "dim_article", exports.articles),
+        partial(warehouse.replace, "dim_customer", exports.customers),
+    ]
+    if warehouse.fact.deliveries():
+        # An earlier fact table goes first, or after a stop it would vouch for half-replaced dimensions.
+        writes.pop(0)()
+    run_concurrently(warehouse.spark, lambda write: write(), writes)
     warehouse.fact.commit(FULL_LOAD)
 
 

@@ -34,8 +34,12 @@ def register_datasets(warehouse: Warehouse, prefix: str = "") -> Datasets:
     """Make the marts, the dimensions and the SQL datasets queryable by name. Charts never see the fact table."""
     datasets = Datasets(warehouse.spark, prefix)
     for name in (*MARTS, *DIMENSIONS):
-        table = warehouse.read(name)
-        datasets.register(name, as_temporal(table, TIME_AXES[name]) if name in TIME_AXES else table)
+        if name in TIME_AXES:
+            # Read with the schema of its files: the declared one would hide an absent time axis behind nulls.
+            stored = parquet.read_committed(warehouse.spark, warehouse.path(name))
+            datasets.register(name, as_temporal(stored, TIME_AXES[name]))
+        else:
+            datasets.register(name, warehouse.read(name))
     for name, sql in SQL_DATASETS.items():
         datasets.define(name, sql)
     return datasets

@@ -15,6 +15,7 @@ from tillroll.operators.sales import daily_sales, sale_channel, sale_day
 from tillroll.sources import parquet
 from tillroll.sources.tables import DEFAULT_CUSTOMER_BUCKETS, KeyedTable, checked_name, customer_table
 from tillroll.sources.warehouse import MART_SCHEMAS, Warehouse
+from tillroll.sources.workspace import materialize
 
 TOTALS_SCHEMA = "customer_id string, last_purchase date, frequency bigint, spend double"
 
@@ -28,7 +29,9 @@ def merge_daily_sales(warehouse: Warehouse, delivery: str, sales: DataFrame) ->
     """
     warehouse.append_sales(delivery, sales)
     day_and_channel = ["t_dat", "sales_channel_id"]
-    delivered = warehouse.fact.read([delivery]).groupBy(*day_and_channel).agg(F.count("*").alias("delivered"))
+    delivered = materialize(
+        warehouse.fact.read([delivery]).groupBy(*day_and_channel).agg(F.count("*").alias("delivered")), "touched-days"
+    )
     if warehouse.daily_sales.is_stored():
         touched_months = warehouse.fact.read(months=warehouse.fact.months(delivery))
         outdated = join_on_keys(touched_months, delivered, day_and_channel, "left_semi")
@@ -63,7 +66,7 @@ class CustomerScores:
 
     def read(self) -> DataFrame:
         """The stored RFM mart."""
-        return self.spark.read.schema(MART_SCHEMAS["rfm"]).parquet(self._rfm_path)
+        return parquet.read_committed(self.spark, self._rfm_path, MART_SCHEMAS["rfm"])
 
     def load(self, sales: DataFrame, as_of: date | None = None) -> None:
         """Start afresh from the whole history of cleaned sales."""

@@ -6,7 +6,8 @@ from tillroll.operators import audit, sales, sketches, trends
 from tillroll.queries.calendar import FIRST_YEAR, SLUMP_HALF_YEAR
 from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
 from tillroll.sources.exports import Exports
-from tillroll.sources.workspace import materialize
+from tillroll.sources.parquet import read_committed, write_table
+from tillroll.sources.workspace import new_folder
 
 
 def _monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,4 +192,6 @@ FROM expected ANTI JOIN monthly USING (month_date, channel)"""
 
 def approx_buyers_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store a buyer sketch per day and channel, and estimate the buyers of every period from those alone."""
-    return sketches.buyers_rollup(materialize(sketches.buyer_sketches(Exports(spark, folder).sales), "buyer-sketches"))
+    path = new_folder(spark, "buyer-sketches")
+    write_table(sketches.buyer_sketches(Exports(spark, folder).sales), path)
+    return sketches.buyers_rollup(read_committed(spark, path))

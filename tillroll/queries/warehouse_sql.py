@@ -12,7 +12,7 @@ def quotient_sql(numerator: str, denominator: str) -> str:
 def cleaned_sales_sql(source: str) -> str:
     return f"""
   SELECT t_dat::DATE AS t_dat, date_trunc('month', t_dat)::DATE AS month_date, customer_id, article_id,
-         CASE WHEN NOT isnan(price) THEN price::VARCHAR::DECIMAL(38, 20) END AS price, sales_channel_id AS channel
+         try_cast(price::VARCHAR AS DECIMAL(38, 20)) AS price, sales_channel_id AS channel
   FROM {source}"""
 
 

@@ -35,9 +35,6 @@ class Datasets:
             self._create(name, self.spark.sql(sql.format_map(self._views)))
         return self[name]
 
-    def names(self) -> list[str]:
-        return list(self._views)
-
     def __getitem__(self, name: str | None) -> DataFrame:
         if name not in self._views:
             raise QueryError(f"unknown dataset {name!r}")

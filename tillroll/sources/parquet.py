@@ -69,8 +69,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{COMMIT_MARKER}")
 
 
+def read_committed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read what `write_table` stored. A write that was stopped raises `LookupError` instead of reading as empty."""
+    if not is_committed(spark, path):
+        raise LookupError(f"{path} is missing or was not written to its end; run the job that writes it again")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -87,16 +94,11 @@ def committed_partitions(spark: SparkSession, path: str, column: str) -> list[st
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose existence records that a step is done."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location).close()
 
 
-def _matching(spark: SparkSession, pattern: str) -> list:
-    file_system, location = _locate(spark, pattern)
-    return [entry.getPath() for entry in file_system.globStatus(location)]
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """Resolve a path through Hadoop, so that it means the same here as it does to Spark's readers."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -116,3 +118,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _matching(spark: SparkSession, pattern: str) -> list:
+    file_system, location = locate(spark, pattern)
+    return [entry.getPath() for entry in file_system.globStatus(location)]

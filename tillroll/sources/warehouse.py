@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import SALES_TYPES
-from tillroll.sources.parquet import scan_parquet, table_row_counts, write_table
+from tillroll.sources.parquet import read_committed, table_row_counts, write_table
 from tillroll.sources.tables import DeliveryTable, KeyedTable
 
 FACT = "fact_transaction"
@@ -61,9 +61,8 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         if table == FACT:
             return self.fact.read()
-        if table in MART_SCHEMAS:
-            return self.spark.read.schema(MART_SCHEMAS[table]).parquet(self.path(table)).drop("year")
-        return scan_parquet(self.spark, self.path(table))
+        rows = read_committed(self.spark, self.path(table), MART_SCHEMAS.get(table))
+        return rows.drop(self.daily_sales.partition) if table == "daily_sales" else rows
 
     def replace(self, table: str, rows: DataFrame) -> None:
         if table == FACT:

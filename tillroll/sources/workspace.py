@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.parquet import write_table
+from tillroll.sources.parquet import locate, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +28,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store an intermediate result and read it back, so that later passes neither recompute nor lose it."""
-    path = new_folder(rows.sparkSession, purpose)
+    """Store an intermediate result in a new folder until the application ends, and read it back.
+
+    Later passes neither recompute nor lose it. Spark also knows its true size from then on, so it broadcasts a
+    small aggregate from the start, where otherwise it would first shuffle the large side of the join.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
     write_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    file_system, location = locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.amounts import total
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import month_label, month_of_number
 from tillroll.operators.cleaning import purchases
-from tillroll.operators.sales import sale_month
+from tillroll.operators.timeline import month_lists
 from tillroll.sources.tables import DEFAULT_CUSTOMER_BUCKETS, KeyedTable, customer_table
 from tillroll.streaming.source import start
 
-TOTALS_SCHEMA = "customer_id string, months array<date>, last_purchase date, frequency bigint, spend double"
+TOTALS_SCHEMA = "customer_id string, months array<int>, last_purchase date, frequency bigint, spend double"
 
 
 @dataclass(frozen=True)
@@ -37,16 +37,16 @@ class LiveCustomerTotals:
         return start(needed, self.add_batch, f"{self.folder}/customer_totals_checkpoint", every)
 
     def add_batch(self, name: str, batch: DataFrame) -> None:
-        months = batch.groupBy("customer_id", sale_month()).agg(
-            F.max("t_dat").alias("last_purchase"), F.count("*").alias("frequency"), total("price").alias("spend")
+        totals = month_lists(
+            batch, F.max("t_dat").alias("last_purchase"), F.count("*").alias("frequency"), total("price").alias("spend")
         )
-        self.table.upsert(name, _combine(months.withColumn("months", F.array("month_date"))), _combine)
+        self.table.upsert(name, _combine(totals), _combine)
 
     def read(self) -> DataFrame:
         """Each customer's cohort, last purchase, number of active months, items and rounded spend."""
         return self.table.read().select(
             "customer_id",
-            month_label(F.array_min("months")).alias("cohort_ym"),
+            month_label(month_of_number(F.array_min("months"))).alias("cohort_ym"),
             "last_purchase",
             F.size("months").alias("active_months"),
             "frequency",
@@ -55,7 +55,7 @@ class LiveCustomerTotals:
 
 
 def _combine(totals: DataFrame) -> DataFrame:
-    """One row per customer. The list has an entry per active month, so the calendar bounds it."""
+    """One row per customer. `months` has the `month_number` of each active month, so the calendar bounds it."""
     return totals.groupBy("customer_id").agg(
         F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"),
         F.max("last_purchase").alias("last_purchase"),
