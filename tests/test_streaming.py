@@ -71,6 +71,14 @@ def test_a_live_table_is_exact_although_written_batches_are_replayed(exports, la
     assert_matches_sql(table.read(), sql, exports.folder)
 
 
+def test_a_late_row_moves_a_customer_into_an_earlier_cohort(spark, shop, shop_warehouse, tmp_path):
+    totals = LiveCustomerTotals(spark, str(tmp_path), buckets=2)
+    totals.add_batch("on-time", shop.sales.where("t_dat >= '2020-01-01'"))
+    totals.add_batch("late", shop.sales.where("t_dat < '2020-01-01'"))
+    assert_same_rows(totals.cohort_retention(), shop_warehouse.read("cohort_retention"))
+    assert_same_rows(totals.rfm(), shop_warehouse.read("rfm"))
+
+
 def test_ingest_stores_every_row_once_across_restarts(spark, exports, landing, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     landing.receive(0)

@@ -31,9 +31,23 @@ def cohort_sizes(sales: DataFrame) -> DataFrame:
     return first_purchase(sales).groupBy("cohort_ym").agg(F.count("*").alias("cohort_size"))
 
 
+def retention_of(months: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    """The retention mart from one row per customer and active `month`, with their `first_month`.
+
+    Everyone is active in their cohort's first month, so its cell gives the size without another pass.
+    """
+    size = F.first("active_customers").over(running("month", within=["first_month", *split_by]))
+    return (
+        months.groupBy("first_month", *split_by, "month")
+        .agg(F.count("*").alias("active_customers"))
+        .select(_cohort_label(), *split_by, _month_index(), "active_customers", size.alias("cohort_size"))
+        .withColumn("retention_rate", F.round(percent("active_customers", "cohort_size"), 2))
+    )
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """The percentage of each cohort that buys in each later month. A month without buyers has no row."""
-    return _retention(active_months(sales))
+    return retention_of(active_months(sales))
 
 
 def retention_by_first_channel(sales: DataFrame) -> DataFrame:
@@ -42,7 +56,7 @@ def retention_by_first_channel(sales: DataFrame) -> DataFrame:
     channel = F.coalesce("sales_channel_id", F.lit(2**31))
     day_then_channel = F.unix_date("t_dat") * F.lit(2**33) + channel
     months = active_months(sales, first_channel=F.min_by("sales_channel_id", day_then_channel))
-    return _retention(months, split_by=["first_channel"])
+    return retention_of(months, split_by=["first_channel"])
 
 
 def cohort_cumulative_value(sales: DataFrame) -> DataFrame:
@@ -121,17 +135,6 @@ def _per_customer_and_month(sales: DataFrame, *aggregates: Column) -> DataFrame:
     return purchases(sales).groupBy("customer_id", month_number("t_dat").alias("month")).agg(*aggregates)
 
 
-def _retention(months: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-    """Everyone is active in their cohort's first month, so its cell gives the size without another pass."""
-    size = F.first("active_customers").over(running("month", within=["first_month", *split_by]))
-    return (
-        months.groupBy("first_month", *split_by, "month")
-        .agg(F.count("*").alias("active_customers"))
-        .select(_cohort_label(), *split_by, _month_index(), "active_customers", size.alias("cohort_size"))
-        .withColumn("retention_rate", F.round(percent("active_customers", "cohort_size"), 2))
-    )
-
-
 def _label(month: str) -> Column:
     return month_label(month_of_number(month))
 

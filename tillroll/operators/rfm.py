@@ -38,22 +38,12 @@ def combine_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def measures_of(totals: DataFrame, as_of: date | Column) -> DataFrame:
-    """The three measures from `customer_totals`. Recency runs to `as_of`; later purchases still count."""
-    return totals.select(
-        "customer_id",
-        F.datediff(F.lit(as_of), "last_purchase").alias("recency_days"),
-        "frequency",
-        F.round("spend", 2).alias("monetary"),
-    )
-
-
 def rfm_base(sales: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each buyer's days from the last purchase to `as_of`, number of items and rounded spend.
 
-    `as_of` defaults to the day of the latest sale.
+    `as_of` defaults to the day of the latest sale. Purchases after it still count, and make recency negative.
     """
-    return measures_of(customer_totals(sales), as_of or sales.agg(F.max("t_dat")).scalar())
+    return _measures(customer_totals(sales), as_of or sales.agg(F.max("t_dat")).scalar())
 
 
 def scores_sql(prefix: str = "") -> dict[str, str]:
@@ -77,6 +67,11 @@ def score_customers(base: DataFrame, quartiles: Quartiles = exact_quartiles) ->
     )
 
 
+def score_totals(totals: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The customer value mart from stored `customer_totals`. `as_of` defaults to the latest purchase of anyone."""
+    return score_customers(_measures(totals, as_of or totals.agg(F.max("last_purchase")).scalar()))
+
+
 def rfm(sales: DataFrame, as_of: date | None = None, quartiles: Quartiles = exact_quartiles) -> DataFrame:
     """The customer value mart: every buyer's measures, scores and segment."""
     return score_customers(rfm_base(sales, as_of), quartiles)
@@ -130,3 +125,12 @@ def spend_concentration(base: DataFrame) -> DataFrame:
             "running_share", percent(total("spend", running("top_percent")), total("spend", Window.partitionBy()))
         )
     )
+
+
+def _measures(totals: DataFrame, as_of: date | Column) -> DataFrame:
+    return totals.select(
+        "customer_id",
+        F.datediff(F.lit(as_of), "last_purchase").alias("recency_days"),
+        "frequency",
+        F.round("spend", 2).alias("monetary"),
+    )

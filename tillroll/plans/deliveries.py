@@ -71,7 +71,7 @@ class CustomerScores:
     def load(self, sales: DataFrame, as_of: date | None = None) -> None:
         """Start afresh from the whole history of cleaned sales."""
         self.totals.replace(rfm.customer_totals(sales))
-        parquet.write_table(self._scores(as_of), self._rfm_path)
+        parquet.write_table(rfm.score_totals(self.totals.read(), as_of), self._rfm_path)
 
     def merge(self, delivery: str, sales: DataFrame, as_of: date | None = None) -> DataFrame:
         """Add cleaned sales, rescore everyone, and return the customers who are new or changed segment.
@@ -81,7 +81,7 @@ class CustomerScores:
         """
         self.totals.upsert(delivery, rfm.customer_totals(sales), combine=rfm.combine_totals)
         changes_path = f"{self.totals.path}/_segment_changes/delivery={checked_name(delivery)}"
-        scores = self._scores(as_of).persist()
+        scores = rfm.score_totals(self.totals.read(), as_of).persist()
         try:
             if not parquet.is_committed(self.spark, changes_path):
                 parquet.write_table(rfm.segment_changes(self.read(), scores), changes_path)
@@ -93,7 +93,3 @@ class CustomerScores:
     @property
     def _rfm_path(self) -> str:
         return f"{self.folder}/rfm"
-
-    def _scores(self, as_of: date | None) -> DataFrame:
-        totals = self.totals.read()
-        return rfm.score_customers(rfm.measures_of(totals, as_of or totals.agg(F.max("last_purchase")).scalar()))

@@ -1,8 +1,11 @@
 """The streaming jobs, run over the sales export until it is used up. Each ends equal to its batch counterpart."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.queries.categories import CATEGORY_MONTHLY_SQL
+from tillroll.queries.retention import COHORT_RETENTION_SQL
 from tillroll.queries.sales import DAILY_SALES_SQL, MONTHLY_METRICS_SQL
 from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
 from tillroll.sources.exports import SALES, Exports
@@ -11,15 +14,17 @@ from tillroll.streaming import marts
 from tillroll.streaming.customers import LiveCustomerTotals
 from tillroll.streaming.source import sales_stream
 
+Live = TypeVar("Live", marts.LiveMart, LiveCustomerTotals)
+
 
-def _after_all_sales(table: marts.LiveMart | LiveCustomerTotals, exports: Exports) -> DataFrame:
-    table.start(sales_stream(exports.spark, exports.pattern(SALES))).awaitTermination()
-    return table.read()
+def _caught_up(table: Live, folder: str) -> Live:
+    table.start(sales_stream(table.spark, Exports(table.spark, folder).pattern(SALES))).awaitTermination()
+    return table
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart, kept from a stream."""
-    return _after_all_sales(marts.live_daily_sales(spark, new_folder(spark, "live")), Exports(spark, folder))
+    return _caught_up(marts.live_daily_sales(spark, new_folder(spark, "live")), folder).read()
 
 
 STREAM_DAILY_SALES_SQL = DAILY_SALES_SQL
@@ -27,7 +32,7 @@ STREAM_DAILY_SALES_SQL = DAILY_SALES_SQL
 
 def stream_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly mart with its repurchase rate, kept from a stream."""
-    return _after_all_sales(marts.live_monthly_metrics(spark, new_folder(spark, "live")), Exports(spark, folder))
+    return _caught_up(marts.live_monthly_metrics(spark, new_folder(spark, "live")), folder).read()
 
 
 STREAM_MONTHLY_METRICS_SQL = MONTHLY_METRICS_SQL
@@ -35,9 +40,8 @@ STREAM_MONTHLY_METRICS_SQL = MONTHLY_METRICS_SQL
 
 def stream_category_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The category mart, kept from a stream that is enriched with the catalogue."""
-    exports = Exports(spark, folder)
-    mart = marts.live_category_monthly(spark, new_folder(spark, "live"), exports.articles)
-    return _after_all_sales(mart, exports).drop("month")
+    mart = marts.live_category_monthly(spark, new_folder(spark, "live"), Exports(spark, folder).articles)
+    return _caught_up(mart, folder).read().drop("month")
 
 
 STREAM_CATEGORY_MONTHLY_SQL = f"SELECT * EXCLUDE (month) FROM ({CATEGORY_MONTHLY_SQL})"
@@ -45,10 +49,18 @@ STREAM_CATEGORY_MONTHLY_SQL = f"SELECT * EXCLUDE (month) FROM ({CATEGORY_MONTHLY
 
 def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's cohort, last purchase, items and spend, kept from a stream."""
-    return _after_all_sales(LiveCustomerTotals(spark, new_folder(spark, "live")), Exports(spark, folder))
+    return _caught_up(LiveCustomerTotals(spark, new_folder(spark, "live")), folder).read()
 
 
 STREAM_CUSTOMER_TOTALS_SQL = f"""{WITH_WAREHOUSE}
 SELECT customer_id, strftime(min(t_dat), '%Y-%m') AS cohort_ym, max(t_dat) AS last_purchase,
        count(DISTINCT month_date)::INT AS active_months, count(*) AS frequency, round(sum(price), 2)::DOUBLE AS monetary
 FROM purchases GROUP BY customer_id"""
+
+
+def stream_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The retention mart, from the customer totals that are kept from a stream."""
+    return _caught_up(LiveCustomerTotals(spark, new_folder(spark, "live")), folder).cohort_retention()
+
+
+STREAM_COHORT_RETENTION_SQL = COHORT_RETENTION_SQL

@@ -61,8 +61,10 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         if table == FACT:
             return self.fact.read()
-        rows = read_committed(self.spark, self.path(table), MART_SCHEMAS.get(table))
-        return rows.drop(self.daily_sales.partition) if table == "daily_sales" else rows
+        if table in DIMENSIONS:
+            return read_committed(self.spark, self.path(table))
+        rows = read_committed(self.spark, self.path(table), MART_SCHEMAS[table])
+        return rows.drop(self.daily_sales.partition)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         if table == FACT:

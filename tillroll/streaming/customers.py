@@ -1,6 +1,7 @@
 """Keep each customer's running totals current from a stream of sales."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.amounts import total
 from tillroll.functions.dates import month_label, month_of_number
 from tillroll.operators.cleaning import purchases
+from tillroll.operators.cohorts import retention_of
+from tillroll.operators.rfm import score_totals
 from tillroll.operators.timeline import month_lists
 from tillroll.sources.tables import DEFAULT_CUSTOMER_BUCKETS, KeyedTable, customer_table
 from tillroll.streaming.source import start
@@ -21,7 +24,7 @@ class LiveCustomerTotals:
     """One stored row per customer, whatever the order in which their sales arrive. Nobody ever expires.
 
     The table is itself the state: a batch is totalled per customer and folded into the stored rows, so no state
-    store holds a second copy of the customer base. `table.read()` can be passed to `rfm.measures_of` for scoring.
+    store holds a second copy of the customer base. Both customer marts follow from it without the sales.
     """
 
     spark: SparkSession
@@ -53,6 +56,15 @@ class LiveCustomerTotals:
             F.round("spend", 2).alias("monetary"),
         )
 
+    def rfm(self, as_of: date | None = None) -> DataFrame:
+        """The customer value mart as it stands."""
+        return score_totals(self.table.read(), as_of)
+
+    def cohort_retention(self) -> DataFrame:
+        """The retention mart as it stands."""
+        months = self.table.read().selectExpr("array_min(months) AS first_month", "explode(months) AS month")
+        return retention_of(months)
+
 
 def _combine(totals: DataFrame) -> DataFrame:
     """One row per customer. `months` has the `month_number` of each active month, so the calendar bounds it."""

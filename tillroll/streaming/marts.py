@@ -7,8 +7,8 @@ to one task and keep all ids in executor state for ever. So each micro-batch is
 2. Its sightings are looked up in the earlier ones of the same months, to find the ids that a cell gains.
 3. The resulting increments are added to the stored cells.
 
-Both writes are keyed by the batch, so a replay changes nothing, and months that a batch does not touch are
-never read.
+Both writes are keyed by the batch, so a replay changes nothing. Months that a batch does not touch are never read,
+and the others are filtered where they lie, so the shuffles grow with the batch and not with the history.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.amounts import exact_ratio, percent, total
 from tillroll.functions.dates import month_label
-from tillroll.operators.relational import join_on_keys, with_category
+from tillroll.operators.relational import join_on_keys, probably_matching, with_category
 from tillroll.operators.sales import REPEAT_ITEMS, sale_channel, sale_day, sale_month
 from tillroll.sources.tables import DeliveryTable, KeyedTable
 from tillroll.sources.warehouse import MART_SCHEMAS
@@ -94,11 +94,8 @@ class LiveMart:
         log, sighting = self._log, [*self.key, "id_column", "id"]
         current = log.read([batch])
         earlier = log.read([name for name in log.deliveries() if name != batch], months=log.months(batch))
-        # The semi-join lets a small batch filter the log where it lies, instead of shuffling it.
         seen_before = (
-            join_on_keys(earlier, current, sighting, "left_semi")
-            .groupBy(*sighting)
-            .agg(F.sum("items").alias("earlier_items"))
+            probably_matching(earlier, current, sighting).groupBy(*sighting).agg(F.sum("items").alias("earlier_items"))
         )
         # A sale is sighted once per id column, so the sums take just one of them.
         once = F.col("id_column") == self.counts[0].column
