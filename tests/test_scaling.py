@@ -9,6 +9,7 @@ from tillroll.queries import categories
 from tillroll.queries.catalog import all_queries
 from tillroll.session import tune
 from tillroll.sources.exports import SALES
+from tillroll.streaming import source
 
 QUERIES = all_queries()
 
@@ -84,6 +85,16 @@ def test_a_best_seller_is_split_when_the_catalogue_is_too_large_to_broadcast(wit
     assert "skew=true" in final_plan(mart)
 
 
+def test_micro_batches_run_adaptively_so_their_joins_can_split_too(spark, shop, tmp_path):
+    settings = []
+
+    def note_setting(_, batch) -> None:
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    source.start(source.sales_stream(spark, shop.path(SALES)), note_setting, str(tmp_path), None).awaitTermination()
+    assert settings == ["true"]
+
+
 def test_filters_reach_the_parquet_scans(spark, awkward_folder):
     scans = operators_of(spark, "apply_filters", awkward_folder, "FileSourceScanExec")
     pushed = " ".join(scan.metadata().apply("PushedFilters") for scan in scans)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import percent, total
 from tillroll.functions.dates import Period, month_number, month_of_number
+from tillroll.operators.categories import article_monthly
 from tillroll.operators.relational import with_category
 from tillroll.operators.sales import sale_channel
 
@@ -29,7 +30,7 @@ def category_demand_forecast(sales: DataFrame, articles: DataFrame, horizon: Per
 
     For backtesting, `actual_items` holds what was sold and `baseline_items` a twelfth of the preceding year.
     """
-    series = _monthly_series(sales, articles, ["product_group"]).where(F.col("product_group").isNotNull())
+    series = _monthly_series(article_monthly(sales), articles, ["product_group"]).dropna(subset="product_group")
     return (
         undisturbed_course(series, ["product_group"], "items", horizon)
         .where("is_horizon")
@@ -50,7 +51,8 @@ def demand_shock_impact(sales: DataFrame, articles: DataFrame, shock: Period) ->
     interval comes from how far the same course missed in the months before the shock.
     """
     keys = ["channel", "product_group"]
-    course = undisturbed_course(_monthly_series(sales, articles, keys), keys, "gmv", shock, source=["channel"])
+    series = _monthly_series(article_monthly(sales, sale_channel()), articles, keys)
+    course = undisturbed_course(series, keys, "gmv", shock, source=["channel"])
     miss, is_compared = F.col("expected") - F.col("actual"), F.col("is_horizon") & F.col("actual").isNotNull()
     earlier_miss = F.when(~F.col("is_horizon") & F.col("year_ago").isNotNull(), miss)
     months = F.count_if(is_compared)
@@ -131,14 +133,9 @@ def undisturbed_course(
     )
 
 
-def _monthly_series(sales: DataFrame, articles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per_article = (
-        sales.where(F.col("t_dat").isNotNull())
-        .groupBy(month_number("t_dat").alias("month"), sale_channel(), "article_id")
-        .agg(F.count("*").alias("items"), total("price").alias("gmv"))
-    )
+def _monthly_series(per_article: DataFrame, articles: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        with_category(per_article, articles)
-        .groupBy(*keys, "month")
+        with_category(per_article.where(F.col("month_date").isNotNull()), articles)
+        .groupBy(*keys, month_number("month_date").alias("month"))
         .agg(F.sum("items").alias("items"), total("gmv").alias("gmv"))
     )

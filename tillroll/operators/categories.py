@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import percent, rounded_total, total
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import month_label, month_number, month_of_number
 from tillroll.functions.labels import age_band
 from tillroll.operators.relational import join_on_keys, with_category
 from tillroll.operators.sales import sale_channel, sale_month
+from tillroll.operators.timeline import pack, unpack
 
 # The cube's dimensions, each with the bit that `rollup_level` has set where the dimension is summed over.
 CUBE_DIMENSIONS = {"month_date": 4, "channel": 2, "product_group": 1}
@@ -19,9 +20,11 @@ CUBE_DIMENSIONS = {"month_date": 4, "channel": 2, "product_group": 1}
 RANKING_SHARDS = 256
 
 
-def article_monthly(sales: DataFrame) -> DataFrame:
-    """Items and unrounded revenue per month and article."""
-    return sales.groupBy(sale_month(), "article_id").agg(F.count("*").alias("items"), total("price").alias("gmv"))
+def article_monthly(sales: DataFrame, *more_keys: Column) -> DataFrame:
+    """Items and unrounded revenue per month, article and any further keys."""
+    return sales.groupBy(sale_month(), "article_id", *more_keys).agg(
+        F.count("*").alias("items"), total("price").alias("gmv")
+    )
 
 
 def category_monthly(sales: DataFrame, articles: DataFrame) -> DataFrame:
@@ -108,9 +111,8 @@ def category_cross_purchase(sales: DataFrame, articles: DataFrame) -> DataFrame:
         with_category(sales, articles)
         .select("customer_id", "product_group")
         .dropna()
-        .distinct()
         .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list("product_group")).alias("groups"))
+        .agg(F.sort_array(F.collect_set("product_group")).alias("groups"))
         .groupBy("groups")
         .agg(F.count("*").alias("buyers"))
     )
@@ -165,24 +167,48 @@ def top_articles_per_group(sales: DataFrame, articles: DataFrame, count: int = 5
 def sales_cube(sales: DataFrame, articles: DataFrame) -> DataFrame:
     """Revenue, items and exact distinct buyers at every subtotal of month, channel and product group.
 
-    `cube` with a distinct count would shuffle each customer's cells once per subtotal. Here they are brought
-    together by customer first, so all eight levels are deduplicated inside that partition.
+    `rollup_level` adds up the bits of `CUBE_DIMENSIONS` that a row sums over, which tells subtotals from nulls.
     """
-    cells = (
-        with_category(sales, articles)
-        .groupBy("customer_id", sale_month(), sale_channel(), "product_group")
-        .agg(total("price").alias("gmv"), F.count("*").alias("items"))
+    level = F.grouping_id().cast("int").alias("rollup_level")
+    sums = (
+        with_category(article_monthly(sales, sale_channel()), articles)
+        .cube(*CUBE_DIMENSIONS)
+        .agg(level, total("gmv").alias("gmv"), F.sum("items").alias("items"))
+    )
+    cell = ["rollup_level", *CUBE_DIMENSIONS]
+    with_buyers = join_on_keys(sums, _cube_buyers(with_category(sales, articles)), cell, "left")
+    return with_buyers.select(*cell, "gmv", "items", F.coalesce("customers", F.lit(0)).alias("customers"))
+
+
+def _cube_buyers(listed_sales: DataFrame) -> DataFrame:
+    """`cube` with a distinct count would shuffle each customer's cells once per subtotal.
+
+    Here a customer's months are packed into bits and their cells brought together, so that all eight levels are
+    deduplicated inside that partition. A customer has a few words at most for each channel and product group.
+    """
+
+    def keeps(dimension: str) -> Column:
+        return F.col("rollup_level").bitwiseAND(CUBE_DIMENSIONS[dimension]) == 0
+
+    summed_over = {
+        "channel": F.when(keeps("channel"), F.col("channel")),
+        "product_group": F.when(keeps("product_group"), F.col("product_group")),
+        "origin": F.when(keeps("month_date"), F.col("origin")),
+        "bits": F.when(keeps("month_date"), F.col("bits")).otherwise(1),
+    }
+    identified = listed_sales.where(F.col("customer_id").isNotNull())
+    words = (
+        pack(identified, ["customer_id", sale_channel(), "product_group"], month_number("t_dat"))
         .repartition("customer_id")
+        .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
+        .withColumns(summed_over)
+        .groupBy("customer_id", "rollup_level", "channel", "product_group", "origin")
+        .agg(F.bit_or("bits").alias("bits"))
     )
-    level = F.col("rollup_level")
-    sums = (total("gmv").alias("gmv"), F.sum("items").alias("items"))
     return (
-        cells.withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
-        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_DIMENSIONS.items()})
-        .groupBy("customer_id", "rollup_level", *CUBE_DIMENSIONS)
-        .agg(*sums)
-        .groupBy("rollup_level", *CUBE_DIMENSIONS)
-        .agg(*sums, F.count("customer_id").alias("customers"))
+        unpack(words, "month")
+        .groupBy("rollup_level", "channel", "product_group", "month")
+        .agg(month_of_number("month").alias("month_date"), F.count("*").alias("customers"))
     )
 
 

@@ -6,7 +6,6 @@ window that follows sees a few words per customer, even for an account that hold
 """
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,30 @@ from tillroll.operators.relational import running
 WORD = 63
 
 
+def pack(rows: DataFrame, keys: list[Column | str], step: Column, **aggregates: Column) -> DataFrame:
+    """Per group and run of steps from `origin`: the `bits` of the steps that occur, and any further aggregates.
+
+    A null step is packed as the first bit of a word whose origin is null.
+    """
+    return (
+        rows.withColumn("step", step)
+        .groupBy(*keys, F.expr(f"step - pmod(step, {WORD})").alias("origin"))
+        .agg(
+            F.expr(f"bit_or(shiftleft(1L, coalesce(pmod(step, {WORD}), 0)))").alias("bits"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        )
+    )
+
+
+def unpack(words: DataFrame, step: str) -> DataFrame:
+    """Repeat each row of `pack` for each of its set bits, adding the bit's `position` and the step it stands for."""
+    return (
+        words.selectExpr("*", f"explode(sequence({_lowest_bit('bits')}, length(bin(bits)) - 1)) AS position")
+        .where("getbit(bits, position) = 1")
+        .selectExpr("*", f"origin + position AS {step}")
+    )
+
+
 def active_months(sales: DataFrame, **at_start: Column) -> DataFrame:
     """One row per buyer and active `month`, with their `first_month` and `next_month`, all as a `month_number`.
 
@@ -33,10 +56,11 @@ def active_days(sales: DataFrame) -> DataFrame:
     return _active_steps(sales, "day", F.unix_date("t_dat"), {})
 
 
-def month_lists(sales: DataFrame, *aggregates: Column) -> DataFrame:
-    """`aggregates` and the list of active `months` per buyer, in one row for each run of `WORD` months."""
+def month_lists(sales: DataFrame, **aggregates: Column) -> DataFrame:
+    """The list of active `months` and the aggregates per buyer, in one row for each run of `WORD` months."""
+    words = pack(purchases(sales), ["customer_id"], month_number("t_dat"), **aggregates)
     months = F.expr(f"filter(sequence(origin, origin + {WORD - 1}), month -> getbit(bits, month - origin) = 1)")
-    return _words(sales, month_number("t_dat"), aggregates).withColumn("months", months).drop("origin", "bits")
+    return words.withColumn("months", months).drop("origin", "bits")
 
 
 def count_days(span: int, where: str = "true") -> Column:
@@ -53,39 +77,19 @@ def count_days(span: int, where: str = "true") -> Column:
     )
 
 
-def _words(sales: DataFrame, step: Column, aggregates: Iterable[Column]) -> DataFrame:
-    """Per buyer and run of steps from `origin`: the `bits` of the active steps, and the aggregates."""
-    return (
-        purchases(sales)
-        .withColumn("step", step)
-        .groupBy("customer_id", F.expr(f"step - pmod(step, {WORD})").alias("origin"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, pmod(step, {WORD})))").alias("bits"), *aggregates)
-    )
-
-
 def _active_steps(sales: DataFrame, unit: str, step: Column, at_start: dict[str, Column]) -> DataFrame:
-    words = _words(sales, step, (aggregate.alias(name) for name, aggregate in at_start.items()))
     earliest = F.expr(f"origin + {_lowest_bit('bits')}")
     so_far = running("origin", within=["customer_id"])
-    later = "shiftright(bits, position + 1)"
-    return (
-        words.withColumns(
-            {
-                **{name: F.first(name).over(so_far) for name in at_start},
-                "earliest": F.first(earliest).over(so_far),
-                "following": F.lead(earliest).over(Window.partitionBy("customer_id").orderBy("origin")),
-            }
-        )
-        .selectExpr("*", f"explode(sequence(0, {WORD - 1})) AS position")
-        .where("getbit(bits, position) = 1")
-        .selectExpr(
-            "customer_id",
-            f"origin + position AS {unit}",
-            f"earliest AS first_{unit}",
-            f"if({later} = 0, following, origin + position + 1 + {_lowest_bit(later)}) AS next_{unit}",
-            *at_start,
-        )
+    words = pack(purchases(sales), ["customer_id"], step, **at_start).withColumns(
+        {
+            **{name: F.first(name).over(so_far) for name in at_start},
+            f"first_{unit}": F.first(earliest).over(so_far),
+            "in_next_word": F.lead(earliest).over(Window.partitionBy("customer_id").orderBy("origin")),
+        }
     )
+    later = "shiftright(bits, position + 1)"
+    following = f"if({later} = 0, in_next_word, {unit} + 1 + {_lowest_bit(later)}) AS next_{unit}"
+    return unpack(words, unit).selectExpr("customer_id", unit, f"first_{unit}", following, *at_start)
 
 
 def _lowest_bit(word: str) -> str:

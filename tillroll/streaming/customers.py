@@ -40,9 +40,7 @@ class LiveCustomerTotals:
         return start(needed, self.add_batch, f"{self.folder}/customer_totals_checkpoint", every)
 
     def add_batch(self, name: str, batch: DataFrame) -> None:
-        totals = month_lists(
-            batch, F.max("t_dat").alias("last_purchase"), F.count("*").alias("frequency"), total("price").alias("spend")
-        )
+        totals = month_lists(batch, last_purchase=F.max("t_dat"), frequency=F.count("*"), spend=total("price"))
         self.table.upsert(name, _combine(totals), _combine)
 
     def read(self) -> DataFrame:
