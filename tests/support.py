@@ -1,7 +1,7 @@
 """Helpers for comparing results and interrupting jobs."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest.mock import patch
@@ -59,6 +59,26 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_operators(result: DataFrame, kind: str) -> list:
+    """Run a DataFrame and list its physical operators of one kind. A reused shuffle or subquery counts once."""
+
+    def walk(plan) -> Iterator:
+        name = plan.getClass().getSimpleName()
+        if name == kind:
+            yield plan
+        if name == "AdaptiveSparkPlanExec":
+            yield from walk(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            yield from walk(plan.plan())
+        elif not name.startswith("Reused"):
+            for inputs in (plan.children(), plan.subqueries()):
+                for index in range(inputs.size()):
+                    yield from walk(inputs.apply(index))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, folder)

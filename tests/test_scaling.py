@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql, executed_operators, final_plan
 from tillroll.queries import categories
 from tillroll.queries.catalog import all_queries
 from tillroll.session import tune
@@ -14,24 +14,8 @@ from tillroll.streaming import source
 QUERIES = all_queries()
 
 
-def executed_operators(plan) -> list:
-    """The operators that ran, subqueries included. A reused shuffle or subquery is not entered again."""
-    kind = plan.getClass().getSimpleName()
-    if kind.startswith("Reused"):
-        return []
-    if kind == "AdaptiveSparkPlanExec":
-        return executed_operators(plan.executedPlan())
-    if kind.endswith("QueryStageExec"):
-        return executed_operators(plan.plan())
-    inputs = [each.apply(index) for each in (plan.children(), plan.subqueries()) for index in range(each.size())]
-    return [plan, *(operator for each in inputs for operator in executed_operators(each))]
-
-
 def operators_of(spark, name: str, folder: str, kind: str) -> list:
-    result = QUERIES[name].run(spark, folder)
-    result.collect()
-    operators = executed_operators(result._jdf.queryExecution().executedPlan())
-    return [operator for operator in operators if operator.getClass().getSimpleName() == kind]
+    return executed_operators(QUERIES[name].run(spark, folder), kind)
 
 
 @pytest.fixture(scope="module")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import labels
 from tillroll.functions.amounts import percent, percent_change, total
 from tillroll.models.demand import Z_95
-from tillroll.operators.cleaning import purchases
+from tillroll.operators.cleaning import item_count, purchases
 from tillroll.operators.timeline import count_days
 
 OUTCOMES = ("spend", "visits", "repurchased")
@@ -79,7 +79,7 @@ def _member_records(sales: DataFrame, customers: DataFrame, cutoff: date, as_of:
             F.max(days_ago).alias("tenure_days"),
             F.min(F.when(is_earlier, days_ago)).alias("recency_days"),
             count_days(LOOKBACK_DAYS, f"days_ago BETWEEN 0 AND {LOOKBACK_DAYS - 1}").alias("earlier_visits"),
-            (F.count_if(is_earlier & is_online) * 2 > F.count_if(is_earlier)).alias("mostly_online"),
+            (item_count(sales, is_earlier & is_online) * 2 > item_count(sales, is_earlier)).alias("mostly_online"),
             F.coalesce(total(F.when(~is_earlier, F.col("price"))), F.lit(0.0)).alias("spend"),
             count_days((as_of - cutoff).days, "days_ago < 0").cast("double").alias("visits"),
             F.bool_or(~is_earlier).cast("double").alias("repurchased"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import as_column, percent
 from tillroll.functions.dates import add_months, month_number, month_of_number
-from tillroll.operators.cleaning import purchases
+from tillroll.operators.cleaning import item_count, purchases
 from tillroll.operators.relational import fill_gaps, running
 from tillroll.operators.sales import REPEAT_ITEMS, sale_month
 from tillroll.operators.timeline import active_days, active_months
@@ -48,7 +48,7 @@ def repurchase_by_purchase_day(sales: DataFrame) -> DataFrame:
         return F.min(column) < F.max(column)
 
     kinds = {
-        "multi_item": F.count("*") >= REPEAT_ITEMS,
+        "multi_item": item_count(sales) >= REPEAT_ITEMS,
         "multi_day": varies("t_dat"),
         "multi_channel": varies("sales_channel_id"),
     }

@@ -74,6 +74,12 @@ def is_purchase() -> Column:
     return F.col("customer_id").isNotNull() & F.col("t_dat").isNotNull()
 
 
+def item_count(sales: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: the items sold, or those `where` a condition holds. A row of `customer_visits` stands for several."""
+    items = F.col("items") if "items" in sales.columns else F.lit(1)
+    return F.coalesce(F.sum(items if where is None else F.when(where, items)), F.lit(0))
+
+
 def nan_as_null(number: str) -> Column:
     return F.nanvl(number, F.lit(None).cast("double"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import exact_ratio, percent, total
 from tillroll.functions.dates import month_label, month_number, month_of_number
 from tillroll.functions.labels import ONLINE, is_member, is_subscribed
-from tillroll.operators.cleaning import purchases
+from tillroll.operators.cleaning import item_count, purchases
 from tillroll.operators.relational import fill_gaps, running
 from tillroll.operators.timeline import active_months
 
@@ -83,9 +83,9 @@ def cohort_cumulative_value(sales: DataFrame) -> DataFrame:
 
 def cohort_composition(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each cohort's online share in its first month, and the membership, subscription and age of its customers."""
-    online_items = F.count_if(F.col("sales_channel_id") == ONLINE).alias("online_items")
+    online_items = item_count(sales, F.col("sales_channel_id") == ONLINE).alias("online_items")
     first_months = (
-        _per_customer_and_month(sales, F.count("*").alias("items"), online_items)
+        _per_customer_and_month(sales, item_count(sales).alias("items"), online_items)
         .groupBy("customer_id")
         .agg(
             F.min("month").alias("first_month"),

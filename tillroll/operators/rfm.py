@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import percent, share_of_total, total
-from tillroll.operators.cleaning import purchases
+from tillroll.operators.cleaning import item_count, purchases
 from tillroll.operators.quantiles import Quartiles, exact_quartiles, score_sql, value_ranks, with_cuts
 from tillroll.operators.relational import running
 
@@ -22,11 +22,8 @@ SEGMENTS = {"churn_risk": (3, 4), "regular": (5, 6, 7), "potential": (8, 9, 10),
 
 def customer_totals(sales: DataFrame) -> DataFrame:
     """Each buyer's `last_purchase`, `frequency` in items and unrounded `spend`."""
-    return (
-        purchases(sales)
-        .groupBy("customer_id")
-        .agg(F.max("t_dat").alias("last_purchase"), F.count("*").alias("frequency"), total("price").alias("spend"))
-    )
+    totals = {"last_purchase": F.max("t_dat"), "frequency": item_count(sales), "spend": total("price")}
+    return purchases(sales).groupBy("customer_id").agg(*(value.alias(name) for name, value in totals.items()))
 
 
 def combine_totals(totals: DataFrame) -> DataFrame:

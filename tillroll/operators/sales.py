@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import exact_ratio, percent, percent_change, rounded_total, total
 from tillroll.functions.dates import Period, month_start
 from tillroll.functions.labels import CHANNEL_LABELS
-from tillroll.operators.cleaning import purchases
+from tillroll.operators.cleaning import item_count, purchases
 from tillroll.operators.timeline import count_days
 
 # Items in one month and channel that make a customer a repeat customer.
@@ -33,17 +33,28 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     """Revenue, items, distinct customers and articles, and the mean price per day and channel."""
     return sales.groupBy(sale_day(), sale_channel()).agg(
         rounded_total("price").alias("gmv"),
-        F.count("*").alias("items"),
+        item_count(sales).alias("items"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("article_id").alias("articles"),
         F.round(exact_ratio(total("price"), F.count("price")), 2).alias("avg_price"),
     )
 
 
+def customer_visits(sales: DataFrame) -> DataFrame:
+    """The sales condensed to one row per customer, day and channel, with their `items` and their total as `price`.
+
+    Any operator that looks at neither articles nor single prices takes this in place of the sales, and gives the
+    same result.
+    """
+    return sales.groupBy("t_dat", "customer_id", "sales_channel_id").agg(
+        item_count(sales).alias("items"), total("price").alias("price")
+    )
+
+
 def customer_monthly(sales: DataFrame) -> DataFrame:
     """Items and unrounded spend per month, channel and customer."""
     return sales.groupBy(sale_month(), sale_channel(), "customer_id").agg(
-        F.count("*").alias("items"), total("price").alias("customer_gmv")
+        item_count(sales).alias("items"), total("price").alias("customer_gmv")
     )
 
 
@@ -69,14 +80,14 @@ def monthly_metrics(sales: DataFrame, repeat_items: int = REPEAT_ITEMS) -> DataF
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """The `gmv` and `items` of `monthly_metrics`, without its shuffle by customer."""
     return sales.groupBy(sale_month(), sale_channel()).agg(
-        rounded_total("price").alias("gmv"), F.count("*").alias("items")
+        rounded_total("price").alias("gmv"), item_count(sales).alias("items")
     )
 
 
 def unit_price(sales: DataFrame) -> DataFrame:
     """Revenue per item over all sales: the quickest way to see what unit the prices are in."""
     return sales.agg(
-        total("price").alias("gmv"), F.count("*").alias("items"), F.count("price").alias("priced_items")
+        total("price").alias("gmv"), item_count(sales).alias("items"), F.count("price").alias("priced_items")
     ).withColumn("unit_price", F.try_divide("gmv", "items"))
 
 
@@ -93,7 +104,7 @@ def channel_change_factors(sales: DataFrame, base: Period) -> DataFrame:
         .groupBy(sale_channel(), current.contains("t_dat").alias("is_current"), "customer_id")
         .agg(
             count_days(max(base.days, current.days)).alias("visits"),
-            F.count("*").alias("items"),
+            item_count(sales).alias("items"),
             total("price").alias("gmv"),
         )
     )

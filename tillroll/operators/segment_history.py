@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import rounded_total, share_of_total, total
 from tillroll.functions.dates import month_number, month_of_number
-from tillroll.operators.cleaning import purchases
+from tillroll.operators.cleaning import item_count, purchases
 from tillroll.operators.quantiles import CUTS, exact_quartiles, with_cuts
 from tillroll.operators.relational import join_on_keys, running
 from tillroll.operators.rfm import MEASURES, scores_sql, segment_of
@@ -50,7 +50,7 @@ def segment_migration(sales: DataFrame, start: date, end: date) -> DataFrame:
     for prefix, day in (("from_", start), ("to_", end)):
         is_known = F.col("t_dat") <= day
         measures[f"{prefix}recency_days"] = F.datediff(F.lit(day), F.max(F.when(is_known, F.col("t_dat"))))
-        measures[f"{prefix}frequency"] = F.sum(F.when(is_known, 1))
+        measures[f"{prefix}frequency"] = F.nullif(item_count(sales, is_known), F.lit(0))
         measures[f"{prefix}monetary"] = rounded_total(F.when(is_known, F.col("price")))
     customers = (
         purchases(sales)
@@ -75,7 +75,7 @@ def _running_totals(sales: DataFrame, last: date, first: date | None = None) ->
         purchases(sales)
         .where(F.col("t_dat") <= last)
         .groupBy("customer_id", month.alias("month"))
-        .agg(F.max("t_dat").alias("last_purchase"), F.count("*").alias("items"), total("price").alias("spend"))
+        .agg(F.max("t_dat").alias("last_purchase"), item_count(sales).alias("items"), total("price").alias("spend"))
         .withColumns(
             {
                 "frequency": F.sum("items").over(so_far),

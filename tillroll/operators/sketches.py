@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import purchases
+from tillroll.operators.cleaning import item_count, purchases
 from tillroll.operators.sales import sale_channel, sale_day, sale_month
 
 # HyperLogLog with 2^14 registers: at most 16 KiB per summary, for a standard error of 0.8%.
@@ -21,9 +21,9 @@ def buyer_sketches(sales: DataFrame) -> DataFrame:
     # Ids are hashed first because the sketch would skip an empty string, and hashes are cheaper to sort.
     return (
         purchases(sales)
-        .select(sale_day(), sale_channel(), F.xxhash64("customer_id").alias("buyer"))
-        .groupBy("date", "channel")
-        .agg(F.count("*").alias("items"), F.hll_sketch_agg("buyer", BUYER_SKETCH_BITS).alias("buyers"))
+        .withColumn("buyer", F.xxhash64("customer_id"))
+        .groupBy(sale_day(), sale_channel())
+        .agg(item_count(sales).alias("items"), F.hll_sketch_agg("buyer", BUYER_SKETCH_BITS).alias("buyers"))
     )
 
 

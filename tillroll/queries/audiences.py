@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import audiences
+from tillroll.operators import audiences, profiles
+from tillroll.operators.sales import customer_visits
 from tillroll.plans.dashboard import SQL_DATASETS
+from tillroll.queries.calendar import CLOSING_DAY
+from tillroll.queries.retention import PURCHASE_GAPS_SQL
 from tillroll.queries.segments import rfm_base
 from tillroll.queries.warehouse_sql import WITH_WAREHOUSE, quotient_sql
+from tillroll.sources.bucketed import save_by_customer
 from tillroll.sources.datasets import Datasets, unique_prefix
 from tillroll.sources.exports import Exports
+from tillroll.sources.workspace import new_folder
 
 _SPEND_SHARE_SQL = quotient_sql("100 * g.spend", "sum(g.spend) OVER ()") + "::DOUBLE"
 
@@ -19,6 +24,14 @@ def _sql_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return datasets.define(name, SQL_DATASETS[name])
 
 
+def _by_customer(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows in a bucketed table of their own. It stays readable without its entry in the catalogue."""
+    spark, name = rows.sparkSession, unique_prefix() + purpose
+    stored = save_by_customer(rows, name, new_folder(spark, purpose))
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def customer_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered customer's age band and membership and newsletter group."""
     return audiences.customer_labels(Exports(spark, folder).customers)
@@ -27,6 +40,19 @@ def customer_labels(spark: SparkSession, folder: str) -> DataFrame:
 CUSTOMER_LABELS_SQL = f"{WITH_WAREHOUSE} SELECT customer_id, age_group, customer_group FROM profiles"
 
 
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store visits and customers in the same buckets, and give each customer's labels, value and buying rhythm."""
+    exports = Exports(spark, folder)
+    visits = _by_customer(customer_visits(exports.sales), "visits")
+    return profiles.customer_profiles(visits, _by_customer(exports.customers, "customers"), CLOSING_DAY)
+
+
+CUSTOMER_PROFILES_SQL = f"""{WITH_WAREHOUSE}
+SELECT customer_id, age_group, customer_group, cohort_ym, rfm.recency_days, frequency, monetary::DOUBLE AS monetary,
+       segment, median_gap, overdue
+FROM profiles LEFT JOIN rfm USING (customer_id) LEFT JOIN ({PURCHASE_GAPS_SQL}) USING (customer_id)"""
+
+
 def age_group_spend(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL dataset of buyers, spend and share of spend per age band."""
     return _sql_dataset(spark, folder, "age_group_spend")
