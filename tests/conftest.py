@@ -39,7 +39,7 @@ def sample_folder() -> str:
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
-    """Realistic exports with 700,000 sales, enough to judge models and sketches by."""
+    """Realistic exports with 700,000 sales, enough to measure the accuracy of models and sketches."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

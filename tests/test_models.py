@@ -127,7 +127,9 @@ def test_later_sales_do_not_inform_a_prediction(spark, awkward_folder, predict):
     assert_same_rows(with_future, without, tolerance=1e-6)
 
 
-def test_clusters_are_settled_and_tighter_than_the_segments(spark, large_folder):
+@pytest.mark.parametrize("exact_customers", [clusters.EXACT_CUSTOMERS, 0], ids=["exact", "on a grid"])
+def test_clusters_are_settled_and_tighter_than_the_segments(spark, large_folder, monkeypatch, exact_customers):
+    monkeypatch.setattr(clusters, "EXACT_CUSTOMERS", exact_customers)
     customers = predictions.rfm_clusters(spark, large_folder).toArrow().to_pandas()
     priced = run_sql(segments.RFM_SQL, large_folder).to_pandas().dropna()
     customers = customers.merge(priced, validate="one_to_one")

@@ -27,8 +27,10 @@ def test_the_report_agrees_with_the_single_queries(spark, sample_folder, awkward
     assert run_concurrently(spark, sections, [sample_folder, awkward_folder, empty_folder])[0] == set(SECTIONS)
 
 
-def test_the_document_has_every_section_in_order(shop_warehouse):
+def test_the_document_has_every_section_and_states_only_what_the_data_shows(shop_warehouse):
     exhibits = report.business_report(shop_warehouse, date(2019, 1, 1), Period(date(2020, 3, 1), 1))
     lines = report.as_markdown(exhibits).splitlines()
     assert [line[3:].lower().replace(" ", "_") for line in lines if line.startswith("## ")] == SECTIONS
     assert "| member/subscribed | 2 | 110.00 | 75.86 | 55.00 |" in lines
+    assert "- Segment high_value is 14.29% of buyers and 63.75% of spend." in lines
+    assert not [line for line in lines if line.startswith("- ") and "slump" in line]

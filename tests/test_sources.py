@@ -35,6 +35,14 @@ def test_writing_replaces_and_appending_keeps_duplicates(spark, tmp_path):
     assert rows_of(parquet.scan_parquet(spark, path, ["id"])) == [(0,), (0,)]
 
 
+@pytest.mark.parametrize("target", ["", "minutes.txt"])
+def test_only_a_table_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "minutes.txt").write_text("made up for the test")
+    with pytest.raises(FileExistsError, match="minutes.txt"):
+        parquet.write_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "minutes.txt").is_file()
+
+
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "*", "_hidden"])
 def test_a_name_cannot_point_outside_its_folder(name):
     with pytest.raises(ValueError):

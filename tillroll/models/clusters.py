@@ -1,52 +1,67 @@
-"""Customer clusters found by k-means, as an alternative to the fixed quartile segments."""
+"""Customer clusters found by k-means, as an alternative to the fixed quartile segments.
+
+K-means passes over its input dozens of times. Here it is given the customers summarised as weighted points, whose
+number stops growing with the customer base, and the customers themselves are read only a few times.
+"""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.rfm import MEASURES
+from tillroll.session import run_concurrently
 from tillroll.sources.workspace import materialize
 
+# Beyond this many customers, those in one cell of a fine grid are fitted as a single point at their mean.
+EXACT_CUSTOMERS = 50_000
+CELLS_PER_STANDARD_DEVIATION = 20
+
 # The fit is settled when no centre moves farther than this many standard deviations in a step.
 TOLERANCE = 2e-3
 MAX_STEPS = 300
-MAX_ATTEMPTS = 10
+
+# K-means can settle in a poor optimum, so the best of several starts is kept.
+STARTS = 4
+MAX_ATTEMPTS = 5
 
 
 def rfm_clusters(base: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Add `cluster` to the customers of `rfm_base` who have a spend, numbered from 1 by ascending mean spend.
 
-    Frequency and spend have long tails and enter as logarithms; all three measures are then standardised.
-    Customers with equal measures are fitted as one weighted point, which shrinks every pass of the fit.
+    Frequency and spend have long tails and enter as logarithms; all three measures are then standardised. There
+    are fewer clusters only if there are fewer distinct customers.
     """
     customers = materialize(base.where(F.col("monetary").isNotNull()), "customer-measures")
-    profiles = customers.groupBy(*MEASURES).agg(F.count("*").alias("weight"))
     axes = [F.col("recency_days"), F.log("frequency"), F.log(F.greatest("monetary", F.lit(0.0)) + 0.01)]
-    moments = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    point = F.array(*((axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)))
-
-    points = profiles.withColumn("features", array_to_vector(point)).persist()
-    try:
-        possible = points.select(point).distinct().limit(clusters).count()
-        if possible < 2:
-            return customers.withColumn("cluster", F.lit(1))
-        model, by_spend = _fit_all_clusters(points, possible, seed)
-    finally:
-        points.unpersist()
-    assigned = model.transform(customers.withColumn("features", array_to_vector(point)))
-    number = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
-    return assigned.select(*customers.columns, number.alias("cluster"))
-
-
-def _fit_all_clusters(points: DataFrame, clusters: int, seed: int) -> tuple[KMeansModel, list[int]]:
-    """The model and its cluster ids by ascending mean spend. A start that leaves a cluster empty is tried again."""
-    mean_spend = F.sum(F.col("monetary") * F.col("weight")) / F.sum("weight")
+    size, *moments = customers.agg(F.count("*"), *(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    point = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)]
+
+    points = _weighted_points(customers, point, exact=size <= EXACT_CUSTOMERS)
+    clusters = min(clusters, points.count())
+    if clusters < 2:
+        return customers.withColumn("cluster", F.lit(1))
     for attempt in range(MAX_ATTEMPTS):
-        model = KMeans(
-            k=clusters, weightCol="weight", tol=TOLERANCE, maxIter=MAX_STEPS, initSteps=2 + attempt, seed=seed + attempt
-        ).fit(points)
-        found = model.transform(points).groupBy("prediction").agg(mean_spend.alias("spend")).collect()
-        if len(found) == clusters:
-            return model, [row.prediction for row in sorted(found, key=lambda row: (row.spend, row.prediction))]
+        model = _best_fit(points, clusters, seed + attempt * STARTS)
+        assigned = model.transform(customers.withColumn("features", array_to_vector(F.array(*point))))
+        by_spend = sorted(assigned.groupBy("prediction").agg(F.avg("monetary")).collect(), key=lambda row: row[::-1])
+        if len(by_spend) == clusters:
+            number = F.array_position(F.lit([row.prediction for row in by_spend]), F.col("prediction"))
+            return assigned.select(*customers.columns, number.cast("int").alias("cluster"))
     raise RuntimeError(f"k-means left a cluster empty in each of {MAX_ATTEMPTS} attempts")
+
+
+def _weighted_points(customers: DataFrame, point: list[Column], exact: bool) -> DataFrame:
+    cell = F.array(*(axis if exact else F.floor(axis * CELLS_PER_STANDARD_DEVIATION) for axis in point))
+    points = customers.groupBy(cell.alias("cell")).agg(
+        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
+    )
+    # In a fixed order, the same seed gives the same clusters however the customers were partitioned.
+    return materialize(points.orderBy("cell").drop("cell"), "cluster-points")
+
+
+def _best_fit(points: DataFrame, clusters: int, first_seed: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="weight", tol=TOLERANCE, maxIter=MAX_STEPS, seed=seed).fit(points)
+
+    fits = run_concurrently(points.sparkSession, fit, range(first_seed, first_seed + STARTS))
+    return min(fits, key=lambda model: model.summary.trainingCost)

@@ -25,7 +25,7 @@ from tillroll.operators.timeline import count_days
 
 OUTCOMES = ("spend", "visits", "repurchased")
 
-# How keen a shopper was is judged by their visits in this many days before the outcomes are measured.
+# Shoppers are matched on their visits in this many days before the outcomes are measured.
 LOOKBACK_DAYS = 365
 
 

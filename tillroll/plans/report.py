@@ -3,12 +3,13 @@
 It reads marts and dimensions only, so its cost does not depend on the number of sales.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import total
@@ -32,6 +33,37 @@ class Exhibit:
     keys: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class Finding:
+    """A sentence about the row of an exhibit that has the highest, or with `min` the lowest, value of a figure."""
+
+    exhibit: str
+    figure: str
+    sentence: str
+    pick: Callable = max
+
+    def state(self, rows: Sequence[Row]) -> str | None:
+        known = [row for row in rows if row[self.figure] is not None]
+        if not known:
+            return None
+        row = self.pick(known, key=itemgetter(self.figure))
+        return self.sentence.format_map({name: _cell(value) for name, value in row.asDict().items()})
+
+
+FINDINGS = (
+    Finding("missing_data", "estimated_gmv", "The largest data gap is channel {channel} in the month of {month_date}."),
+    Finding("peak_months", "gmv", "Revenue peaked at {gmv} in the month of {month_date}."),
+    Finding("revenue_share", "share", "Channel {channel} brings in {share}% of the revenue."),
+    Finding("spend_by_age", "spend_share", "The age group {age_group} spends most, at {spend_share}% of the total."),
+    Finding("subscriber_uplift", "uplift_pct", "Subscribers differ from other members by {uplift_pct}% in spend."),
+    Finding("profile", "spend_share", "Segment {segment} is {customer_share}% of buyers and {spend_share}% of spend."),
+    Finding("mature_cohorts", "avg_retention", "The most loyal mature cohort is {cohort_ym}, at {avg_retention}%."),
+    Finding("range_efficiency", "gmv", "{product_group} is the strongest product group, with {articles} articles."),
+    Finding("against_prior_year", "change_pct", "In the slump, revenue changed by {change_pct}% on the year."),
+    Finding("by_month", "yoy_pct", "The slump was deepest in the month of {month_date}, at {yoy_pct}%.", min),
+)
+
+
 def business_report(warehouse: Warehouse, first_year: date, slump: Period) -> list[Exhibit]:
     """The report's exhibits in reading order.
 
@@ -56,8 +88,8 @@ def business_report(warehouse: Warehouse, first_year: date, slump: Period) -> li
         Exhibit("trends", "items_per_customer", trends.items_per_customer(monthly), month),
         Exhibit("channels", "revenue_share", overview.channel_share(monthly).drop("channel_label"), channel),
         Exhibit("channels", "yearly_growth", trends.channel_growth(monthly, first_year), channel),
-        Exhibit("age_groups", "spend", audiences.age_group_profile(scored, customers), ["age_group"]),
-        Exhibit("membership", "spend", member_groups, ["customer_group"]),
+        Exhibit("age_groups", "spend_by_age", audiences.age_group_profile(scored, customers), ["age_group"]),
+        Exhibit("membership", "spend_by_group", member_groups, ["customer_group"]),
         Exhibit("membership", "subscriber_uplift", audiences.subscriber_uplift(member_groups)),
         Exhibit("membership", "subscription_rate", audiences.member_subscription_rate(member_groups)),
         Exhibit("segments", "profile", rfm.segment_profile(scored), ["segment"]),
@@ -84,12 +116,15 @@ def as_long_table(exhibits: Sequence[Exhibit]) -> DataFrame:
 
 
 def as_markdown(exhibits: Sequence[Exhibit]) -> str:
-    """The report as a Markdown document with one table per exhibit."""
-    tables = run_concurrently(exhibits[0].table.sparkSession, _markdown_table, exhibits)
-    blocks = ["# Business report"]
-    for section, entries in groupby(zip(exhibits, tables, strict=True), key=lambda entry: entry[0].section):
+    """The report as a Markdown document: its key findings, then one table per exhibit."""
+    collected = run_concurrently(exhibits[0].table.sparkSession, _sorted_rows, exhibits)
+    rows = {exhibit.name: found for exhibit, found in zip(exhibits, collected, strict=True)}
+    sentences = filter(None, (finding.state(rows.get(finding.exhibit, ())) for finding in FINDINGS))
+    blocks = ["# Business report", "\n".join(f"- {sentence}" for sentence in sentences)]
+    for section, members in groupby(exhibits, key=lambda exhibit: exhibit.section):
         blocks.append(f"## {_title(section)}")
-        blocks.extend(f"### {_title(exhibit.name)}\n\n{table}" for exhibit, table in entries)
+        for exhibit in members:
+            blocks += [f"### {_title(exhibit.name)}", _markdown_table(exhibit.table.columns, rows[exhibit.name])]
     return "\n\n".join(blocks) + "\n"
 
 
@@ -102,10 +137,13 @@ def _totals(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _markdown_table(exhibit: Exhibit) -> str:
+def _sorted_rows(exhibit: Exhibit) -> list[Row]:
     table = exhibit.table
-    rows = (table.orderBy(*map(F.asc_nulls_last, exhibit.keys)) if exhibit.keys else table).collect()
-    lines = [table.columns, ["---"] * len(table.columns), *([_cell(value) for value in row] for row in rows)]
+    return (table.orderBy(*map(F.asc_nulls_last, exhibit.keys)) if exhibit.keys else table).collect()
+
+
+def _markdown_table(columns: Sequence[str], rows: Sequence[Row]) -> str:
+    lines = [columns, ["---"] * len(columns), *([_cell(value) for value in row] for row in rows)]
     return "\n".join(f"| {' | '.join(line)} |" for line in lines)
 
 

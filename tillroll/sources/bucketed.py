@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 
 def save_by_customer(rows: DataFrame, name: str, path: str, buckets: int | None = None) -> DataFrame:
-    """Replace the table at `path`, enter it in the session's catalogue under `name`, and read it back.
+    """Store a new table at `path`, enter it in the session's catalogue under `name`, and read it back.
 
     Tables that are to be joined need the same number of `buckets`, by default the session's shuffle partitions.
     Store visits and not sales: all rows of a customer share a bucket, and only visits are bounded by the calendar.
@@ -16,5 +16,5 @@ def save_by_customer(rows: DataFrame, name: str, path: str, buckets: int | None
     spark = rows.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = rows.repartition(buckets, "customer_id").write.bucketBy(buckets, "customer_id")
-    writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    writer.saveAsTable(name, format="parquet", path=path)
     return spark.table(name)

@@ -1,5 +1,6 @@
 """Plain Parquet tables, and the few questions that jobs ask of the file system behind them."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 COMMIT_MARKER = "_SUCCESS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# What Spark puts into a table's folder: data files, partition folders and its own bookkeeping.
+_TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_\w+|\.spark-staging-.*|\..*\.crc")
+
 
 def scan_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet file or folder, optionally only some of its columns."""
@@ -44,7 +48,11 @@ def head_sample(spark: SparkSession, path: str, rows: int) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at `path`, whatever overwrite mode and commit markers the session prefers."""
+    """Replace the whole table at `path`, whatever overwrite mode and commit markers the session prefers.
+
+    Raises `FileExistsError` if `path` holds something other than a table, so that a mistyped folder loses nothing.
+    """
+    _check_replaceable(rows.sparkSession, path)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -120,6 +128,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location) or is_committed(spark, path):
+        return
+    for entry in file_system.listStatus(location):
+        if not _TABLE_ENTRY.fullmatch(name := entry.getPath().getName()):
+            raise FileExistsError(f"{path} is not replaced because {name} is no part of a table")
+
+
 def _matching(spark: SparkSession, pattern: str) -> list:
     file_system, location = locate(spark, pattern)
     return [entry.getPath() for entry in file_system.globStatus(location)]
