@@ -1,5 +1,6 @@
 """Streaming jobs must end equal to their batch counterparts, however the sales are split, ordered or interrupted."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -93,6 +94,21 @@ def test_ingest_stores_every_row_once_across_restarts(spark, exports, landing, t
         assert_same_rows(warehouse.read(FACT), exports.sales)
 
 
+@pytest.mark.parametrize("name, days_old", [("late.parquet", 400), ("late/part-0.parquet", 0)])
+def test_neither_an_old_file_nor_one_in_a_folder_is_overlooked(spark, landing, tmp_path, name, days_old):
+    warehouse, late = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing" / name
+    landing.receive(0)
+    start_fact_ingest(landing.stream, warehouse).awaitTermination()
+    stored = warehouse.read(FACT).count()
+
+    late.parent.mkdir(exist_ok=True)
+    pq.write_table(samples.raw_sales(samples.SALES), late)
+    written = late.stat().st_mtime - days_old * 86_400
+    os.utime(late, (written, written))
+    start_fact_ingest(landing.stream, warehouse).awaitTermination()
+    assert warehouse.read(FACT).count() == stored + len(samples.SALES)
+
+
 def test_a_polling_job_picks_up_files_while_it_runs(spark, exports, landing, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     landing.receive(0)

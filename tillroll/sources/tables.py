@@ -1,5 +1,6 @@
 """Two ways of adding to a Parquet table such that a retry after a stop counts the addition once."""
 
+import logging
 import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from tillroll.functions.dates import month_start
 from tillroll.operators.relational import join_on_keys
 from tillroll.sources import parquet
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CUSTOMER_BUCKETS = 16
 
 _FOLDER_SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -44,7 +47,9 @@ class DeliveryTable:
     day_column: str
 
     def put(self, delivery: str, rows: DataFrame) -> None:
-        if not parquet.is_committed(self.spark, self._folder(delivery)):
+        if parquet.is_committed(self.spark, self._folder(delivery)):
+            log.warning("%s already holds a delivery named %s, which is kept as it is", self.path, delivery)
+        else:
             parquet.write_table(self._by_month(rows), self._folder(delivery), ["sale_month"])
 
     def stage_replacement(self, delivery: str, rows: DataFrame) -> None:

@@ -9,12 +9,15 @@ from tillroll.operators.cleaning import fact_transaction
 
 RAW_SALES_SCHEMA = "t_dat timestamp_ntz, customer_id string, article_id bigint, price double, sales_channel_id int"
 
+# By default Spark skips a file that is a week older than the newest, as a late delivery copied with its times can be.
+ANY_FILE_AGE = "36500d"
+
 
 def sales_stream(
     spark: SparkSession, path: str, max_files_per_batch: int | None = None, schema: str = RAW_SALES_SCHEMA
 ) -> DataFrame:
-    """Cleaned sales from the Parquet files that appear in a folder or match a pattern."""
-    reader = spark.readStream.schema(schema)
+    """Cleaned sales from the Parquet files that appear anywhere below a folder, or match a pattern."""
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return fact_transaction(reader.parquet(path))
