@@ -14,28 +14,11 @@ from tillroll.functions.dates import Period, add_months
 from tillroll.models import clusters, customer_outlook, demand, newsletter_effect, newsletter_trial, next_category
 from tillroll.queries import predictions, segments
 from tillroll.queries.calendar import BACKTEST_CUTOFF, FORECAST_MONTHS
-from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
+from tillroll.queries.predictions import GROUP_ITEMS_SQL, GROUP_PURCHASES_SQL, OUTCOMES_SQL
 from tillroll.session import run_concurrently
 from tillroll.sources.exports import Exports
 from tillroll.sources.parquet import literal_table
 
-OUTCOMES_SQL = f"""{WITH_WAREHOUSE}
-SELECT customer_id, DATE '2020-06-24' - max(t_dat) FILTER (t_dat <= '2020-06-24') AS recency_days,
-       max(t_dat) <= '2020-06-24' AS churned,
-       coalesce(sum(price) FILTER (t_dat BETWEEN '2020-03-27' AND '2020-06-24'), 0)::DOUBLE AS previous_spend,
-       coalesce(sum(price) FILTER (t_dat > '2020-06-24'), 0)::DOUBLE AS actual_spend
-FROM purchases WHERE t_dat <= '2020-09-22' GROUP BY customer_id HAVING min(t_dat) <= '2020-06-24'"""
-
-GROUP_PURCHASES_SQL = f"""{WITH_WAREHOUSE}
-SELECT customer_id, product_group, t_dat > '2020-06-24' AS is_later, count(*) AS items FROM listed_sales
-WHERE customer_id IS NOT NULL AND product_group IS NOT NULL AND t_dat <= '2020-09-22' GROUP BY ALL"""
-
-GROUP_ITEMS_SQL = f"""{WITH_WAREHOUSE}
-SELECT product_group, month, count(*) FILTER (month_date = month),
-       count(*) FILTER (t_dat BETWEEN '2019-06-01' AND '2020-05-31') / 12
-FROM (SELECT *, unnest(['2020-06-01', '2020-07-01', '2020-08-01']::DATE[]) AS month FROM listed_sales)
-WHERE product_group IS NOT NULL GROUP BY ALL HAVING min(t_dat) < '2020-06-01'"""
-
 
 @pytest.fixture
 def on_all_exports(spark, large_folder, awkward_folder, empty_folder):

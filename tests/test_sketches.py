@@ -9,19 +9,6 @@ from tests.support import assert_same_rows, rows_of, run_sql
 from tillroll.operators.rfm import MEASURES
 from tillroll.operators.sketches import approx_top_articles
 from tillroll.queries import categories, sales, segments
-from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
-
-EXACT_BUYERS_SQL = f"""{WITH_WAREHOUSE}
-SELECT grain, period_start, count(*), count(DISTINCT customer_id)
-FROM (
-  SELECT customer_id, unnest(['day', 'month', 'year', 'all']) AS grain,
-         unnest([t_dat, month_date, date_trunc('year', t_dat)::DATE, NULL]) AS period_start
-  FROM purchases
-) GROUP BY ALL"""
-
-EXACT_ARTICLE_ITEMS_SQL = f"""{WITH_WAREHOUSE}
-SELECT month_date, article_id, count(*), sum(count(*)) OVER (PARTITION BY month_date)::BIGINT
-FROM sales WHERE t_dat IS NOT NULL AND article_id IS NOT NULL GROUP BY month_date, article_id"""
 
 
 @pytest.fixture(params=["large_folder", "awkward_folder", "empty_folder"])
@@ -41,13 +28,15 @@ def assert_top_articles(estimates, exact) -> None:
 
 
 def test_buyer_estimates_are_close_and_items_exact(spark, folder):
-    estimates, exact = rows_of(sales.approx_buyers_rollup(spark, folder)), rows_of(run_sql(EXACT_BUYERS_SQL, folder))
+    estimates = rows_of(sales.approx_buyers_rollup(spark, folder))
+    exact = rows_of(run_sql(sales.EXACT_BUYERS_SQL, folder))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     assert [row[3] for row in estimates] == [pytest.approx(row[3], rel=0.03, abs=1) for row in exact]
 
 
 def test_no_best_seller_is_missed(spark, folder):
-    assert_top_articles(categories.approx_top_articles(spark, folder), run_sql(EXACT_ARTICLE_ITEMS_SQL, folder))
+    exact = run_sql(categories.EXACT_ARTICLE_ITEMS_SQL, folder)
+    assert_top_articles(categories.approx_top_articles(spark, folder), exact)
 
 
 def test_best_sellers_survive_a_tail_that_overflows_the_sketches(spark):

@@ -4,5 +4,5 @@ They apply the operators, jobs and models with the dates of `tillroll.queries.ca
 do so in a new folder under the session's `spark.checkpoint.dir`.
 
 A constant `<QUERY>_SQL` beside a query states the same result in DuckDB SQL, with decimal arithmetic and no
-thought for scale. The tests compare the two.
+thought for scale. The tests compare the two. Beside an estimate or a prediction, the SQL states the true values.
 """

@@ -195,3 +195,12 @@ def approx_buyers_rollup(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "buyer-sketches")
     write_table(sketches.buyer_sketches(Exports(spark, folder).sales), path)
     return sketches.buyers_rollup(read_committed(spark, path))
+
+
+EXACT_BUYERS_SQL = f"""{WITH_WAREHOUSE}
+SELECT grain, period_start, count(*), count(DISTINCT customer_id)
+FROM (
+  SELECT customer_id, unnest(['day', 'month', 'year', 'all']) AS grain,
+         unnest([t_dat, month_date, date_trunc('year', t_dat)::DATE, NULL]) AS period_start
+  FROM purchases
+) GROUP BY ALL"""
