@@ -8,7 +8,11 @@ from tillroll.operators import audit, overview
 from tillroll.operators.overview import as_figures
 from tillroll.operators.relational import union_all
 from tillroll.operators.rfm import segment_profile
-from tillroll.sources.warehouse import FACT, MARTS, Warehouse
+from tillroll.sources.warehouse import FACT, Warehouse
+
+# The marts that each check reads.
+INSPECTED_MARTS = ("daily_sales", "monthly_metrics", "rfm", "cohort_retention")
+RECONCILED_MARTS = ("daily_sales", "monthly_metrics", "rfm", "category_monthly")
 
 
 def inspect_warehouse(spark: SparkSession, warehouse_folder: str) -> DataFrame:
@@ -36,7 +40,7 @@ def inspect_warehouse(spark: SparkSession, warehouse_folder: str) -> DataFrame:
 def reconcile_marts(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     """Set the stored marts against the stored star schema. A stale or damaged mart is not `balanced`."""
     read = Warehouse(spark, warehouse_folder).read
-    return audit.mart_reconciliation(read(FACT), read("dim_article"), {name: read(name) for name in MARTS})
+    return audit.mart_reconciliation(read(FACT), read("dim_article"), {name: read(name) for name in RECONCILED_MARTS})
 
 
 def _yyyymm(day: str) -> Column:

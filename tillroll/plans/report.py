@@ -20,6 +20,8 @@ from tillroll.session import run_concurrently
 from tillroll.sources.warehouse import Warehouse
 from tillroll.sources.workspace import materialize
 
+REPORTED_MARTS = ("monthly_metrics", "rfm", "cohort_retention", "category_monthly")
+
 MISSING_LABEL = "(none)"
 
 
@@ -70,8 +72,7 @@ def business_report(warehouse: Warehouse, first_year: date, slump: Period) -> li
     Channel growth compares the twelve months from `first_year` with the next twelve, and `slump` is compared with
     the same months a year earlier.
     """
-    monthly, scored = warehouse.read("monthly_metrics"), warehouse.read("rfm")
-    retention, category = warehouse.read("cohort_retention"), warehouse.read("category_monthly")
+    monthly, scored, retention, category = map(warehouse.read, REPORTED_MARTS)
     customers, articles = warehouse.read("dim_customer"), warehouse.read("dim_article")
     # Three exhibits rest on these four rows, which take a join of all buyers with all customers.
     member_groups = materialize(audiences.member_news_value(scored, customers), "member-groups")

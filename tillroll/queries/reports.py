@@ -104,7 +104,7 @@ FROM raw_articles GROUP BY ALL ORDER BY articles DESC, product_group NULLS LAST
 
 def inspect_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse and list its headline figures."""
-    return inspection.inspect_warehouse(spark, built_warehouse(spark, folder).folder)
+    return inspection.inspect_warehouse(spark, built_warehouse(spark, folder, inspection.INSPECTED_MARTS).folder)
 
 
 INSPECT_WAREHOUSE_SQL = f"SELECT figure, NULL::VARCHAR AS label, value FROM ({OVERALL_TOTALS_SQL})" + "".join(
@@ -138,5 +138,5 @@ INSPECT_WAREHOUSE_SQL = f"SELECT figure, NULL::VARCHAR AS label, value FROM ({OV
 
 def business_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse and list every figure of the business report."""
-    exhibits = report.business_report(built_warehouse(spark, folder), FIRST_YEAR.start, SLUMP_HALF_YEAR)
-    return report.as_long_table(exhibits)
+    warehouse = built_warehouse(spark, folder, report.REPORTED_MARTS)
+    return report.as_long_table(report.business_report(warehouse, FIRST_YEAR.start, SLUMP_HALF_YEAR))

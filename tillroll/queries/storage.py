@@ -1,6 +1,7 @@
 """Loading the star schema, building the warehouse and taking in late deliveries."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillroll.queries.warehouse_sql import (
 )
 from tillroll.sources import parquet
 from tillroll.sources.exports import ARTICLES, CUSTOMERS, SALES, Exports
-from tillroll.sources.warehouse import FACT, FULL_LOAD, Warehouse
+from tillroll.sources.warehouse import FACT, FULL_LOAD, MARTS, Warehouse
 from tillroll.sources.workspace import new_folder
 
 LATE_DELIVERY = "late"
@@ -28,11 +29,11 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
-def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A new warehouse with all eight tables, for queries that read one."""
+def built_warehouse(spark: SparkSession, folder: str, marts: Sequence[str] = MARTS) -> Warehouse:
+    """A new warehouse with its star schema and `marts`, for queries that read one."""
     warehouse = new_warehouse(spark)
     build.load_star_schema(Exports(spark, folder), warehouse)
-    build.refresh_marts(warehouse, CLOSING_DAY)
+    build.refresh_marts(warehouse, CLOSING_DAY, marts)
     return warehouse
 
 
@@ -141,7 +142,7 @@ SELECT month_date, channel, items, gmv::DOUBLE AS gmv FROM monthly"""
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, and account for every item of the fact table in each mart."""
-    return inspection.reconcile_marts(spark, built_warehouse(spark, folder).folder)
+    return inspection.reconcile_marts(spark, built_warehouse(spark, folder, inspection.RECONCILED_MARTS).folder)
 
 
 MART_RECONCILIATION_SQL = f"""{WITH_WAREHOUSE}, marts (mart, items, gmv, kept_items, kept_gmv) AS (

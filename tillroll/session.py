@@ -15,6 +15,7 @@ SETTINGS = {
     # and otherwise splits the shuffle partitions that a best-selling article has inflated.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of a dimension measures less than this, the sales are joined to it without being sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sales arrive nearly in time order, so a task writes to a few months and need not sort its rows by month.
