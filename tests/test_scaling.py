@@ -33,6 +33,7 @@ def without_broadcasts(spark):
     "name, columns",
     [
         ("unit_price", "price"),
+        ("channel_share", "t_dat price sales_channel_id"),
         ("monthly_yoy", "t_dat price sales_channel_id"),
         ("top_categories", "t_dat article_id price"),
         ("price_outliers", "article_id price"),
@@ -69,6 +70,12 @@ def test_a_best_seller_is_split_when_the_catalogue_is_too_large_to_broadcast(wit
     assert "skew=true" in final_plan(mart)
 
 
+def test_categories_without_a_number_are_still_counted_exactly(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.categories.NUMBERED_CATEGORIES", 3)
+    mart = categories.category_monthly(spark, awkward_folder)
+    assert_matches_sql(mart, categories.CATEGORY_MONTHLY_SQL, awkward_folder)
+
+
 def test_micro_batches_run_adaptively_so_their_joins_can_split_too(spark, shop, tmp_path):
     settings = []
 

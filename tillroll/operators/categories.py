@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import percent, rounded_total, total
-from tillroll.functions.dates import month_label, month_number, month_of_number
+from tillroll.functions.dates import month_label, month_number
 from tillroll.functions.labels import age_band
-from tillroll.operators.relational import join_on_keys, with_category
+from tillroll.operators.bitsets import WORD, count_ids, pack, unpack
+from tillroll.operators.relational import categories_of, join_on_keys, with_category, with_count
 from tillroll.operators.sales import sale_channel, sale_month
-from tillroll.operators.timeline import pack, unpack
+
+# How many of the largest categories have a bit of their own when customers are counted; they fill eight words.
+NUMBERED_CATEGORIES = 8 * WORD - 1
 
 # The cube's dimensions, each with the bit that `rollup_level` has set where the dimension is summed over.
 CUBE_DIMENSIONS = {"month_date": 4, "channel": 2, "product_group": 1}
@@ -28,17 +31,15 @@ def article_monthly(sales: DataFrame, *more_keys: Column) -> DataFrame:
 
 
 def category_monthly(sales: DataFrame, articles: DataFrame) -> DataFrame:
-    """Revenue, items and distinct customers per month, product group and department."""
-    return (
-        with_category(sales, articles)
-        .groupBy(sale_month(), "product_group", "department")
-        .agg(
-            rounded_total("price").alias("gmv"),
-            F.count("*").alias("items"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .select(month_label("month_date").alias("month"), "*")
-    )
+    """Revenue, items and distinct customers per month, product group and department.
+
+    A customer is shuffled once per month with a bit for each numbered category, and once more for each rarer one.
+    """
+    codes = _category_codes(articles)
+    coded_articles = categories_of(articles).withColumns(codes).select("article_id", *codes)
+    coded_sales = sales.select("customer_id", "article_id", sale_month()).join(coded_articles, "article_id")
+    buyers = count_ids(coded_sales, "customer_id", ["month_date", "rare_category"], "number", NUMBERED_CATEGORIES + 1)
+    return with_count(category_revenue(sales, articles).withColumns(codes), buyers, "customers").drop(*codes)
 
 
 def category_revenue(sales: DataFrame, articles: DataFrame) -> DataFrame:
@@ -175,9 +176,17 @@ def sales_cube(sales: DataFrame, articles: DataFrame) -> DataFrame:
         .cube(*CUBE_DIMENSIONS)
         .agg(level, total("gmv").alias("gmv"), F.sum("items").alias("items"))
     )
-    cell = ["rollup_level", *CUBE_DIMENSIONS]
-    with_buyers = join_on_keys(sums, _cube_buyers(with_category(sales, articles)), cell, "left")
-    return with_buyers.select(*cell, "gmv", "items", F.coalesce("customers", F.lit(0)).alias("customers"))
+    cells = sums.select("rollup_level", *CUBE_DIMENSIONS, "gmv", "items", month_number("month_date").alias("month"))
+    return with_count(cells, _cube_buyers(with_category(sales, articles)), "customers").drop("month")
+
+
+def _category_codes(articles: DataFrame) -> dict[str, Column]:
+    """A category's `number` from 1 if it is among the largest, and otherwise 0 and its names as `rare_category`."""
+    names = F.to_json(F.struct("product_group", "department"))
+    sizes = categories_of(articles).groupBy(names.alias("names")).count()
+    largest = sizes.orderBy(F.desc("count"), "names").limit(NUMBERED_CATEGORIES)
+    number = F.array_position(largest.agg(F.sort_array(F.collect_list("names"))).scalar(), names).cast("int")
+    return {"number": number, "rare_category": F.when(number == 0, names)}
 
 
 def _cube_buyers(listed_sales: DataFrame) -> DataFrame:
@@ -196,20 +205,16 @@ def _cube_buyers(listed_sales: DataFrame) -> DataFrame:
         "origin": F.when(keeps("month_date"), F.col("origin")),
         "bits": F.when(keeps("month_date"), F.col("bits")).otherwise(1),
     }
-    identified = listed_sales.where(F.col("customer_id").isNotNull())
+    identified = listed_sales.where(F.col("customer_id").isNotNull()).withColumn("month", month_number("t_dat"))
     words = (
-        pack(identified, ["customer_id", sale_channel(), "product_group"], month_number("t_dat"))
+        pack(identified, ["customer_id", sale_channel(), "product_group"], "month")
         .repartition("customer_id")
         .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
         .withColumns(summed_over)
         .groupBy("customer_id", "rollup_level", "channel", "product_group", "origin")
         .agg(F.bit_or("bits").alias("bits"))
     )
-    return (
-        unpack(words, "month")
-        .groupBy("rollup_level", "channel", "product_group", "month")
-        .agg(month_of_number("month").alias("month_date"), F.count("*").alias("customers"))
-    )
+    return unpack(words, "month").groupBy("rollup_level", "channel", "product_group", "month").count()
 
 
 def _with_group_shares(cells: DataFrame, local: str) -> DataFrame:

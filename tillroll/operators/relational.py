@@ -27,6 +27,12 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def with_count(cells: DataFrame, counts: DataFrame, label: str) -> DataFrame:
+    """Add the `count` of a `groupBy(...).count()` to cells that have the same keys, as 0 where there is none."""
+    keys = [name for name in counts.columns if name != "count"]
+    return join_on_keys(cells, counts, keys, "left").withColumn(label, F.coalesce("count", F.lit(0))).drop("count")
+
+
 def probably_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BLOOM_WORDS) -> DataFrame:
     """All `rows` whose keys occur in `wanted`, and a few others, found without shuffling `rows`.
 
@@ -41,19 +47,19 @@ def probably_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], w
     return rows.withColumns(hashed).join(F.broadcast(bloom), "_word").where(f"{mask} & ~_bits = 0").select(rows.columns)
 
 
+def categories_of(articles: DataFrame, *more_columns: str) -> DataFrame:
+    """Each article's `product_group` and `department`."""
+    group, department = F.col("product_group_name").alias("product_group"), F.col("department_name").alias("department")
+    return articles.select("article_id", group, department, *more_columns)
+
+
 def with_category(sales: DataFrame, articles: DataFrame, *more_columns: str) -> DataFrame:
     """Add `product_group` and `department` to rows with a listed `article_id`, and drop the other rows.
 
     The catalogue grows with the business, so there is no broadcast hint. Spark broadcasts it while its size
     allows; beyond that, adaptive execution splits the partitions of best-selling articles.
     """
-    categories = articles.select(
-        "article_id",
-        F.col("product_group_name").alias("product_group"),
-        F.col("department_name").alias("department"),
-        *more_columns,
-    )
-    return sales.join(categories, "article_id")
+    return sales.join(categories_of(articles, *more_columns), "article_id")
 
 
 def fill_gaps(series: DataFrame, step: str, within: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import exact_ratio, percent, percent_change, rounded_total, total
 from tillroll.functions.dates import Period, month_start
 from tillroll.functions.labels import CHANNEL_LABELS
+from tillroll.operators.bitsets import count_ids
 from tillroll.operators.cleaning import item_count, purchases
+from tillroll.operators.relational import with_count
 from tillroll.operators.timeline import count_days
 
 # Items in one month and channel that make a customer a repeat customer.
@@ -29,17 +31,24 @@ def sale_channel() -> Column:
     return F.col("sales_channel_id").alias("channel")
 
 
-def daily_sales(sales: DataFrame) -> DataFrame:
-    """Revenue, items, distinct customers and articles, and the mean price per day and channel."""
+def daily_revenue(sales: DataFrame) -> DataFrame:
+    """`daily_sales` without its distinct counts, and so without their shuffles."""
     return sales.groupBy(sale_day(), sale_channel()).agg(
         rounded_total("price").alias("gmv"),
-        item_count(sales).alias("items"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("article_id").alias("articles"),
+        F.count("*").alias("items"),
         F.round(exact_ratio(total("price"), F.count("price")), 2).alias("avg_price"),
     )
 
 
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Revenue, items, distinct customers and articles, and the mean price per day and channel."""
+    numbered = sales.select("customer_id", "article_id", sale_channel(), F.unix_date("t_dat").alias("day"))
+    days = daily_revenue(sales).withColumn("day", F.unix_date("date"))
+    for label, ids in (("customers", "customer_id"), ("articles", "article_id")):
+        days = with_count(days, count_ids(numbered, ids, ["channel"], "day"), label)
+    return days.select("date", "channel", "gmv", "items", "customers", "articles", "avg_price")
+
+
 def customer_visits(sales: DataFrame) -> DataFrame:
     """The sales condensed to one row per customer, day and channel, with their `items` and their total as `price`.
 

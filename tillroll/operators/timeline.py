@@ -1,46 +1,18 @@
-"""The days or months in which each customer bought, carried through the shuffle as bits.
+"""The days or months in which each customer bought.
 
-`distinct` followed by a window shuffles a row per customer and active step twice, and then sorts them. With a run
-of consecutive steps packed into one word, a hash aggregate does nearly all of that work in the first shuffle. The
-window that follows sees a few words per customer, even for an account that holds a third of all sales.
+`distinct` followed by a window would shuffle a row per customer and active day twice, and then sort them all. With
+`bitsets`, a hash aggregate does nearly all of that work in the first shuffle. The window that follows sees a few
+words per customer, even for an account that holds a third of all sales.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number
+from tillroll.operators.bitsets import WORD, lowest_bit_sql, pack, unpack, words_sql
 from tillroll.operators.cleaning import purchases
 from tillroll.operators.relational import running
 
-# Steps per 64-bit word. The sign bit stays clear, so arithmetic on a word cannot overflow.
-WORD = 63
-
-
-def pack(rows: DataFrame, keys: list[Column | str], step: Column, **aggregates: Column) -> DataFrame:
-    """Per group and run of steps from `origin`: the `bits` of the steps that occur, and any further aggregates.
-
-    A null step is packed as the first bit of a word whose origin is null.
-    """
-    return (
-        rows.withColumn("step", step)
-        .groupBy(*keys, F.expr(f"step - pmod(step, {WORD})").alias("origin"))
-        .agg(
-            F.expr(f"bit_or(shiftleft(1L, coalesce(pmod(step, {WORD}), 0)))").alias("bits"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-    )
-
-
-def unpack(words: DataFrame, step: str) -> DataFrame:
-    """Repeat each row of `pack` for each of its set bits, adding the bit's `position` and the step it stands for."""
-    return (
-        words.selectExpr("*", f"explode(sequence({_lowest_bit('bits')}, length(bin(bits)) - 1)) AS position")
-        .where("getbit(bits, position) = 1")
-        .selectExpr("*", f"origin + position AS {step}")
-    )
-
 
 def active_months(sales: DataFrame, **at_start: Column) -> DataFrame:
     """One row per buyer and active `month`, with their `first_month` and `next_month`, all as a `month_number`.
@@ -48,50 +20,39 @@ def active_months(sales: DataFrame, **at_start: Column) -> DataFrame:
     `at_start` adds columns about how the customer began. Each is an aggregate over sales that depends only on the
     earliest of them, such as `min_by("price", "t_dat")`.
     """
-    return _active_steps(sales, "month", month_number("t_dat"), at_start)
+    return _active_steps(sales.withColumn("month", month_number("t_dat")), "month", at_start)
 
 
 def active_days(sales: DataFrame) -> DataFrame:
     """One row per buyer and shopping `day`, with their `first_day` and `next_day`, all in days since 1970."""
-    return _active_steps(sales, "day", F.unix_date("t_dat"), {})
+    return _active_steps(sales.withColumn("day", F.unix_date("t_dat")), "day", {})
 
 
 def month_lists(sales: DataFrame, **aggregates: Column) -> DataFrame:
     """The list of active `months` and the aggregates per buyer, in one row for each run of `WORD` months."""
-    words = pack(purchases(sales), ["customer_id"], month_number("t_dat"), **aggregates)
+    words = pack(purchases(sales).withColumn("month", month_number("t_dat")), ["customer_id"], "month", **aggregates)
     months = F.expr(f"filter(sequence(origin, origin + {WORD - 1}), month -> getbit(bits, month - origin) = 1)")
     return words.withColumn("months", months).drop("origin", "bits")
 
 
 def count_days(span: int, where: str = "true") -> Column:
-    """Aggregate: the exact number of days with sales `where` a condition holds, if all lie within `span` days.
+    """Aggregate: the exact number of days with purchases `where` a condition holds, if all lie within `span` days.
 
     Unlike `count_distinct`, it adds no shuffle. No two such days leave the same remainder, so each has its own bit.
     """
-    bit = f"pmod(unix_date(t_dat), {span})"
-    return F.expr(
-        " + ".join(
-            f"bit_count(bit_or(if(({where}) AND {bit} div {WORD} = {word}, shiftleft(1L, {bit} % {WORD}), 0)))"
-            for word in range(math.ceil(span / WORD))
-        )
-    )
+    return F.expr(" + ".join(f"bit_count({word})" for word in words_sql("unix_date(t_dat)", span, where)))
 
 
-def _active_steps(sales: DataFrame, unit: str, step: Column, at_start: dict[str, Column]) -> DataFrame:
-    earliest = F.expr(f"origin + {_lowest_bit('bits')}")
+def _active_steps(sales: DataFrame, step: str, at_start: dict[str, Column]) -> DataFrame:
+    earliest = F.expr(f"origin + {lowest_bit_sql('bits')}")
     so_far = running("origin", within=["customer_id"])
     words = pack(purchases(sales), ["customer_id"], step, **at_start).withColumns(
         {
             **{name: F.first(name).over(so_far) for name in at_start},
-            f"first_{unit}": F.first(earliest).over(so_far),
+            f"first_{step}": F.first(earliest).over(so_far),
             "in_next_word": F.lead(earliest).over(Window.partitionBy("customer_id").orderBy("origin")),
         }
     )
     later = "shiftright(bits, position + 1)"
-    following = f"if({later} = 0, in_next_word, {unit} + 1 + {_lowest_bit(later)}) AS next_{unit}"
-    return unpack(words, unit).selectExpr("customer_id", unit, f"first_{unit}", following, *at_start)
-
-
-def _lowest_bit(word: str) -> str:
-    """SQL for the position of the lowest set bit of a positive word."""
-    return f"bit_count(~{word} & ({word} - 1))"
+    following = f"if({later} = 0, in_next_word, {step} + 1 + {lowest_bit_sql(later)}) AS next_{step}"
+    return unpack(words, step).selectExpr("customer_id", step, f"first_{step}", following, *at_start)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import overview
 from tillroll.operators.rfm import segment_profile
-from tillroll.operators.sales import monthly_revenue
+from tillroll.operators.sales import daily_revenue, monthly_revenue
 from tillroll.plans import inspection, report
 from tillroll.queries.calendar import FIRST_YEAR, SLUMP_HALF_YEAR
 from tillroll.queries.retention import cohort_retention
-from tillroll.queries.sales import daily_sales, monthly_metrics
+from tillroll.queries.sales import monthly_metrics
 from tillroll.queries.segments import rfm
 from tillroll.queries.storage import built_warehouse
 from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
@@ -30,7 +30,7 @@ FROM sales"""
 
 def channel_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's share of the daily mart's revenue."""
-    return overview.channel_share(daily_sales(spark, folder))
+    return overview.channel_share(daily_revenue(Exports(spark, folder).sales))
 
 
 CHANNEL_SHARE_SQL = f"""{WITH_WAREHOUSE}

@@ -155,7 +155,7 @@ FROM compared JOIN habits USING (customer_id) GROUP BY ALL"""
 
 def unusual_trading_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a channel sold twice or half as much as on the same weekday of nearby weeks."""
-    return trends.unusual_trading_days(daily_sales(spark, folder))
+    return trends.unusual_trading_days(sales.daily_revenue(Exports(spark, folder).sales))
 
 
 UNUSUAL_TRADING_DAYS_SQL = f"""{WITH_WAREHOUSE}, calendar AS (
