@@ -69,7 +69,10 @@ def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days:
 
 
 def churn_prediction(sales: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each customer's probability of buying nothing in the horizon after `cutoff`, by logistic regression."""
+    """Each customer's probability of buying nothing in the horizon after `cutoff`, by logistic regression.
+
+    `churned` is the outcome, which means something only if `sales` reach to the end of the horizon.
+    """
     examples, present = _examples_and_present(sales, cutoff, horizon_days)
     churned = F.col("next_visits") == 0
     features = [
