@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BEFORE_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?"
+_BEFORE_HOST = r"^\s*+(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#@]*@)?+"
 
 # Labels under which country registries sell domains, as in example.co.uk.
 _REGISTRY_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
@@ -26,7 +26,7 @@ def suffix(url: Column) -> Column:
 
 def section(url: Column) -> Column:
     """The first folder of the path."""
-    return _part(url, rf"(?>{_BEFORE_HOST})[^/?#]*/([^/?#]+)/")
+    return _part(url, _BEFORE_HOST + r"[^/?#]*/([^/?#]+)/")
 
 
 def _part(text: Column, pattern: str) -> Column:

@@ -220,5 +220,5 @@ def _normalized(weights: Column) -> Column:
 
 
 def _likeliest(shares: str, languages: tuple[str, ...]) -> Column:
-    place = F.array_position(shares, F.array_max(shares)).cast("int")
-    return F.coalesce(F.element_at(F.lit(list(languages)), place), F.lit(UNDETERMINED))
+    place = F.zeroifnull(F.array_position(shares, F.array_max(shares)))
+    return F.lit([UNDETERMINED, *languages])[place]
