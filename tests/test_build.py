@@ -9,12 +9,14 @@ from tests import samples
 from tests.support import Stopped, assert_same_rows, rows_of, stop_at
 from tillroll.operators import rfm
 from tillroll.operators.sales import daily_sales
-from tillroll.plans.build import build_warehouse, load_star_schema
+from tillroll.plans import deliveries
+from tillroll.plans.build import build_warehouse, load_star_schema, refresh_marts
 from tillroll.plans.deliveries import CustomerScores, merge_daily_sales
 from tillroll.plans.inspection import reconcile_marts
 from tillroll.sources import parquet
 from tillroll.sources.exports import CUSTOMERS, Exports
-from tillroll.sources.warehouse import DIMENSIONS, FACT, FULL_LOAD, MARTS, TABLES, Warehouse
+from tillroll.sources.tables import FULL_LOAD, STREAM
+from tillroll.sources.warehouse import DIMENSIONS, FACT, MARTS, TABLES, Warehouse
 
 LATE_SALES = [
     ("2019-12-30", "ann", 1, 10.0, 1),
@@ -98,9 +100,49 @@ def test_a_half_written_mart_is_an_error_and_not_an_empty_table(warehouse):
         warehouse.read("rfm")
 
 
-def test_an_append_cannot_take_the_name_of_the_full_load(warehouse, late_sales):
-    with pytest.raises(ValueError):
-        warehouse.append_sales(FULL_LOAD, late_sales)
+def test_an_empty_fact_table_can_be_read_plainly_and_makes_a_restart_reload(spark, shop, shop_warehouse, warehouse):
+    load_star_schema(shop, warehouse)
+    warehouse.replace(FACT, shop.sales.limit(0))
+    refresh_marts(warehouse)
+    for table in (FACT, *MARTS):
+        stored = spark.read.parquet(warehouse.path(table))
+        assert stored.isEmpty() and set(warehouse.read(table).dtypes) <= set(stored.dtypes)
+
+    summary = build_warehouse(spark, shop.folder, warehouse.folder, marts_only=True)
+    assert {row.action for row in summary.collect()} == {"rebuilt"}
+    assert contents(warehouse) == contents(shop_warehouse)
+
+
+def test_a_stop_among_the_marts_keeps_the_star_schema(spark, shop, shop_warehouse, warehouse):
+    load_star_schema(shop, warehouse)
+    refresh_marts(warehouse, marts=MARTS[:3])
+    before = star_schema_files(warehouse)
+    build_warehouse(spark, "no-such-folder", warehouse.folder, marts_only=True)
+    assert star_schema_files(warehouse) == before and contents(warehouse) == contents(shop_warehouse)
+
+
+@pytest.mark.parametrize("name", [FULL_LOAD, STREAM])
+def test_an_append_cannot_take_a_reserved_name(warehouse, late_sales, name):
+    with pytest.raises(ValueError, match="reserved"):
+        warehouse.append_sales(name, late_sales)
+
+
+def test_a_score_merge_that_would_lose_or_double_rows_is_refused(spark, shop, tmp_path, late_sales):
+    scores = CustomerScores(spark, str(tmp_path))
+    with pytest.raises(LookupError, match="load the history"):
+        scores.merge("late", late_sales)
+    scores.load(shop.sales)
+    with pytest.raises(ValueError, match="reserved"):
+        scores.merge(FULL_LOAD, late_sales)
+    with pytest.raises(ValueError, match="1024"):
+        CustomerScores(spark, str(tmp_path), buckets=1024).merge("late", late_sales)
+    assert_same_rows(scores.totals.read(), rfm.customer_totals(shop.sales))
+
+
+def test_a_daily_merge_without_a_shared_folder_appends_nothing(warehouse, late_sales):
+    with stop_at(deliveries, "shared_root"), pytest.raises(Stopped):
+        merge_daily_sales(warehouse, "late", late_sales)
+    assert warehouse.fact.deliveries() == []
 
 
 def test_a_daily_merge_counts_a_retried_delivery_once(shop, warehouse, late_sales):

@@ -1,7 +1,5 @@
-import pytest
-
 from tests.support import rows_of
-from tillroll.operators.relational import BLOOM_WORDS, fill_gaps, join_on_keys, probably_matching
+from tillroll.operators.relational import fill_gaps, join_on_keys
 from tillroll.sources.parquet import literal_table
 
 
@@ -11,15 +9,6 @@ def test_null_keys_match_each_other(spark):
     assert rows_of(join_on_keys(left, right, ["key"], "left")) == [(1, "a", 10), (2, "c", None), (None, "b", 20)]
 
 
-@pytest.mark.parametrize("words, most_others", [(BLOOM_WORDS, 10), (1024, 1000), (1, 100_000)])
-def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, words, most_others):
-    rows = spark.range(100_000).selectExpr("id", "if(id % 3 = 0, NULL, 'store') AS channel")
-    wanted = rows.where("id % 50 = 0")
-    kept = rows_of(probably_matching(rows, wanted, ["id", "channel"], words))
-    assert [row for row in kept if row[0] % 50 == 0] == rows_of(wanted)
-    assert len(kept) <= 2000 + most_others
-
-
 def test_gaps_are_filled_from_each_series_start_to_the_common_end(spark):
     series = literal_table(spark, [("a", 1, 5), ("a", 3, 6), (None, 2, 7)], "name string, step int, items int")
     assert rows_of(fill_gaps(series, "step", ["name"])) == [

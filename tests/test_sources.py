@@ -1,14 +1,16 @@
+import shutil
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import Stopped, rows_of, stop_at
-from tillroll.operators.metrics import QueryError
 from tillroll.sources import parquet, workspace
-from tillroll.sources.datasets import Datasets, unique_prefix
 from tillroll.sources.exports import SALES, Exports
 from tillroll.sources.tables import DeliveryTable, KeyedTable, checked_name
 
@@ -84,7 +86,7 @@ def test_an_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, st
     assert set((tmp_path / "stock" / "aisle=1").iterdir()) == untouched
 
 
-@pytest.mark.parametrize("step", ["write_table", "replace_partitions", "write_marker"])
+@pytest.mark.parametrize("step", ["write_note", "replace_partitions", "write_marker"])
 def test_a_change_counts_once_wherever_it_was_stopped(stock, step):
     with stop_at(parquet, step), pytest.raises(Stopped):
         restock(stock, "monday", [(1, 1), (11, 1)])
@@ -93,19 +95,51 @@ def test_a_change_counts_once_wherever_it_was_stopped(stock, step):
     assert rows_of(stock.read()) == [(1, 12), (2, 20), (11, 32), (None, 40)]
 
 
-def test_datasets_keep_existing_names_and_drop_only_their_own_views(spark):
-    prefix = unique_prefix()
-    with Datasets(spark, prefix) as first:
-        first.register("numbers", spark.range(3))
-        first.define("size", "SELECT count(*) FROM {numbers}")
-        with Datasets(spark, prefix) as second:
-            second.register("numbers", spark.range(9))
-            assert rows_of(second.define("size", "SELECT -1")) == [(3,)]
-            assert rows_of(second.define("largest", "SELECT max(id) FROM {numbers}")) == [(2,)]
-        assert first["numbers"].count() == 3
-        with pytest.raises(QueryError):
-            first["largest"].count()
-    assert not any(spark.catalog.tableExists(prefix + name) for name in ("numbers", "size", "largest"))
+def test_an_upsert_leaves_no_second_copy_of_the_rows(stock):
+    restock(stock, "monday", [(1, 1), (11, 1)])
+    assert sum(pq.read_metadata(file).num_rows for file in Path(stock.path).rglob("*.parquet")) == 4
+
+
+def stop_between_renames(stock: KeyedTable, old_folder_is_gone: bool) -> Path:
+    """Leave the table as a process does that dies after putting the first of two partitions in place."""
+    second, staging = Path(stock.path, "aisle=1"), Path(stock.path, ".spark-staging-stopped")
+    old = shutil.copytree(second, Path(stock.path).with_name("old"))
+    with stop_at(parquet, "write_marker"), pytest.raises(Stopped):
+        restock(stock, "monday", [(1, 1), (11, 1)])
+    staging.mkdir()
+    second.rename(staging / second.name)
+    if not old_folder_is_gone:
+        old.rename(second)
+    return staging
+
+
+@pytest.mark.parametrize("old_folder_is_gone", [False, True])
+def test_a_change_stopped_between_two_renames_is_completed_once(stock, old_folder_is_gone):
+    (stop_between_renames(stock, old_folder_is_gone) / parquet.COMMIT_MARKER).touch()
+    restock(stock, "tuesday", [(1, 1), (11, 1)])
+    with stop_at(parquet, "replace_partitions"), pytest.raises(Stopped):
+        restock(stock, "wednesday", [(1, 1), (11, 1)])
+    for change in ("monday", "wednesday"):
+        restock(stock, change, [(1, 1), (11, 1)])
+    assert rows_of(stock.read()) == [(1, 13), (2, 20), (11, 33), (None, 40)]
+
+
+def test_a_change_that_cannot_be_completed_is_not_built_upon(stock):
+    stop_between_renames(stock, old_folder_is_gone=True)
+    with pytest.raises(RuntimeError, match="monday"):
+        restock(stock, "tuesday", [(1, 1)])
+
+
+def test_another_partitioning_is_refused(stock):
+    with pytest.raises(ValueError, match="partitioned by"):
+        restock(replace(stock, partition_sql="int(shelf / 5)"), "monday", [(11, 1)])
+
+
+def test_a_scratch_table_is_gone_after_its_block(spark):
+    with workspace.scratch_table(spark.range(3), "numbers") as stored:
+        files = stored.inputFiles()
+        assert stored.count() == 3
+    assert files and not any(parquet.exists(spark, file) for file in files)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
@@ -117,7 +151,8 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in stored.inputFiles())
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_root(cluster)

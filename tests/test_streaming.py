@@ -2,16 +2,19 @@
 
 import os
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.support import assert_matches_sql, assert_same_rows, stop_at
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, rows_of, stop_at
+from tillroll.operators.sales import monthly_metrics
 from tillroll.queries import categories, streams
 from tillroll.sources import parquet
 from tillroll.sources.exports import SALES, Exports
+from tillroll.sources.tables import FULL_LOAD, STREAM
 from tillroll.sources.warehouse import FACT, Warehouse
 from tillroll.streaming import marts
 from tillroll.streaming.customers import LiveCustomerTotals
@@ -72,6 +75,64 @@ def test_a_live_table_is_exact_although_written_batches_are_replayed(exports, la
     assert_matches_sql(table.read(), sql, exports.folder)
 
 
+def test_a_stop_between_the_mart_and_its_seen_ids_counts_nobody_twice(spark, shop, tmp_path):
+    mart = marts.live_monthly_metrics(spark, str(tmp_path))
+    for name in ("first", "second"):
+        with stop_at(marts.LiveMart, "_news"), pytest.raises(Stopped):
+            mart.add_batch(name, shop.sales)
+        for _ in range(2):
+            mart.add_batch(name, shop.sales)
+    assert_same_rows(mart.read(), monthly_metrics(shop.sales.union(shop.sales)))
+
+
+@pytest.mark.parametrize(
+    "start_job, table, checkpoint",
+    [
+        (lambda sales, *at: start_fact_ingest(sales, Warehouse(*at)), f"{FACT}/delivery=stream", f"{FACT}/_checkpoint"),
+        (lambda sales, *at: marts.live_daily_sales(*at).start(sales), "daily_sales", "daily_sales_checkpoint"),
+        (lambda sales, *at: LiveCustomerTotals(*at).start(sales), "customer_totals", "customer_totals_checkpoint"),
+    ],
+    ids=["ingest", "mart", "customers"],
+)
+def test_a_table_runs_only_with_its_own_checkpoint(spark, landing, tmp_path, start_job, table, checkpoint):
+    landing.receive(0)
+    for name in ("own", "other"):
+        start_job(landing.stream, spark, str(tmp_path / name)).awaitTermination()
+    mismatches = {"new": {table: "own"}, "foreign": {table: "own", checkpoint: "other"}, "lost": {checkpoint: "own"}}
+    for name, parts in mismatches.items():
+        for part, origin in parts.items():
+            shutil.copytree(tmp_path / origin / part, tmp_path / name / part)
+        with pytest.raises(ValueError, match="not the checkpoint"):
+            start_job(landing.stream, spark, str(tmp_path / name))
+
+
+def test_the_files_that_a_batch_reads_stay_few_over_thirty_batches(spark, tmp_path):
+    mart, files = marts.live_monthly_metrics(spark, str(tmp_path)), []
+    batches = [[("2020-01-05", f"buyer-{number + shift}", 1, 1.0, 1) for shift in range(2)] for number in range(30)]
+    for number, batch in enumerate(batches):
+        mart.add_batch(f"batch-{number}", samples.sales_of(spark, batch))
+        files.append(len(mart.seen_ids.read().inputFiles()))
+    assert max(files) <= spark.sparkContext.defaultParallelism + 2
+    assert_same_rows(mart.read(), monthly_metrics(samples.sales_of(spark, sum(batches, []))))
+
+
+def test_thirty_ingested_batches_are_one_delivery_beside_the_loaded_ones(spark, shop, tmp_path):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
+    warehouse.replace(FACT, shop.sales)
+    landing.mkdir()
+    for number in range(30):
+        pq.write_table(samples.raw_sales(samples.SALES[:1]), landing / f"{number}.parquet")
+    job = start_fact_ingest(sales_stream(spark, str(landing), max_bytes_per_batch=1), warehouse)
+    job.awaitTermination()
+    assert job.lastProgress.batchId == 29 and warehouse.fact.deliveries() == [FULL_LOAD, STREAM]
+
+    # As from a task that wrote its file and was lost before its batch was committed.
+    written = next((tmp_path / "warehouse" / FACT / f"delivery={STREAM}").rglob("*.parquet"))
+    shutil.copy(written, written.with_name("part-orphan.parquet"))
+    assert rows_of(warehouse.fact.read_with_delivery().groupBy("delivery").count()) == [(FULL_LOAD, 14), (STREAM, 30)]
+    assert warehouse.fact.read(months=warehouse.fact.months(STREAM)).count() == 35
+
+
 def test_a_late_row_moves_a_customer_into_an_earlier_cohort(spark, shop, shop_warehouse, tmp_path):
     totals = LiveCustomerTotals(spark, str(tmp_path), buckets=2)
     totals.add_batch("on-time", shop.sales.where("t_dat >= '2020-01-01'"))

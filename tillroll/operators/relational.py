@@ -7,9 +7,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The size of a Bloom filter in 64-bit words. It lets through under 1% of other keys while it holds up to ten million.
-BLOOM_WORDS = 2**22
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
@@ -33,20 +30,6 @@ def with_count(cells: DataFrame, counts: DataFrame, label: str) -> DataFrame:
     return join_on_keys(cells, counts, keys, "left").withColumn(label, F.coalesce("count", F.lit(0))).drop("count")
 
 
-def probably_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BLOOM_WORDS) -> DataFrame:
-    """All `rows` whose keys occur in `wanted`, and a few others, found without shuffling `rows`.
-
-    Use it to thin out a large table before an exact join. The wanted keys are broadcast as a Bloom filter, which
-    has at most `words` rows of two numbers however many keys there are.
-    """
-    digest = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(digest, 12), F.lit(words))
-    mask = "(shiftleft(1L, int(_digest & 63)) | shiftleft(1L, int(shiftright(_digest, 6) & 63)))"
-    hashed = {"_digest": digest, "_word": word}
-    bloom = wanted.withColumns(hashed).groupBy("_word").agg(F.expr(f"bit_or({mask})").alias("_bits"))
-    return rows.withColumns(hashed).join(F.broadcast(bloom), "_word").where(f"{mask} & ~_bits = 0").select(rows.columns)
-
-
 def categories_of(articles: DataFrame, *more_columns: str) -> DataFrame:
     """Each article's `product_group` and `department`."""
     group, department = F.col("product_group_name").alias("product_group"), F.col("department_name").alias("department")

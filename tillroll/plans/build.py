@@ -11,7 +11,8 @@ from tillroll.operators import categories, cleaning, cohorts, rfm, sales
 from tillroll.session import run_concurrently
 from tillroll.sources.exports import SALES, Exports
 from tillroll.sources.parquet import head_sample, literal_table
-from tillroll.sources.warehouse import FACT, FULL_LOAD, MARTS, Warehouse
+from tillroll.sources.tables import FULL_LOAD
+from tillroll.sources.warehouse import FACT, MARTS, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ from tillroll.operators.sales import daily_sales, sale_channel, sale_day
 from tillroll.sources import parquet
 from tillroll.sources.tables import DEFAULT_CUSTOMER_BUCKETS, KeyedTable, checked_name, customer_table
 from tillroll.sources.warehouse import MART_SCHEMAS, Warehouse
-from tillroll.sources.workspace import materialize
+from tillroll.sources.workspace import materialize, shared_root
 
 TOTALS_SCHEMA = "customer_id string, last_purchase date, frequency bigint, spend double"
 
@@ -27,6 +27,8 @@ def merge_daily_sales(warehouse: Warehouse, delivery: str, sales: DataFrame) ->
     adjusted from the delivery alone, so the touched days are read again, from the touched months' files only.
     A mart that is missing, or whose build was stopped, is computed whole.
     """
+    # Without a shared folder the merge cannot finish, so it must not begin.
+    shared_root(warehouse.spark)
     warehouse.append_sales(delivery, sales)
     day_and_channel = ["t_dat", "sales_channel_id"]
     delivered = materialize(
@@ -79,6 +81,8 @@ class CustomerScores:
         New quartiles can move customers who bought nothing more. The changes are stored before the mart is
         replaced, so a retry still reports them.
         """
+        if not self.totals.is_stored():
+            raise LookupError(f"{self.folder} holds no customer totals to merge into; load the history first")
         self.totals.upsert(delivery, rfm.customer_totals(sales), combine=rfm.combine_totals)
         changes_path = f"{self.totals.path}/_segment_changes/delivery={checked_name(delivery)}"
         scores = rfm.score_totals(self.totals.read(), as_of).persist()

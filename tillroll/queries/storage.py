@@ -18,7 +18,8 @@ from tillroll.queries.warehouse_sql import (
 )
 from tillroll.sources import parquet
 from tillroll.sources.exports import ARTICLES, CUSTOMERS, SALES, Exports
-from tillroll.sources.warehouse import FACT, FULL_LOAD, MARTS, Warehouse
+from tillroll.sources.tables import FULL_LOAD
+from tillroll.sources.warehouse import FACT, MARTS, Warehouse
 from tillroll.sources.workspace import new_folder
 
 LATE_DELIVERY = "late"

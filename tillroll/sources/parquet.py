@@ -1,7 +1,10 @@
 """Plain Parquet tables, and the few questions that jobs ask of the file system behind them."""
 
+import hashlib
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing, suppress
 from functools import reduce
 
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_SUCCESS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+STAGING = ".spark-staging-*"
 
 # What Spark puts into a table's folder: data files, partition folders and its own bookkeeping.
 _TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_\w+|\.spark-staging-.*|\..*\.crc")
@@ -50,7 +54,8 @@ def head_sample(spark: SparkSession, path: str, rows: int) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at `path`, whatever overwrite mode and commit markers the session prefers.
 
-    Raises `FileExistsError` if `path` holds something other than a table, so that a mistyped folder loses nothing.
+    An empty table keeps a file with its schema. Raises `FileExistsError` if `path` holds something other than a
+    table, so that a mistyped folder loses nothing.
     """
     _check_replaceable(rows.sparkSession, path)
     (
@@ -60,10 +65,16 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    if partition_by and not partition_values(rows.sparkSession, path, partition_by[0]):
+        folders = "/".join(f"{column}={NULL_PARTITION}" for column in partition_by)
+        append_table(rows.drop(*partition_by).limit(0), f"{path}/{folders}")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that occur in `rows` and keep the others."""
+    """Replace the partitions that occur in `rows` and keep the others. `rows` may be computed from the table itself.
+
+    Spark writes the new partitions into a `STAGING` folder, and only then renames them into place one by one.
+    """
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
@@ -106,6 +117,35 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_note(spark: SparkSession, path: str, content: object) -> None:
+    """Keep a small value beside a table, as JSON."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str):
+    """What `write_note` kept, or `None` if it was never written to its end."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+        return json.loads(stream.readAllBytes())
+    return None
+
+
+def entries(spark: SparkSession, path: str, folders: str, files: str) -> set[str]:
+    """The `folder/file` names below `path` that match two patterns."""
+    found = _matching(spark, f"{path}/{folders}/{files}")
+    return {"/".join(entry.toString().split("/")[-2:]) for entry in found}
+
+
+def folder_digest(spark: SparkSession, folder: str) -> str:
+    """Twelve hex digits that name a folder, however its path is spelled."""
+    file_system, location = locate(spark, folder)
+    return hashlib.sha256(file_system.makeQualified(location).toString().encode()).hexdigest()[:12]
+
+
 def locate(spark: SparkSession, path: str):
     """Resolve a path through Hadoop, so that it means the same here as it does to Spark's readers."""
     context = spark.sparkContext

@@ -8,15 +8,20 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.dates import month_start
-from tillroll.operators.relational import join_on_keys
+from tillroll.operators.relational import join_on_keys, union_all
 from tillroll.sources import parquet
 
 log = logging.getLogger(__name__)
 
 DEFAULT_CUSTOMER_BUCKETS = 16
 
+# The names of a table's first load and of the delivery that a stream appends to. No other addition may take them.
+FULL_LOAD = "full-load"
+STREAM = "stream"
+
 _FOLDER_SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -27,6 +32,13 @@ def checked_name(name: str) -> str:
     return name
 
 
+def checked_addition(name: str) -> str:
+    """Under a reserved name, an addition would pass for one that is already stored."""
+    if name in (FULL_LOAD, STREAM):
+        raise ValueError(f"{name!r} is reserved; give the delivery another name")
+    return checked_name(name)
+
+
 def _is_among(column: str, values: Collection) -> Column:
     """Like `isin`, but a null among the values matches nulls."""
     known = F.col(column).isin([value for value in values if value is not None])
@@ -39,6 +51,9 @@ class DeliveryTable:
 
     `read` sees a delivery only once it is committed. Storing a committed delivery again changes nothing, and
     storing a half-written one replaces it, so appends are safe to retry. Rows are written without a shuffle.
+
+    All micro-batches of a stream share the delivery `STREAM`. It is read from the compacted manifest that Spark's
+    file sink keeps, so neither the folders nor the listing grow with the number of batches.
     """
 
     spark: SparkSession
@@ -47,25 +62,34 @@ class DeliveryTable:
     day_column: str
 
     def put(self, delivery: str, rows: DataFrame) -> None:
-        if parquet.is_committed(self.spark, self._folder(delivery)):
+        if parquet.is_committed(self.spark, self.folder(checked_addition(delivery))):
             log.warning("%s already holds a delivery named %s, which is kept as it is", self.path, delivery)
         else:
-            parquet.write_table(self._by_month(rows), self._folder(delivery), ["sale_month"])
+            parquet.write_table(self._by_month(rows), self.folder(delivery), ["sale_month"])
 
     def stage_replacement(self, delivery: str, rows: DataFrame) -> None:
         """Overwrite the whole table with one delivery. The table reads as empty until that is committed."""
         named = self._by_month(rows).withColumn("delivery", F.lit(checked_name(delivery)))
         parquet.write_table(named, self.path, ["delivery", "sale_month"])
 
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A sink that appends a stream to the delivery `STREAM`, each micro-batch once."""
+        writer = self._by_month(rows).writeStream.format("parquet").partitionBy("sale_month")
+        return writer.option("path", self.folder(STREAM))
+
     def commit(self, delivery: str) -> None:
-        parquet.write_marker(self.spark, f"{self._folder(delivery)}/{parquet.COMMIT_MARKER}")
+        parquet.write_marker(self.spark, f"{self.folder(delivery)}/{parquet.COMMIT_MARKER}")
 
     def deliveries(self) -> list[str]:
-        return parquet.committed_partitions(self.spark, self.path, "delivery")
+        streamed = parquet.exists(self.spark, f"{self.folder(STREAM)}/_spark_metadata")
+        return parquet.committed_partitions(self.spark, self.path, "delivery") + [STREAM] * streamed
+
+    def folder(self, delivery: str) -> str:
+        return f"{self.path}/delivery={checked_name(delivery)}"
 
     def months(self, delivery: str) -> list[date | None]:
         """The months in which a delivery has rows, with `None` for undated rows."""
-        names = parquet.partition_values(self.spark, self._folder(delivery), "sale_month")
+        names = parquet.partition_values(self.spark, self.folder(delivery), "sale_month")
         return [None if name == parquet.NULL_PARTITION else date.fromisoformat(name) for name in names]
 
     def read(self, deliveries: Sequence[str] | None = None, months: Collection[date | None] | None = None) -> DataFrame:
@@ -83,20 +107,21 @@ class DeliveryTable:
         schema = f"{self.schema}, delivery string, sale_month date"
         if not deliveries:
             return parquet.literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, deliveries))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        # Spark uses a manifest only for a folder that is read on its own.
+        groups = [name for name in deliveries if name != STREAM], [name for name in deliveries if name == STREAM]
+        return union_all(reader.parquet(*map(self.folder, names)) for names in groups if names)
 
     def _by_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("sale_month", month_start(self.day_column))
 
-    def _folder(self, delivery: str) -> str:
-        return f"{self.path}/delivery={checked_name(delivery)}"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, updated in place one partition at a time. Nulls in the key match nulls.
+    """A plain Parquet table with one row per key, updated in place by partition. Nulls in the key match nulls.
 
-    `partition_sql` derives the partition column from the key. There must be one writer at a time.
+    `partition_sql` derives the partition column from the key. It is stored with the table, and an upsert under
+    another rule is refused. There must be one writer at a time, and a file system that renames folders atomically.
     """
 
     spark: SparkSession
@@ -106,71 +131,96 @@ class KeyedTable:
     partition: str
     partition_sql: str
 
-    def read(self) -> DataFrame:
-        return self._read_partitioned(self.path).drop(self.partition)
+    def read(self, partitions: Collection[int | None] | None = None) -> DataFrame:
+        """All rows, or those of some partitions; files of the others are not opened."""
+        rows = self._scan(self.path)
+        return (rows if partitions is None else rows.where(_is_among(self.partition, partitions))).drop(self.partition)
 
     def is_stored(self) -> bool:
         """Whether any write has run to its end."""
         return parquet.exists(self.spark, f"{self.path}/_applied")
 
-    def replace(self, rows: DataFrame, change: str = "full-load") -> None:
+    def partitions_of(self, rows: DataFrame) -> list[int | None]:
+        return [row[0] for row in rows.selectExpr(self.partition_sql).distinct().collect()]
+
+    def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and with them the record of which changes were applied."""
         parquet.write_table(self._partitioned(rows), self.path, [self.partition])
-        parquet.write_marker(self.spark, self._applied_marker(change))
+        self._record_first(FULL_LOAD)
 
     def upsert(self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Insert `rows`, replacing stored rows of the same key, unless a change of this name was applied before.
 
-        With `combine`, the stored and the new rows of those keys are handed to it to be folded into one row each.
-
-        Replacing partitions is not atomic, so their new contents are committed beside the table first. After a
-        stop, the next upsert finishes the copy from there and never builds on a half-replaced table.
+        With `combine`, the stored and the new rows are handed to it to be folded into one row per key. Either way,
+        the touched partitions are read once and written once, and no second copy remains.
         """
+        checked_addition(change)
         if not self.is_stored():
-            self.replace(rows, checked_name(change))
+            parquet.replace_partitions(self._partitioned(rows), self.path, [self.partition])
+            self._record_first(change)
             return
-        self._publish_pending()
+        layout = parquet.read_note(self.spark, f"{self.path}/_layout")
+        if layout != self.partition_sql:
+            raise ValueError(f"{self.path} is partitioned by {layout}, not by {self.partition_sql}")
+        self._finish_stopped_change()
         if self._is_applied(change):
             return
-        rows = self._partitioned(rows).persist()
+        rows = rows.persist()
         try:
-            self._stage(change, self._merged_partitions(rows, combine))
+            touched = self.partitions_of(rows)
+            stored = self.read(touched)
+            if combine is None:
+                self._rewrite(change, touched, join_on_keys(stored, rows, self.key, "left_anti").unionByName(rows))
+            else:
+                self._rewrite(change, touched, combine(stored.unionByName(rows)))
         finally:
             rows.unpersist()
-        self._publish_pending()
-
-    def _merged_partitions(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-        touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        stored = self._read_partitioned(self.path).where(_is_among(self.partition, touched))
-        kept = join_on_keys(stored, rows, self.key, "left_anti")
-        if combine is not None:
-            rows = self._partitioned(combine(join_on_keys(stored, rows, self.key, "left_semi").unionByName(rows)))
-        return kept.unionByName(rows)
-
-    def _stage(self, change: str, partitions: DataFrame) -> None:
-        staged = partitions.withColumn("change", F.lit(change))
-        parquet.write_table(staged, f"{self.path}/_pending", ["change", self.partition])
-
-    def _publish_pending(self) -> None:
-        pending = f"{self.path}/_pending"
-        if not parquet.is_committed(self.spark, pending):
+
+    def _rewrite(self, change: str, partitions: Sequence[int | None], rows: DataFrame) -> None:
+        """Note which files the change starts from, so that after a stop the table shows how far it came."""
+        folders = [f"{self.partition}={parquet.NULL_PARTITION if value is None else value}" for value in partitions]
+        before = sorted(self._files(folders) | self._staged())
+        parquet.write_note(self.spark, f"{self.path}/_last_change", [change, folders, before])
+        parquet.replace_partitions(self._partitioned(rows), self.path, [self.partition])
+        self._mark_applied(change)
+
+    def _finish_stopped_change(self) -> None:
+        """Complete a change that was stopped while or after its partitions were renamed into place."""
+        change, folders, before = parquet.read_note(self.spark, f"{self.path}/_last_change") or (None, [], [])
+        if change is None or self._is_applied(change):
             return
-        for change in parquet.partition_values(self.spark, pending, "change"):
-            if not self._is_applied(change):
-                staged = self._read_partitioned(f"{pending}/change={change}")
-                parquet.replace_partitions(staged, self.path, [self.partition])
-                parquet.write_marker(self.spark, self._applied_marker(change))
+        for marker in self._staged().difference(before):
+            waiting = self._scan(f"{self.path}/{marker.partition('/')[0]}")
+            parquet.replace_partitions(waiting, self.path, [self.partition])
+        files = self._files(folders)
+        replaced = {name.partition("/")[0] for name in files.difference(before)}
+        if replaced == set(folders):
+            self._mark_applied(change)
+        elif replaced or not (files | self._staged()).issuperset(before):
+            raise RuntimeError(f"the change {change!r} left {self.path} incomplete; load the table afresh")
+
+    def _files(self, folders: Collection[str]) -> set[str]:
+        names = parquet.entries(self.spark, self.path, f"{self.partition}=*", "part-*")
+        return {name for name in names if name.partition("/")[0] in folders}
+
+    def _staged(self) -> set[str]:
+        return parquet.entries(self.spark, self.path, parquet.STAGING, parquet.COMMIT_MARKER)
+
+    def _record_first(self, change: str) -> None:
+        parquet.write_note(self.spark, f"{self.path}/_layout", self.partition_sql)
+        parquet.write_marker(self.spark, f"{self.path}/{parquet.COMMIT_MARKER}")
+        self._mark_applied(change)
+
+    def _mark_applied(self, change: str) -> None:
+        parquet.write_marker(self.spark, f"{self.path}/_applied/{change}")
 
     def _is_applied(self, change: str) -> bool:
-        return parquet.exists(self.spark, self._applied_marker(change))
-
-    def _applied_marker(self, change: str) -> str:
-        return f"{self.path}/_applied/{checked_name(change)}"
+        return parquet.exists(self.spark, f"{self.path}/_applied/{change}")
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, F.expr(self.partition_sql))
 
-    def _read_partitioned(self, path: str) -> DataFrame:
+    def _scan(self, path: str) -> DataFrame:
         schema = f"{self.schema}, {self.partition} int"
         if not parquet.exists(self.spark, path):
             return parquet.literal_table(self.spark, [], schema)
@@ -178,9 +228,8 @@ class KeyedTable:
 
 
 def customer_table(spark: SparkSession, path: str, schema: str, buckets: int = DEFAULT_CUSTOMER_BUCKETS) -> KeyedTable:
-    """A table with one row per customer, in hash buckets of any number of files each.
+    """A table with one row per customer, in hash buckets of any number of files and tasks each.
 
-    An upsert rewrites the buckets that it touches. The number of buckets is part of the stored layout, so it must
-    stay the same until the table is replaced.
+    An upsert rewrites the buckets that it touches. The number of buckets can change only when the table is replaced.
     """
     return KeyedTable(spark, path, schema, ["customer_id"], "bucket", f"pmod(hash(customer_id), {buckets})")

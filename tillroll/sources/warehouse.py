@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import SALES_TYPES
 from tillroll.sources.parquet import read_committed, table_row_counts, write_table
-from tillroll.sources.tables import DeliveryTable, KeyedTable
+from tillroll.sources.tables import FULL_LOAD, DeliveryTable, KeyedTable
 
 FACT = "fact_transaction"
 DIMENSIONS = ("dim_article", "dim_customer")
@@ -35,9 +35,6 @@ MART_SCHEMAS = {
 MARTS = tuple(MART_SCHEMAS)
 TABLES = (*DIMENSIONS, FACT, *MARTS)
 
-# The name under which a full load is stored among the fact table's deliveries.
-FULL_LOAD = "full-load"
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -77,8 +74,6 @@ class Warehouse:
 
     def append_sales(self, delivery: str, sales: DataFrame) -> None:
         """Add cleaned sales to the fact table. A delivery sent again under the same name is stored once."""
-        if delivery == FULL_LOAD:
-            raise ValueError(f"{FULL_LOAD!r} is the name of the full load, which an append must not replace")
         self.fact.put(delivery, sales)
 
     def has_sales(self) -> bool:

@@ -1,7 +1,11 @@
 """Working folders on storage that every executor can reach and that outlives any of them."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,3 +42,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     file_system, location = locate(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for jobs that run on and on: the new folder is removed when the block ends."""
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    file_system, location = locate(spark, path)
+    try:
+        write_table(rows, path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system.delete(location, True)
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tillroll-")

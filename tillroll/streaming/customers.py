@@ -14,7 +14,7 @@ from tillroll.operators.cohorts import retention_of
 from tillroll.operators.rfm import score_totals
 from tillroll.operators.timeline import month_lists
 from tillroll.sources.tables import DEFAULT_CUSTOMER_BUCKETS, KeyedTable, customer_table
-from tillroll.streaming.source import start
+from tillroll.streaming.source import in_batches, start
 
 TOTALS_SCHEMA = "customer_id string, months array<int>, last_purchase date, frequency bigint, spend double"
 
@@ -36,8 +36,8 @@ class LiveCustomerTotals:
         return customer_table(self.spark, f"{self.folder}/customer_totals", TOTALS_SCHEMA, self.buckets)
 
     def start(self, sales: DataFrame, every: str | None = None) -> StreamingQuery:
-        needed = purchases(sales).select("customer_id", "t_dat", "price")
-        return start(needed, self.add_batch, f"{self.folder}/customer_totals_checkpoint", every)
+        writer = in_batches(purchases(sales).select("customer_id", "t_dat", "price"), self.add_batch)
+        return start(self.spark, writer, self.table.path, f"{self.folder}/customer_totals_checkpoint", every)
 
     def add_batch(self, name: str, batch: DataFrame) -> None:
         totals = month_lists(batch, last_purchase=F.max("t_dat"), frequency=F.count("*"), spend=total("price"))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources.tables import STREAM
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.source import start
 
 
 def start_fact_ingest(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each micro-batch as a delivery of its own, so a replayed batch is stored once.
+    """Append the sales through Spark's file sink, which stores a replayed micro-batch once.
 
     Progress is kept inside the fact table's folder, so a full build resets the rows and the progress together.
     """
-    return start(sales, warehouse.append_sales, f"{warehouse.fact.path}/_checkpoint", every)
+    fact = warehouse.fact
+    return start(warehouse.spark, fact.stream_writer(sales), fact.folder(STREAM), f"{fact.path}/_checkpoint", every)

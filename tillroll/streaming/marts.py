@@ -3,12 +3,12 @@
 A streaming aggregation cannot count distinct values, and `dropDuplicates` would send every row of a hot customer
 to one task and keep all ids in executor state for ever. So each micro-batch is aggregated as a batch instead:
 
-1. It is reduced to *sightings*, one row per mart cell and counted id, which are added to a log on shared storage.
-2. Its sightings are looked up in the earlier ones of the same months, to find the ids that a cell gains.
-3. The resulting increments are added to the stored cells.
+1. It is reduced to *sightings*, one row per mart cell and counted id, and stored, so that Spark knows their size.
+2. They are looked up in the ids already seen in the same months, to find the ids that a cell gains.
+3. The increments are added to the stored cells, and then the new ids to the seen ones, one compact set per month.
 
-Both writes are keyed by the batch, so a replay changes nothing. Months that a batch does not touch are never read,
-and the others are filtered where they lie, so the shuffles grow with the batch and not with the history.
+Both writes are keyed by the batch, so a replay changes nothing. Months that a batch does not touch are never read.
+The joins carry no hints: Spark broadcasts a small batch, and shuffles the touched months only for a large one.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,11 +21,12 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.amounts import exact_ratio, percent, total
 from tillroll.functions.dates import month_label
-from tillroll.operators.relational import join_on_keys, probably_matching, with_category
+from tillroll.operators.relational import join_on_keys, with_category
 from tillroll.operators.sales import REPEAT_ITEMS, sale_channel, sale_day, sale_month
-from tillroll.sources.tables import DeliveryTable, KeyedTable
+from tillroll.sources.tables import KeyedTable
 from tillroll.sources.warehouse import MART_SCHEMAS
-from tillroll.streaming.source import start
+from tillroll.sources.workspace import scratch_table
+from tillroll.streaming.source import in_batches, start
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,17 @@ class LiveMart:
     finish: Callable[[DataFrame], DataFrame]
 
     def start(self, sales: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(sales, self.add_batch, f"{self.folder}/{self.name}_checkpoint", every)
+        checkpoint = f"{self.folder}/{self.name}_checkpoint"
+        return start(self.spark, in_batches(sales, self.add_batch), self._table.path, checkpoint, every)
 
     def add_batch(self, name: str, sales: DataFrame) -> None:
-        self._log.put(name, self._sightings(self.prepare(sales)))
-        self._table.upsert(name, self._finished(self._increments(name)), self._combine)
+        seen = self.seen_ids
+        with scratch_table(self._sightings(self.prepare(sales)), "sightings") as current:
+            earlier = join_on_keys(seen.read(seen.partitions_of(current)), current, seen.key, "left_semi")
+            sightings = join_on_keys(current, earlier, seen.key, "left").fillna(0, subset=["earlier_items"])
+            # The mart goes first, so that on a replay its increments never meet the batch's own ids.
+            self._table.upsert(name, self._finished(self._increments(sightings)), self._combine)
+            seen.upsert(name, self._news(sightings))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("revenue", "priced_items")
@@ -76,11 +83,18 @@ class LiveMart:
         return KeyedTable(self.spark, f"{self.folder}/{self.name}", schema, self.key, "year", f"year({self.key[0]})")
 
     @property
-    def _log(self) -> DeliveryTable:
+    def seen_ids(self) -> KeyedTable:
+        """The ids of each cell, partitioned by month. They lie inside the mart's folder and share its fate."""
         mart = StructType.fromDDL(MART_SCHEMAS[self.name])
         cell = ", ".join(f"{name} {mart[name].dataType.simpleString()}" for name in self.key)
-        schema = f"{cell}, id_column string, id string, items bigint, priced_items bigint, revenue double"
-        return DeliveryTable(self.spark, f"{self.folder}/{self.name}_sightings", schema, day_column=self.key[0])
+        return KeyedTable(
+            self.spark,
+            f"{self._table.path}/_state/seen_ids",
+            f"{cell}, id_column string, id string, earlier_items bigint",
+            key=[*self.key, "id_column", "id"],
+            partition="year_month",
+            partition_sql=f"year({self.key[0]}) * 100 + month({self.key[0]})",
+        )
 
     def _sightings(self, sales: DataFrame) -> DataFrame:
         ids = [F.col(name).cast("string").alias(name) for name in dict.fromkeys(each.column for each in self.counts)]
@@ -90,21 +104,16 @@ class LiveMart:
             .agg(F.count("*").alias("items"), F.count("price").alias("priced_items"), total("price").alias("revenue"))
         )
 
-    def _increments(self, batch: str) -> DataFrame:
-        log, sighting = self._log, [*self.key, "id_column", "id"]
-        current = log.read([batch])
-        earlier = log.read([name for name in log.deliveries() if name != batch], months=log.months(batch))
-        seen_before = (
-            probably_matching(earlier, current, sighting).groupBy(*sighting).agg(F.sum("items").alias("earlier_items"))
-        )
+    def _increments(self, sightings: DataFrame) -> DataFrame:
         # A sale is sighted once per id column, so the sums take just one of them.
         once = F.col("id_column") == self.counts[0].column
-        return (
-            join_on_keys(current, seen_before, sighting, "left")
-            .fillna(0, subset=["earlier_items"])
-            .groupBy(*self.key)
-            .agg(*_sums(once), *(count.gained() for count in self.counts))
-        )
+        return sightings.groupBy(*self.key).agg(*_sums(once), *(count.gained() for count in self.counts))
+
+    def _news(self, sightings: DataFrame) -> DataFrame:
+        """The ids whose stored number of items changes. It stops counting once no distinct count can gain from it."""
+        enough = max(count.min_items for count in self.counts)
+        items = F.least(F.col("earlier_items") + F.col("items"), F.lit(enough)).alias("earlier_items")
+        return sightings.where(F.col("earlier_items") < enough).select(*self.seen_ids.key, items)
 
     def _combine(self, cells: DataFrame) -> DataFrame:
         counts = (F.sum(count.label).alias(count.label) for count in self.counts)

@@ -1,11 +1,13 @@
 """The stream of arriving sales files, and the way every streaming job here is started."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.operators.cleaning import fact_transaction
+from tillroll.sources import parquet
 
 RAW_SALES_SCHEMA = "t_dat timestamp_ntz, customer_id string, article_id bigint, price double, sales_channel_id int"
 
@@ -14,22 +16,52 @@ ANY_FILE_AGE = "36500d"
 
 
 def sales_stream(
-    spark: SparkSession, path: str, max_files_per_batch: int | None = None, schema: str = RAW_SALES_SCHEMA
+    spark: SparkSession,
+    path: str,
+    max_files_per_batch: int | None = None,
+    schema: str = RAW_SALES_SCHEMA,
+    max_bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Cleaned sales from the Parquet files that appear anywhere below a folder, or match a pattern."""
-    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    """Cleaned sales from the Parquet files that appear anywhere below a folder, or match a pattern.
+
+    Either limit works a backlog off in several batches. Without one, all waiting files form a single batch.
+    """
+    limits = {"maxFilesPerTrigger": max_files_per_batch, "maxBytesPerTrigger": max_bytes_per_batch}
+    limits = {name: value for name, value in limits.items() if value is not None}
+    if len(limits) > 1:
+        raise ValueError("a batch is limited by files or by bytes, not by both")
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True, **limits)
     return fact_transaction(reader.parquet(path))
 
 
+def in_batches(rows: DataFrame, store: Callable[[str, DataFrame], None]) -> DataStreamWriter:
+    """Hand each micro-batch to `store`, with a name that stays the same when Spark replays it after a stop."""
+    return rows.writeStream.foreachBatch(lambda batch, number: store(f"stream-{number:010d}", batch))
+
+
 def start(
-    rows: DataFrame, store: Callable[[str, DataFrame], None], checkpoint: str, every: str | None
+    spark: SparkSession, writer: DataStreamWriter, table: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each micro-batch to `store`, with a name that stays the same when Spark replays it after a stop.
+    """Run a job that writes to the folder `table`, or raise `ValueError` if `checkpoint` is not that table's own.
 
     `every` is a polling interval such as "10 minutes". Without it, the job works off the waiting files and ends.
     """
-    writer = rows.writeStream.foreachBatch(lambda batch, number: store(f"stream-{number:010d}", batch))
+    _pair(spark, table, checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _pair(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Give a new table and its checkpoint one id, and insist on it from then on.
+
+    Batch numbers mean something only within one checkpoint. Under another, new batches would pass for stored ones,
+    and a table without its earlier batches would never get them again.
+    """
+    notes = [f"{folder}/_stream_id" for folder in (checkpoint, table)]
+    of_checkpoint, of_table = (parquet.read_note(spark, note) for note in notes)
+    if of_table is None and not parquet.exists(spark, f"{checkpoint}/offsets"):
+        stream_id = uuid.uuid4().hex
+        for note in notes:
+            parquet.write_note(spark, note, stream_id)
+    elif of_table is None or of_table != of_checkpoint:
+        raise ValueError(f"{checkpoint} is not the checkpoint that {table} was written with; restore or renew both")
