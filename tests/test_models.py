@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import samples
@@ -16,7 +17,7 @@ from tillroll.queries import predictions, segments
 from tillroll.queries.calendar import BACKTEST_CUTOFF, FORECAST_MONTHS
 from tillroll.queries.predictions import GROUP_ITEMS_SQL, GROUP_PURCHASES_SQL, OUTCOMES_SQL
 from tillroll.session import run_concurrently
-from tillroll.sources.exports import Exports
+from tillroll.sources.exports import SALES, Exports
 from tillroll.sources.parquet import literal_table
 
 
@@ -93,30 +94,35 @@ def test_the_forecast_beats_a_twelfth_of_last_year(spark, on_all_exports):
 
 
 @pytest.mark.parametrize(
-    "predict",
+    "predict, last_known_day",
     [
-        lambda sales, _: customer_outlook.churn_prediction(sales, BACKTEST_CUTOFF).drop("churned"),
-        lambda sales, _: customer_outlook.spend_prediction(sales, BACKTEST_CUTOFF).drop("actual_spend"),
-        lambda sales, articles: next_category.next_category_prediction(sales, articles, BACKTEST_CUTOFF),
-        lambda sales, articles: demand.category_demand_forecast(sales, articles, FORECAST_MONTHS).drop("actual_items"),
+        (lambda sales, _: customer_outlook.churn_prediction(sales, BACKTEST_CUTOFF), BACKTEST_CUTOFF),
+        (lambda sales, _: customer_outlook.spend_prediction(sales, BACKTEST_CUTOFF), BACKTEST_CUTOFF),
+        (lambda *tables: next_category.next_category_prediction(*tables, BACKTEST_CUTOFF), BACKTEST_CUTOFF),
+        (lambda *tables: demand.category_demand_forecast(*tables, FORECAST_MONTHS), date(2020, 5, 31)),
     ],
     ids=["churn", "spend", "next category", "demand"],
 )
-def test_later_sales_do_not_inform_a_prediction(spark, awkward_folder, predict):
+def test_later_sales_do_not_inform_a_prediction(spark, awkward_folder, predict, last_known_day):
+    def predicted(sales: DataFrame) -> list[tuple]:
+        return rows_of(predict(sales, exports.articles).drop("churned", "actual_spend", "actual_items"))
+
     exports = Exports(spark, awkward_folder)
-    inputs = [exports.sales, exports.sales.where(F.col("t_dat") <= BACKTEST_CUTOFF)]
-    with_future, without = run_concurrently(spark, lambda sales: rows_of(predict(sales, exports.articles)), inputs)
+    inputs = [exports.sales, exports.sales.where(F.col("t_dat") <= last_known_day)]
+    with_future, without = run_concurrently(spark, predicted, inputs)
     assert with_future
     assert_same_rows(with_future, without, tolerance=1e-6)
 
 
-@pytest.mark.parametrize("exact_customers", [clusters.EXACT_CUSTOMERS, 0], ids=["exact", "on a grid"])
-def test_clusters_are_settled_and_tighter_than_the_segments(spark, large_folder, monkeypatch, exact_customers):
-    monkeypatch.setattr(clusters, "EXACT_CUSTOMERS", exact_customers)
-    customers = predictions.rfm_clusters(spark, large_folder).toArrow().to_pandas()
-    priced = run_sql(segments.RFM_SQL, large_folder).to_pandas().dropna()
+@pytest.mark.parametrize("copies", [1, 3], ids=["24,000 buyers", "72,000 buyers"])
+def test_clusters_are_settled_and_tighter_than_the_segments(spark, large_folder, tmp_path, copies):
+    raw = Exports(spark, large_folder).raw(SALES).withColumn("copy", F.explode(F.lit(list(range(copies)))))
+    varied = {"customer_id": F.concat("customer_id", "copy"), "price": F.col("price") * (1 + F.col("copy") / 7)}
+    raw.withColumns(varied).drop("copy").write.parquet(Exports(spark, str(tmp_path)).path(SALES))
+    customers = predictions.rfm_clusters(spark, str(tmp_path)).toArrow().to_pandas()
+    priced = run_sql(segments.RFM_SQL, str(tmp_path)).to_pandas().dropna()
     customers = customers.merge(priced, validate="one_to_one")
-    assert len(customers) == len(priced)
+    assert len(customers) == len(priced) > 20_000 * copies
     assert list(customers.groupby("cluster").monetary.mean().sort_values().index) == [1, 2, 3, 4]
 
     axes = [customers.recency_days, np.log(customers.frequency), np.log(customers.monetary.clip(lower=0) + 0.01)]
@@ -139,6 +145,13 @@ def test_there_are_as_many_clusters_as_distinct_customers_allow(spark, kinds):
     assert_same_rows(clustered, [(*row, int(row[-1])) for row in rows])
 
 
+def test_a_fit_that_has_not_settled_is_an_error(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_STEPS", 2)
+    monkeypatch.setattr(clusters, "MAX_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        predictions.rfm_clusters(spark, sample_folder)
+
+
 def test_a_planted_slump_is_measured_and_a_data_gap_is_not_taken_for_one(spark):
     shock, rows = Period(date(2020, 3, 1), 2), []
     for month in (add_months(date(2018, 1, 1), offset) for offset in range(30)):

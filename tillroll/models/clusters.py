@@ -1,7 +1,7 @@
 """Customer clusters found by k-means, as an alternative to the fixed quartile segments.
 
-K-means passes over its input dozens of times. Here it is given the customers summarised as weighted points, whose
-number stops growing with the customer base, and the customers themselves are read only a few times.
+K-means passes over its input dozens of times. Customers with equal measures are given to it as one weighted point,
+which is the same fit as on all of them, and the customers themselves are read only a few times.
 """
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,14 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.rfm import MEASURES
 from tillroll.session import run_concurrently
 from tillroll.sources.workspace import materialize
 
-# Beyond this many customers, those in one cell of a fine grid are fitted as a single point at their mean.
-EXACT_CUSTOMERS = 50_000
-CELLS_PER_STANDARD_DEVIATION = 20
-
-# The fit is settled when no centre moves farther than this many standard deviations in a step.
+# The fit is settled when no centre moves farther than this many standard deviations in a step. A start that has not
+# settled after the last step is discarded.
 TOLERANCE = 2e-3
 MAX_STEPS = 300
 
@@ -33,35 +31,35 @@ def rfm_clusters(base: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame
     """
     customers = materialize(base.where(F.col("monetary").isNotNull()), "customer-measures")
     axes = [F.col("recency_days"), F.log("frequency"), F.log(F.greatest("monetary", F.lit(0.0)) + 0.01)]
-    size, *moments = customers.agg(F.count("*"), *(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    moments = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     point = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)]
 
-    points = _weighted_points(customers, point, exact=size <= EXACT_CUSTOMERS)
+    points = _weighted_points(customers, point)
     clusters = min(clusters, points.count())
     if clusters < 2:
         return customers.withColumn("cluster", F.lit(1))
     for attempt in range(MAX_ATTEMPTS):
         model = _best_fit(points, clusters, seed + attempt * STARTS)
+        if model is None:
+            continue
         assigned = model.transform(customers.withColumn("features", array_to_vector(F.array(*point))))
         by_spend = sorted(assigned.groupBy("prediction").agg(F.avg("monetary")).collect(), key=lambda row: row[::-1])
         if len(by_spend) == clusters:
             number = F.array_position(F.lit([row.prediction for row in by_spend]), F.col("prediction"))
             return assigned.select(*customers.columns, number.cast("int").alias("cluster"))
-    raise RuntimeError(f"k-means left a cluster empty in each of {MAX_ATTEMPTS} attempts")
+    raise RuntimeError(f"k-means did not settle, or left a cluster empty, in each of {MAX_ATTEMPTS} attempts")
 
 
-def _weighted_points(customers: DataFrame, point: list[Column], exact: bool) -> DataFrame:
-    cell = F.array(*(axis if exact else F.floor(axis * CELLS_PER_STANDARD_DEVIATION) for axis in point))
-    points = customers.groupBy(cell.alias("cell")).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
-    )
+def _weighted_points(customers: DataFrame, point: list[Column]) -> DataFrame:
     # In a fixed order, the same seed gives the same clusters however the customers were partitioned.
-    return materialize(points.orderBy("cell").drop("cell"), "cluster-points")
+    distinct = customers.groupBy(*MEASURES).agg(F.count("*").alias("weight")).orderBy(*MEASURES)
+    return materialize(distinct.select(array_to_vector(F.array(*point)).alias("features"), "weight"), "cluster-points")
 
 
-def _best_fit(points: DataFrame, clusters: int, first_seed: int) -> KMeansModel:
+def _best_fit(points: DataFrame, clusters: int, first_seed: int) -> KMeansModel | None:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, weightCol="weight", tol=TOLERANCE, maxIter=MAX_STEPS, seed=seed).fit(points)
 
     fits = run_concurrently(points.sparkSession, fit, range(first_seed, first_seed + STARTS))
-    return min(fits, key=lambda model: model.summary.trainingCost)
+    settled = [model for model in fits if model.summary.numIter < MAX_STEPS]
+    return min(settled, key=lambda model: model.summary.trainingCost, default=None)
