@@ -32,16 +32,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Realistic exports with 70,000 sales."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
     """Realistic exports with 700,000 sales, enough to measure the accuracy of models and sketches."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -51,6 +51,11 @@ def test_verify_fails_only_if_a_checked_chart_does(spark, run, shop_warehouse, t
     assert run("verify", shop_warehouse.folder, definitions, "--names", "top_categories")[0] == 0
     status, printed = run("verify", shop_warehouse.folder, definitions)
     assert status == 1 and "15of16" in printed
+    assert run("export", shop_warehouse.folder, definitions, tmp_path / "export") == (1, printed)
+
+
+def test_sql_runs_on_the_datasets_by_name(run, shop_warehouse):
+    assert "|ann|" in run("sql", shop_warehouse.folder, "SELECT customer_id FROM rfm WHERE segment = 'high_value'")[1]
 
 
 def test_streams_catch_up_and_end(spark, run, shop, shop_warehouse, tmp_path):

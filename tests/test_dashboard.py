@@ -2,6 +2,7 @@ import json
 import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,8 +10,9 @@ from tests.support import rows_of
 from tillroll.operators.metrics import Filter, Metric, MetricQuery
 from tillroll.plans import dashboard
 from tillroll.plans.charts import Chart
+from tillroll.plans.datasets import open_datasets, register_datasets
+from tillroll.plans.saved_charts import publish_saved_charts, read_saved_charts
 from tillroll.plans.standard_charts import STANDARD_CHARTS
-from tillroll.sources.datasets import unique_prefix
 from tillroll.sources.parquet import literal_table, scan_parquet
 
 # The made-up chart definitions below include deliberately broken ones.
@@ -37,6 +39,10 @@ CHECKS = {
     "grain": (saved_chart(groupby="date", granularity_sqla="date", time_grain_sqla="P1M"), 8),
     "range": (saved_chart(groupby="date", granularity_sqla="date", time_range="2020-01-01 : 2020-03-01"), 2),
     "having": (saved_chart(groupby="channel", **where("nothing", "HAVING", operator=">")), 2),
+    "huge comparator": (saved_chart(groupby="channel", **where("items", operator="<", comparator=10**19)), 2),
+    "infinite limit": (saved_chart(groupby="date", row_limit=float("inf")), 8),
+    "unknown member": (saved_chart(derived=True), 1),
+    "object for a number": (saved_chart(**where("channel", comparator={"a": 1})), ""),
     "cut short": (("table", "daily_sales", '{"metric": {'), "unreadable"),
     "not an object": (("table", "daily_sales", "[]"), "unreadable"),
     "no parameters": (("table", "daily_sales", None), "no metric"),
@@ -50,8 +56,7 @@ CHECKS = {
 
 @pytest.fixture(scope="module")
 def datasets(shop_warehouse):
-    with dashboard.register_datasets(shop_warehouse, unique_prefix()) as registered:
-        yield registered
+    return register_datasets(shop_warehouse)
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +81,7 @@ def test_each_chart_is_checked_on_its_own(verification, name):
 
 def test_one_failure_fails_the_whole_check(verification):
     assert not verification.ok
-    assert verification.summary() == "FAIL: 10 of 18 charts passed"
+    assert verification.summary() == "FAIL: 13 of 22 charts passed"
 
 
 def test_charts_can_be_chosen_but_must_exist(datasets, definitions):
@@ -90,7 +95,42 @@ def test_a_mart_without_its_time_axis_cannot_be_registered(shop_warehouse, tmp_p
     damaged = replace(shop_warehouse, folder=str(shutil.copytree(shop_warehouse.folder, tmp_path / "warehouse")))
     damaged.replace("monthly_metrics", shop_warehouse.read("monthly_metrics").drop("month_date"))
     with pytest.raises(ValueError, match="month_date"):
-        dashboard.register_datasets(damaged, unique_prefix())
+        register_datasets(damaged)
+
+
+def test_a_damaged_or_missing_mart_fails_only_its_own_charts(spark, shop_warehouse, tmp_path):
+    folder = shutil.copytree(shop_warehouse.folder, tmp_path / "warehouse", ignore=shutil.ignore_patterns("rfm"))
+    # The damage is made up for the test. It lies in a file that is opened only when a chart runs.
+    (folder / "monthly_metrics" / "part-99999.parquet").write_text("not a Parquet file")
+    gmv, spend = ({**GMV, "column": {"column_name": column}} for column in ("gmv", "spend"))
+    sources = [("monthly_metrics", gmv), ("rfm", gmv), ("age_group_spend", spend), ("daily_sales", gmv)]
+    rows = [(n, name, *saved_chart(dataset=name, metric=metric)) for n, (name, metric) in enumerate(sources)]
+    definitions = literal_table(spark, rows, dashboard.DEFINITIONS_SCHEMA)
+    damaged = replace(shop_warehouse, folder=str(folder))
+    for report in (
+        dashboard.verify_dashboard(open_datasets(damaged), definitions),
+        publish_saved_charts(damaged, definitions, f"{tmp_path}/export"),
+    ):
+        assert [check.status for check in report.checks] == ["FAIL", "FAIL", "FAIL", "OK"]
+    assert rows_of(read_saved_charts(spark, f"{tmp_path}/export")) == [(3, "[]", 1, "takings", 149.01)]
+
+
+def test_every_working_chart_is_exported_in_place_of_the_last_export(spark, shop_warehouse, definitions, tmp_path):
+    def exported(table: str) -> set[int]:
+        return {int(folder.name.partition("=")[2]) for folder in Path(tmp_path, table).glob("chart_id=*")}
+
+    ids = {name: number for number, name in enumerate(CHECKS)}
+    publish_saved_charts(shop_warehouse, definitions, str(tmp_path))
+    working = {ids[name] for name, (_, expected) in CHECKS.items() if isinstance(expected, int)}
+    assert exported("rows") == exported("definitions") == working
+    assert scan_parquet(spark, f"{tmp_path}/rows/chart_id={ids['grouped without rows']}").isEmpty()
+    assert scan_parquet(spark, f"{tmp_path}/report").where("detail IS NOT NULL").count() == len(CHECKS) - len(working)
+
+    publish_saved_charts(shop_warehouse, definitions.where("slice_name = 'grain'"), str(tmp_path))
+    assert rows_of(read_saved_charts(spark, str(tmp_path))) == [
+        (ids["grain"], f'["{month}"]', 1, "takings", takings)
+        for month, takings in (("2019-12-01", 46.0), ("2020-01-01", 32.01), ("2020-03-01", 71.0))
+    ]
 
 
 def test_definitions_survive_being_stored():

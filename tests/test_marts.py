@@ -109,13 +109,22 @@ def test_migration_needs_its_days_in_order(shop):
 
 def test_channel_migration_follows_spend_from_one_channel_to_the_other(shop):
     assert rows_of(sales.channel_migration(shop.sales, Period(DECEMBER, 2))) == [
-        ("none", "online", 1, 15.0, 0.0),
-        ("none", "store", 1, 0.0, 4.0),
-        ("online", "none", 1, -1.0, 0.0),
-        ("online+store", "store", 1, -20.0, -25.0),
-        ("store", "none", 1, 0.0, -1.0),
-        ("store", "online+store", 1, 7.0, 3.0),
-        ("store", "store", 1, 0.0, 10.99),
+        ("none", "online", 1, 15.0, 0.0, 0.0),
+        ("none", "store", 1, 0.0, 4.0, 0.0),
+        ("online", "none", 1, -1.0, 0.0, 0.0),
+        ("online+store", "store", 1, -20.0, -25.0, 0.0),
+        ("store", "none", 1, 0.0, -1.0, 0.0),
+        ("store", "online+store", 1, 7.0, 3.0, 0.0),
+        ("store", "store", 1, 0.0, 10.99, 0.0),
+    ]
+
+
+def test_channel_migration_keeps_the_buyers_of_unknown_channels(spark):
+    rows = [("2019-12-05", "ann", 1, 2.0, 9), ("2020-02-05", "ann", 1, 3.0, 1), ("2020-02-05", "ann", 1, 7.0, None)]
+    sold = samples.sales_of(spark, [*rows, ("2020-02-05", "bob", 1, 1.0, None)])
+    assert rows_of(sales.channel_migration(sold, Period(DECEMBER, 2))) == [
+        ("none", "other", 1, 0.0, 0.0, 1.0),
+        ("other", "online+other", 1, 3.0, 0.0, 5.0),
     ]
 
 

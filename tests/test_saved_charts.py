@@ -3,11 +3,16 @@
 import json
 import operator
 import re
+from collections import defaultdict
+from contextlib import suppress
 from datetime import date
+from fractions import Fraction
+
+import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tillroll.queries import audiences, categories, retention, sales, segments, storage
-from tillroll.queries.dashboard import verify_dashboard
+from tillroll.queries.publishing import publish_saved_charts, verify_dashboard
 from tillroll.sources.exports import CHART_DEFINITIONS
 
 DATASETS = {
@@ -37,8 +42,8 @@ TESTS_OF_VALUES = {
 }
 
 
-def shown_rows(chart: dict, datasets: dict[str, list[dict]]) -> int:
-    """Raises `KeyError` or `ValueError` for a chart that cannot be run."""
+def selection(chart: dict, datasets: dict[str, list[dict]]) -> tuple[dict, list[str], list[dict]]:
+    """A chart's parameters, group columns and rows. Raises `KeyError` or `ValueError` if it cannot be run."""
     params, rows = json.loads(chart["params"] or "{}"), datasets[chart["datasource_name"]]
     keys = params.get("groupby") or []
     keys = [keys] if isinstance(keys, str) else keys
@@ -58,16 +63,65 @@ def shown_rows(chart: dict, datasets: dict[str, list[dict]]) -> int:
     for column, name, operand in tests:
         passes = TESTS_OF_VALUES[name]
         rows = [row for row in rows if (name == "IS NULL" if row[column] is None else passes(row[column], operand))]
+    return params, keys, rows
+
+
+def shown_rows(chart: dict, datasets: dict[str, list[dict]]) -> int:
+    params, keys, rows = selection(chart, datasets)
     groups = len({tuple(row[key] for key in keys) for row in rows}) if keys else 1
     return min(groups, params.get("row_limit") or 1000)
 
 
+def aggregate(metric: dict, rows: list[dict]) -> Fraction | int | None:
+    values = [value for row in rows if (value := row[metric["column"]["column_name"]]) is not None]
+    if metric["aggregate"] == "COUNT_DISTINCT":
+        return len(set(values))
+    if not values:
+        return None
+    return sum(Fraction(str(value)) for value in values) / (len(values) if metric["aggregate"] == "AVG" else 1)
+
+
+def exported_rows(chart: dict, datasets: dict[str, list[dict]]) -> list[tuple]:
+    params, keys, rows = selection(chart, datasets)
+    if params.get("time_grain_sqla") == "P1M" and (axis := params.get("granularity_sqla")):
+        keys, rows = [axis, *keys], [row | {axis: row[axis] and f"{row[axis][:8]}01"} for row in rows]
+    groups = defaultdict(list, {} if keys else {(): []})
+    for row in rows:
+        groups[tuple(row[key] for key in dict.fromkeys(keys))].append(row)
+    metrics = params.get("metrics") or [params["metric"]]
+    values = {group: [aggregate(metric, own) for metric in metrics] for group, own in groups.items()}
+
+    def rank(group: tuple) -> list:
+        return [(part is None, part) for part in (values[group][0] and -values[group][0], *group)]
+
+    def as_json(group: tuple) -> str:
+        return json.dumps([part if part is None else str(part) for part in group], ensure_ascii=False, separators=",:")
+
+    return [
+        (chart["chart_id"], as_json(group), number, metric["label"], value if value is None else float(value))
+        for group in sorted(groups, key=rank)[: params.get("row_limit") or None]
+        for number, (metric, value) in enumerate(zip(metrics, values[group]), 1)
+    ]
+
+
 def with_dates_as_text(rows: list[dict]) -> list[dict]:
     return [{name: str(value) if isinstance(value, date) else value for name, value in row.items()} for row in rows]
 
 
-def test_every_saved_chart_has_the_status_and_rows_found_by_hand(spark, sample_folder):
-    datasets = {name: with_dates_as_text(run_sql(sql, sample_folder).to_pylist()) for name, sql in DATASETS.items()}
+@pytest.fixture(scope="module")
+def datasets(sample_folder) -> dict[str, list[dict]]:
+    return {name: with_dates_as_text(run_sql(sql, sample_folder).to_pylist()) for name, sql in DATASETS.items()}
+
+
+def test_the_export_has_the_values_found_by_hand(spark, sample_folder, datasets):
+    expected = []
+    for chart in run_sql(f"FROM {CHART_DEFINITIONS}", sample_folder).to_pylist():
+        with suppress(KeyError, ValueError):
+            expected += exported_rows(chart, datasets)
+    assert_same_rows(publish_saved_charts(spark, sample_folder), expected)
+
+
+def test_every_saved_chart_has_the_status_and_rows_found_by_hand(spark, sample_folder, datasets):
     expected = []
     for chart in run_sql(f"FROM {CHART_DEFINITIONS}", sample_folder).to_pylist():
         try:

@@ -46,6 +46,9 @@ def without_broadcasts(spark):
         ("segment_migration", "t_dat customer_id price"),
         ("win_back_tiers", "t_dat customer_id price"),
         ("category_cross_purchase", "customer_id article_id"),
+        ("customer_profiles", "t_dat customer_id price"),
+        ("article_lifecycle", "t_dat article_id price"),
+        ("design_hit_rates", "article_id"),
     ],
 )
 def test_sales_are_scanned_once_and_only_for_the_columns_needed(spark, awkward_folder, name, columns):
@@ -64,14 +67,20 @@ def test_a_customers_sales_are_aggregated_before_they_meet_in_one_task(without_b
     assert of_sales and all(re.search(r"HashAggregate\(keys=\[customer_id", plan) for plan in of_sales)
 
 
+def test_profiles_shuffle_each_side_once_and_leave_the_task_count_to_spark(without_broadcasts, awkward_folder):
+    shuffles = operators_of(without_broadcasts, "customer_profiles", awkward_folder, "ShuffleExchangeExec")
+    assert len([each for each in shuffles if "customer_id" in each.outputPartitioning().toString()]) == 2
+    assert {each.shuffleOrigin().toString() for each in shuffles} == {"ENSURE_REQUIREMENTS"}
+
+
 def test_a_best_seller_is_split_when_the_catalogue_is_too_large_to_broadcast(without_broadcasts, awkward_folder):
     mart = categories.category_monthly(without_broadcasts, awkward_folder)
     assert_matches_sql(mart, categories.CATEGORY_MONTHLY_SQL, awkward_folder)
     assert "skew=true" in final_plan(mart)
 
 
-def test_categories_without_a_number_are_still_counted_exactly(spark, awkward_folder, monkeypatch):
-    monkeypatch.setattr("tillroll.operators.categories.NUMBERED_CATEGORIES", 3)
+def test_categories_in_many_runs_are_counted_exactly(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.categories.CATEGORIES_PER_RUN", 3)
     mart = categories.category_monthly(spark, awkward_folder)
     assert_matches_sql(mart, categories.CATEGORY_MONTHLY_SQL, awkward_folder)
 
@@ -82,7 +91,8 @@ def test_micro_batches_run_adaptively_so_their_joins_can_split_too(spark, shop,
     def note_setting(_, batch) -> None:
         settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
-    source.start(source.sales_stream(spark, shop.path(SALES)), note_setting, str(tmp_path), None).awaitTermination()
+    writer = source.in_batches(source.sales_stream(spark, shop.path(SALES)), note_setting)
+    source.start(spark, writer, f"{tmp_path}/table", f"{tmp_path}/checkpoint", None).awaitTermination()
     assert settings == ["true"]
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.dates import Period
 from tillroll.operators.cleaning import fact_transaction
-from tillroll.plans import build, dashboard, deliveries, inspection, report
+from tillroll.plans import build, dashboard, deliveries, inspection, report, saved_charts
+from tillroll.plans.datasets import open_datasets, register_datasets, save_dataset
 from tillroll.queries.calendar import FIRST_YEAR, SLUMP_HALF_YEAR
 from tillroll.queries.catalog import all_queries
 from tillroll.session import tune
 from tillroll.sources import exports, parquet
-from tillroll.sources.datasets import unique_prefix
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import marts
 from tillroll.streaming.customers import LiveCustomerTotals
@@ -92,19 +92,28 @@ def _report(options: argparse.Namespace) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     """Store the standard chart definitions and export each chart's rows."""
-    with dashboard.register_datasets(_warehouse(options), unique_prefix()) as datasets:
-        _show(dashboard.publish_dashboard(datasets, options.output))
+    _show(dashboard.publish_dashboard(register_datasets(_warehouse(options)), options.output))
+
+
+def _export(options: argparse.Namespace) -> int:
+    """Export the rows of every working chart that analysts have saved."""
+    definitions = parquet.scan_parquet(_session(), options.definitions)
+    return _show_checks(saved_charts.publish_saved_charts(_warehouse(options), definitions, options.output))
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run SQL over the warehouse's datasets by name, and optionally keep it as a further dataset."""
+    warehouse = _warehouse(options)
+    if options.save_as:
+        _show(save_dataset(warehouse, options.save_as, options.sql))
+    else:
+        _show(open_datasets(warehouse).sql(options.sql))
 
 
 def _verify(options: argparse.Namespace) -> int:
     """Run saved chart definitions on the warehouse and report which of them work."""
-    warehouse = _warehouse(options)
-    definitions = parquet.scan_parquet(warehouse.spark, options.definitions)
-    with dashboard.register_datasets(warehouse, unique_prefix()) as datasets:
-        verification = dashboard.verify_dashboard(datasets, definitions, options.names, options.ids)
-    verification.table(warehouse.spark).show(len(verification.checks), truncate=False)
-    print(verification.summary())
-    return 0 if verification.ok else 1
+    datasets, definitions = open_datasets(_warehouse(options)), parquet.scan_parquet(_session(), options.definitions)
+    return _show_checks(dashboard.verify_dashboard(datasets, definitions, options.names, options.ids))
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -153,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         "landing": "folder in which sales files arrive",
         "output": "folder to write to",
         "name": "name of the query",
+        "sql": "a query such as 'SELECT * FROM rfm'",
     }
 
     def add(name: str, run: Command, *operands: str) -> argparse.ArgumentParser:
@@ -187,6 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--slump-months", type=int, default=SLUMP_HALF_YEAR.months)
 
     add("publish", _publish, "warehouse", "output")
+    add("export", _export, "warehouse", "definitions", "output")
+
+    command = add("sql", _sql, "warehouse", "sql")
+    command.add_argument("--save-as", metavar="NAME", help="keep the query as a dataset; an existing name is kept")
 
     command = add("verify", _verify, "warehouse", "definitions")
     command.add_argument("--names", nargs="+", default=(), help="check only the charts with these titles")
@@ -197,7 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--articles", metavar="PATH", help="the catalogue, for category_monthly")
     for command in (ingest, follow):
         command.add_argument("--every", help='polling interval such as "1 hour" (default: catch up, then end)')
-        command.add_argument("--max-files", type=int, metavar="N", help="most files in one batch")
+        limit = command.add_mutually_exclusive_group()
+        limit.add_argument("--max-files", type=int, metavar="N", help="most files in one batch")
+        limit.add_argument("--max-bytes", type=int, metavar="N", help="most bytes in one batch")
 
     command = add("query", _query, "name", "raw")
     command.add_argument("--output", help="new Parquet folder for the whole result (default: print its first rows)")
@@ -219,8 +235,14 @@ def _delivered_sales(options: argparse.Namespace) -> DataFrame:
 
 
 def _arriving_sales(options: argparse.Namespace) -> DataFrame:
-    return sales_stream(_session(), options.landing, options.max_files)
+    return sales_stream(_session(), options.landing, options.max_files, max_bytes_per_batch=options.max_bytes)
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _show_checks(verification: dashboard.Verification) -> int:
+    verification.table(_session()).show(len(verification.checks), truncate=False)
+    print(verification.summary())
+    return 0 if verification.ok else 1

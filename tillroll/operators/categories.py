@@ -13,8 +13,8 @@ from tillroll.operators.bitsets import WORD, count_ids, pack, unpack
 from tillroll.operators.relational import categories_of, join_on_keys, with_category, with_count
 from tillroll.operators.sales import sale_channel, sale_month
 
-# How many of the largest categories have a bit of their own when customers are counted; they fill eight words.
-NUMBERED_CATEGORIES = 8 * WORD - 1
+# A customer's categories are shuffled as bits, in runs of this many.
+CATEGORIES_PER_RUN = 8 * WORD
 
 # The cube's dimensions, each with the bit that `rollup_level` has set where the dimension is summed over.
 CUBE_DIMENSIONS = {"month_date": 4, "channel": 2, "product_group": 1}
@@ -33,13 +33,15 @@ def article_monthly(sales: DataFrame, *more_keys: Column) -> DataFrame:
 def category_monthly(sales: DataFrame, articles: DataFrame) -> DataFrame:
     """Revenue, items and distinct customers per month, product group and department.
 
-    A customer is shuffled once per month with a bit for each numbered category, and once more for each rarer one.
+    All categories are numbered, and a customer is shuffled once per month and run of numbers, with a bit for each.
     """
-    codes = _category_codes(articles)
-    coded_articles = categories_of(articles).withColumns(codes).select("article_id", *codes)
-    coded_sales = sales.select("customer_id", "article_id", sale_month()).join(coded_articles, "article_id")
-    buyers = count_ids(coded_sales, "customer_id", ["month_date", "rare_category"], "number", NUMBERED_CATEGORIES + 1)
-    return with_count(category_revenue(sales, articles).withColumns(codes), buyers, "customers").drop(*codes)
+    category = ["product_group", "department"]
+    number = F.row_number().over(Window.orderBy(*category)) - 1
+    numbers = categories_of(articles).select(*category).distinct().withColumn("number", number)
+    coded_sales = join_on_keys(with_category(sales, articles), numbers, category).select("*", sale_month())
+    buyers = count_ids(coded_sales, "customer_id", ["month_date"], "number", CATEGORIES_PER_RUN)
+    cells = join_on_keys(category_revenue(sales, articles), numbers, category)
+    return with_count(cells, buyers, "customers").drop("number")
 
 
 def category_revenue(sales: DataFrame, articles: DataFrame) -> DataFrame:
@@ -180,15 +182,6 @@ def sales_cube(sales: DataFrame, articles: DataFrame) -> DataFrame:
     return with_count(cells, _cube_buyers(with_category(sales, articles)), "customers").drop("month")
 
 
-def _category_codes(articles: DataFrame) -> dict[str, Column]:
-    """A category's `number` from 1 if it is among the largest, and otherwise 0 and its names as `rare_category`."""
-    names = F.to_json(F.struct("product_group", "department"))
-    sizes = categories_of(articles).groupBy(names.alias("names")).count()
-    largest = sizes.orderBy(F.desc("count"), "names").limit(NUMBERED_CATEGORIES)
-    number = F.array_position(largest.agg(F.sort_array(F.collect_list("names"))).scalar(), names).cast("int")
-    return {"number": number, "rare_category": F.when(number == 0, names)}
-
-
 def _cube_buyers(listed_sales: DataFrame) -> DataFrame:
     """`cube` with a distinct count would shuffle each customer's cells once per subtotal.
 

@@ -5,7 +5,7 @@ Column names are matched exactly. Anything unknown raises `QueryError` before Sp
 
 import operator
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import total
+from tillroll.functions.amounts import exact_ratio, total
 
 
 class QueryError(ValueError):
@@ -67,8 +67,9 @@ class Metric:
     def expression(self, rows: DataFrame) -> Column:
         aggregate = known("aggregate", self.aggregate, AGGREGATES)
         column = named_column(rows, self.column)
-        is_amount = aggregate is F.sum and dict(rows.dtypes)[self.column] == "double"
-        return total(column) if is_amount else aggregate(column)
+        if aggregate is F.count_distinct or dict(rows.dtypes)[self.column] != "double":
+            return aggregate(column)
+        return total(column) if aggregate is F.sum else exact_ratio(total(column), F.count(column))
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,10 @@ class MetricQuery:
         needs_axis = self.grain and self.time_column not in self.group_by
         return list(dict.fromkeys([self.time_column, *self.group_by] if needs_axis else self.group_by))
 
+    def without_grain(self) -> "MetricQuery":
+        """The query by its `group_by` alone. The time column stays only if there is a range to apply."""
+        return replace(self, grain=None, time_column=self.time_column if self.time_range else None)
+
 
 def named_column(rows: DataFrame, name: str) -> Column:
     """The column of exactly this name. Dots and backticks in it are ordinary characters."""

@@ -1,24 +1,44 @@
 """Everything known about each customer in one row, for loading into a campaign tool."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.operators.activity import purchase_gaps
+from tillroll.functions.amounts import total
+from tillroll.functions.dates import month_label
 from tillroll.operators.audiences import customer_labels
-from tillroll.operators.cohorts import first_purchase
-from tillroll.operators.rfm import MEASURES, rfm
+from tillroll.operators.cleaning import item_count, purchases
+from tillroll.operators.rfm import MEASURES, score_customers
 
 
 def customer_profiles(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Every registered customer's labels, cohort, value and buying rhythm; null where they bought too little.
 
-    It reads `sales` for each of the three analyses, so give it visits that are stored by customer.
+    All of it follows from one aggregate per buyer, whose set of shopping days the calendar bounds.
     """
-    parts = (
-        first_purchase(sales),
-        rfm(sales, as_of).select("customer_id", *MEASURES, "segment"),
-        purchase_gaps(sales, as_of).select("customer_id", "median_gap", "overdue"),
+    days = F.sort_array(F.collect_set("t_dat"))
+    buyers = (
+        purchases(sales)
+        .groupBy("customer_id")
+        .agg(
+            days.alias("days"),
+            F.datediff(F.lit(as_of), F.array_max(days)).alias("recency_days"),
+            item_count(sales).alias("frequency"),
+            F.round(total("price"), 2).alias("monetary"),
+        )
     )
-    return reduce(lambda known, part: known.join(part, "customer_id", "left"), parts, customer_labels(customers))
+    gaps = "sort_array(transform(slice(days, 2, size(days)), (day, place) -> datediff(day, days[place])))"
+    facts = (
+        score_customers(buyers)
+        .withColumn("gaps", F.expr(gaps))
+        .select(
+            "customer_id",
+            month_label(F.array_min("days")).alias("cohort_ym"),
+            *MEASURES,
+            "segment",
+            F.expr("(get(gaps, (size(gaps) - 1) div 2) + get(gaps, size(gaps) div 2)) / 2").alias("median_gap"),
+            (F.col("recency_days") > F.array_max("gaps")).alias("overdue"),
+        )
+    )
+    return customer_labels(customers).join(facts, "customer_id", "left")

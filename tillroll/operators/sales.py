@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import exact_ratio, percent, percent_change, rounded_total, total
 from tillroll.functions.dates import Period, month_start
-from tillroll.functions.labels import CHANNEL_LABELS
+from tillroll.functions.labels import CHANNEL_LABELS, channel_label
 from tillroll.operators.bitsets import count_ids
 from tillroll.operators.cleaning import item_count, purchases
 from tillroll.operators.relational import with_count
@@ -18,6 +18,8 @@ from tillroll.operators.timeline import count_days
 # Items in one month and channel that make a customer a repeat customer.
 REPEAT_ITEMS = 2
 
+OTHER_CHANNEL = "other"
+
 
 def sale_day() -> Column:
     return F.col("t_dat").alias("date")
@@ -144,11 +146,12 @@ def channel_migration(sales: DataFrame, base: Period) -> DataFrame:
     """Customers by the channels that they used in `base` and in the period after it, with their change in spend.
 
     It tells whether a channel's lost revenue moved to the other channel or left the business. Channel use is
-    `online`, `store`, `online+store` or `none`; sales in any other channel are left out.
+    `none`, or those of `online`, `store` and `other` that apply, joined by `+`. Unknown and null channels are `other`.
     """
     current = base.following()
     in_period = {"base": base.contains("t_dat"), "current": current.contains("t_dat")}
-    in_channel = {label: F.col("sales_channel_id") == code for code, label in CHANNEL_LABELS.items()}
+    channel = F.coalesce(channel_label("sales_channel_id"), F.lit(OTHER_CHANNEL))
+    in_channel = {label: channel == label for label in (*CHANNEL_LABELS.values(), OTHER_CHANNEL)}
     change = F.when(in_period["current"], F.col("price")).otherwise(-F.col("price"))
 
     def channels_used(period: str) -> Column:
@@ -157,7 +160,7 @@ def channel_migration(sales: DataFrame, base: Period) -> DataFrame:
 
     return (
         purchases(sales)
-        .where(Period(base.start, 2 * base.months).contains("t_dat") & F.col("sales_channel_id").isin(*CHANNEL_LABELS))
+        .where(Period(base.start, 2 * base.months).contains("t_dat"))
         .groupBy("customer_id")
         .agg(
             *map(channels_used, in_period),

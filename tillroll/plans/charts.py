@@ -25,6 +25,12 @@ from tillroll.operators.metrics import (
 HEATMAPS = ("heatmap_v2", "echarts_heatmap")
 NO_TIME_RANGE = "No filter"
 
+# The parameter that holds derived columns. Its name is ours alone, since dashboard tools add members of their own.
+DERIVED = "tillroll_derived"
+
+# The most rows that Spark can be asked for.
+_LARGEST_LIMIT = 2**31 - 1
+
 DERIVATIONS: dict[str, Callable[..., Column]] = {
     "share_of_total": share_of_total,
     "ratio": F.try_divide,
@@ -76,7 +82,7 @@ class Chart:
                 "time_grain_sqla": query.grain,
                 "time_range": " : ".join(bounds) or NO_TIME_RANGE,
                 "row_limit": query.limit,
-                "derived": [asdict(column) for column in self.derived],
+                DERIVED: [asdict(column) for column in self.derived],
             },
             ensure_ascii=False,
             default=str,
@@ -86,9 +92,9 @@ class Chart:
     def from_params(cls, name: str | None, viz_type: str | None, dataset: str | None, params: str | None) -> "Chart":
         """Read a saved chart, or raise `QueryError`. Free SQL and HAVING filters are not run."""
         try:
-            members = json.loads(params or "{}")
+            members = json.loads(params or "{}", parse_int=_read_integer)
             derived = tuple(
-                Derived(each["label"], each["function"], tuple(each["inputs"])) for each in members.get("derived") or ()
+                Derived(each["label"], each["function"], tuple(each["inputs"])) for each in members.get(DERIVED) or ()
             )
             return cls(name, viz_type, dataset, _read_query(viz_type, members), derived)
         except QueryError:
@@ -110,24 +116,27 @@ def _filter_params(each: Filter) -> dict[str, Any]:
 def _read_query(viz_type: str | None, members: dict[str, Any]) -> MetricQuery:
     given = {name: value for name, value in members.items() if value}
     axes = [given[axis] for axis in ("x_axis", "y_axis") if axis in given and viz_type in HEATMAPS]
-    group_by = axes or as_list(given.get("groupby", ()))
     time_column = given.get("granularity_sqla")
     return MetricQuery(
         metrics=[_read_metric(each) for each in as_list(given.get("metrics", given.get("metric", ())))],
-        group_by=group_by,
+        group_by=axes or as_list(given.get("groupby", ())),
         filters=[
             Filter(each.get("subject"), each.get("operator", "=="), each.get("comparator"))
             for each in given.get("adhoc_filters", ())
             if (each.get("expressionType"), each.get("clause")) == ("SIMPLE", "WHERE")
         ],
         time_column=time_column,
-        # A saved grain coarsens the time column where the chart groups by it, and never adds a group.
-        grain=given.get("time_grain_sqla") if time_column in group_by else None,
+        grain=given.get("time_grain_sqla") if time_column else None,
         time_range=_read_time_range(given.get("time_range", NO_TIME_RANGE)),
-        limit=int(given["row_limit"]) if "row_limit" in given else None,
+        limit=int(min(max(float(given.get("row_limit", 0)), 0), _LARGEST_LIMIT)) or None,
     )
 
 
+def _read_integer(digits: str) -> int | float:
+    """Spark has no literal for an integer beyond 64 bits, but can compare with it as a double."""
+    return int(digits) if abs(float(digits)) < 2**63 else float(digits)
+
+
 def _read_metric(members: dict[str, Any]) -> Metric:
     column, aggregate = (members.get("column") or {}).get("column_name"), members.get("aggregate")
     return Metric(column, aggregate, str(members.get("label") or f"{aggregate}({column})"))

@@ -1,27 +1,23 @@
 """Publish the data behind the dashboard, and check that saved charts still work on the warehouse."""
 
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import total
-from tillroll.operators.audiences import AGE_GROUP_SPEND_DATASET, MEMBER_NEWS_VALUE_DATASET
-from tillroll.operators.metrics import QueryError, as_temporal, metric_query, named_column
+from tillroll.operators.metrics import MetricQuery, metric_query, named_column
 from tillroll.operators.relational import union_all
 from tillroll.plans.charts import Chart
+from tillroll.plans.datasets import SQL_DATASETS
 from tillroll.plans.standard_charts import STANDARD_CHARTS
 from tillroll.session import run_concurrently
 from tillroll.sources import parquet
 from tillroll.sources.datasets import Datasets
 from tillroll.sources.tables import checked_name
-from tillroll.sources.warehouse import DIMENSIONS, MARTS, Warehouse
-
-TIME_AXES = {"monthly_metrics": "month_date", "category_monthly": "month_date"}
-SQL_DATASETS = {"age_group_spend": AGE_GROUP_SPEND_DATASET, "member_news_value": MEMBER_NEWS_VALUE_DATASET}
 
 DEFINITIONS_SCHEMA = "chart_id bigint, slice_name string, viz_type string, datasource_name string, params string"
 CHECKS_SCHEMA = "chart_id bigint, slice_name string, status string, row_count bigint, detail string"
@@ -30,21 +26,6 @@ CHECKS_SCHEMA = "chart_id bigint, slice_name string, status string, row_count bi
 DEFAULT_ROW_LIMIT = 1000
 
 
-def register_datasets(warehouse: Warehouse, prefix: str = "") -> Datasets:
-    """Make the marts, the dimensions and the SQL datasets queryable by name. Charts never see the fact table."""
-    datasets = Datasets(warehouse.spark, prefix)
-    for name in (*MARTS, *DIMENSIONS):
-        if name in TIME_AXES:
-            # Read with the schema of its files: the declared one would hide an absent time axis behind nulls.
-            stored = parquet.read_committed(warehouse.spark, warehouse.path(name))
-            datasets.register(name, as_temporal(stored, TIME_AXES[name]))
-        else:
-            datasets.register(name, warehouse.read(name))
-    for name, sql in SQL_DATASETS.items():
-        datasets.define(name, sql)
-    return datasets
-
-
 def publish_dashboard(datasets: Datasets, folder: str, charts: Iterable[Chart] = STANDARD_CHARTS.values()) -> DataFrame:
     """Store chart definitions in `<folder>/chart_definitions`, and each chart's rows in `<folder>/charts/<name>`.
 
@@ -54,7 +35,7 @@ def publish_dashboard(datasets: Datasets, folder: str, charts: Iterable[Chart] =
     spark = datasets.spark
 
     def export(chart: Chart) -> DataFrame:
-        rows, path = chart.rows(datasets[chart.dataset]), f"{folder}/charts/{chart.name}"
+        rows, path = chart.rows(opened[chart.dataset]), f"{folder}/charts/{chart.name}"
         parquet.write_table(rows, path)
         lead = named_column(rows, chart.query.metrics[0].label).cast("double")
         exported = spark.read.schema(rows.schema).parquet(path)
@@ -63,6 +44,8 @@ def publish_dashboard(datasets: Datasets, folder: str, charts: Iterable[Chart] =
         )
 
     stored = store_definitions(spark, f"{folder}/chart_definitions", charts)
+    used = list({chart.dataset for chart in stored})
+    opened = dict(zip(used, run_concurrently(spark, datasets.__getitem__, used)))
     return union_all(run_concurrently(spark, export, stored))
 
 
@@ -122,25 +105,51 @@ def verify_dashboard(
     if names or ids:
         saved = [row for row in saved if row.slice_name in names or row.chart_id in ids]
 
-    def check(row: Row) -> ChartCheck:
-        try:
-            return ChartCheck(row.chart_id, row.slice_name, "OK", _shown_rows(datasets, _saved_chart(row)), None)
-        except (QueryError, PySparkException) as error:
-            return ChartCheck(row.chart_id, row.slice_name, "FAIL", None, str(error).partition("\n")[0])
+    def shown_rows(_: int, chart: Chart, dataset: DataFrame) -> int:
+        return min(count_groups(dataset, chart.query.without_grain()), chart.query.limit or DEFAULT_ROW_LIMIT)
 
-    return Verification(run_concurrently(datasets.spark, check, saved))
+    return run_charts(datasets, saved, shown_rows)
 
 
-def _saved_chart(row: Row) -> Chart:
-    return Chart.from_params(row.slice_name, row.viz_type, row.datasource_name, row.params)
+def run_charts(datasets: Datasets, saved: Sequence[Row], run: Callable[[int, Chart, DataFrame], int]) -> Verification:
+    """Call `run` with the id, definition and dataset of each saved chart, and report the row counts it returns.
+
+    Whatever goes wrong with a chart or its dataset, down to a damaged file, fails that chart alone.
+    """
 
+    def open_dataset(name: str | None) -> DataFrame | Exception:
+        try:
+            # The SQL datasets have a few rows each but join all buyers, so several charts share one computation.
+            return datasets[name].persist() if name in SQL_DATASETS and readers[name] > 1 else datasets[name]
+        except Exception as error:
+            return error
 
-def _shown_rows(datasets: Datasets, chart: Chart) -> int:
-    """Run a chart's query and count its groups, as they are before any time grain is applied for display."""
-    query = chart.query
-    # The count does not depend on which groups a limit would keep, so nothing is sorted.
-    unsorted = replace(query, limit=None, grain=None, time_column=query.time_column if query.time_range else None)
-    groups = metric_query(datasets[chart.dataset], unsorted)
+    def check(row: Row) -> ChartCheck:
+        try:
+            chart, dataset = _saved_chart(row), opened[row.datasource_name]
+            if isinstance(dataset, Exception):
+                raise dataset
+            return ChartCheck(row.chart_id, row.slice_name, "OK", run(row.chart_id, chart, dataset), None)
+        except Exception as error:
+            reason = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+            return ChartCheck(row.chart_id, row.slice_name, "FAIL", None, reason or type(error).__name__)
+
+    readers = Counter(row.datasource_name for row in saved)
+    opened = dict(zip(readers, run_concurrently(datasets.spark, open_dataset, readers)))
+    try:
+        return Verification(run_concurrently(datasets.spark, check, saved))
+    finally:
+        for dataset in opened.values():
+            if isinstance(dataset, DataFrame) and dataset.is_cached:
+                dataset.unpersist()
+
+
+def count_groups(dataset: DataFrame, query: MetricQuery) -> int:
+    """Run a query without its limit, so that nothing is sorted, and count its groups."""
+    groups = metric_query(dataset, replace(query, limit=None))
     # Using every column keeps the optimiser from skipping the metrics, and with them their errors.
-    counted = groups.agg(F.count("*").alias("groups"), F.max(F.hash("*"))).first()
-    return min(counted.groups, query.limit or DEFAULT_ROW_LIMIT)
+    return groups.agg(F.count("*"), F.max(F.hash("*"))).first()[0]
+
+
+def _saved_chart(row: Row) -> Chart:
+    return Chart.from_params(row.slice_name, row.viz_type, row.datasource_name, row.params)

@@ -3,33 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audiences, profiles
-from tillroll.operators.sales import customer_visits
-from tillroll.plans.dashboard import SQL_DATASETS
+from tillroll.plans.datasets import SQL_DATASETS
 from tillroll.queries.calendar import CLOSING_DAY
 from tillroll.queries.retention import PURCHASE_GAPS_SQL
 from tillroll.queries.segments import rfm_base
 from tillroll.queries.warehouse_sql import WITH_WAREHOUSE, quotient_sql
-from tillroll.sources.bucketed import save_by_customer
-from tillroll.sources.datasets import Datasets, unique_prefix
+from tillroll.sources.datasets import Datasets, view_prefix
 from tillroll.sources.exports import Exports
-from tillroll.sources.workspace import new_folder
 
 _SPEND_SHARE_SQL = quotient_sql("100 * g.spend", "sum(g.spend) OVER ()") + "::DOUBLE"
 
 
 def _sql_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    with Datasets(spark, unique_prefix()) as datasets:
-        datasets.register("rfm", rfm_base(spark, folder))
-        datasets.register("dim_customer", Exports(spark, folder).customers)
-        return datasets.define(name, SQL_DATASETS[name])
-
-
-def _by_customer(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows in a bucketed table of their own. It stays readable without its entry in the catalogue."""
-    spark, name = rows.sparkSession, unique_prefix() + purpose
-    stored = save_by_customer(rows, name, new_folder(spark, purpose))
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+    """The dataset stays in the session as the view `view_prefix(spark, folder) + name`, and is reused from there."""
+    datasets = Datasets(spark, view_prefix(spark, folder))
+    datasets.register("rfm", rfm_base(spark, folder))
+    datasets.register("dim_customer", Exports(spark, folder).customers)
+    return datasets.define(name, SQL_DATASETS[name])
 
 
 def customer_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,10 +31,9 @@ CUSTOMER_LABELS_SQL = f"{WITH_WAREHOUSE} SELECT customer_id, age_group, customer
 
 
 def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Store visits and customers in the same buckets, and give each customer's labels, value and buying rhythm."""
+    """Each registered customer's labels, cohort, value and buying rhythm."""
     exports = Exports(spark, folder)
-    visits = _by_customer(customer_visits(exports.sales), "visits")
-    return profiles.customer_profiles(visits, _by_customer(exports.customers, "customers"), CLOSING_DAY)
+    return profiles.customer_profiles(exports.sales, exports.customers, CLOSING_DAY)
 
 
 CUSTOMER_PROFILES_SQL = f"""{WITH_WAREHOUSE}

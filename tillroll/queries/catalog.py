@@ -11,6 +11,7 @@ from tillroll.queries import (
     categories,
     dashboard,
     predictions,
+    publishing,
     reports,
     retention,
     sales,
@@ -19,7 +20,19 @@ from tillroll.queries import (
     streams,
 )
 
-MODULES = (storage, sales, segments, retention, audiences, categories, dashboard, reports, streams, predictions)
+MODULES = (
+    storage,
+    sales,
+    segments,
+    retention,
+    audiences,
+    categories,
+    dashboard,
+    publishing,
+    reports,
+    streams,
+    predictions,
+)
 
 
 class Query(NamedTuple):

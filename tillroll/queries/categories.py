@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import categories, sketches
+from tillroll.operators import articles, categories, sketches
 from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
 from tillroll.sources.exports import Exports
 
@@ -92,6 +92,52 @@ FROM listed_sales WHERE t_dat IS NOT NULL GROUP BY month_date, product_group, ar
 QUALIFY place <= 5"""
 
 
+def article_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article's selling life and its strongest 90 days, to tell one-season hits from steady sellers."""
+    exports = Exports(spark, folder)
+    return articles.article_lifecycle(exports.sales, exports.articles)
+
+
+ARTICLE_LIFECYCLE_SQL = f"""{WITH_WAREHOUSE}, dated AS (
+  SELECT *, count(*) OVER (PARTITION BY article_id) AS sold,
+         count(*) OVER (PARTITION BY article_id ORDER BY t_dat) AS so_far,
+         count(*) OVER (
+           PARTITION BY article_id ORDER BY t_dat RANGE BETWEEN CURRENT ROW AND INTERVAL 89 DAYS FOLLOWING
+         ) AS in_span
+  FROM sales WHERE t_dat IS NOT NULL
+)
+SELECT article_id, product_group_name AS product_group, count(t_dat) AS items, sum(price)::DOUBLE AS gmv,
+       min(t_dat) AS first_sale, max(t_dat) AS last_sale, count(DISTINCT t_dat)::INT AS selling_days,
+       (min(t_dat) FILTER (2 * so_far >= sold) - first_sale)::INT AS days_to_half,
+       first(t_dat ORDER BY in_span DESC, t_dat) AS peak_start, 100 * max(in_span) / max(sold) AS peak_share
+FROM raw_articles LEFT JOIN dated USING (article_id) GROUP BY article_id, product_group_name"""
+
+
+def design_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which garment types, patterns, colours and fabrics make a product group's best sellers most often."""
+    exports = Exports(spark, folder)
+    return articles.design_hit_rates(exports.sales, exports.articles)
+
+
+DESIGN_HIT_RATES_SQL = f"""
+WITH counted AS (
+  SELECT *, (SELECT count(*) FROM raw_transactions t WHERE t.article_id = a.article_id) AS sold FROM raw_articles a
+), judged AS (
+  SELECT *, sold > 0 AND 10 * (rank() OVER (PARTITION BY product_group_name ORDER BY sold DESC) - 1)
+                         < count(*) OVER (PARTITION BY product_group_name) AS is_hit
+  FROM counted
+), designs AS (
+  SELECT product_group_name AS product_group, sold, is_hit,
+         avg(100 * is_hit::INT) OVER (PARTITION BY product_group_name) AS group_rate,
+         unnest({list(articles.DESIGN_ATTRIBUTES)}) AS attribute,
+         unnest([{", ".join(articles.DESIGN_ATTRIBUTES)}]) AS attribute_value
+  FROM judged
+)
+SELECT product_group, attribute, attribute_value, count(*) AS articles, sum(sold)::BIGINT AS items,
+       count(*) FILTER (is_hit) AS hits, 100 * hits / articles AS hit_rate, hit_rate / nullif(group_rate, 0) AS lift
+FROM designs GROUP BY product_group, attribute, attribute_value, group_rate"""
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, items and exact distinct buyers at every subtotal of month, channel and product group."""
     exports = Exports(spark, folder)

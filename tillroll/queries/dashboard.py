@@ -1,6 +1,5 @@
-"""The dashboard: each chart's rows straight from the raw exports, ad hoc metric queries, publishing and checking."""
+"""The dashboard: each chart's rows straight from the raw exports, and ad hoc metric queries."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +8,13 @@ from tillroll.operators import metrics
 from tillroll.operators.categories import category_revenue
 from tillroll.operators.metrics import Filter, Metric, MetricQuery
 from tillroll.operators.sales import monthly_revenue
-from tillroll.plans import dashboard
 from tillroll.plans.standard_charts import KPI_CARDS, STANDARD_CHARTS
 from tillroll.queries.audiences import MEMBER_NEWS_VALUE_SQL, age_group_spend, member_news_value
 from tillroll.queries.retention import cohort_retention
 from tillroll.queries.sales import monthly_metrics
 from tillroll.queries.segments import rfm
-from tillroll.queries.storage import built_warehouse
 from tillroll.queries.warehouse_sql import WITH_WAREHOUSE
-from tillroll.sources.datasets import unique_prefix
-from tillroll.sources.exports import CHART_DEFINITIONS, Exports
-from tillroll.sources.workspace import new_folder
-
-log = logging.getLogger(__name__)
+from tillroll.sources.exports import Exports
 
 _GMV = Metric("price", "SUM", "gmv")
 _CUSTOMERS = Metric("customer_id", "COUNT_DISTINCT", "customers")
@@ -218,39 +211,3 @@ METRIC_TIME_SERIES_SQL = f"""{WITH_WAREHOUSE}
 SELECT month_date, index_group_name, sum(price)::DOUBLE AS gmv, count(DISTINCT article_id) AS articles,
        count(DISTINCT customer_id) AS customers
 FROM listed_sales GROUP BY ALL"""
-
-
-def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, export the fifteen standard charts, and summarise each export."""
-    with dashboard.register_datasets(built_warehouse(spark, folder), unique_prefix()) as datasets:
-        return dashboard.publish_dashboard(datasets, new_folder(spark, "dashboard"))
-
-
-PUBLISH_DASHBOARD_SQL = " UNION ALL ".join(
-    f"SELECT '{chart}' AS chart, count(*) AS row_count, sum({lead})::DOUBLE AS total FROM ({rows})"
-    for chart, lead, rows in [
-        ("kpi_total_gmv", "total_gmv", KPI_CARDS_SQL),
-        ("kpi_total_items", "total_items", KPI_CARDS_SQL),
-        ("kpi_active_customers", "active_customers", KPI_CARDS_SQL),
-        ("kpi_avg_repurchase_rate", "avg_repurchase_rate", KPI_CARDS_SQL),
-        ("monthly_gmv_trend", "gmv", MONTHLY_GMV_TREND_SQL),
-        ("monthly_items_customers", "items", MONTHLY_ITEMS_CUSTOMERS_SQL),
-        ("channel_sales", "gmv", CHANNEL_SALES_SQL),
-        ("segment_customers", "customers", SEGMENT_CUSTOMERS_SQL),
-        ("segment_spend", "spend", SEGMENT_SPEND_SQL),
-        ("age_group_sales", "spend", AGE_GROUP_SALES_SQL),
-        ("retention_heatmap", "retention_rate", RETENTION_HEATMAP_SQL),
-        ("top_categories", "gmv", TOP_CATEGORIES_SQL),
-        ("category_month_detail", "gmv", CATEGORY_MONTH_DETAIL_SQL),
-        ("rfm_summary", "customers", RFM_SUMMARY_SQL),
-        ("member_news_value", "customers", MEMBER_NEWS_VALUE_SQL),
-    ]
-)
-
-
-def verify_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, run every chart that analysts have saved, and report which of them work."""
-    with dashboard.register_datasets(built_warehouse(spark, folder), unique_prefix()) as datasets:
-        verification = dashboard.verify_dashboard(datasets, Exports(spark, folder).raw(CHART_DEFINITIONS))
-    log.log(logging.INFO if verification.ok else logging.WARNING, verification.summary())
-    return verification.table(spark)

@@ -111,12 +111,12 @@ SELECT channel, (sum(gmv) FILTER (month_date < '2019-09-01'))::DOUBLE AS base_gm
 FROM monthly WHERE month_date BETWEEN '2018-09-01' AND '2020-08-01' GROUP BY channel"""
 
 
-def channel_change_factors(spark: SparkSession, folder: str) -> DataFrame:
+def channel_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's change between the two trading years, split into buyers, visits, basket size and price."""
     return sales.channel_change_factors(Exports(spark, folder).sales, FIRST_YEAR)
 
 
-CHANNEL_CHANGE_FACTORS_SQL = f"""{WITH_WAREHOUSE}, periods AS (
+CHANNEL_CHANGE_DRIVERS_SQL = f"""{WITH_WAREHOUSE}, periods AS (
   SELECT channel, t_dat >= '2019-09-01' AS is_current, count(DISTINCT customer_id) AS people,
          count(DISTINCT (customer_id, t_dat)) AS visits, count(*) AS items, sum(price)::DOUBLE AS gmv
   FROM purchases WHERE t_dat BETWEEN '2018-09-01' AND '2020-08-31' GROUP BY ALL
@@ -138,18 +138,19 @@ def channel_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CHANNEL_MIGRATION_SQL = f"""{WITH_WAREHOUSE}, compared AS (
-  SELECT customer_id, t_dat >= '2019-09-01' AS is_current, if(channel = 1, 'online', 'store') AS name,
-         if(is_current, price, -price) AS change
-  FROM purchases WHERE t_dat BETWEEN '2018-09-01' AND '2020-08-31' AND channel IN (1, 2)
+  SELECT customer_id, t_dat >= '2019-09-01' AS is_current, if(channel IN (1, 2), channel, 3) AS code,
+         ['online', 'store', 'other'][code] AS name, if(is_current, price, -price) AS change
+  FROM purchases WHERE t_dat BETWEEN '2018-09-01' AND '2020-08-31'
 ), habits AS (
   SELECT customer_id,
-         coalesce(string_agg(DISTINCT name, '+' ORDER BY name) FILTER (NOT is_current), 'none') AS base_channels,
-         coalesce(string_agg(DISTINCT name, '+' ORDER BY name) FILTER (is_current), 'none') AS current_channels
-  FROM compared GROUP BY ALL
+         coalesce(string_agg(name, '+' ORDER BY code) FILTER (NOT is_current), 'none') AS base_channels,
+         coalesce(string_agg(name, '+' ORDER BY code) FILTER (is_current), 'none') AS current_channels
+  FROM (SELECT DISTINCT * EXCLUDE (change) FROM compared) GROUP BY ALL
 )
 SELECT base_channels, current_channels, count(DISTINCT customer_id) AS customers,
        coalesce(sum(change) FILTER (name = 'online'), 0)::DOUBLE AS online_gmv_change,
-       coalesce(sum(change) FILTER (name = 'store'), 0)::DOUBLE AS store_gmv_change
+       coalesce(sum(change) FILTER (name = 'store'), 0)::DOUBLE AS store_gmv_change,
+       coalesce(sum(change) FILTER (name = 'other'), 0)::DOUBLE AS other_gmv_change
 FROM compared JOIN habits USING (customer_id) GROUP BY ALL"""
 
 

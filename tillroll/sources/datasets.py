@@ -1,62 +1,100 @@
-"""Tables and SQL queries made available by name, as temporary views of the session."""
+"""Tables and SQL queries made available by name, as temporary views that last as long as the session."""
 
-import uuid
+import re
+from collections.abc import Mapping
+from threading import RLock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.metrics import QueryError
+from tillroll.sources.parquet import folder_digest
 
+# Jobs run side by side, and only one of them may find a name free.
+_NAMING = RLock()
 
-def unique_prefix() -> str:
-    """A view prefix that nothing else in the session uses."""
-    return f"tillroll_{uuid.uuid4().hex}_"
+_FILE_PATH = re.compile(r"parquet\.(`[^`]*`)+")
+
+
+def view_prefix(spark: SparkSession, folder: str) -> str:
+    """What the views of a folder's datasets begin with. It is the same in every session, and differs by folder."""
+    return f"tillroll_{folder_digest(spark, folder)}_"
+
+
+def checked_dataset_name(name: str) -> str:
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+        raise QueryError(f"{name!r} must start with a letter and hold only lower-case letters, digits and '_'")
+    return name
 
 
 class Datasets:
-    """A set of named datasets. A name that the session already has is kept as it is, never redefined.
+    """A set of named datasets, each the view `<prefix><name>`. A name that exists is reused, never redefined.
 
-    Views are called `<prefix><name>`, so several warehouses can be open in one session. Used in a `with`
-    statement, the set drops the views that it created; DataFrames obtained from it stay valid.
+    SQL given to the set calls a dataset by its name alone. `declared` has the SQL of datasets whose views are made
+    on first use, so that a broken one fails only the queries that need it. Spark resolves a SQL view anew each
+    time, so it always shows the current files.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str = "") -> None:
+    def __init__(self, spark: SparkSession, prefix: str, declared: Mapping[str, str] | None = None) -> None:
         self.spark = spark
-        self._prefix = prefix
-        self._views: dict[str, str] = {}
-        self._created: list[str] = []
+        self.prefix = prefix
+        self._declared = dict(declared or {})
+
+    def names(self) -> list[str]:
+        views = [row.viewName.lower() for row in self.spark.sql("SHOW VIEWS").collect() if row.isTemporary]
+        own = {view[len(self.prefix) :] for view in views if view.startswith(self.prefix.lower())}
+        return sorted(own.union(self._declared))
 
     def register(self, name: str, table: DataFrame) -> None:
-        if not self._adopt(name):
-            self._create(name, table)
+        with _NAMING:
+            if self._has_view(name):
+                # Such a view remembers its files, which may have been replaced since.
+                self.spark.catalog.refreshTable(self.prefix + name)
+            else:
+                table.createTempView(self.prefix + name)
 
     def define(self, name: str, sql: str) -> DataFrame:
-        """Name a SQL query, which mentions other datasets of this set as `{name}`, and return the dataset."""
-        if not self._adopt(name):
-            self._create(name, self.spark.sql(sql.format_map(self._views)))
+        """Name a query over this set, unless the name is taken, and return the dataset of that name."""
+        self._create(name, self._declared.get(name, sql))
         return self[name]
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a query over this set. An unknown dataset or column raises `QueryError`."""
+        return self._run(self._scoped(query))
+
+    def create_views(self) -> None:
+        """Make the views of all declared datasets now."""
+        for name, sql in self._declared.items():
+            self._create(name, sql)
+
     def __getitem__(self, name: str | None) -> DataFrame:
-        if name not in self._views:
+        if name in self._declared:
+            self._create(name, self._declared[name])
+        elif name not in self.names():
             raise QueryError(f"unknown dataset {name!r}")
-        return self.spark.table(self._views[name])
-
-    def __enter__(self) -> "Datasets":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        while self._created:
-            self.spark.catalog.dropTempView(self._views.pop(self._created.pop()))
-
-    def _adopt(self, name: str) -> bool:
-        view = self._prefix + name
-        if not self.spark.catalog.tableExists(view):
-            return False
-        # A view remembers its files, which a rebuild may have replaced since.
-        self.spark.catalog.refreshTable(view)
-        self._views[name] = view
-        return True
-
-    def _create(self, name: str, table: DataFrame) -> None:
-        table.createTempView(self._prefix + name)
-        self._views[name] = self._prefix + name
-        self._created.append(name)
+        return self._run(f"TABLE {self.prefix}{name}")
+
+    def _create(self, name: str, sql: str, creating: frozenset[str] = frozenset()) -> None:
+        with _NAMING:
+            if not self._has_view(name):
+                self._run(f"CREATE TEMPORARY VIEW {self.prefix}{name} AS {self._scoped(sql, creating | {name})}")
+
+    def _scoped(self, query: str, creating: frozenset[str] = frozenset()) -> str:
+        """Bind the dataset names that occur in a query, bare or as `{name}`, to this set's views."""
+        words = set(re.findall(r"\w+", _FILE_PATH.sub("", query.lower())))
+        used = [name for name in self.names() if name in words - creating]
+        for name in used:
+            query = query.replace(f"{{{name}}}", name)
+            if name in self._declared:
+                self._create(name, self._declared[name], creating)
+        bindings = ", ".join(f"{name} AS (TABLE {self.prefix}{name})" for name in used)
+        return f"{'WITH ' * bool(used)}{bindings} (\n{query.rstrip().removesuffix(';')}\n)"
+
+    def _has_view(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.prefix + checked_dataset_name(name))
+
+    def _run(self, statement: str) -> DataFrame:
+        try:
+            return self.spark.sql(statement)
+        except AnalysisException as error:
+            raise QueryError(str(error).strip().partition("\n")[0]) from error
