@@ -46,6 +46,18 @@ def test_churn_probabilities_beat_recency_and_the_base_rate(spark, on_all_export
     assert ((probability - churned) ** 2).mean() < 0.75 * churned.var(ddof=0)
 
 
+@pytest.mark.parametrize("hot_day", [date(2019, 11, 29), date(2020, 5, 15)])
+def test_churn_stays_calibrated_when_one_day_and_one_customer_hold_a_third_each(spark, large_folder, hot_day):
+    hot = {"t_dat": hot_day, "customer_id": "walk-in"}
+    skewed = Exports(spark, large_folder).sales.withColumns(
+        {name: F.when(F.rand(seed) < 1 / 3, hot[name]).otherwise(F.col(name)) for seed, name in zip((0, 99), hot)}
+    )
+    customers = customer_outlook.churn_prediction(skewed, BACKTEST_CUTOFF).toArrow().to_pandas()
+    probability, churned = customers.churn_probability, customers.churned
+    assert area_under_roc(probability, churned) > area_under_roc(customers.recency_days, churned)
+    assert ((probability - churned) ** 2).mean() < 0.75 * churned.var(ddof=0)
+
+
 def test_predicted_spend_beats_repeating_the_previous_spend(spark, on_all_exports):
     def checked(folder: str) -> pd.DataFrame:
         result = predictions.customer_spend_prediction(spark, folder).toArrow()

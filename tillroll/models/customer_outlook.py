@@ -8,6 +8,7 @@ cutoff reach only the outcome columns, which are there for backtesting.
 import math
 from collections.abc import Sequence
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,9 +20,12 @@ from tillroll.sources.workspace import materialize
 
 HORIZON_DAYS = 90
 
-# How many horizons before the cutoff serve as examples. More than one keeps a single odd season from dominating.
+# By default, this many earlier horizons serve as examples. More than one keeps a single odd season from dominating.
 TRAINING_HORIZONS = 2
 
+# A day with this many times the items of the median day is no ordinary trade, but a backlog booked at once or the like.
+EXCEPTIONAL_DAY_FACTOR = 20
+
 # Days after which a purchase counts half, in the short and in the long view of a customer's activity.
 HALF_LIVES = (60, 240)
 
@@ -29,8 +33,20 @@ HALF_LIVES = (60, 240)
 RIDGE_PENALTY = 1e-5
 
 
-def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
-    """Per `cutoff` and customer known by then: their record so far, and `next_visits` and `next_spend` after it."""
+def exceptional_days(sales: DataFrame, cutoff: date) -> list[date]:
+    """The days through `cutoff` with over `EXCEPTIONAL_DAY_FACTOR` times the usual items. The calendar bounds them."""
+    items = dict(sales.where(F.col("t_dat") <= cutoff).groupBy("t_dat").count().collect())
+    usual = median(items.values()) if items else 0
+    return sorted(day for day, sold in items.items() if sold > EXCEPTIONAL_DAY_FACTOR * usual)
+
+
+def customer_snapshots(
+    sales: DataFrame, cutoffs: Sequence[date], horizon_days: int, ignored_days: Sequence[date] = ()
+) -> DataFrame:
+    """Per `cutoff` and customer known by then: their record so far, and `next_visits` and `next_spend` after it.
+
+    Purchases on `ignored_days` count only for `last_seen_days`.
+    """
     visits = (
         purchases(sales)
         .where(F.col("t_dat") <= max(cutoffs) + timedelta(horizon_days))
@@ -41,7 +57,8 @@ def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days:
         .repartition("customer_id")
     )
     days_ago, spend = F.col("days_ago"), F.col("spend")
-    is_past, is_next = days_ago >= 0, days_ago.between(-horizon_days, -1)
+    counts = ~F.col("t_dat").isin(list(ignored_days))
+    is_past, is_next = counts & (days_ago >= 0), counts & days_ago.between(-horizon_days, -1)
 
     def amount(condition: Column, value: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
@@ -55,7 +72,8 @@ def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days:
         .groupBy("customer_id", "cutoff")
         .agg(
             F.min(F.when(is_past, days_ago)).alias("recency_days"),
-            F.max(days_ago).alias("tenure_days"),
+            F.min(F.when(days_ago >= 0, days_ago)).alias("last_seen_days"),
+            F.max(F.when(is_past, days_ago)).alias("tenure_days"),
             F.count_if(is_past).alias("visits"),
             amount(is_past, spend).alias("spend"),
             amount(days_ago.between(0, horizon_days - 1), spend).alias("previous_spend"),
@@ -64,16 +82,23 @@ def customer_snapshots(sales: DataFrame, cutoffs: Sequence[date], horizon_days:
             F.count_if(is_next).alias("next_visits"),
             amount(is_next, spend).alias("next_spend"),
         )
-        .where(F.col("visits") > 0)
+        .where(F.isnotnull("last_seen_days"))
     )
 
 
-def churn_prediction(sales: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def churn_prediction(
+    sales: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, training_horizons: int = TRAINING_HORIZONS
+) -> DataFrame:
     """Each customer's probability of buying nothing in the horizon after `cutoff`, by logistic regression.
 
+    The latest horizon of the history is held out to calibrate what was learned from the `training_horizons` before
+    it. Purchases on `exceptional_days` say nothing about a customer's rhythm, so those who have no others get the
+    churn rate of customers with a single visit at most.
+
     `churned` is the outcome, which means something only if `sales` reach to the end of the horizon.
     """
-    examples, present = _examples_and_present(sales, cutoff, horizon_days)
+    ignored_days = exceptional_days(sales, cutoff)
+    examples, present = _examples_and_present(sales, cutoff, horizon_days, training_horizons + 1, ignored_days)
     churned = F.col("next_visits") == 0
     features = [
         F.log1p("recency_days"),
@@ -84,21 +109,31 @@ def churn_prediction(sales: DataFrame, cutoff: date, horizon_days: int = HORIZON
         _still_around(),
         *(F.log(F.col(f"visits_{days}") + 0.01) for days in HALF_LIVES),
     ]
-    log_odds = _fit(examples, features, churned.cast("double"), family="binomial")
+    label, has_rhythm = churned.cast("double"), F.col("visits") > 0
+    is_held_out = F.col("cutoff") == cutoff - timedelta(horizon_days)
+    learned = _fit(examples.where(has_rhythm & ~is_held_out), features, label, family="binomial")
+    inputs = features if learned is None else [learned]
+    log_odds = _fit(examples.where(has_rhythm & is_held_out), inputs, label, family="binomial")
     # With nothing to learn from, assume that visits keep arriving at random at the customer's own rate.
     probability = F.exp(-_visit_rate() * horizon_days) if log_odds is None else 1 / (1 + F.exp(-log_odds))
+    of_strangers = examples.where("visits <= 1").agg((F.count_if(churned) + 1) / (F.count("*") + 2)).scalar()
     return present.select(
-        "customer_id", "recency_days", churned.alias("churned"), probability.alias("churn_probability")
+        "customer_id",
+        F.col("last_seen_days").alias("recency_days"),
+        churned.alias("churned"),
+        F.when(has_rhythm, probability).otherwise(of_strangers).alias("churn_probability"),
     )
 
 
-def spend_prediction(sales: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each customer's spend in the horizon after `cutoff`.
+def spend_prediction(
+    sales: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, training_horizons: int = TRAINING_HORIZONS
+) -> DataFrame:
+    """Each customer's spend in the horizon after `cutoff`, learned from the last `training_horizons` before it.
 
     The regression works on square roots, so the many small buyers shape it as much as the few large ones. It
     therefore predicts a customer's typical spend, and the predictions add up to less than the expected revenue.
     """
-    examples, present = _examples_and_present(sales, cutoff, horizon_days)
+    examples, present = _examples_and_present(sales, cutoff, horizon_days, training_horizons)
     usual_spend = _root(F.col("spend") / F.col("visits") * _visit_rate() * horizon_days)
     features = [
         usual_spend,
@@ -116,9 +151,11 @@ def spend_prediction(sales: DataFrame, cutoff: date, horizon_days: int = HORIZON
     )
 
 
-def _examples_and_present(sales: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:
-    cutoffs = [cutoff - timedelta(horizon_days * steps) for steps in range(TRAINING_HORIZONS + 1)]
-    snapshots = materialize(customer_snapshots(sales, cutoffs, horizon_days), "customer-snapshots")
+def _examples_and_present(
+    sales: DataFrame, cutoff: date, horizon_days: int, horizons: int, ignored_days: Sequence[date] = ()
+) -> tuple[DataFrame, DataFrame]:
+    cutoffs = [cutoff - timedelta(horizon_days * steps) for steps in range(horizons + 1)]
+    snapshots = materialize(customer_snapshots(sales, cutoffs, horizon_days, ignored_days), "customer-snapshots")
     return snapshots.where(F.col("cutoff") < cutoff), snapshots.where(F.col("cutoff") == cutoff)
 
 

@@ -25,14 +25,16 @@ HALF_TRUST_ITEMS = 2000
 Z_95 = 1.96
 
 
-def category_demand_forecast(sales: DataFrame, articles: DataFrame, horizon: Period) -> DataFrame:
-    """Items per product group and month of `horizon`, forecast from the sales before it.
+def category_demand_forecast(
+    sales: DataFrame, articles: DataFrame, horizon: Period, growth_months: int = YEAR
+) -> DataFrame:
+    """Items per product group and month of `horizon`, forecast from the growth of the last `growth_months`.
 
     For backtesting, `actual_items` holds what was sold and `baseline_items` a twelfth of the preceding year.
     """
     series = _monthly_series(article_monthly(sales), articles, ["product_group"]).dropna(subset="product_group")
     return (
-        undisturbed_course(series, ["product_group"], "items", horizon)
+        undisturbed_course(series, ["product_group"], "items", horizon, growth_months)
         .where("is_horizon")
         .select(
             "product_group",
@@ -44,15 +46,15 @@ def category_demand_forecast(sales: DataFrame, articles: DataFrame, horizon: Per
     )
 
 
-def demand_shock_impact(sales: DataFrame, articles: DataFrame, shock: Period) -> DataFrame:
+def demand_shock_impact(sales: DataFrame, articles: DataFrame, shock: Period, growth_months: int = YEAR) -> DataFrame:
     """Revenue lost during `shock` per channel and product group, against the course learned before it.
 
     A month in which a channel delivered no data at all is a gap and not lost demand, so it is not compared. The
-    interval comes from how far the same course missed in the months before the shock.
+    interval comes from how far the same course missed in the `growth_months` before the shock.
     """
     keys = ["channel", "product_group"]
     series = _monthly_series(article_monthly(sales, sale_channel()), articles, keys)
-    course = undisturbed_course(series, keys, "gmv", shock, source=["channel"])
+    course = undisturbed_course(series, keys, "gmv", shock, growth_months, source=["channel"])
     miss, is_compared = F.col("expected") - F.col("actual"), F.col("is_horizon") & F.col("actual").isNotNull()
     earlier_miss = F.when(~F.col("is_horizon") & F.col("year_ago").isNotNull(), miss)
     months = F.count_if(is_compared)
@@ -80,10 +82,16 @@ def demand_shock_impact(sales: DataFrame, articles: DataFrame, shock: Period) ->
 
 
 def undisturbed_course(
-    series: DataFrame, keys: Sequence[str], measure: str, horizon: Period, source: Sequence[str] = ()
+    series: DataFrame,
+    keys: Sequence[str],
+    measure: str,
+    horizon: Period,
+    growth_months: int = YEAR,
+    source: Sequence[str] = (),
 ) -> DataFrame:
-    """`actual`, `year_ago` and `expected` values of a measure for the horizon and the two years before it.
+    """`actual`, `year_ago` and `expected` values of a measure for the horizon and the months before it.
 
+    Growth is measured over the last `growth_months`, each against its month a year earlier.
     `series` has `keys`, `month` (a `month_number`), `items` and the measure. Nothing from the horizon enters
     `expected`. A month without sales is 0, unless its whole `source` has none or the series had not begun: then
     it is unknown. Without a known month a year ago, the past year's mean month is expected.
@@ -102,7 +110,7 @@ def undisturbed_course(
         series.groupBy(*keys)
         .agg(F.min("month").alias("first_month"), F.map_from_entries(F.collect_list(entry)).alias("by_month"))
         .where(F.col("first_month") < start)
-        .withColumn("month", F.explode(F.sequence(start - 2 * YEAR, start + horizon.months - 1)))
+        .withColumn("month", F.explode(F.sequence(start - growth_months - YEAR, start + horizon.months - 1)))
         .select(*keys, "month", "first_month", F.try_element_at("by_month", "month").alias("sold"))
         .withColumn("actual", F.when(is_known, F.coalesce("sold.value", F.lit(0))))
         .withColumn("year_ago", F.lag("actual", YEAR).over(each_series.orderBy("month")))
@@ -113,7 +121,7 @@ def undisturbed_course(
         return F.sum(F.when(both_known, F.col(column))).over(Window.partitionBy("month"))
 
     def typical(ratio: Column) -> Column:
-        return F.percentile(past_year(ratio), 0.5).over(each_series)
+        return F.percentile(F.when(month < start, ratio), 0.5).over(each_series)
 
     overall_growth = F.coalesce(typical(F.col("overall_ratio")), F.lit(1.0))
     own_growth = F.coalesce(typical(F.try_divide("actual", "year_ago")), overall_growth)
