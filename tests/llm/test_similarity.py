@@ -25,6 +25,12 @@ def test_classes_and_link_counts_equal_brute_force(spark, rule):
     assert_same_rows(jaccard_join(documents(spark, crowd()), rule), brute_force.classes(crowd()))
 
 
+@pytest.mark.parametrize("block_texts", [2, 9])
+def test_skipping_connected_pairs_loses_no_member_of_a_class(spark, block_texts):
+    kept = drop_near_duplicates(documents(spark, crowd()), Similarity(block_texts=block_texts))
+    assert rows_of(kept.select("doc_id")) == sorted({row[1:2] for row in brute_force.classes(crowd())})
+
+
 def test_every_link_is_listed_once_and_the_threshold_itself_counts(spark):
     words = prose(0, 104).split()
     texts = [" ".join(words[:count]) for count in (104, 84, 83)] + sorted({text for _, text in crowd()})

@@ -6,9 +6,13 @@
    into blocks, and each pair of blocks is a tile that one task can hold.
 4. A tile compares the full n-gram sets of its candidates. Each pair belongs to exactly one tile, which reports
    only link counts and a spanning forest, so the pairs of a large group never become rows.
+
+Counting links needs every tile of a group. Deduplication needs only the classes, so it starts with the tiles of
+neighbouring blocks and then skips all pairs that those have connected. Its work on near copies stays linear.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,7 +64,7 @@ def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     other. A text of fewer than `ngram` words is linked only to texts of the same words, so null, empty and blank
     texts form one class. A null `doc_id` names a class only if the class has no other.
     """
-    return _classes(docs, rule).select("key.doc_id", "class_id", "n_links")
+    return _classes(docs, rule, _count_links).select("key.doc_id", "class_id", "n_links")
 
 
 def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -73,14 +77,14 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame
         left, right, jaccard = _links(tile, rule)
         return pa.table({"a": tile["doc_id"].take(left), "b": tile["doc_id"].take(right), "jaccard": jaccard})
 
-    tiles = _tiles(docs, _nodes(_signatures(docs, rule)), rule)
+    tiles = _tiles(_candidates(docs, _nodes(_signatures(docs, rule)), rule), _first_blocks(F.col("blocks")))
     links = tiles.applyInArrow(list_links, "a long, b long, jaccard double")
     return links.select(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"), "jaccard")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class of `jaccard_join`, the one with the smallest `doc_id`, with all its columns."""
-    kept = _classes(docs, rule).where("key = first.key").select("key")
+    kept = _classes(docs, rule, _connect).where("key = first.key").select("key")
     return attach(docs, kept, "left_semi", once=True)
 
 
@@ -91,22 +95,14 @@ def thin_out_copies(docs: DataFrame, rule: Similarity = Similarity(recall=0.99,
     return attach(docs, led.where(F.col("count") == rule.banding()[0]).select("key"), "left_semi", once=True)
 
 
-def _classes(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per row: its `key`, `class_id` and `n_links`, and the `first` document of its class."""
-
-    def summarize(tile: pa.Table) -> pa.Table:
-        return _forest(tile, *_links(tile, rule)[:2])
+def _classes(docs: DataFrame, rule: Similarity, link: Callable[[DataFrame, Similarity], DataFrame]) -> DataFrame:
+    """Per row: its `key`, `class_id` and `n_links`, and the `first` document of its class.
 
+    `link` turns the candidates into one `(node, root, links)` row for each linked node.
+    """
     signatures = materialize(_signatures(docs, rule), "signatures")
     nodes = _nodes(signatures)
-    tiles = _tiles(docs, nodes, rule)
-    forests = materialize(tiles.applyInArrow(summarize, "node long, root long, links long"), "links")
-    linked = (
-        forests.groupBy("node")
-        .agg(F.sum("links").alias("links"))
-        .join(connected_components(forests.select("node", "root")), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
+    linked = link(_candidates(docs, nodes, rule), rule)
     nodes = materialize(nodes.drop("bands").join(linked, "node", "left"), "linked-nodes")
     firsts = group_totals(nodes.where("root IS NOT NULL"), ["root"], F.min("first").alias("first_of_class"))
     texts = (
@@ -122,6 +118,47 @@ def _classes(docs: DataFrame, rule: Similarity) -> DataFrame:
     return signatures.join(texts, "digest").select("key", "first", class_id, "n_links")
 
 
+def _count_links(candidates: DataFrame, rule: Similarity) -> DataFrame:
+    forests = _forests(_tiles(candidates, _first_blocks(F.col("blocks"))), rule)
+    return forests.groupBy("node").agg(F.sum("links").alias("links")).join(_roots(forests), "node")
+
+
+def _connect(candidates: DataFrame, rule: Similarity) -> DataFrame:
+    """The same roots as `_count_links`, without the counts and without comparing what is already connected."""
+    candidates, block = materialize(candidates, "candidate-texts"), F.col("block")
+    neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
+    roots = _roots(_forests(_tiles(candidates, neighbours), rule))
+    unfinished = candidates.where("blocks > 2")
+    if not unfinished.isEmpty():
+        members = unfinished.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        roots = _roots(roots.union(_forests(_stray_tiles(members, rule), rule).drop("links")))
+    return roots.withColumn("links", F.lit(None).cast("long"))
+
+
+def _stray_tiles(members: DataFrame, rule: Similarity) -> GroupedData:
+    """Tiles that compare a group's strays, the members outside its largest component, with all of its members."""
+    parts = members.groupBy("leader", "root").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("texts", "bytes", "root"))
+    strays = _blocks_for(F.sum("texts") - largest["texts"], F.sum("bytes") - largest["bytes"], rule)
+    groups = group_totals(parts, ["leader"], largest["root"].alias("core"), strays.alias("stray_blocks"))
+    is_stray, stray_blocks = F.col("root") != F.col("core"), F.col("stray_blocks")
+    block = F.when(is_stray, F.pmod(F.xxhash64("node"), stray_blocks)).otherwise(stray_blocks + F.col("block"))
+    regrouped = members.join(groups.where(stray_blocks > 0), "leader").withColumn("block", block)
+    return _tiles(regrouped, _first_blocks(stray_blocks + F.when(is_stray, F.col("blocks")).otherwise(0)))
+
+
+def _forests(tiles: GroupedData, rule: Similarity) -> DataFrame:
+    def summarize(tile: pa.Table) -> pa.Table:
+        return _forest(tile, *_links(tile, rule)[:2])
+
+    return materialize(tiles.applyInArrow(summarize, "node long, root long, links long"), "links")
+
+
+def _roots(forests: DataFrame) -> DataFrame:
+    components = connected_components(forests.select("node", "root"))
+    return components.union(components.select("root").distinct().select(F.col("root").alias("node"), "root"))
+
+
 def _signatures(docs: DataFrame, rule: Similarity) -> DataFrame:
     return keyed_texts(docs).select(
         "key",
@@ -162,8 +199,8 @@ def _band_hashes(rule: Similarity) -> Column:
     return map_texts(sign, "array<long>", F.col("text"))
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> GroupedData:
-    """The candidates' texts, grouped by leader and pair of blocks."""
+def _candidates(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """One row per `leader` and member of its group, with the member's text and its `block` of the group's `blocks`."""
     banded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = group_totals(
         banded, ["band", "bucket"], F.min("node").alias("leader"), F.count("*").alias("size"), having=F.col("size") > 1
@@ -180,14 +217,28 @@ def _tiles(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> GroupedData:
         .drop("led"),
         "candidates",
     )
-    load = F.greatest(F.count("*") / rule.block_texts, F.sum("bytes") / rule.block_bytes)
-    groups = group_totals(members, ["leader"], F.least(F.ceil(load), F.count("*")).alias("blocks"))
+    groups = group_totals(members, ["leader"], _blocks_for(F.count("*"), F.sum("bytes"), rule).alias("blocks"))
     return (
         keyed_texts(docs)
         .join(members.join(groups, "leader").hint("shuffle_hash"), "key")
         .dropDuplicates(["key", "leader"])
         .withColumns({"block": F.pmod(F.xxhash64("node"), "blocks"), "doc_id": F.col("key.doc_id").cast("long")})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .drop("key")
+    )
+
+
+def _blocks_for(texts: Column, size: Column, rule: Similarity) -> Column:
+    return F.least(F.ceil(F.greatest(texts / rule.block_texts, size / rule.block_bytes)), texts)
+
+
+def _first_blocks(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _tiles(candidates: DataFrame, partners: Column) -> GroupedData:
+    """Send each candidate to the tiles that pair its block with the `partners` blocks of its group."""
+    return (
+        candidates.withColumn("other", F.explode(partners))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .select("leader", "left", "right", "block", "node", "doc_id", "copies", "leaders", "text")
         .groupBy("leader", "left", "right")
