@@ -28,7 +28,8 @@ from tillroll.llm.text import Tokens, chunks, distinct_pairs, map_texts, offsets
 from tillroll.llm.training import MAX_EXAMPLES, fit_logistic, labelled_sample
 from tillroll.sources.workspace import materialize
 
-STEM_LENGTH = 5
+# The lengths of the beginnings that count as a word's stems, longest first.
+STEM_LENGTHS = (7, 6, 5, 4, 3)
 
 # The weight of each Dirichlet prior, in documents.
 _PRIOR_WEIGHT = 2.0
@@ -37,6 +38,8 @@ _PRIOR_WEIGHT = 2.0
 _MIN_RATIO, _MIN_G = 4.0, 16.0
 
 _FOLDS = 4
+_KINDS = ("clean", "toxic")
+_CELLS = [f"{kind}_{fold}" for kind in _KINDS for fold in range(_FOLDS)]
 
 # Scores are summed as whole thousandths, so that a segment's score does not depend on the texts before it.
 _UNITS = 1000
@@ -46,7 +49,10 @@ _SEGMENTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("sc
 
 
 class Lexicon(NamedTuple):
-    """Log-odds of words, and of stems with a space after them, for words not listed. Any other word is `background`."""
+    """Log-odds of words, and of stems, which end in a space.
+
+    A word that is not listed scores like its longest listed stem, or else the `background`.
+    """
 
     terms: pa.Array
     scores: np.ndarray
@@ -147,46 +153,62 @@ def _terms(texts: pa.Array) -> Tokens:
     return words._replace(codes=plain.indices.to_numpy()[words.codes], vocabulary=plain.dictionary)
 
 
-def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
-    """One lexicon without each fold, and a last one from all examples."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Per `term`: its `stems`, and the number of examples that have it for each of the `_CELLS`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 words = _terms(batch["text"][chunk])
                 codes, owners = distinct_pairs(words.codes, words.owners)
-                cells = codes * 2 * _FOLDS + batch["cell"][chunk].to_numpy()[owners]
-                counts = np.bincount(cells, minlength=len(words.vocabulary) * 2 * _FOLDS).reshape(-1, 2 * _FOLDS)
-                yield pa.record_batch([words.vocabulary, *counts.T], ["term", *cell_names])
+                cells = codes * len(_CELLS) + batch["cell"][chunk].to_numpy()[owners]
+                counts = np.bincount(cells, minlength=len(words.vocabulary) * len(_CELLS)).reshape(-1, len(_CELLS))
+                yield pa.record_batch([words.vocabulary, *counts.T], ["term", *_CELLS])
 
-    def leaving_out(left_out: int) -> Column:
-        folds = [fold for fold in range(_FOLDS) if fold != left_out]
-        sums = (sum(F.sum(f"{kind}_{fold}") for fold in folds).alias(kind) for kind in kinds)
-        return F.struct(F.lit(left_out).alias("lexicon"), *sums)
-
-    kinds = "clean", "toxic"
-    cell_names = [f"{kind}_{fold}" for kind in kinds for fold in range(_FOLDS)]
-    words = (
+    stems = (F.concat(F.left("term", F.lit(length)), F.lit(" ")) for length in STEM_LENGTHS)
+    return (
         examples.select("text", (F.col("toxic").cast("int") * _FOLDS + F.col("fold")).alias("cell"))
-        .mapInArrow(count, ", ".join(["term string", *(f"{name} long" for name in cell_names)]))
+        .mapInArrow(count, ", ".join(["term string", *(f"{cell} long" for cell in _CELLS)]))
+        .where("term != ''")
         .groupBy("term")
-        .agg(F.array(*map(leaving_out, range(_FOLDS + 1))).alias("counts"))
-        .select("term", F.concat(F.left("term", F.lit(STEM_LENGTH)), F.lit(" ")).alias("stem"), F.inline("counts"))
-        .where("term != '' AND clean + toxic > 0")
+        .agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
+        .withColumn("stems", F.array_distinct(F.array(*stems)))
     )
-    words = materialize(words, "toxicity-counts")
-    totals = {row[0]: row[1:] for row in words.groupBy("lexicon").sum(*kinds).collect()}
+
+
+def _per_lexicon(counts: DataFrame) -> DataFrame:
+    """Each term's `clean` and `toxic` examples as each `lexicon` sees them, that is without the fold of its number."""
+
+    def without(left_out: int) -> Column:
+        folds = [fold for fold in range(_FOLDS) if fold != left_out]
+        sums = (sum(F.col(f"{kind}_{fold}") for fold in folds).alias(kind) for kind in _KINDS)
+        return F.struct(F.lit(left_out).alias("lexicon"), *sums)
+
+    return counts.select("term", F.inline(F.array(*map(without, range(_FOLDS + 1))))).where("clean + toxic > 0")
+
+
+def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
+    """One lexicon without each fold, and a last one from all examples."""
+    words = materialize(_word_counts(examples), "toxicity-counts")
+    totals = {row[0]: row[1:] for row in _per_lexicon(words).groupBy("lexicon").sum(*_KINDS).collect()}
     totals = np.array([totals.get(number, (0, 0)) for number in range(_FOLDS + 1)]) + 1
     base = F.lit((totals[:, 1] / totals.sum(axis=1)).tolist())[F.col("lexicon")]
 
-    stems = words.groupBy("lexicon", "stem").agg(*(F.sum(kind).alias(kind) for kind in kinds)).where(_stands_out(base))
-    stems = stems.select("lexicon", "stem", _toxic_share(base).alias("stem_share"), F.col("toxic").alias("support"))
+    by_stem = words.withColumn("stem", F.explode("stems"))
+    stem_counts = by_stem.groupBy(F.col("stem").alias("term")).agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
+    stems = materialize(_per_lexicon(stem_counts).where(_stands_out(base)), "toxicity-stems")
+    stems = stems.select("lexicon", "term", _toxic_share(base).alias("share"), F.col("toxic").alias("support"))
+    priors = (
+        by_stem.join(stems.withColumnRenamed("term", "stem"), "stem")
+        .groupBy("lexicon", "term")
+        .agg(F.max_by("share", F.length("stem")).alias("prior"))
+    )
     listed = (
-        words.join(stems.drop("support"), ["lexicon", "stem"], "left")
-        .where(_stands_out(base) | F.isnotnull("stem_share"))
-        .select("lexicon", "term", _toxic_share(F.coalesce("stem_share", base)).alias("share"), *kinds)
-        .withColumn("support", F.col("toxic"))
-        .unionByName(stems.toDF("lexicon", "term", "share", "support"), allowMissingColumns=True)
+        _per_lexicon(words)
+        .join(materialize(priors, "toxicity-priors"), ["lexicon", "term"], "left")
+        .where(F.isnotnull("prior") | _stands_out(base))
+        .withColumns({"share": _toxic_share(F.coalesce("prior", base)), "support": F.col("toxic")})
+        .unionByName(stems, allowMissingColumns=True)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lexicon").orderBy(F.desc("support"), "term")))
         .where(F.col("rank") <= max_terms)
         .withColumn("score", F.log(F.col("share") / (1 - F.col("share")) * (1 - base) / base))
@@ -195,7 +217,7 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     lexicons = []
     for number, total in enumerate(totals):
         own = listed.filter(pc.equal(listed["lexicon"], number))
-        clean_rest, toxic_rest = 1 - np.array([pc.sum(own[kind], min_count=0).as_py() for kind in kinds]) / total
+        clean_rest, toxic_rest = 1 - np.array([pc.sum(own[kind], min_count=0).as_py() for kind in _KINDS]) / total
         background = min(math.log(toxic_rest / clean_rest), -1 / _UNITS)
         lexicons.append(Lexicon(own["term"].combine_chunks(), own["score"].to_numpy(), background))
     return lexicons
@@ -209,7 +231,7 @@ def _toxic_share(prior: Column) -> Column:
 def _stands_out(base: Column) -> Column:
     toxic, clean = F.col("toxic"), F.col("clean")
     sides = (toxic, base), (clean, 1 - base)
-    parts = (F.zeroifnull(seen * F.log(seen / (toxic + clean) / share)) for seen, share in sides)
+    parts = (F.zeroifnull(seen * F.log(F.try_divide(seen, toxic + clean) / share)) for seen, share in sides)
     return (2 * sum(parts) >= _MIN_G) & (toxic * (1 - base) >= _MIN_RATIO * clean * base)
 
 
@@ -231,8 +253,8 @@ def _scan(docs: DataFrame, lexicon: Lexicon) -> Column:
         terms, units = shared.value
         words = _terms(texts)
         spellings = words.vocabulary.cast(pa.string())
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, STEM_LENGTH), "", " ")
-        entries = pc.coalesce(pc.index_in(spellings, terms), pc.index_in(stems, terms)).fill_null(-1)
+        stems = (pc.utf8_replace_slice(spellings, length, 2**31, " ") for length in STEM_LENGTHS)
+        entries = pc.coalesce(*(pc.index_in(form, terms) for form in (spellings, *stems))).fill_null(-1)
         scores = units[entries.to_numpy()][words.codes]
         positive = np.flatnonzero(scores > 0)
         highs = np.cumsum(scores)[positive]
