@@ -19,6 +19,9 @@ from tillroll.llm.training import MAX_EXAMPLES, labelled_sample
 
 _COMPARISONS = {">": operator.gt, "<": operator.lt}
 
+# A bad example that a rule misses can still be caught by a later rule, while a good one that it rejects is lost.
+_FALSE_REJECTION_COST = 10
+
 
 class Condition(NamedTuple):
     feature: str
@@ -124,8 +127,14 @@ def _round_between(low: float, high: float) -> float:
 
 def _prune(rule: Rule, features: np.ndarray, bad: np.ndarray) -> Rule:
     """Drop the last conditions unless they pay off on the held-back examples."""
-    beginnings = (rule[:length] for length in range(1, len(rule) + 1))
-    return max(beginnings, key=lambda beginning: _worth(bad[_covered(beginning, features)]), default=())
+
+    def payoff(beginning: Rule) -> float:
+        covered = bad[_covered(beginning, features)]
+        return covered.sum() - _FALSE_REJECTION_COST * (~covered).sum()
+
+    best = max((rule[:length] for length in range(1, len(rule) + 1)), key=payoff, default=())
+    # A later threshold on the same side of a feature is the tighter one.
+    return tuple({condition[:2]: condition for condition in best}.values())
 
 
 def _worth(bad: np.ndarray) -> int:
