@@ -52,6 +52,12 @@ def test_a_copy_is_found_up_to_the_last_edit_of_the_budget(spark):
     assert leaks_by_id(found) == {0: [(7, 20)], 1: [], 2: [(7, 0)], 3: [(7, 10)], 4: []}
 
 
+def test_a_text_full_of_hits_is_still_searched_to_its_end(spark):
+    item, filler = "ab" * 80 + "c" * 40, "ab" * 50_000
+    found = find_leaks(documents(spark, enumerate([filler, filler + "c" * 37])), benchmark_of(spark, [(1, item)]))
+    assert leaks_by_id(found) == {0: [], 1: [(1, 3)]}
+
+
 def test_odd_rows_and_odd_items(spark):
     ending = ODD_ROWS[12][1][-150:].replace(" ", " \n ")
     benchmark = benchmark_of(spark, [(1, None), (2, " "), (None, prose(3, 20)), (3, ending), (3, ending)])

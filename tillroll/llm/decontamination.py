@@ -7,9 +7,11 @@ bit-parallel edit distance. Verification grows from the piece to the whole item
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -93,6 +95,13 @@ def fewest_edits(masks: dict[str, int], start: int, end: int, text: str) -> int:
     return best
 
 
+class _Item(NamedTuple):
+    item_id: int | None
+    pattern: str
+    cuts: list[int]  # where each piece starts, and where the last ends
+    masks: dict[str, int]
+
+
 class _Matcher:
     """The pieces of one block of items."""
 
@@ -107,29 +116,44 @@ class _Matcher:
                     places = self.pieces.get(string, [])
                     places.append((len(self.items), piece))
                     self.pieces.add_word(string, places)
-                self.items.append((item_id, pattern, cuts, character_masks(pattern)))
+                self.items.append(_Item(item_id, pattern, cuts, character_masks(pattern)))
         self.pieces.make_automaton()
 
     def leaks(self, text: str) -> list[tuple[int | None, int]]:
-        text, best, tried = normalize(text), {}, set()
+        text, hits = normalize(text), defaultdict(list)
+        # Where an item's pieces occur all over a text, one scan of the whole text costs less than one per hit.
+        dense = 100 + len(text) // 20
         for last, places in self.pieces.iter(text) if self.items else ():
             for number, piece in places:
-                _, pattern, cuts, masks = self.items[number]
-                origin = last + 1 - cuts[piece + 1]
-                if best.get(number) == 0 or origin >= 0 and text.startswith(pattern, origin):
-                    best[number] = 0
-                    continue
-                for low, high in _enclosing_halves(piece, len(cuts) - 1):
-                    if (number, origin, low, high) in tried:
-                        break
-                    tried.add((number, origin, low, high))
-                    budget = high - low - 1
-                    passage = text[max(0, origin + cuts[low] - budget) : origin + cuts[high] + budget]
-                    if (edits := fewest_edits(masks, cuts[low], cuts[high], passage)) > budget:
-                        break
-                else:
-                    best[number] = min(edits, best.get(number, edits))
-        return [(self.items[number][0], edits) for number, edits in sorted(best.items())]
+                if len(hits[number]) < dense:
+                    hits[number].append((piece, last + 1))
+        found = []
+        for number, own in sorted(hits.items()):
+            item = self.items[number]
+            edits = _verify(item, own, text) if len(own) < dense else fewest_edits(item.masks, 0, item.cuts[-1], text)
+            if edits < len(item.cuts) - 1:
+                found.append((item.item_id, edits))
+        return found
+
+
+def _verify(item: _Item, hits: Sequence[tuple[int, int]], text: str) -> int:
+    """The fewest edits of a copy around any hit of a piece and its end, or the item's length if none is in budget."""
+    best, cuts, tried = len(item.pattern), item.cuts, set()
+    for piece, end in hits:
+        origin = end - cuts[piece + 1]
+        if origin >= 0 and text.startswith(item.pattern, origin):
+            return 0
+        for low, high in _enclosing_halves(piece, len(cuts) - 1):
+            if (origin, low, high) in tried:
+                break
+            tried.add((origin, low, high))
+            budget = high - low - 1
+            passage = text[max(0, origin + cuts[low] - budget) : origin + cuts[high] + budget]
+            if (edits := fewest_edits(item.masks, cuts[low], cuts[high], passage)) > budget:
+                break
+        else:
+            best = min(best, edits)
+    return best
 
 
 def _enclosing_halves(piece: int, count: int) -> list[tuple[int, int]]:
