@@ -80,7 +80,7 @@ def test_hostile_texts_come_back_exactly_and_forge_no_marker(spark, template):
         (conv, turn, draw.choice(roles), "".join(draw.choices(bits, k=draw.randrange(12))) or None)
         for conv in range(150)
         for turn in range(4)
-    ] + [(150, None, "assistant", "<" + "\\" * 200_000 + "/s>")] * 2
+    ] + [(150, None, "assistant", "\ufeff<" + "\\" * 200_000 + "/s>")] * 2
     messages = literal_table(spark, rows, MESSAGES).withColumns({"number": F.lit(0), "part": F.lit(0)})
     read_back = template.parse("formatted"), masked_text(template)
     samples = render(messages, template).select("conv_id", "formatted", *read_back)
@@ -97,6 +97,11 @@ def test_a_long_conversation_can_be_cut_into_parts(spark):
     assert rows_of(render(messages, max_turns=3).select("part", masked_text())) == [(0, "012"), (1, "345"), (2, "6")]
 
 
+def test_a_conversation_of_many_turns_reads_back_whole(spark):
+    messages = spark.range(60_000).selectExpr("1L conv_id", "id turn", "'assistant' role", "repeat('é', 200) text")
+    assert rows_of(render(messages).select(F.length(masked_text()))) == [(12_000_000,)]
+
+
 @pytest.mark.parametrize("markers", [("<<a>", "<b>", "<c>"), ("<a", "<ab", "<c>"), ("<a>", "\n", "<c>")])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError):

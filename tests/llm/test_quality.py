@@ -6,7 +6,7 @@ from tests.llm.samples import ODD_ROWS, assert_columns_pass_through, labels, odd
 from tests.support import rows_of
 from tillroll.llm import addresses
 from tillroll.llm.quality import QualityModel, keep_good, prior_strength, score_quality, train_quality, web_site
-from tillroll.llm.training import fit_logistic
+from tillroll.llm.training import fit_logistic, labelled_sample
 from tillroll.sources.parquet import literal_table
 
 # By this model, a text is as likely good as bad when it has one symbol per word.
@@ -46,6 +46,12 @@ def test_the_strength_of_a_prior_is_recovered_from_its_groups(spark, strength):
     assert prior_strength(groups, F.lit("corpus")) == pytest.approx(strength, rel=0.15)
 
 
+def test_a_training_sample_is_the_first_labelled_ids_in_hash_order(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "if(id % 2 = 0, 1, NULL) AS quality")
+    expected = docs.where("quality = 1").orderBy(F.xxhash64("doc_id")).limit(30).select("doc_id", "quality", "text")
+    assert rows_of(labelled_sample(docs, docs, "quality", max_examples=30)) == rows_of(expected)
+
+
 def test_the_regression_recovers_planted_weights():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(20_000, 2))

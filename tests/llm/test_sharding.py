@@ -48,7 +48,7 @@ def test_odd_rows_each_get_a_slot_of_their_own_in_any_input_order(spark):
 
 
 def test_stored_shards_read_back_in_slot_order(spark, tmp_path):
-    write_shards(spark.range(50).toDF("doc_id"), str(tmp_path / "shards"), shards=2, rows_per_file=10)
+    write_shards(assign_shards(spark.range(50).toDF("doc_id"), 2), str(tmp_path / "shards"), rows_per_file=10)
     for shard in range(2):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/block=*/*.parquet"))
         assert len(files) == 3

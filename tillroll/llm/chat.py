@@ -4,6 +4,7 @@ The log has one row per event: `conv_id`, `seq` (its place in the conversation's
 about), `kind`, `role` and `text`. Everything here is built-in Spark, and the log is shuffled once, by conversation.
 """
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -132,9 +133,16 @@ def render(
 
 
 def masked_text(template: Template = Template()) -> Column:
-    """All text under the loss mask of a row of `render`, unescaped."""
+    """All text under the loss mask of a row of `render`, unescaped.
 
-    def under(span: Column) -> Column:
-        return template.unescape(F.substring("formatted", span["start"] + 1, span["length"]))
+    The sample is encoded once with four bytes per code point, so that finding a span does not scan all before it.
+    """
+
+    def cut(fixed_width: Column) -> Column:
+        def under(span: Column) -> Column:
+            points = F.substring(fixed_width, 4 * span["start"] + 1, 4 * span["length"])
+            return template.unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), points), "UTF-32"))
+
+        return F.array_join(F.transform("loss_spans", under), "")
 
-    return F.array_join(F.transform("loss_spans", under), "")
+    return F.transform(F.array(F.encode("formatted", "UTF-32")), cut)[0]

@@ -74,12 +74,11 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     )
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, rows_per_file: int = 250_000) -> None:
-    """Store `assign_shards` as `shard=S/block=B/`, in slot order, with one file and task per block of slots."""
-    block = spare_name(docs, "block")
-    assigned = assign_shards(docs, shards, seed).withColumn(block, F.expr(f"slot DIV {rows_per_file}"))
-    folders = ["shard", block]
-    write_table(assigned.repartition(*folders).sortWithinPartitions(*folders, "slot"), path, folders)
+def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
+    """Store the rows of `assign_shards` as `shard=S/block=B/` in slot order, one file and task per block of slots."""
+    folders = ["shard", spare_name(assigned, "block")]
+    blocks = assigned.withColumn(folders[1], F.expr(f"slot DIV {rows_per_file}"))
+    write_table(blocks.repartition(*folders).sortWithinPartitions(*folders, "slot"), path, folders)
 
 
 def _number_rows(docs: DataFrame) -> tuple[DataFrame, int]:

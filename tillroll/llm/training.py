@@ -16,7 +16,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_example
     Null labels and null ids are ignored. An id counts once, with its greatest label and its greatest text.
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull(column))
-    chosen = known.groupBy("doc_id").agg(F.max(column).alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    # Only about twice as many labels as are needed get as far as the top-k, however many there are.
+    share = min(1.0, (2 * max_examples + 100) / max(known.count(), 1))
+    draw = F.xxhash64("doc_id")
+    likely = known.where(draw <= min(int(share * 2**64), 2**64 - 1) - 2**63)
+    chosen = likely.groupBy("doc_id").agg(F.max(column).alias("label")).orderBy(draw).limit(max_examples)
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
