@@ -62,6 +62,15 @@ def test_400_bytes_are_a_repeat_and_399_or_a_match_across_documents_are_not(spar
     assert rows_of(result.select("doc_id", "kept_text")) == list(enumerate(["12", "3", *texts[2:]]))
 
 
+def test_a_text_that_overlaps_only_itself_is_found(spark):
+    draw, rows = random.Random(0), []
+    for period in (1, 7, 150, 399, 400):
+        for length in (399 + period, 400 + period, 900):
+            unit = "".join(draw.choices("abcdef", k=period - 1)) + chr(ord("A") + len(rows))
+            rows.append((len(rows), (unit * length)[:length]))
+    assert_equals_brute_force(remove_repeats(documents(spark, rows)), rows, 400)
+
+
 def test_odd_rows_equal_brute_force(spark):
     docs = odd_documents(spark)
     result = remove_repeats(docs, Repeats(60))

@@ -4,7 +4,7 @@ One merge over a whole corpus would end in one task, so the suffixes are first d
 
 1. A window is a string of the minimum length, and its anchor is the smallest hash among its substrings of a fixed
    size. Neighbouring windows with the same anchor form a piece. Equal windows have equal anchors, so a piece whose
-   anchor occurs nowhere else holds no repeat. Only hashes are shuffled to find that out.
+   anchor occurs nowhere else, and which is not periodic itself, holds no repeat. Only hashes are shuffled for that.
 2. The other pieces go to buckets by anchor, each distinct piece once, with its number of copies. A bucket is
    transformed in several shards.
 3. A task merges the transforms of a bucket. A run of rows whose common prefixes reach the minimum length is a
@@ -79,8 +79,8 @@ def _repeated_windows(texts: DataFrame, rule: Repeats, anchor_sizes: Sequence[in
     """Runs `(key, first, count)` of repeated windows, for a table of `key`, `data` and `copies`."""
     anchor_size, *longer = anchor_sizes
     places = materialize(_places(texts, rule.min_bytes, anchor_size), "places")
-    shared = group_totals(places, ["anchor"], F.sum("copies").alias("uses"), having=F.col("uses") > 1)
-    places = materialize(places.join(shared, "anchor", "left_semi"), "shared-places")
+    shared = group_totals(places, ["anchor"], F.sum("uses").alias("uses"), having=F.col("uses") > 1)
+    places = materialize(places.drop("uses").join(shared, "anchor", "left_semi"), "shared-places")
     pieces = materialize(_pieces(texts, places, rule.min_bytes), "pieces")
 
     loads = group_totals(pieces, ["anchor"], F.sum(F.col("windows") + (rule.min_bytes - 1)).alias("load"))
@@ -105,11 +105,16 @@ def _places(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
             for chunk in chunks(batch["data"]):
                 data, bounds = joined_bytes(batch["data"][chunk])
                 owners, starts, windows, anchors = _cut_points(data, bounds, window, anchor_size)
-                digests = list(map(xxhash.xxh3_128_digest, _slices(data, starts, windows + (window - 1))))
+                digests, periodic = [], []
+                for piece in _slices(data, starts, windows + (window - 1)):
+                    digests.append(xxhash.xxh3_128_digest(piece))
+                    periodic.append(_may_repeat_itself(piece, window))
+                copies = batch["copies"][chunk].to_numpy()[owners]
                 yield pa.record_batch(
                     {
                         "key": batch["key"][chunk].take(owners),
-                        "copies": batch["copies"][chunk].take(owners),
+                        "copies": copies,
+                        "uses": copies + periodic,
                         "start": (starts - bounds[owners]).astype(np.int32),
                         "windows": windows.astype(np.int32),
                         "anchor": anchors,
@@ -117,14 +122,20 @@ def _places(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
                     }
                 )
 
-    described = StructType.fromDDL("copies int, start int, windows int, anchor long, digest binary")
+    described = StructType.fromDDL("copies int, uses int, start int, windows int, anchor long, digest binary")
     long_enough = texts.where(F.length("data") >= window)
     return long_enough.mapInArrow(scan, StructType([texts.schema["key"], *described]))
 
 
-def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[memoryview]:
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
     view = memoryview(data)
-    return (view[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist()))
+    return (view[start:end].tobytes() for start, end in zip(starts.tolist(), (starts + lengths).tolist()))
+
+
+def _may_repeat_itself(piece: bytes, window: int) -> bool:
+    """All windows of a piece share its middle. If two of them are equal, the middle occurs again further on."""
+    last = len(piece) - window
+    return piece.find(piece[last:window], last + 1) >= 0
 
 
 def _cut_points(data: np.ndarray, bounds: np.ndarray, window: int, anchor_size: int) -> tuple[np.ndarray, ...]:
@@ -176,7 +187,7 @@ def _pieces(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
             lengths = wanted["windows"].to_numpy() + (window - 1)
             for first in range(0, len(wanted), _WINDOWS_PER_STEP):
                 some = slice(first, first + _WINDOWS_PER_STEP)
-                pieces = list(map(bytes, _slices(data, starts[some], lengths[some])))
+                pieces = list(_slices(data, starts[some], lengths[some]))
                 yield wanted[some].drop_columns("start").append_column("data", pa.array(pieces, pa.binary()))
 
     copies = F.least(F.sum("copies"), F.lit(2)).cast("int")
