@@ -47,7 +47,7 @@ SUFFIX_LANGUAGES = {
     "zh": ("cn", "tw"),
 }
 
-# Comments, code and page furniture with their content, then any other tag, then character references.
+# Comments, code and page furniture with their content, then any other tag, then entities.
 _MARKUP = (
     r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)(?=[\s>]).*?(?:</\1\s*>|\z)|<[a-z/!?][^<>]*>|&#?\w{1,8};"
 )
@@ -108,16 +108,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel, fusion: Fusion =
     too, with confidence 0. Ties go to the first language in alphabetical order. Repeated rows each count.
     """
     languages = model.languages or (UNDETERMINED,)
-    url, html = F.col("url"), whole_text("html")
-    signs = pages.select(
-        "page_id",
-        declared_language(html).alias("declared"),
-        addresses.suffix(url).alias("suffix"),
-        addresses.domain(url).alias("domain"),
-        addresses.host(url).alias("host"),
-        _text_posterior(pages, model, visible_text(html)).alias("text"),
-    )
-    signs = materialize(signs, "language-evidence")
+    signs = materialize(_signs(pages, model), "language-evidence")
     sums = F.array(*(F.zeroifnull(F.sum(F.col("text")[place])) for place in range(len(languages))))
 
     def totals(grouping: str) -> DataFrame:
@@ -127,30 +118,10 @@ def identify_languages(pages: DataFrame, model: LanguageModel, fusion: Fusion =
     for grouping, counts in zip(_GROUPINGS, run_concurrently(pages.sparkSession, totals, _GROUPINGS)):
         joined = joined.join(counts, grouping, "left")
 
-    def others(counts: Column) -> Column:
-        return F.zip_with(F.coalesce(counts, "own"), "own", lambda count, own: F.greatest(count - own, F.lit(0.0)))
-
-    def smoothed(grouping: str, parent: Column) -> Column:
-        counts = others(F.col(f"{grouping}_counts"))
-        return _normalized(F.zip_with(counts, parent, lambda count, share: count + fusion.smoothing * share))
-
-    def favouring(expected: Column) -> Column:
-        doubt = (1 - fusion.trust) / len(languages)
-        return F.transform(F.lit(list(languages)), lambda name: F.when(name == expected, fusion.trust).otherwise(doubt))
-
-    corpus = others(F.lit(signs.agg(sums).first()[0]))
-    prior = _normalized(_product(F.transform(corpus, lambda count: count + 1), favouring(_suffix_language())))
-    for grouping in ("suffix", "domain", "host"):
-        prior = smoothed(grouping, prior)
-    declaring = F.zip_with(
-        others(F.col("declared_counts")),
-        favouring(F.col("declared")),
-        lambda count, share: count + fusion.smoothing * share,
-    )
-    markup = F.zip_with(declaring, corpus, lambda count, everyone: count / (everyone + fusion.smoothing))
-    informed = F.isnotnull("text") | F.isnotnull("declared") | F.isnotnull("host")
-    posterior = _normalized(_product(_product(prior, F.when(F.isnotnull("declared"), markup)), F.col("text")))
-    return joined.withColumn("posterior", F.when(informed & F.lit(bool(model.languages)), posterior)).select(
+    corpus = _of_other_pages(F.lit(signs.agg(sums).first()[0]))
+    context = _product(_site_prior(corpus, languages, fusion), _markup_likelihood(corpus, languages, fusion))
+    informed = (F.isnotnull("text") | F.isnotnull("declared") | F.isnotnull("host")) & F.lit(bool(model.languages))
+    return joined.withColumn("posterior", F.when(informed, _normalized(_product(context, F.col("text"))))).select(
         "page_id",
         _likeliest("posterior", languages).alias("language"),
         F.round(F.zeroifnull(F.array_max("posterior")), 9).alias("confidence"),
@@ -170,6 +141,19 @@ def declared_language(html: Column) -> Column:
     return F.lower(F.coalesce(*tags))
 
 
+def _signs(pages: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per page: the `_GROUPINGS` that it belongs to, and the posterior of its `text` alone."""
+    url, html = F.col("url"), whole_text("html")
+    return pages.select(
+        "page_id",
+        declared_language(html).alias("declared"),
+        addresses.suffix(url).alias("suffix"),
+        addresses.domain(url).alias("domain"),
+        addresses.host(url).alias("host"),
+        _text_posterior(pages, model, visible_text(html)).alias("text"),
+    )
+
+
 def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The cell of every byte 4-gram of the lower-cased texts, each between spaces, and their number per text."""
     data, bounds = joined_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
@@ -185,7 +169,7 @@ def _text_posterior(pages: DataFrame, model: LanguageModel, text: Column) -> Col
         return F.lit(None).cast("array<double>")
     table = pages.sparkSession.sparkContext.broadcast(model.log_likelihoods)
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def weigh(texts: pa.Array) -> pa.Array:
         cells, counts = _cells(texts)
         cells, filled = cells.astype(np.intp), counts > 0
         starts = offsets(counts)[:-1][filled]
@@ -195,11 +179,38 @@ def _text_posterior(pages: DataFrame, model: LanguageModel, text: Column) -> Col
         shares = odds / odds.sum(axis=1, keepdims=True)
         return pa.ListArray.from_arrays(offsets(filled * shares.shape[1]), shares.ravel(), mask=pa.array(~filled))
 
-    return map_texts(judge, "array<double>", text)
+    return map_texts(weigh, "array<double>", text)
+
+
+def _site_prior(corpus: Column, languages: tuple[str, ...], fusion: Fusion) -> Column:
+    """Each language's share on the page's host, where every level's shares are the Dirichlet prior of the next."""
+    usual = F.coalesce(*(F.when(F.col("suffix").isin(*suffixes), name) for name, suffixes in SUFFIX_LANGUAGES.items()))
+    prior = _normalized(_product(F.transform(corpus, lambda count: count + 1), _favouring(usual, languages, fusion)))
+    for grouping in ("suffix", "domain", "host"):
+        prior = _normalized(_smoothed_counts(grouping, prior, fusion))
+    return prior
+
+
+def _markup_likelihood(corpus: Column, languages: tuple[str, ...], fusion: Fusion) -> Column:
+    """The share of each language's pages that declare what this one does; null without a declaration."""
+    declaring = _smoothed_counts("declared", _favouring(F.col("declared"), languages, fusion), fusion)
+    shares = F.zip_with(declaring, corpus, lambda count, everyone: count / (everyone + fusion.smoothing))
+    return F.when(F.isnotnull("declared"), shares)
+
+
+def _smoothed_counts(grouping: str, prior: Column, fusion: Fusion) -> Column:
+    counts = _of_other_pages(F.col(f"{grouping}_counts"))
+    return F.zip_with(counts, prior, lambda count, share: count + fusion.smoothing * share)
+
+
+def _of_other_pages(counts: Column) -> Column:
+    """A group's pages per language without the page's `own` part. A page outside any group sees none."""
+    return F.zip_with(F.coalesce(counts, "own"), "own", lambda count, own: F.greatest(count - own, F.lit(0.0)))
 
 
-def _suffix_language() -> Column:
-    return F.coalesce(*(F.when(F.col("suffix").isin(*suffixes), name) for name, suffixes in SUFFIX_LANGUAGES.items()))
+def _favouring(expected: Column, languages: tuple[str, ...], fusion: Fusion) -> Column:
+    doubt = (1 - fusion.trust) / len(languages)
+    return F.transform(F.lit(list(languages)), lambda name: F.when(name == expected, fusion.trust).otherwise(doubt))
 
 
 def _product(shares: Column, factors: Column) -> Column:
