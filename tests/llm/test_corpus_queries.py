@@ -123,6 +123,8 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, large_folder):
     assert brute_force.area_under_curve([(row.score, row.toxic) for row in rows]) > 0.95
     outcomes = Counter((row.toxic, row.predicted) for row in rows)
     assert outcomes[1, 1] > 5 * outcomes[1, 0] and outcomes[0, 0] > 200 * outcomes[0, 1]
+    false_alarms = [bool(row.passages) for row in rows if not row.toxic]
+    assert sum(false_alarms) / len(false_alarms) == pytest.approx(0.05, abs=0.02)
 
 
 @pytest.mark.parametrize("query", [queries.rule_verdicts, queries.quality_scores])

@@ -61,11 +61,17 @@ class Lexicon(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """`decay` and `rate` fix the extreme-value law. `intercept` and `slope` turn evidence into a probability.
+
+    That probability starts from a `floor`, the share of toxic examples among those with no evidence at all.
+    """
+
     lexicon: Lexicon
     decay: float
     rate: float
     intercept: float
     slope: float
+    floor: float
 
 
 def train_toxicity(
@@ -85,17 +91,7 @@ def train_toxicity(
     )
     examples = materialize(examples, "toxicity-examples")
     *partial, lexicon = _lexicons(examples, max_terms)
-
-    scanned = _scan_unseen(examples, partial).toArrow().sort_by("draw").combine_chunks()
-    toxic, words = scanned["toxic"].to_numpy().astype(bool), scanned["n_words"].to_numpy()
-    owners = pc.list_parent_indices(scanned["scores"]).to_numpy()
-    scores = pc.list_flatten(scanned["scores"]).to_numpy()
-    # Log-odds give a decay of 1 in theory. One made-up segment of that kind stands in where clean texts have none.
-    chance = np.append(scores[~toxic[owners]], 1.0)
-    decay, rate = 1 / chance.mean(), len(chance) / (words[~toxic].sum() + 1)
-    surprises = np.maximum(decay * scores - np.log(rate * words[owners]), 0)
-    intercept, (slope,) = fit_logistic(np.log1p(np.bincount(owners, surprises, len(words))), toxic, penalty=0.02)
-    return ToxicityModel(lexicon, float(decay), float(rate), intercept, float(slope))
+    return _calibrated(lexicon, _scan_unseen(examples, partial).toArrow().sort_by("draw").combine_chunks())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) -> DataFrame:
@@ -119,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     segments = F.col(scan)["segments"]
     evidence = F.aggregate(segments, F.lit(0.0), add_surprise)
     results = {
-        "toxicity": 1 / (1 + F.exp(-model.intercept - model.slope * F.log1p(evidence))),
+        "toxicity": 1 - (1 - model.floor) / (1 + F.exp(model.intercept + model.slope * F.log1p(evidence))),
         "passages": F.filter(F.transform(segments, tested), lambda passage: passage["p_value"] <= significance),
     }
     return docs.withColumn(scan, _scan(docs, model.lexicon)).withColumns(results).drop(scan)
@@ -235,6 +231,22 @@ def _stands_out(base: Column) -> Column:
     return (2 * sum(parts) >= _MIN_G) & (toxic * (1 - base) >= _MIN_RATIO * clean * base)
 
 
+def _calibrated(lexicon: Lexicon, scanned: pa.Table) -> ToxicityModel:
+    """Fit the extreme-value law to the clean examples' segments, and then the probability to everyone's evidence."""
+    toxic, words = scanned["toxic"].to_numpy().astype(bool), scanned["n_words"].to_numpy()
+    owners = pc.list_parent_indices(scanned["scores"]).to_numpy()
+    scores = pc.list_flatten(scanned["scores"]).to_numpy()
+    # Log-odds give a decay of 1 in theory. One made-up segment of that kind stands in where clean texts have none.
+    chance = np.append(scores[~toxic[owners]], 1.0)
+    decay, rate = 1 / chance.mean(), len(chance) / (words[~toxic].sum() + 1)
+    surprises = np.maximum(decay * scores - np.log(rate * words[owners]), 0)
+    evidence = np.log1p(np.bincount(owners, surprises, len(words)))
+    unexplained = toxic & (evidence == 0)
+    intercept, (slope,) = fit_logistic(evidence[~unexplained], toxic[~unexplained], penalty=0.02)
+    floor = unexplained.sum() / ((evidence == 0).sum() + 1)
+    return ToxicityModel(lexicon, *map(float, (decay, rate, intercept, slope, floor)))
+
+
 def _scan_unseen(examples: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
     """Each example's number of words and segment scores, by the lexicon that was learned without its fold."""
     folds = (
