@@ -58,13 +58,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     table, so that a mistyped folder loses nothing.
     """
     _check_replaceable(rows.sparkSession, path)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    _overwrite(rows, path, partition_by, "static")
     if partition_by and not partition_values(rows.sparkSession, path, partition_by[0]):
         folders = "/".join(f"{column}={NULL_PARTITION}" for column in partition_by)
         append_table(rows.drop(*partition_by).limit(0), f"{path}/{folders}")
@@ -75,7 +69,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
     Spark writes the new partitions into a `STAGING` folder, and only then renames them into place one by one.
     """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    _overwrite(rows, path, partition_by, "dynamic")
 
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -168,6 +162,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    options = {"partitionOverwriteMode": mode, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
+
+
 def _check_replaceable(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     if not file_system.exists(location) or is_committed(spark, path):
