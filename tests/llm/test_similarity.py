@@ -6,7 +6,7 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, assert_columns_pass_through, documents, odd_documents, prose, reworded
 from tests.support import assert_same_rows, rows_of
 from tillroll.llm.components import connected_components
-from tillroll.llm.similarity import Similarity, drop_near_duplicates, jaccard_join, similar_pairs
+from tillroll.llm.similarity import Similarity, _loners, drop_near_duplicates, jaccard_join, similar_pairs
 from tillroll.sources.parquet import literal_table
 
 
@@ -40,6 +40,14 @@ def test_every_link_is_listed_once_and_the_threshold_itself_counts(spark):
     assert_same_rows(pairs, [(*pair, index) for pair, index in expected.items()])
 
 
+def test_texts_that_share_only_boilerplate_are_ruled_out_and_no_link_is_lost(spark):
+    texts = [f"{prose(0, 84)} page-{seed} {prose(seed, 20 + seed % 9)}" for seed in range(1, 120)]
+    texts += [prose(0, 84), f"{prose(0, 84)} {prose(500, 20)}", reworded(texts[0], 100)]
+    docs, rule = documents(spark, enumerate(texts)), Similarity(block_texts=8)
+    assert_same_rows(jaccard_join(docs, rule), brute_force.classes(list(enumerate(texts))))
+    assert rows_of(_loners(docs.withColumnRenamed("doc_id", "node"), rule)) == [(node,) for node in range(1, 119)]
+
+
 def test_odd_rows_equal_brute_force(spark):
     assert_same_rows(jaccard_join(odd_documents(spark)), brute_force.classes([row[:2] for row in ODD_ROWS]))
 

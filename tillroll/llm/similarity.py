@@ -2,8 +2,9 @@
 
 1. Equal texts collapse into one node, however many copies there are.
 2. Nodes are shuffled on their band hashes. A bucket that several share is led by the smallest of them.
-3. The buckets of one leader form a group, so near copies meet once and not once per band. A large group is cut
-   into blocks, and each pair of blocks is a tile that one task can hold.
+3. The buckets of one leader form a group, so near copies meet once and not once per band. A large group first loses
+   the texts that only share its boilerplate and provably have no link. It is then cut into blocks, and each pair
+   of blocks is a tile that one task can hold.
 4. A tile compares the full n-gram sets of its candidates. Each pair belongs to exactly one tile, which reports
    only link counts and a spanning forest, so the pairs of a large group never become rows.
 
@@ -125,7 +126,7 @@ def _count_links(candidates: DataFrame, rule: Similarity) -> DataFrame:
 
 def _connect(candidates: DataFrame, rule: Similarity) -> DataFrame:
     """The same roots as `_count_links`, without the counts and without comparing what is already connected."""
-    candidates, block = materialize(candidates, "candidate-texts"), F.col("block")
+    block = F.col("block")
     neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
     roots = _roots(_forests(_tiles(candidates, neighbours), rule))
     unfinished = candidates.where("blocks > 2")
@@ -179,15 +180,19 @@ def _nodes(signatures: DataFrame) -> DataFrame:
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
+def _ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `ngram_hashes` of the lower-cased texts, the same in every task."""
+    words = split_words(texts)
+    spellings = pc.utf8_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return ngram_hashes(words, size, np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)))
+
+
 def _band_hashes(rule: Similarity) -> Column:
     bands, rows = rule.banding()
     multipliers = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def sign(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        spellings = pc.utf8_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        ngrams, counts = ngram_hashes(words, rule.ngram, word_hashes)
+        ngrams, counts = _ngrams(texts, rule.ngram)
         # Multiplying by an odd number permutes the odd 32-bit values, and the n-gram hashes are already well mixed.
         values, starts = ngrams.astype(np.uint32) | np.uint32(1), offsets(counts)[:-1]
         permuted, hashes = np.empty_like(values), np.zeros((bands, len(texts)), np.uint64)
@@ -207,26 +212,53 @@ def _candidates(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFram
     )
     # Two nodes share a band's bucket exactly if they have the same leader in it. A node that is alone leads itself.
     leaders = F.array(*(F.coalesce(F.col("led")[band], "node") for band in range(rule.banding()[0])))
-    members = materialize(
+    members = (
         banded.join(shared, ["band", "bucket"])
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("led"))
         .join(nodes, "node")
-        .select("first.key", "node", "copies", "bytes", leaders.alias("leaders"), "led")
-        .withColumn("leader", F.explode(F.array_distinct(F.map_values("led"))))
-        .drop("led"),
-        "candidates",
+        .select("first.key", "node", "copies", "bytes", leaders.alias("leaders"), F.map_values("led").alias("groups"))
     )
-    groups = group_totals(members, ["leader"], _blocks_for(F.count("*"), F.sum("bytes"), rule).alias("blocks"))
+    texts = keyed_texts(docs).join(members.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+    texts = materialize(texts.withColumn("doc_id", F.col("key.doc_id").cast("long")).drop("key"), "candidates")
+    candidates = _in_blocks(texts.withColumn("leader", F.explode(F.array_distinct("groups"))).drop("groups"), rule)
+    crowded = candidates.where("blocks > 2")
+    if crowded.isEmpty():
+        return candidates
+    loners = _loners(crowded.dropDuplicates(["node"]), rule)
+    remaining = candidates.join(loners, F.expr("node = loner AND blocks > 2"), "left_anti")
+    return _in_blocks(materialize(remaining.drop("blocks"), "remaining-candidates"), rule)
+
+
+def _loners(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The nodes whose private n-grams, which no other of these texts has, alone keep them under the threshold."""
+
+    def distinct_ngrams(chunk: pa.Array) -> pa.Array:
+        hashes, counts = _ngrams(chunk, rule.ngram)
+        return pa.array(map(np.unique, np.split(hashes.view(np.int64), offsets(counts)[1:-1])), pa.list_(pa.int64()))
+
+    ngrams = map_texts(distinct_ngrams, "array<long>", F.col("text"))
     return (
-        keyed_texts(docs)
-        .join(members.join(groups, "leader").hint("shuffle_hash"), "key")
-        .dropDuplicates(["key", "leader"])
-        .withColumns({"block": F.pmod(F.xxhash64("node"), "blocks"), "doc_id": F.col("key.doc_id").cast("long")})
-        .drop("key")
+        texts.select("node", ngrams.alias("ngrams"))
+        .withColumn("size", F.size("ngrams"))
+        .select("node", "size", F.explode_outer("ngrams").alias("ngram"))
+        .groupBy("ngram")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("loner"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("loner", "size")
+        .count()
+        .where((F.col("size") - F.col("count")) / F.col("size") < rule.threshold)
+        .select("loner")
     )
 
 
+def _in_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
+    blocks = _blocks_for(F.count("*"), F.sum("bytes"), rule).alias("blocks")
+    large = group_totals(members, ["leader"], blocks, having=F.col("blocks") > 1)
+    sized = members.join(large, "leader", "left").fillna(1, subset=["blocks"])
+    return sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+
+
 def _blocks_for(texts: Column, size: Column, rule: Similarity) -> Column:
     return F.least(F.ceil(F.greatest(texts / rule.block_texts, size / rule.block_bytes)), texts)
 
