@@ -92,7 +92,7 @@ def _repeated_windows(texts: DataFrame, rule: Repeats, anchor_sizes: Sequence[in
     if any_crowded:
         rest = pieces.join(common, "anchor", "left_semi").select(F.col("digest").alias("key"), "data", "copies")
         finer = _repeated_windows(materialize(rest, "crowded-pieces"), rule, longer)
-        runs = runs.unionByName(finer.withColumnRenamed("key", "digest"))
+        runs = runs.unionByName(_joined(finer, gap=0).withColumnRenamed("key", "digest"))
     located = places.join(materialize(runs, "repeated-windows"), "digest")
     return located.select("key", (F.col("start") + F.col("first")).alias("first"), "count")
 
@@ -258,20 +258,24 @@ def _repeated_intervals(shards: pa.Table, window: int) -> pa.Table:
     return pa.table({"digest": digests.take(owners[::2]), "first": edges[::2], "count": edges[1::2] - edges[::2]})
 
 
-def _spans(runs: DataFrame, window: int) -> DataFrame:
-    """Per `key`, the sorted `spans` of bytes that runs of windows cover. Those that overlap or touch are joined."""
-    in_order = Window.partitionBy("key").orderBy("start")
+def _joined(runs: DataFrame, gap: int) -> DataFrame:
+    """Join the runs of one `key` that have at most `gap` windows between them."""
+    first, end, in_order = F.col("first"), F.col("first") + F.col("count"), Window.partitionBy("key").orderBy("first")
     return (
-        runs.select("key", F.col("first").alias("start"), (F.col("first") + F.col("count") + (window - 1)).alias("end"))
-        .withColumn("apart", F.col("start") > F.lag("end").over(in_order))
-        .withColumn("span", F.count_if("apart").over(in_order))
-        .groupBy("key", "span")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("bytes"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list("bytes")).alias("spans"))
+        runs.withColumn("apart", first > F.lag(end).over(in_order) + gap)
+        .withColumn("run", F.count_if("apart").over(in_order))
+        .groupBy("key", "run")
+        .agg(F.min(first).alias("first"), (F.max(end) - F.min(first)).alias("count"))
+        .drop("run")
     )
 
 
+def _spans(runs: DataFrame, window: int) -> DataFrame:
+    """Per `key`, the sorted `spans` of bytes that runs of windows cover. Those that overlap or touch are joined."""
+    span = F.struct(F.col("first").alias("start"), (F.col("first") + F.col("count") + (window - 1)).alias("end"))
+    return _joined(runs, gap=window - 1).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def rest(data: bytes, removed: list[dict]) -> bytes:
         starts, ends = [0, *(span["end"] for span in removed)], [*(span["start"] for span in removed), len(data)]
