@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm import bwt
-from tillroll.llm.rows import attach, group_totals, row_key
+from tillroll.llm.rows import attach, group_totals, materialize_and_release, row_key
 from tillroll.llm.text import GOLDEN, chunks, joined_bytes, ranges
 from tillroll.sources.workspace import materialize
 
@@ -81,7 +81,7 @@ def _repeated_windows(texts: DataFrame, rule: Repeats, anchor_sizes: Sequence[in
     places = materialize(_places(texts, rule.min_bytes, anchor_size), "places")
     shared = group_totals(places, ["anchor"], F.sum("uses").alias("uses"), having=F.col("uses") > 1)
     places = materialize(places.drop("uses").join(shared, "anchor", "left_semi"), "shared-places")
-    pieces = materialize(_pieces(texts, places, rule.min_bytes), "pieces")
+    pieces = materialize_and_release(_pieces(texts, places, rule.min_bytes), "pieces")
 
     loads = group_totals(pieces, ["anchor"], F.sum(F.col("windows") + (rule.min_bytes - 1)).alias("load"))
     crowded = (F.col("load") > rule.bucket_bytes) & F.lit(bool(longer))
@@ -93,7 +93,7 @@ def _repeated_windows(texts: DataFrame, rule: Repeats, anchor_sizes: Sequence[in
         rest = pieces.join(common, "anchor", "left_semi").select(F.col("digest").alias("key"), "data", "copies")
         finer = _repeated_windows(materialize(rest, "crowded-pieces"), rule, longer)
         runs = runs.unionByName(_joined(finer, gap=0).withColumnRenamed("key", "digest"))
-    located = places.join(materialize(runs, "repeated-windows"), "digest")
+    located = places.join(materialize_and_release(runs, "repeated-windows"), "digest")
     return located.select("key", (F.col("start") + F.col("first")).alias("first"), "count")
 
 

@@ -11,6 +11,8 @@ from tillroll.sources.workspace import materialize
 # Ranges are dealt to partitions by hash, which evens out only if there are several for each.
 RANGES_PER_PARTITION = 8
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def row_key() -> Column:
     """What names a document in intermediate tables. Unlike `doc_id` it is never null or shared by different texts."""
@@ -42,6 +44,21 @@ def attach(docs: DataFrame, findings: DataFrame, how: str, once: bool = False) -
     return (joined.dropDuplicates([key]) if once else joined).drop(key)
 
 
+def materialize_and_release(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` a step that shuffles texts, and have Spark free its shuffles as soon as the result is stored.
+
+    They would otherwise fill the executors' disks until some later garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_SHUFFLE_CLEANUP).lower() == "true":
+        return materialize(rows, purpose)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows, purpose)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, "false")
+
+
 def group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, having: Column | None = None) -> DataFrame:
     """Aggregate per group, for joining back to the rows in place of a window that would put a group in one task.
 
