@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.rows import attach, group_totals, keyed_texts
+from tillroll.llm.rows import attach, group_totals, keyed_texts, materialize_and_release
 from tillroll.llm.text import GOLDEN, distinct_pairs, map_texts, ngram_hashes, offsets, scramble, split_words
 from tillroll.sources.workspace import materialize
 
@@ -220,7 +220,7 @@ def _candidates(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFram
         .select("first.key", "node", "copies", "bytes", leaders.alias("leaders"), F.map_values("led").alias("groups"))
     )
     texts = keyed_texts(docs).join(members.hint("shuffle_hash"), "key").dropDuplicates(["key"])
-    texts = materialize(texts.withColumn("doc_id", F.col("key.doc_id").cast("long")).drop("key"), "candidates")
+    texts = materialize_and_release(texts.withColumn("doc_id", F.col("key.doc_id").cast("long")), "candidates")
     candidates = _in_blocks(texts.withColumn("leader", F.explode(F.array_distinct("groups"))).drop("groups"), rule)
     crowded = candidates.where("blocks > 2")
     if crowded.isEmpty():
