@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.samples import ODD_ROWS, assert_columns_pass_through, odd_documents
 from tests.support import rows_of
@@ -53,3 +54,11 @@ def test_stored_shards_read_back_in_slot_order(spark, tmp_path):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/block=*/*.parquet"))
         assert len(files) == 3
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(25))
+
+
+def test_stored_shards_are_never_replaced(spark, tmp_path):
+    assigned, path = assign_shards(spark.range(10).toDF("doc_id"), 2), str(tmp_path / "shards")
+    write_shards(assigned, path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(assigned.where("slot = 0"), path)
+    assert spark.read.parquet(path).count() == 10

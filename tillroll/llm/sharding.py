@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.rows import PrefixSums, content_hash, range_count, spare_name
 from tillroll.llm.text import GOLDEN, scramble
-from tillroll.sources.parquet import write_table
 
 _FEISTEL_STEPS = 8
 
@@ -75,10 +74,14 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
-    """Store the rows of `assign_shards` as `shard=S/block=B/` in slot order, one file and task per block of slots."""
+    """Store the rows of `assign_shards` as `shard=S/block=B/` in slot order, one file and task per block of slots.
+
+    `path` must be new. A training run may be reading the shards that are there, so they are never replaced.
+    """
     folders = ["shard", spare_name(assigned, "block")]
     blocks = assigned.withColumn(folders[1], F.expr(f"slot DIV {rows_per_file}"))
-    write_table(blocks.repartition(*folders).sortWithinPartitions(*folders, "slot"), path, folders)
+    in_order = blocks.repartition(*folders).sortWithinPartitions(*folders, "slot")
+    in_order.write.mode("errorifexists").partitionBy(*folders).parquet(path)
 
 
 def _number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
