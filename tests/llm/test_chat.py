@@ -1,6 +1,7 @@
 """All conversations here are made up for the test."""
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from tillroll.llm.chat import (
     DELTA,
     EDIT,
     KINDS,
+    MAX_TURNS,
     MESSAGE,
     REGENERATE,
     Template,
     fold_events,
+    format_log,
     masked_text,
     render,
 )
@@ -40,13 +43,36 @@ def replay(events: list[tuple]) -> list[tuple]:
     return [(events[0][0], turn, roles[turn], text) for turn, text in texts.items() if text is not None]
 
 
-def test_folding_equals_a_replay_however_events_are_shuffled_or_repeated(spark):
+@pytest.mark.parametrize("max_turns", [1, 2, 256])
+def test_folding_equals_a_replay_however_events_are_shuffled_or_repeated(spark, max_turns):
     draw = random.Random(0)
     choices = (range(4), (*KINDS, DELTA, DELTA), ("user", "assistant", None), ("a", "bc", "", None))
     logs = [[(conv, seq, *map(draw.choice, choices)) for seq in range(draw.randint(1, 14))] for conv in range(300)]
     events = [event for log in logs for event in log * draw.randint(1, 2)]
     draw.shuffle(events)
-    assert_same_rows(fold_events(literal_table(spark, events, EVENTS)), [row for log in logs for row in replay(log)])
+    folded = fold_events(literal_table(spark, events, EVENTS), max_turns)
+    assert_same_rows(folded, [row for log in logs for row in replay(log)])
+
+
+def test_parts_do_not_change_how_nulls_and_ties_are_folded(spark):
+    draw = random.Random(1)
+    turns = (-(2**63), -1, 0, 1, 2, 2**63 - 1, None)
+    choices = ((*range(200), None), (0, 1, 2, None), turns, KINDS, ("user", "assistant", None), ("a", "b", None))
+    log = literal_table(spark, [tuple(map(draw.choice, choices)) for _ in range(2500)], EVENTS)
+    joined = defaultdict(str)
+    for part in format_log(log, max_turns=2).orderBy(F.asc_nulls_last("part")).collect():
+        joined[part.conv_id] += part.formatted
+    assert_same_rows(format_log(log, max_turns=None).select("conv_id", "formatted"), joined.items())
+
+
+def test_a_huge_conversation_is_spread_over_tasks_and_regenerated_across_them(spark):
+    opened = spark.range(20_000).selectExpr("1L", "id", "id", f"'{MESSAGE}'", "'assistant'", "'x'")
+    log = literal_table(spark, [(1, 20_000, 14_999, REGENERATE, None, "y")], EVENTS).union(opened)
+    parts = format_log(log).select("part", masked_text().alias("masked"))
+    (shuffle,) = executed_operators(parts, "ShuffleExchangeExec")
+    assert "part#" in shuffle.outputPartitioning().toString()
+    texts = [text for _, text in rows_of(parts)]
+    assert "".join(texts) == "x" * 14_999 + "y" and max(map(len, texts)) == MAX_TURNS
 
 
 def test_nulls_ties_and_unknown_kinds_have_defined_results(spark):
@@ -99,7 +125,7 @@ def test_a_long_conversation_can_be_cut_into_parts(spark):
 
 def test_a_conversation_of_many_turns_reads_back_whole(spark):
     messages = spark.range(60_000).selectExpr("1L conv_id", "id turn", "'assistant' role", "repeat('é', 200) text")
-    assert rows_of(render(messages).select(F.length(masked_text()))) == [(12_000_000,)]
+    assert rows_of(render(messages, max_turns=None).select(F.length(masked_text()))) == [(12_000_000,)]
 
 
 @pytest.mark.parametrize("markers", [("<<a>", "<b>", "<c>"), ("<a", "<ab", "<c>"), ("<a>", "\n", "<c>")])
@@ -109,6 +135,6 @@ def test_markers_that_could_be_forged_are_refused(markers):
 
 
 def test_a_log_is_shuffled_once_and_never_leaves_the_jvm(spark):
-    samples = render(fold_events(literal_table(spark, [(n, 1, 1, MESSAGE, "user", "hi") for n in range(9)], EVENTS)))
+    samples = format_log(literal_table(spark, [(n, 1, 1, MESSAGE, "user", "hi") for n in range(9)], EVENTS))
     assert len(executed_operators(samples, "ShuffleExchangeExec")) == 1 and "Python" not in final_plan(samples)
     assert render(fold_events(literal_table(spark, [], EVENTS))).isEmpty()

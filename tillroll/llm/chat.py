@@ -1,7 +1,10 @@
 """From the event log of a chat service to training samples: fold the events into messages, then render them.
 
-The log has one row per event: `conv_id`, `seq` (its place in the conversation's log), `turn` (the message it is
-about), `kind`, `role` and `text`. Everything here is built-in Spark, and the log is shuffled once, by conversation.
+The log has one row per event: `conv_id`, `seq` (its place in the conversation's log), `turn` (the number of the
+message it is about), `kind`, `role` and `text`. Everything here is built-in Spark.
+
+The log is partitioned by conversation, and a long conversation further into parts of consecutive turns. Each part is
+folded and rendered on its own, so neither a task nor a row grows with the length of a conversation.
 """
 
 import codecs
@@ -11,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.rows import materialize_and_release
+
 MESSAGE = "message"  # opens a turn with its role and first text
 DELTA = "delta"  # adds streamed text to the turn
 EDIT = "edit"  # replaces the turn's text and leaves the other turns alone
@@ -18,6 +23,11 @@ REGENERATE = "regenerate"  # starts the turn again, and discards the later turns
 DELETE = "delete"  # withdraws the turn until an event starts it again
 KINDS = (MESSAGE, REGENERATE, DELTA, EDIT, DELETE)
 
+# The default number of turns in one part of a conversation.
+MAX_TURNS = 256
+
+_PART = ("conv_id", "part")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -65,37 +75,26 @@ class Template:
         return "|".join(f"{first}(?={backslashes}{rest})" for first, rest in halves)
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def format_log(
+    events: DataFrame,
+    template: Template = Template(),
+    trained_role: str = "assistant",
+    train_on_end: bool = False,
+    max_turns: int | None = MAX_TURNS,
+) -> DataFrame:
+    """The rows of `render(fold_events(events))`, with one shuffle of the texts in place of two."""
+    return _render_parts(_fold_parts(events, max_turns), template, trained_role, train_on_end)
+
+
+def fold_events(events: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """The final messages of a log, as `conv_id`, `turn`, `role` and `text`, whatever order the events arrived in.
 
     An event delivered twice counts once. Events with the same `seq` apply in order of turn, `KINDS`, role and text,
     and those without one come last. Null is a conversation or a turn like any other, and a null text is empty.
     A turn has the last role that one of its events gave, or null. Events of an unknown kind are ignored.
+    `max_turns` decides how many turns are folded together, and never a result.
     """
-    kind, turn, position = F.col("kind"), F.asc_nulls_last("turn"), F.col("position")
-    precedence = F.array_position(F.lit(list(KINDS)), kind)
-    in_sequence = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("seq"), turn, precedence, "role", "text")
-    through_turns = Window.partitionBy("conv_id").orderBy(turn)
-    restart = F.max(F.when(kind != DELTA, position)).over(Window.partitionBy("conv_id", "turn"))
-    current = position >= F.zeroifnull("restart")
-    parts = F.sort_array(F.collect_list(F.when(current, F.struct(position, "text"))))
-    return (
-        events.select("conv_id", "seq", "turn", "kind", "role", "text")
-        .where(kind.isin(*KINDS))
-        .withColumn("position", F.dense_rank().over(in_sequence))
-        .dropDuplicates(["conv_id", "position"])
-        .withColumn("branch", F.max(F.when(kind == REGENERATE, position)).over(through_turns))
-        .where((position >= F.zeroifnull("branch")) | F.isnotnull("role"))
-        .withColumn("restart", F.greatest(restart, "branch"))
-        .groupBy("conv_id", "turn")
-        .agg(
-            F.max_by("role", F.when(F.isnotnull("role"), position)).alias("role"),
-            F.array_join(parts["text"], "").alias("text"),
-            (F.bool_or(current) & ~F.bool_or(current & (kind == DELETE))).alias("stands"),
-        )
-        .where("stands")
-        .drop("stands")
-    )
+    return _fold_parts(events, max_turns).drop("part")
 
 
 def render(
@@ -103,33 +102,18 @@ def render(
     template: Template = Template(),
     trained_role: str = "assistant",
     train_on_end: bool = False,
-    max_turns: int | None = None,
+    max_turns: int | None = MAX_TURNS,
 ) -> DataFrame:
-    """One row per conversation: `conv_id`, `part`, the `formatted` text and its `loss_spans`.
+    """One row per part of a conversation: `conv_id`, `part`, the `formatted` text and its `loss_spans`.
+
+    A message belongs to part `turn // max_turns`, and those without a turn to a last part, null. The parts in order
+    make up the whole conversation. `max_turns=None` puts all of it into part 0, however large that row becomes.
 
     A span has the `start`, in code points from 0, and the `length` of one text of the `trained_role`, followed by
-    its end marker if `train_on_end`. With `max_turns`, a longer conversation continues in further parts, which
-    bounds the size of a row. Messages are ordered by `turn`, null last, then by role and text. A null role or text is
-    written as empty.
+    its end marker if `train_on_end`. Messages are ordered by `turn`, null last, then by role and text. A null role or
+    text is written as empty.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    header = F.concat(F.lit(template.start), template.escape(role), F.lit(template.separator))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text)) - 1
-    written = F.sum(F.length("header") + F.length("body") + len(template.end))
-    ends_at = written.over(Window.partitionBy("conv_id", "part").orderBy("number"))
-    span = F.struct(
-        (ends_at - len(template.end) - F.length("body")).cast("int").alias("start"),
-        (F.length("body") + len(template.end) * train_on_end).alias("length"),
-    )
-    turn = F.concat("header", "body", F.lit(template.end)).alias("turn")
-    formatted = F.array_join(F.sort_array(F.collect_list(F.struct("number", turn)))["turn"], "")
-    return (
-        messages.withColumns({"number": number, "header": header, "body": template.escape(text)})
-        .withColumn("part", F.floor(F.col("number") / max_turns).cast("int") if max_turns else F.lit(0))
-        .withColumn("span", F.when(F.col("role") == trained_role, span))
-        .groupBy("conv_id", "part")
-        .agg(formatted.alias("formatted"), F.sort_array(F.collect_list("span")).alias("loss_spans"))
-    )
+    return _render_parts(messages.withColumn("part", _part(max_turns)), template, trained_role, train_on_end)
 
 
 def masked_text(template: Template = Template()) -> Column:
@@ -146,3 +130,78 @@ def masked_text(template: Template = Template()) -> Column:
         return F.array_join(F.transform("loss_spans", under), "")
 
     return F.transform(F.array(F.encode("formatted", "UTF-32")), cut)[0]
+
+
+def _part(max_turns: int | None) -> Column:
+    if max_turns is None:
+        return F.lit(0).cast("long")
+    if max_turns < 1:
+        raise ValueError(f"a part must hold at least one turn, got {max_turns}")
+    turn = F.col("turn")
+    return F.call_function("div", turn, F.lit(max_turns)) - (turn % max_turns < 0).cast("long")
+
+
+def _moment() -> Column:
+    """An event's `seq` in a form that compares with null last."""
+    return F.struct(F.isnull("seq").alias("unnumbered"), "seq")
+
+
+def _earlier_regenerations(log: DataFrame) -> DataFrame:
+    """For each part that follows a regenerated turn: the `_moment` of the last such event, which voids all before it.
+
+    It is all that a part needs to know of the others, and conversations of one part have no row here.
+    """
+    latest = F.max(F.when(F.col("kind") == REGENERATE, _moment()))
+    earlier = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part")).rowsBetween(Window.unboundedPreceding, -1)
+    parts = log.groupBy(*_PART).agg(latest.alias("latest"))
+    cuts = parts.select(F.struct(*_PART).alias("cut_part"), F.max("latest").over(earlier).alias("cut"))
+    return materialize_and_release(cuts.where(F.isnotnull("cut")), "regenerations")
+
+
+def _fold_parts(events: DataFrame, max_turns: int | None) -> DataFrame:
+    kind, turn, position = F.col("kind"), F.asc_nulls_last("turn"), F.col("position")
+    log = events.select("conv_id", _part(max_turns).alias("part"), "seq", "turn", "kind", "role", "text")
+    log = log.where(kind.isin(*KINDS))
+    precedence = F.array_position(F.lit(list(KINDS)), kind)
+    in_sequence = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("seq"), turn, precedence, "role", "text")
+    through_turns = Window.partitionBy(*_PART).orderBy(turn)
+    restart = F.max(F.when(kind != DELTA, position)).over(Window.partitionBy(*_PART, "turn"))
+    current = (position >= F.zeroifnull("restart")) & ~F.col("void")
+    texts = F.sort_array(F.collect_list(F.when(current, F.struct(position, "text"))))
+    return (
+        log.join(_earlier_regenerations(log), F.struct(*_PART) == F.col("cut_part"), "left")
+        .select(*log.columns, (F.isnotnull("cut") & (_moment() < F.col("cut"))).alias("void"))
+        .withColumn("position", F.dense_rank().over(in_sequence))
+        .dropDuplicates([*_PART, "position"])
+        .withColumn("branch", F.max(F.when(kind == REGENERATE, position)).over(through_turns))
+        .where((position >= F.zeroifnull("branch")) | F.isnotnull("role"))
+        .withColumn("restart", F.greatest(restart, "branch"))
+        .groupBy(*_PART, "turn")
+        .agg(
+            F.max_by("role", F.when(F.isnotnull("role"), position)).alias("role"),
+            F.array_join(texts["text"], "").alias("text"),
+            (F.bool_or(current) & ~F.bool_or(current & (kind == DELETE))).alias("stands"),
+        )
+        .where("stands")
+        .drop("stands")
+    )
+
+
+def _render_parts(messages: DataFrame, template: Template, trained_role: str, train_on_end: bool) -> DataFrame:
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    header = F.concat(F.lit(template.start), template.escape(role), F.lit(template.separator))
+    in_order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), role, text)
+    written = F.sum(F.length("header") + F.length("body") + len(template.end))
+    span = F.struct(
+        (F.col("ends_at") - len(template.end) - F.length("body")).cast("int").alias("start"),
+        (F.length("body") + len(template.end) * train_on_end).alias("length"),
+    )
+    turn = F.concat("header", "body", F.lit(template.end)).alias("turn")
+    formatted = F.array_join(F.sort_array(F.collect_list(F.struct("ends_at", turn)))["turn"], "")
+    return (
+        messages.withColumns({"header": header, "body": template.escape(text)})
+        .withColumn("ends_at", written.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("span", F.when(F.col("role") == trained_role, span))
+        .groupBy(*_PART)
+        .agg(formatted.alias("formatted"), F.sort_array(F.collect_list("span")).alias("loss_spans"))
+    )
