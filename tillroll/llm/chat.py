@@ -8,8 +8,10 @@ folded and rendered on its own, so neither a task nor a row grows with the lengt
 """
 
 import codecs
+import operator
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,20 +53,23 @@ class Template:
             raise ValueError("no control string may be the beginning of another")
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._opening(r"\\*+"), r"$0\\")
+        """Most texts lack the first character of every control string, and a byte search spares them the pattern."""
+        suspect = reduce(operator.or_, map(text.contains, sorted({control[0] for control in self._controls()})))
+        return F.when(suspect, F.regexp_replace(text, self._opening(r"\\*+"), r"$0\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, "(" + self._opening(r"\\++") + r")\\", "$1")
+        plain = F.regexp_replace(text, "(" + self._opening(r"\\++") + r")\\", "$1")
+        return F.when(text.contains("\\"), plain).otherwise(text)
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a rendered conversation, as an array of `role` and `text`."""
-        start, separator, end = map(re.escape, (self.start, self.separator, self.end))
-        turn = F.lit(f"(?s){start}(.*?){separator}(.*?){end}")
-        return F.zip_with(
-            F.regexp_extract_all(formatted, turn, 1),
-            F.regexp_extract_all(formatted, turn, 2),
-            lambda role, text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text")),
-        )
+
+        def read(turn: Column) -> Column:
+            header, text = (F.substring_index(turn, self.separator, side) for side in (1, -1))
+            role = F.substr(header, F.lit(len(self.start) + 1))
+            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+
+        return F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), read)
 
     def _controls(self) -> tuple[str, ...]:
         return self.start, self.separator, self.end, *self.reserved
