@@ -5,7 +5,8 @@ import shutil
 import pytest
 
 from tests import samples
-from tests.support import rows_of
+from tests.support import executed_operators, rows_of
+from tillroll.operators import audiences
 from tillroll.operators.metrics import QueryError
 from tillroll.plans.build import refresh_marts
 from tillroll.plans.datasets import open_datasets, register_datasets, save_dataset
@@ -72,3 +73,12 @@ def test_ready_made_queries_leave_their_datasets_and_reuse_them(spark, shop, awk
     assert rows_of(publish_dashboard(session, shop.folder)) == published and rows_of(session.sql("SHOW VIEWS")) == views
     prefix = view_prefix(session, dashboard_warehouse(session, shop.folder).folder)
     assert rows_of(session.table(f"{prefix}age_group_spend")) == bands
+
+
+@pytest.mark.parametrize("name", ["age_group_spend", "member_news_value"])
+def test_a_sql_dataset_shuffles_no_customer_id_as_text(warehouse, name):
+    warehouse.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    dataset = open_datasets(warehouse)[name]
+    shuffles = executed_operators(dataset, "ShuffleExchangeExec")
+    assert shuffles and not [each for each in shuffles if "customer_id" in list(each.schema().fieldNames())]
+    assert rows_of(dataset) == rows_of(getattr(audiences, name)(warehouse.read("rfm"), warehouse.read("dim_customer")))

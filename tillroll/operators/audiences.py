@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import labels
 from tillroll.functions.amounts import exact_ratio, percent, percent_change, total
+from tillroll.functions.ids import compact_id_sql
 from tillroll.operators.relational import running
 
+_LISTED_BUYERS = "{rfm} JOIN {dim_customer} USING (customer_id)"
+
 # The dashboard's two SQL datasets. Spend is added up in whole cents, which keeps the rounding exact.
 AGE_GROUP_SPEND_DATASET = f"""
 WITH bands AS (
   SELECT {labels.age_band_sql()} AS age_group, count(*) AS customers, sum(rint(monetary * 100)) AS cents
-  FROM {{rfm}} JOIN {{dim_customer}} USING (customer_id)
+  FROM {_LISTED_BUYERS}
   GROUP BY ALL
 )
 SELECT age_group, customers,
@@ -27,7 +30,7 @@ FROM bands
 MEMBER_NEWS_VALUE_DATASET = f"""
 WITH audiences AS (
   SELECT {labels.member_news_group_sql()} AS customer_group, count(*) AS customers, sum(rint(monetary * 100)) AS cents
-  FROM {{rfm}} JOIN {{dim_customer}} USING (customer_id)
+  FROM {_LISTED_BUYERS}
   GROUP BY ALL
 )
 SELECT customer_group, customers,
@@ -38,6 +41,13 @@ FROM audiences
 """
 
 
+def over_stored_tables(dataset: str) -> str:
+    """One of the two SQL datasets, for tables that both have to be shuffled: they are joined on compact ids."""
+    key = f"{compact_id_sql('string(customer_id)')} AS compact_id"
+    buyers, customers = (f"(SELECT {key}, * FROM {table})" for table in ("{rfm}", "{dim_customer}"))
+    return dataset.replace(_LISTED_BUYERS, f"{buyers} JOIN {customers} USING (compact_id)")
+
+
 def customer_labels(customers: DataFrame) -> DataFrame:
     """Every registered customer's age band and membership and newsletter group."""
     return customers.select(

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillroll.operators.audiences import AGE_GROUP_SPEND_DATASET, MEMBER_NEWS_VALUE_DATASET
+from tillroll.operators.audiences import AGE_GROUP_SPEND_DATASET, MEMBER_NEWS_VALUE_DATASET, over_stored_tables
 from tillroll.sources import parquet
 from tillroll.sources.datasets import Datasets, view_prefix
 from tillroll.sources.warehouse import DIMENSIONS, MART_SCHEMAS, MARTS, Warehouse
 
 TIME_AXES = {"monthly_metrics": "month_date", "category_monthly": "month_date"}
-SQL_DATASETS = {"age_group_spend": AGE_GROUP_SPEND_DATASET, "member_news_value": MEMBER_NEWS_VALUE_DATASET}
+SQL_DATASETS = {
+    "age_group_spend": over_stored_tables(AGE_GROUP_SPEND_DATASET),
+    "member_news_value": over_stored_tables(MEMBER_NEWS_VALUE_DATASET),
+}
 
 # The warehouse's folder for the SQL of the datasets that analysts have saved.
 SAVED = "saved_datasets"
