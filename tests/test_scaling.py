@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import assert_matches_sql, executed_operators, final_plan
+from tillroll.operators.categories import sales_cube
 from tillroll.queries import categories
 from tillroll.queries.catalog import all_queries
 from tillroll.session import tune
@@ -107,3 +108,13 @@ def test_a_deployments_own_settings_win_over_the_defaults(spark, monkeypatch):
     defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.cbo.enabled": "true"}
     monkeypatch.setattr("tillroll.session.SETTINGS", defaults)
     assert list(map(tune(spark.newSession()).conf.get, defaults)) == ["8", "true"]
+
+
+def test_the_cubes_subtotals_are_spread_over_more_tasks_as_sales_grow(spark, shop):
+    def tasks(copies: int) -> int:
+        sales = shop.sales.selectExpr("*", f"explode(sequence(1, {copies})) AS copy").drop("copy")
+        shuffles = executed_operators(sales_cube(sales, shop.articles), "ShuffleExchangeExec")
+        (fixed,) = (each for each in shuffles if each.shuffleOrigin().toString() == "REPARTITION_BY_NUM")
+        return fixed.numPartitions()
+
+    assert tasks(1) == 1 and tasks(40_000) >= 3

@@ -11,6 +11,7 @@ from tillroll.functions.dates import month_label, month_number
 from tillroll.functions.labels import age_band
 from tillroll.operators.bitsets import WORD, count_ids, pack, unpack
 from tillroll.operators.relational import categories_of, join_on_keys, with_category, with_count
+from tillroll.operators.runs import tasks_for
 from tillroll.operators.sales import sale_channel, sale_month
 from tillroll.session import smallest_heap
 
@@ -205,7 +206,8 @@ def sales_cube(sales: DataFrame, articles: DataFrame) -> DataFrame:
         .agg(level, total("gmv").alias("gmv"), F.sum("items").alias("items"))
     )
     cells = sums.select("rollup_level", *CUBE_DIMENSIONS, "gmv", "items", month_number("month_date").alias("month"))
-    return with_count(cells, _cube_buyers(with_category(sales, articles)), "customers").drop("month")
+    buyers = _cube_buyers(with_category(sales, articles), tasks_for(sales))
+    return with_count(cells, buyers, "customers").drop("month")
 
 
 def _category_numbers(articles: DataFrame) -> DataFrame:
@@ -214,11 +216,12 @@ def _category_numbers(articles: DataFrame) -> DataFrame:
     return categories_of(articles).select(*category).distinct().withColumn("number", number)
 
 
-def _cube_buyers(listed_sales: DataFrame) -> DataFrame:
+def _cube_buyers(listed_sales: DataFrame, tasks: int) -> DataFrame:
     """`cube` with a distinct count would shuffle each customer's cells once per subtotal.
 
     Here a customer's months are packed into bits and their cells brought together, so that all eight levels are
     deduplicated inside that partition. A customer has a few words at most for each channel and product group.
+    The number of `tasks` is given, since Spark would size them by compressed bytes, blind to that eightfold growth.
     """
 
     def keeps(dimension: str) -> Column:
@@ -233,7 +236,7 @@ def _cube_buyers(listed_sales: DataFrame) -> DataFrame:
     identified = listed_sales.where(F.col("customer_id").isNotNull()).withColumn("month", month_number("t_dat"))
     words = (
         pack(identified, ["customer_id", sale_channel(), "product_group"], "month")
-        .repartition("customer_id")
+        .repartition(tasks, "customer_id")
         .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
         .withColumns(summed_over)
         .groupBy("customer_id", "rollup_level", "channel", "product_group", "origin")
