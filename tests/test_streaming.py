@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, rows_of, stop_at
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, executed_operators, rows_of, stop_at
 from tillroll.operators.sales import monthly_metrics
 from tillroll.queries import categories, streams
 from tillroll.sources import parquet
 from tillroll.sources.exports import SALES, Exports
 from tillroll.sources.tables import FULL_LOAD, STREAM
 from tillroll.sources.warehouse import FACT, Warehouse
+from tillroll.sources.workspace import scratch_table
 from tillroll.streaming import marts
 from tillroll.streaming.customers import LiveCustomerTotals
 from tillroll.streaming.ingest import start_fact_ingest
@@ -183,3 +184,22 @@ def test_a_polling_job_picks_up_files_while_it_runs(spark, exports, landing, tmp
         assert job.isActive and warehouse.read(FACT).count() == first + 5
     finally:
         job.stop()
+
+
+def test_no_task_holds_the_sightings_of_a_whole_split(spark, awkward_folder, tmp_path, monkeypatch):
+    exports, shuffles = Exports(spark.newSession(), awkward_folder), []
+    exports.spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+
+    def note_shuffles(rows, purpose):
+        shuffles.extend(executed_operators(rows, "ShuffleExchangeExec"))
+        return scratch_table(rows, purpose)
+
+    monkeypatch.setattr(marts, "scratch_table", note_shuffles)
+    monkeypatch.setattr(marts, "RUN_BYTES", 8000)
+    monkeypatch.setattr("tillroll.operators.runs.MAX_ROWS_PER_TASK", 1000)
+    mart = marts.live_category_monthly(exports.spark, str(tmp_path), exports.articles)
+    mart.add_batch("backlog", exports.sales)
+
+    (shuffle,) = shuffles
+    assert "HashAggregate" not in shuffle.toString() and shuffle.numPartitions() * 1000 >= exports.sales.count()
+    assert_matches_sql(mart.read(), categories.CATEGORY_MONTHLY_SQL, exports.folder)

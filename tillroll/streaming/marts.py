@@ -14,20 +14,25 @@ The joins carry no hints: Spark broadcasts a small batch, and shuffles the touch
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.functions.amounts import exact_ratio, percent, total
+from tillroll.functions.amounts import amount_parts, exact_ratio, joined_amount, percent, total
 from tillroll.functions.dates import month_label
 from tillroll.operators.relational import join_on_keys, with_category
+from tillroll.operators.runs import condense_runs, tasks_for
 from tillroll.operators.sales import REPEAT_ITEMS, sale_channel, sale_day, sale_month
 from tillroll.sources.tables import KeyedTable
 from tillroll.sources.warehouse import MART_SCHEMAS
 from tillroll.sources.workspace import scratch_table
 from tillroll.streaming.source import in_batches, start
 
+# Sales are added up in runs of this size before they are shuffled, which is enough to absorb a hot customer.
+RUN_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class DistinctCount:
@@ -67,7 +72,7 @@ class LiveMart:
 
     def add_batch(self, name: str, sales: DataFrame) -> None:
         seen = self.seen_ids
-        with scratch_table(self._sightings(self.prepare(sales)), "sightings") as current:
+        with scratch_table(self._sightings(self.prepare(sales), tasks_for(sales)), "sightings") as current:
             earlier = join_on_keys(seen.read(seen.partitions_of(current)), current, seen.key, "left_semi")
             sightings = join_on_keys(current, earlier, seen.key, "left").fillna(0, subset=["earlier_items"])
             # The mart goes first, so that on a replay its increments never meet the batch's own ids.
@@ -96,12 +101,25 @@ class LiveMart:
             partition_sql=f"year({self.key[0]}) * 100 + month({self.key[0]})",
         )
 
-    def _sightings(self, sales: DataFrame) -> DataFrame:
+    def _sightings(self, sales: DataFrame, tasks: int) -> DataFrame:
+        """In fine cells nearly every sale is a sighting of its own, so no task may hold those of a whole split."""
+        keys, sums = [*self.key, "id_column", "id"], ["items", "priced_items", "millionths", "remainder"]
+
+        def add_up(run: pa.Table) -> pa.Table:
+            totals = run.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in sums])
+            return totals.select([*keys, *(f"{name}_sum" for name in sums)]).rename_columns([*keys, *sums])
+
         ids = [F.col(name).cast("string").alias(name) for name in dict.fromkeys(each.column for each in self.counts)]
+        rows = sales.unpivot([*self.key, "price"], ids, "id_column", "id").select(
+            *keys, F.expr("1L AS items"), F.expr("bigint(price IS NOT NULL) AS priced_items"), *amount_parts("price")
+        )
         return (
-            sales.unpivot([*self.key, "price"], ids, "id_column", "id")
-            .groupBy(*self.key, "id_column", "id")
-            .agg(F.count("*").alias("items"), F.count("price").alias("priced_items"), total("price").alias("revenue"))
+            condense_runs(rows, add_up, rows.schema.toNullable(), RUN_BYTES)
+            # An id's cells of one date stay together, so that its copies compress in the shuffle and in the files.
+            .repartition(tasks, self.key[0], "id")
+            .groupBy(*keys)
+            .agg(*(F.sum(name).alias(name) for name in sums))
+            .select(*keys, "items", "priced_items", joined_amount("millionths", "remainder").alias("revenue"))
         )
 
     def _increments(self, sightings: DataFrame) -> DataFrame:
